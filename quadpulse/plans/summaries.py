@@ -10,10 +10,11 @@ from quadpulse.functions.actions import present
 from quadpulse.operators import weekly
 from quadpulse.operators.periods import trailing_days
 from quadpulse.operators.summary_checks import with_control_totals
-from quadpulse.schemas import SUMMARIES
+from quadpulse.schemas import SUMMARIES, TABLES, TEXT, record
+from quadpulse.sources import folders
 from quadpulse.sources import summary_catalog as catalog
 from quadpulse.sources.summary_store import SummaryStore
-from quadpulse.sources.tables import read_stored_weeks, read_table
+from quadpulse.sources.tables import read_stored_weeks, read_table, small_table
 
 
 def load_tables(store: SummaryStore, data_dir: str) -> None:
@@ -22,6 +23,22 @@ def load_tables(store: SummaryStore, data_dir: str) -> None:
     store.load(listing, read_stored_weeks(store.spark, data_dir))
 
 
+def load_files(store: SummaryStore, folder: str) -> None:
+    """Fill the store with copies of a folder's files named like students_2026_w52.parquet.
+
+    Other tools may have written them, so each is read with its own schema and then cast.
+    """
+    spark = store.spark
+    names = small_table(spark, zip(folders.list_names(spark, folder)), record(file_name=TEXT))
+    listing, tables = [], store.read([])
+    for file_name, family, week_key in catalog.summary_names(names).collect():
+        rows = spark.read.parquet(f"{folder}/{file_name}")
+        typed = rows.to(SUMMARIES[family]).withColumn("week_key", F.lit(week_key))
+        tables[family] = tables[family].unionByName(typed)
+        listing.append((file_name, rows.columns))
+    store.load(small_table(spark, listing, TABLES["summary_files"]), tables)
+
+
 def read_month_tables(
     spark: SparkSession, data_dir: str, families: Iterable[str] = tuple(SUMMARIES)
 ) -> dict[str, DataFrame]:

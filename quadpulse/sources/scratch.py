@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from quadpulse.sources import folders
 from quadpulse.sources.tables import write_table
 
+_scratch_folders: list[str] = []
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may do without."""
@@ -24,15 +26,32 @@ def _shared_folder(spark: SparkSession) -> str:
     return shared.rstrip("/")
 
 
+def _new_folder(spark: SparkSession) -> str:
+    return folders.claim(f"{_shared_folder(spark)}/quadpulse")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing uses yet."""
-    return folders.claim(f"{_shared_folder(spark)}/quadpulse")
+    folder = _new_folder(spark)
+    _scratch_folders.append(folder)
+    return folder
+
+
+@contextmanager
+def clear_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that it made. Results go with them."""
+    earlier = len(_scratch_folders)
+    try:
+        yield
+    finally:
+        while len(_scratch_folders) > earlier:
+            folders.remove_if_own(spark, _scratch_folders.pop())
 
 
 @contextmanager
 def staging_folder(spark: SparkSession) -> Iterator[str]:
     """A scratch folder that is removed at the end of the block."""
-    folder = scratch_folder(spark)
+    folder = _new_folder(spark)
     try:
         yield folder
     finally:
