@@ -6,7 +6,7 @@ second element is a hash of the text: only if the parser finds that hash, and no
 was the text exactly one value.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -19,42 +19,40 @@ _VARIANT_TYPES = {TEXT: "STRING", LONG: "BIGINT", DOUBLE: "BIGINT|DECIMAL|DOUBLE
 
 
 def once(value: Column) -> Column:
-    """Evaluate a costly expression once per row.
+    """Evaluate a costly expression once per row, where it is selected.
 
     Catalyst copies a projected expression into each filter that it pushes down, which would
-    repeat a parse. It does not copy the output of a generator.
+    repeat a parse. It leaves alone an expression that depends on the partition.
     """
-    return F.explode(F.array(value))
+    return F.when(F.spark_partition_id() >= 0, value)
 
 
-def parse_record(text: Column, schema: StructType) -> Column:
-    """A generator of one value per row, which `parsed_record` turns into a struct."""
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
-    return once(F.from_json(sealed, ArrayType(record(schema, _seal=LONG)), _STANDARD_JSON))
-
-
-def parsed_record(parsed: Column, text: Column) -> Column:
-    """The struct, or null unless the text is exactly one JSON object.
+def with_record(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """Add the text as a struct, which is null unless the text is exactly one JSON object.
 
     A bigint field is null unless it is a JSON integer. A string field holds any other value
     as its JSON text.
     """
-    sealed = (F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == F.xxhash64(text))
-    return F.when(sealed, F.get(parsed, 0))
-
-
-def parse_document(text: Column) -> Column:
-    """A generator of one value per row, which `parsed_document` turns into a variant."""
-    seal = F.xxhash64(text).cast("string")
-    return once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
-
-
-def parsed_document(parsed: Column, text: Column) -> Column:
-    """The variant, or null unless the text is exactly one JSON object."""
-    sealed = F.try_variant_get(parsed, "$[1]", "long") == F.xxhash64(text)
+    sealed = F.concat(F.lit('{"_values":['), text, F.lit(',{"_seal":'), _seal(text), F.lit("}]}"))
+    wrapper = record(_values=ArrayType(record(schema, _seal=LONG)), _doubtful=TEXT)
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_doubtful"}
+    parsed = rows.withColumn(name, once(F.from_json(sealed, wrapper, options)))
+
+    values, doubtful = F.col(name)["_values"], F.col(name)["_doubtful"]
+    single = (F.size(values) == 2) & (F.get(values, 1)["_seal"] == F.xxhash64(text))
+    # The parser gives up on a field for a wrong type, but also for broken syntax inside it.
+    well_formed = doubtful.isNull() | F.json_object_keys(doubtful).isNotNull()
+    return parsed.withColumn(name, F.when(single & well_formed, F.get(values, 0)))
+
+
+def with_variant(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the text as a variant, which is null unless the text is exactly one JSON object."""
+    sealed = F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
+    parsed = rows.withColumn(name, once(F.try_parse_json(sealed)))
+    single = F.try_variant_get(name, "$[1]", "long") == F.xxhash64(text)
     is_object = text.rlike(r"\A[ \t\r\n]*\{")
-    return F.when(sealed & is_object, F.try_variant_get(parsed, "$[0]", "variant"))
+    value = F.when(single & is_object, F.try_variant_get(name, "$[0]", "variant"))
+    return parsed.withColumn(name, value)
 
 
 def object_map(text: Column, value_type: str) -> Column:
@@ -100,6 +98,10 @@ def typed_at(document: Column, path: str, kind: DataType) -> Column:
     return _typed(value_at(document, path), kind)
 
 
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _typed(value: Column, kind: DataType) -> Column:
     matches = F.schema_of_variant(value).rlike(rf"\A({_VARIANT_TYPES[kind]})")
     return F.when(matches, value.try_cast(kind))

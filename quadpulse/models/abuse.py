@@ -20,7 +20,7 @@ SIGNALS = {
     "scoring_burst": "actions",
     "repeated_likes": "liked_posts",
     "unseen_likes": "post_views",
-    "withdrawn_posts": "post_views",
+    "withdrawn_posts": "started_posts",
     "unbooked_check_ins": "booked_events",
     "active_hours": "sessions",
 }
@@ -43,14 +43,13 @@ def abuse_ranking(actions: DataFrame) -> DataFrame:
         *(F.struct(z.alias("z"), F.lit(name).alias("signal")) for name, z in excess.items())
     )
     scored = accounts.select(
-        F.lit(0).alias("all"),
         "user_id",
         F.round(F.sqrt(sum(z * z for z in excess.values())), 6).alias("abuse_score"),
         F.when(strongest["z"] > OUTLIER, strongest["signal"]).alias("main_signal"),
         "actions",
         *SIGNALS,
     )
-    return with_places(scored, "all", [F.desc("abuse_score"), "user_id"]).select(
+    return with_places(scored, [F.desc("abuse_score"), "user_id"]).select(
         "user_id", "place", "abuse_score", "main_signal", "actions", *SIGNALS
     )
 
@@ -58,13 +57,14 @@ def abuse_ranking(actions: DataFrame) -> DataFrame:
 def _pace(actions: DataFrame) -> DataFrame:
     """When and how fast each account acts. `scoring_burst` is its most points-earning minute."""
     sums = [F.sum(name).alias(name) for name in ("actions", "sessions")]
+    earns_points = is_type(*SCORING_TYPES) & present("server_timestamp")
     burst = F.max("scoring_burst").alias("scoring_burst")
     return (
         actions.groupBy("user_id", period_number(MINUTE).alias("minute"))
         .agg(
             F.count("*").alias("actions"),
             count_type(words.SESSION_START).alias("sessions"),
-            F.count_if(is_type(*SCORING_TYPES) & present("server_timestamp")).alias("scoring_burst"),
+            F.count_if(earns_points).alias("scoring_burst"),
         )
         .groupBy("user_id", F.floor(F.col("minute") / 60).alias("hour"))
         .agg(*sums, burst)
@@ -78,11 +78,12 @@ def _habits(actions: DataFrame) -> DataFrame:
     counts = {
         "views": count_type(words.VIEW_POST),
         "likes": count_type(words.LIKE),
+        "starts": count_type(words.POST_START),
         "withdrawals": count_type(words.POST_CANCEL, words.DELETE_POST),
         "rsvps": count_type(words.RSVP),
         "scans": count_type(words.CHECK_IN),
     }
-    views, likes, withdrawals, rsvps, scans = map(F.col, counts)
+    views, likes, starts, withdrawals, rsvps, scans = map(F.col, counts)
     return (
         actions.groupBy("user_id", "target_id")
         .agg(*(count.alias(name) for name, count in counts.items()))
@@ -92,6 +93,7 @@ def _habits(actions: DataFrame) -> DataFrame:
             F.count_if(likes > 0).alias("liked_posts"),
             total(F.when(likes > 0, likes - 1)).alias("repeated_likes"),
             F.count_if((likes > 0) & (views == 0)).alias("unseen_likes"),
+            F.sum(starts).alias("started_posts"),
             F.sum(withdrawals).alias("withdrawn_posts"),
             F.count_if(rsvps > 0).alias("booked_events"),
             F.count_if((scans > 0) & (rsvps == 0)).alias("unbooked_check_ins"),

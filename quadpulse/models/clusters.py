@@ -1,11 +1,14 @@
 """Cluster students by how much they read, like, post, book and attend."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadpulse.functions.actions import count_type, present
+from quadpulse.session import concurrently
 from quadpulse.sources.scratch import materialize, scratch_table
 from quadpulse.vocabulary import CHECK_IN, LIKE, POST_START, RSVP, VIEW_POST
 
@@ -31,7 +34,8 @@ def behaviour_segments(actions: DataFrame, segments: int = 5) -> DataFrame:
         )
     )
     distances = F.array(*(_distance(centre) for centre in _centres(students, segments)))
-    assigned = students.withColumn("segment", F.array_position(distances, F.array_min(distances)) - 1)
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    assigned = students.withColumn("segment", nearest)
     means = assigned.groupBy("segment").avg(*BEHAVIOURS).collect()
     to_own_mean = (F.when(F.col("segment") == number, _distance(mean)) for number, *mean in means)
     distance = F.coalesce(*to_own_mean, F.lit(0.0))
@@ -56,10 +60,15 @@ def _centres(students: DataFrame, segments: int) -> list[list[float]]:
         .sortWithinPartitions(*BEHAVIOURS)
         .select(array_to_vector(F.array(*BEHAVIOURS)).alias("features"), "count")
     )
-    if points.isEmpty():
-        return [[0.0] * len(BEHAVIOURS)]
-    learner = KMeans(k=segments, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    models = (learner.setSeed(seed).fit(points) for seed in range(STARTS))
+    few = points.take(segments + 1)
+    if len(few) <= segments:
+        centres = [point.features.toArray().tolist() for point in few]
+        return sorted(centres, key=sum) or [[0.0] * len(BEHAVIOURS)]
+    learners = (
+        KMeans(k=segments, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed)
+        for seed in range(STARTS)
+    )
+    models = concurrently(points.sparkSession, *(partial(one.fit, points) for one in learners))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
 

@@ -48,23 +48,28 @@ def fit_probability(rows: DataFrame, features: Mapping[str, Column], outcome: Co
 def fit_value(
     rows: DataFrame, features: Mapping[str, Column], outcome: Column, baseline: Column
 ) -> Column:
-    """A linear regression of how far the outcome is from `baseline`, added to that baseline."""
-    examples = _examples(rows, features, outcome - baseline)
-    count, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.std("label")).first()
+    """A linear regression of how far the outcome is from `baseline`, added to that baseline.
+
+    Examples far from the median weigh less, so that one freak case can't tilt the line.
+    """
+    examples, label = _examples(rows, features, outcome - baseline), F.col("label")
+    figures = examples.agg(F.count("*"), F.percentile_approx(label, 0.5), F.std(label))
+    count, median, spread = figures.first()
     if count < MIN_EXAMPLES or spread < 1e-9:
-        return baseline + (mean or 0.0)
-    return baseline + _fit(examples, features, "gaussian")
+        return baseline + (median or 0.0)
+    weighted = examples.withColumn("weight", 1 / (1 + ((label - median) / spread) ** 2))
+    return baseline + _fit(weighted, features, "gaussian")
 
 
 def _examples(rows: DataFrame, features: Mapping[str, Column], outcome: Column) -> DataFrame:
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features.values())))
-    label = outcome.cast("double")
-    return rows.where("training").select(vector.alias("features"), label.alias("label"))
+    columns = {"features": vector, "label": outcome.cast("double"), "weight": F.lit(1.0)}
+    return rows.where("training").withColumns(columns)
 
 
 def _fit(examples: DataFrame, features: Mapping[str, Column], family: str) -> Column:
     """The linear predictor. Reweighted least squares needs only a handful of passes."""
     learner = GeneralizedLinearRegression(family=family, regParam=REGULARIZATION, tol=1e-4)
-    model = learner.fit(examples)
+    model = learner.setWeightCol("weight").fit(examples)
     terms = zip(model.coefficients.toArray().tolist(), features.values())
     return sum((feature.cast("double") * weight for weight, feature in terms), model.intercept)

@@ -58,14 +58,14 @@ def _iterate(moves: DataFrame, goal: str) -> DataFrame:
     direct = moves.where(F.col("to_type") == goal).select(
         "from_type", F.col("chance").alias("probability"), F.col("chance").alias("gain")
     )
-    state = IterationState(direct, total("gain"))
+    state, gain = IterationState(total("gain")), F.col("chance") * F.col("gain")
+    known = state.advance(direct)
     while state.figure > TOLERANCE:
-        gain = F.col("chance") * F.col("gain")
-        gains = state.rows.select(F.col("from_type").alias("to_type"), "gain")
-        state.advance(
-            state.rows.withColumn("gain", F.lit(0.0))
+        gains = known.select(F.col("from_type").alias("to_type"), "gain")
+        known = state.advance(
+            known.withColumn("gain", F.lit(0.0))
             .union(moves.join(gains, "to_type").select("from_type", gain, gain))
             .groupBy("from_type")
             .agg(F.sum("probability").alias("probability"), F.sum("gain").alias("gain"))
         )
-    return state.rows.drop("gain")
+    return known.drop("gain")

@@ -28,7 +28,7 @@ def dated_attendances(actions: DataFrame) -> DataFrame:
 
 
 def without_latest(attendances: DataFrame, min_attendances: int = 3) -> DataFrame:
-    """Hold out the last attendance of each student who has enough, to judge the model by."""
+    """Hold out the last attendance of each student who has enough, to test the model on."""
     is_latest = F.col("arrival_no") == F.col("latest")
     held_out = is_latest & (F.col("attended") >= min_attendances)
     joined = join_totals(attendances, _students(attendances), "user_id")
@@ -46,9 +46,8 @@ def recommend(attendances: DataFrame, count: int = 10) -> DataFrame:
     popularity = known.groupBy("target_id").agg(
         F.count("*").alias("attendees"), F.avg("arrival_no").alias("held_at")
     )
-    events = scratch_table(
-        with_places(popularity.withColumn("all", F.lit(0)), "all", [F.desc("attendees"), "target_id"])
-    ).select("target_id", "held_at", F.col("place").alias("popular_rank"))
+    ranked = with_places(popularity, [F.desc("attendees"), "target_id"])
+    events = ranked.select("target_id", "held_at", F.col("place").alias("popular_rank"))
 
     neighbours = closest_audiences(known.drop("arrival_no"), NEIGHBOURS, min_shared=1).join(
         events.withColumnRenamed("target_id", "other_id"), "other_id"
@@ -89,9 +88,10 @@ def _popular(students: DataFrame, events: DataFrame, count: int) -> DataFrame:
     The ranks are generated in chunks, so that no row holds a long list.
     """
     needed, start = F.col("attended") + count, F.col("start")
+    starts = F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_CHUNK))
     chunk = F.sequence(start, F.least(start + (_RANKS_PER_CHUNK - 1), needed))
     return (
-        students.withColumn("start", F.explode(F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_CHUNK))))
+        students.withColumn("start", F.explode(starts))
         .select("user_id", F.explode(chunk).alias("popular_rank"), F.lit(0.0).alias("score"))
         .join(events, "popular_rank")
     )

@@ -1,6 +1,6 @@
 """Exact counts of active students: by day, by cohort, and across dimensions."""
 
-from itertools import combinations
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,30 +11,41 @@ from quadpulse.vocabulary import DEFAULT_YEAR
 
 ACTIVE_SPANS = (1, 7, 28)
 
+_DIMENSIONS = ("monday", "college_year", "event_type")
 
-def active_users(actions: DataFrame) -> DataFrame:
-    """Distinct students in the 1, 7 and 28 days ending with each date, and the newcomers.
 
-    An active day stands for its student until the student's next active day, so no window
-    counts anyone twice and windows need sums only. The sort is over a student's distinct days.
+def last_seen(actions: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
+    """For each `day`, the `count` of distinct keys that were last seen `age` days before it.
+
+    Each key has one age per day, so a distinct count over any window of up to `days` days is a
+    plain sum. `is_new` marks a key's first day. Only a key's distinct days are sorted, and
+    they are counted before they are copied to the following days.
     """
-    day, longest = F.col("day"), max(ACTIVE_SPANS)
-    own_days = Window.partitionBy("user_id").orderBy(day)
-    stands_for = F.least(F.lead(day).over(own_days) - day, F.lit(longest))
-    spells = (
-        _active_in(actions, day_number().alias("day"))
-        .select(day, stands_for.alias("days"), F.lag(day).over(own_days).isNull().alias("is_new"))
+    day = F.col("day")
+    own_days = Window.partitionBy(*keys).orderBy(day)
+    until_next = F.least(F.lead(day).over(own_days) - day, F.lit(days))
+    return (
+        actions.where(present(*keys, "server_timestamp"))
+        .select(*keys, day_number().alias("day"))
+        .distinct()
+        .select(day, until_next.alias("days"), F.lag(day).over(own_days).isNull().alias("is_new"))
         .groupBy("day", "days", "is_new")
         .count()
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+        .select((day + F.col("age")).alias("day"), "age", "is_new", "count")
     )
-    age = F.col("age")
+
+
+def active_users(actions: DataFrame) -> DataFrame:
+    """Distinct students in the 1, 7 and 28 days ending with each date, and the newcomers."""
+    age, longest = F.col("age"), max(ACTIVE_SPANS)
 
     def students(condition: Column) -> Column:
         return total(F.when(condition, F.col("count")))
 
     return (
-        spells.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
-        .groupBy(date_of(day + age).alias("activity_date"))
+        last_seen(actions, ["user_id"], longest)
+        .groupBy(date_of(F.col("day")).alias("activity_date"))
         .agg(
             *(students(age < span).alias(f"users_{span}d") for span in ACTIVE_SPANS),
             students((age == 0) & F.col("is_new")).alias("new_users"),
@@ -50,7 +61,9 @@ def cohort_retention(actions: DataFrame) -> DataFrame:
     # All members are active in the cohort's first week, so no week has more.
     cohort_users = F.max("active_users").over(Window.partitionBy("cohort_start"))
     return (
-        _active_in(actions, monday_of(day_number()).alias("monday"))
+        actions.where(present("user_id", "server_timestamp"))
+        .select("user_id", monday_of(day_number()).alias("monday"))
+        .distinct()
         .withColumn("cohort", F.min(monday).over(Window.partitionBy("user_id")))
         .groupBy(
             date_of(cohort).alias("cohort_start"),
@@ -65,12 +78,12 @@ def cohort_retention(actions: DataFrame) -> DataFrame:
 def activity_cube(actions: DataFrame) -> DataFrame:
     """Actions, distinct users and distinct targets by week, class year and type, with subtotals.
 
-    A null dimension means all. The log is first reduced to one row per cell and id, so the
-    eightfold expansion of the cube applies to those rows and not to every action.
+    A null dimension means all. Distinct counts in a cube would copy every action 24 times.
+    Instead each id is counted in the first cell that it has within each subtotal; such counts
+    add up, so the cube runs on one row per cell.
     """
-    dimensions = ("monday", "college_year", "event_type")
     is_user = F.col("role") == 0
-    per_cell = (
+    ids_in_cells = (
         actions.where(present("server_timestamp"))
         .select(
             monday_of(day_number()).alias("monday"),
@@ -78,25 +91,47 @@ def activity_cube(actions: DataFrame) -> DataFrame:
             "event_type",
             F.posexplode(F.array("user_id", "target_id")).alias("role", "id"),
         )
-        .groupBy(*dimensions, "role", "id")
+        .groupBy(*_DIMENSIONS, "role", "id")
         .count()
     )
-    subsets = [subset for size in range(4) for subset in combinations(dimensions, size)]
+    firsts = {f"first_{subtotal}": first for subtotal, first in sorted(_first_cells().items())}
+
+    def distinct_ids(of_role: Column) -> Column:
+        sums = F.array(*(F.sum(F.when(of_role, F.col(first))) for first in firsts))
+        return F.get(sums, F.grouping_id().cast("int"))
+
     return (
-        per_cell.repartition("role", "id")
-        .groupingSets([[*subset, "role", "id"] for subset in subsets], *dimensions, "role", "id")
-        .agg(F.sum("count").alias("count"))
-        .groupBy(*dimensions)
+        ids_in_cells.withColumns(firsts)
+        .groupBy(*_DIMENSIONS, "role")
+        .agg(
+            F.sum("count").alias("count"),
+            *(F.count_if(present("id") & F.col(first)).alias(first) for first in firsts),
+        )
+        .cube(*_DIMENSIONS)
         .agg(
             F.sum(F.when(is_user, F.col("count"))).alias("actions"),
-            F.count_if(is_user & present("id")).alias("users"),
-            F.count_if(~is_user & present("id")).alias("targets"),
+            distinct_ids(is_user).alias("users"),
+            distinct_ids(~is_user).alias("targets"),
         )
         .select(week_key(F.col("monday")).alias("week_key"), "*")
         .drop("monday")
     )
 
 
-def _active_in(actions: DataFrame, period: Column) -> DataFrame:
-    known = actions.where(present("user_id", "server_timestamp"))
-    return known.select("user_id", period).distinct()
+def _first_cells() -> dict[int, Column]:
+    """By the grouping id of each subtotal: whether a row is its id's first in that subtotal.
+
+    Every subset of three dimensions leads one of their three rotations, so three sorts of each
+    id's cells serve all eight.
+    """
+    firsts = {0: F.lit(True)}
+    for turn in range(3):
+        rotation = _DIMENSIONS[turn:] + _DIMENSIONS[:turn]
+        own_cells = Window.partitionBy("id", "role").orderBy(*rotation)
+        is_first, subtotal = F.lag(rotation[0]).over(own_cells).isNull(), 0b111
+        firsts[subtotal] = is_first
+        for dimension in rotation[:2]:
+            is_first |= F.lag(dimension).over(own_cells) != F.col(dimension)
+            subtotal -= 0b100 >> _DIMENSIONS.index(dimension)
+            firsts[subtotal] = is_first
+    return firsts

@@ -53,7 +53,7 @@ def entries(sections: Sections) -> DataFrame:
     unplaced = [_sortable(s, rows) for s, rows in sections.items() if "place" not in rows.columns]
     if unplaced:
         order = [F.desc("first_key"), F.desc("last_key"), "entry_id"]
-        ranked = with_places(reduce(DataFrame.union, unplaced), "section", order)
+        ranked = with_places(reduce(DataFrame.union, unplaced), order, group="section")
         placed.append(ranked.select("section", "place", "entry"))
     return reduce(DataFrame.union, placed)
 

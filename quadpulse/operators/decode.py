@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadpulse.functions.json_values import (
-    last_entries,
-    object_map,
-    once,
-    parse_record,
-    parsed_record,
-)
+from quadpulse.functions.json_values import last_entries, object_map, once, with_record
 from quadpulse.schemas import ACTION, LOG_LINE, LONG, PAYLOAD
 
 # The column that each payload key becomes.
@@ -32,12 +26,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text, line, fields = F.col("line_text"), F.col("line"), F.col("fields")
     payload = line["payload"]
-    parsed = (
-        lines.withColumn("line", parse_record(text, LOG_LINE))
-        .withColumn("line", parsed_record(line, text))
-        .withColumn("fields", parse_record(payload, PAYLOAD))
-        .withColumn("fields", parsed_record(fields, payload))
-    )
+    parsed = with_record(with_record(lines, "line", text, LOG_LINE), "fields", payload, PAYLOAD)
     reason = (
         F.when(fields["e"].isNotNull(), F.lit(None))
         .when(text.isNull(), "corrupt")
@@ -58,7 +47,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def decoded_actions(parsed: DataFrame, *also: str) -> DataFrame:
     """The typed rows of parsed lines, each with its position in the log."""
-    return parsed.where(F.col("reason").isNull()).select(*_position(parsed), *ACTION.names, *also)
+    typed = parsed.where(F.col("event_type").isNotNull())
+    return typed.select(*_position(parsed), *ACTION.names, *also)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

@@ -16,11 +16,10 @@ from quadpulse.functions import calendar
 from quadpulse.functions.json_values import (
     length_at,
     list_at,
-    parse_document,
-    parsed_document,
     text_at,
     typed_at,
     value_at,
+    with_variant,
 )
 from quadpulse.layout import FAMILIES, SECTIONS, Section
 from quadpulse.operators.dashboard import as_entry
@@ -34,9 +33,7 @@ ID_KINDS = {"students": "user", "events": "event", "posts": "post"}
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """`doc_id` and the variant `document`, which is null unless the body is one JSON object."""
-    body = F.col("body")
-    parsed = documents.withColumn("parsed", parse_document(body))
-    return parsed.select("doc_id", parsed_document(F.col("parsed"), body).alias("document"))
+    return with_variant(documents, "document", F.col("body")).select("doc_id", "document")
 
 
 def validate(parsed: DataFrame) -> DataFrame:

@@ -9,9 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadpulse.functions.actions import total
 from quadpulse.operators.skew import join_totals
+from quadpulse.schemas import TEXT, record
 from quadpulse.sources.scratch import IterationState, scratch_table
+from quadpulse.sources.tables import small_table
+
+# PageRank runs this many iterations as one job, which shuffles the edges once for all of them.
+ITERATIONS_PER_TABLE = 5
 
 
 def communities(attendances: DataFrame) -> DataFrame:
@@ -82,11 +86,7 @@ def core(attendances: DataFrame, min_events: int = 3, min_users: int = 5) -> Dat
 
 
 def influence(graph: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank over edges of `source`, `target` and `weight`; the values average 1.
-
-    A value is a base that everyone shares plus what came in over edges, so only the second
-    part is stored. What no edge carried belongs to users without one, and raises the base.
-    """
+    """PageRank over edges of `source`, `target` and `weight`; the values average 1."""
     edges = scratch_table(graph)
     ends = edges.unpivot("weight", ["source", "target"], "end", "user_id")
     is_source = F.col("end") == "source"
@@ -96,38 +96,54 @@ def influence(graph: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             F.sum(F.when(is_source, F.col("weight"))).alias("given"),
         )
     )
-    shares = scratch_table(
-        edges.join(users, F.col("source") == F.col("user_id")).select(
-            "user_id", "target", (F.col("weight") / F.col("given")).alias("share")
-        )
-    )
-    population = max(users.count(), 1)
+    flows = scratch_table(_flows(edges, users))
+    received = F.sum(F.col("share") * F.col("influence"))
 
-    def passed_on(valued_shares: DataFrame, value: Column) -> DataFrame:
-        by_target = valued_shares.groupBy(F.col("target").alias("user_id"))
-        return by_target.agg(F.sum(F.col("share") * value).alias("received"))
+    def pass_on(valued_flows: DataFrame) -> DataFrame:
+        by_target = valued_flows.groupBy(F.col("target").alias("user_id"))
+        return by_target.agg((1 - damping + damping * received).alias("influence"))
 
-    def value_after(state: IterationState) -> Column:
-        base = 1 - damping * state.figure / population
-        return base + damping * F.coalesce("received", F.lit(0.0))
+    values, state = pass_on(flows.withColumn("influence", F.lit(1.0))), IterationState()
+    for done in range(1, iterations):
+        if done % ITERATIONS_PER_TABLE == 0:
+            values = state.advance(values)
+        values = pass_on(join_totals(flows, values, "user_id"))
+    return users.drop("given").join(values, "user_id")
 
-    state = IterationState(passed_on(shares, F.lit(1.0)), total("received"))
-    for _ in range(iterations - 1):
-        state.advance(passed_on(shares.join(state.rows, "user_id", "left"), value_after(state)))
-    return users.join(state.rows, "user_id", "left").select(
-        "user_id", "likers", value_after(state).alias("influence")
+
+def _flows(edges: DataFrame, users: DataFrame) -> DataFrame:
+    """The `share` of each `user_id`'s value that goes to each `target`.
+
+    Users without edges spread their value over everyone. A node with a null id stands for the
+    mean of those users and does so for them, so that an iteration needs no global sum.
+    """
+    everyone, givers = users.agg(F.count("*"), F.count("given")).first()
+    silent = users.where(F.col("given").isNull()).select(F.col("user_id").alias("target"))
+    mean_user = F.lit(None).cast("string")
+    along_edges = edges.join(users, F.col("source") == F.col("user_id")).select(
+        "user_id", "target", (F.col("weight") / F.col("given")).alias("share")
+    )
+    to_mean = (
+        along_edges.join(silent, "target", "left_semi")
+        .groupBy("user_id", mean_user)
+        .agg(F.sum("share") / max(everyone - givers, 1))
     )
+    itself = small_table(users.sparkSession, [(None,)], record(user_id=TEXT))
+    nodes = users.select("user_id").union(itself)
+    from_mean = nodes.select(mean_user, "user_id", F.lit(1 - givers / max(everyone, 1)))
+    return along_edges.union(to_mean).union(from_mean)
 
 
 def _until_stable(
     rows: DataFrame, step: Callable[[DataFrame], DataFrame], fingerprint: Column
 ) -> DataFrame:
-    state = IterationState(rows, fingerprint)
+    state = IterationState(fingerprint)
+    rows = state.advance(rows)
     while True:
         before = state.figure
-        state.advance(step(state.rows))
+        rows = state.advance(step(rows))
         if state.figure == before:
-            return state.rows
+            return rows
 
 
 def _proper(edges: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from quadpulse.sources.scratch import materialize
 
 def named_leaderboard(scores: DataFrame, users: DataFrame) -> DataFrame:
     """Every student's place and display name. Tied students are ordered by id."""
-    board = scores.select(F.lit(0).alias("board"), "user_id", "college_year", "total_score")
-    placed = with_places(with_labels(board, "students", users), "board", section_order(LEADERBOARD))
+    named = with_labels(scores.select("user_id", "college_year", "total_score"), "students", users)
+    placed = with_places(named, section_order(LEADERBOARD))
     return placed.select("user_id", "place", "display_name", "college_year", "total_score")
 
 

@@ -25,6 +25,17 @@ def trailing_days(actions: DataFrame, now: int, days: int = WINDOW_DAYS) -> Data
     return actions.where(timestamp >= (now - days * calendar.DAY) * ticks_per_second)
 
 
+def recent_or_none(actions: DataFrame, now: int) -> DataFrame | None:
+    """`trailing_days`, or None if that is empty. The newest timestamp tells unit and emptiness."""
+    timestamp, start = F.col("server_timestamp"), now - WINDOW_DAYS * calendar.DAY
+    newest = actions.where(timestamp >= start).agg(F.max(timestamp)).first()[0]
+    if newest is None:
+        return None
+    if newest > LATEST_SECONDS:
+        start *= 1000
+    return actions.where(timestamp >= start) if newest >= start else None
+
+
 def between(actions: DataFrame, start: int, end: int) -> DataFrame:
     """The actions from `start` up to, but not including, `end`, in epoch seconds."""
     timestamp = F.col("server_timestamp")

@@ -5,32 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadpulse.functions.literals import array_literal
 from quadpulse.operators.skew import join_totals
 from quadpulse.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 
-def with_places(rows: DataFrame, group: str, order: Order) -> DataFrame:
-    """Number all rows of each of a few large groups from 1, as `place`.
+def with_places(rows: DataFrame, order: Order, group: str | None = None) -> DataFrame:
+    """Number all rows from 1, as `place`; or those of each of a few large groups.
 
     The rows are sorted across the cluster and stored. A row's place is its position in its
-    partition plus the number of rows that its group has in the partitions before.
+    partition plus the sizes of the partitions before, so only those sizes are gathered.
     """
+    groups = [group] if group else []
     stored = materialize(
-        rows.orderBy(group, *order).withColumns(
+        rows.orderBy(*groups, *order).withColumns(
             {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    rows_so_far = F.sum("rows").over(Window.partitionBy(group).orderBy("_partition"))
-    shifts = (
-        stored.groupBy(group, "_partition")
-        .agg(F.count("*").alias("rows"), F.max("_serial").alias("last_serial"))
-        .select(group, "_partition", (rows_so_far - F.col("last_serial")).alias("_shift"))
-    )
-    # Groups are contiguous after the sort, so there is at most one row per partition and group.
-    shifted = stored.join(F.broadcast(shifts), [group, "_partition"])
-    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("place"))
+    runs = stored.groupBy("_partition", *groups).agg(F.min("_serial"), F.count("*")).collect()
+
+    rows_before, shifts, group_starts = 0, {}, {}
+    for partition, *key, first_serial, size in sorted(runs, key=lambda run: run[-2]):
+        shifts.setdefault(partition, rows_before + 1 - first_serial)
+        if group:
+            group_starts.setdefault(key[0], rows_before)
+        rows_before += size
+
+    by_partition = [shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1)]
+    overall = F.col("_serial") + F.get(array_literal(by_partition, "long"), "_partition")
+    starts = (F.when(F.col(group).eqNullSafe(key), start) for key, start in group_starts.items())
+    return stored.select(*rows.columns, (overall - F.coalesce(*starts, F.lit(0))).alias("place"))
 
 
 def top_places(rows: DataFrame, group: str, order: Order, count: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quadpulse.functions.json_values import text_at
 from quadpulse.functions.text import format_figure, format_percent, report_cell
-from quadpulse.layout import MONTHLY_EVENTS, MONTHLY_POSTS, MONTHLY_STUDENTS
+from quadpulse.layout import MONTHLY_EVENTS, MONTHLY_POSTS, MONTHLY_STUDENTS, Section
 from quadpulse.operators.dashboard import section_order
 from quadpulse.operators.documents import stored_entries
 
@@ -30,34 +30,57 @@ def from_results(monthly: Mapping[str, DataFrame]) -> DataFrame:
         # A sorted limit ends in one partition, in which the row ids count from 0.
         best = monthly[section.family].orderBy(*section_order(section)).limit(limit).coalesce(1)
         placed = best.withColumn("place", F.monotonically_increasing_id() + 1)
-        cells = _cells(section.family, lambda name: F.col(name).cast("string"))
-        tables.append(placed.select(F.lit(section.family).alias("report"), "place", *cells))
-    return reduce(DataFrame.union, tables)
+        tables.append(placed.select("place", _row(section, _column_text).alias("row")))
+    return _formatted(reduce(DataFrame.union, tables))
+
+
+def from_entries(published: DataFrame) -> DataFrame:
+    """The same, from the dashboard's entries with their `section` and `place`."""
+    first = published.where(F.col("place") <= max(REPORT_ROWS.values()))
+    return _formatted(first.withColumn("row", _row_by_section(_column_text)).dropna(subset="row"))
 
 
 def from_documents(parsed: DataFrame) -> DataFrame:
-    """`doc_id`, `report`, `place` and five cells, from published documents in stored order."""
+    """The same after `doc_id`, from single-document dashboards in their stored order."""
 
     def stored(name: str) -> Column:
-        return F.col(name).cast("string") if name == "place" else text_at(F.col("entry"), name)
+        return _column_text(name) if name == "place" else text_at(F.col("entry"), name)
 
-    rows = (
-        F.when(F.col("family") == family, F.struct(*_cells(family, stored)))
-        for family in REPORT_COLUMNS
-    )
-    return stored_entries(parsed, REPORT_ROWS).select(
-        "doc_id", F.col("family").alias("report"), "place", F.inline(F.array(F.coalesce(*rows)))
+    entries = stored_entries(parsed, REPORT_ROWS)
+    return _formatted(entries.withColumn("row", _row_by_section(stored)), "doc_id")
+
+
+def _column_text(name: str) -> Column:
+    return F.col(name).cast("string")
+
+
+def _row(section: Section, text_of: Callable[[str], Column]) -> Column:
+    """A table's name, and the name and unformatted text of each of its five cells."""
+    cells = (
+        F.struct(F.lit(name).alias("name"), text_of(name).alias("text"))
+        for name in REPORT_COLUMNS[section.family]
     )
+    return F.struct(F.lit(section.family).alias("report"), F.array(*cells).alias("cells"))
+
 
+def _row_by_section(text_of: Callable[[str], Column]) -> Column:
+    """Null for an entry that the report doesn't show."""
+    rows = (
+        F.when((F.col("section") == s.name) & (F.col("place") <= limit), _row(s, text_of))
+        for s, limit in REPORT_ROWS.items()
+    )
+    return F.coalesce(*rows)
 
-def _cells(family: str, text_of: Callable[[str], Column]) -> list[Column]:
-    return [
-        report_cell(_formatted(name, text_of(name))).alias(f"cell_{number}")
-        for number, name in enumerate(REPORT_COLUMNS[family], start=1)
-    ]
 
+def _formatted(rows: DataFrame, *leading: str) -> DataFrame:
+    def format_cell(cell: Column) -> Column:
+        name, text = cell["name"], cell["text"]
+        return report_cell(
+            F.when(name.isin(*_VERBATIM), text)
+            .when(name.endswith("_pct"), format_percent(text))
+            .otherwise(format_figure(text))
+        )
 
-def _formatted(name: str, text: Column) -> Column:
-    if name in _VERBATIM:
-        return text
-    return format_percent(text) if name.endswith("_pct") else format_figure(text)
+    cells = (F.col("cells")[index].alias(f"cell_{index + 1}") for index in range(5))
+    texts = rows.withColumn("cells", F.transform("row.cells", format_cell))
+    return texts.select(*leading, "row.report", "place", *cells)

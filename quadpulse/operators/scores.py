@@ -21,31 +21,25 @@ SCORING_TYPES = (words.CHECK_IN, words.POST_START, words.LIKE)
 
 
 def period_scores(actions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Counts and `total_score` per `by` and `user_id`. Anonymous actions form one more user."""
+    """Counts and `total_score` per `by` and `user_id`."""
     return _scores(_counts_per_attendance(actions, by), by)
 
 
-def window_scores(actions: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """`period_scores` of every window of `days` days in which a user acts, by its `last_day`.
+def rolling_scores(actions: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Each student's score over the trailing `days` days, on every date on which it is positive.
 
     Rows are counted per day first; only those counts are copied into the windows.
     """
-    daily = _counts_per_attendance(actions.withColumn("day", day_number()), ["day"])
+    scoring = actions.where(present("user_id", "server_timestamp") & is_type(*SCORING_TYPES))
+    daily = _counts_per_attendance(scoring.withColumn("day", day_number()), ["day"])
     per_window = (
         daily.withColumn("last_day", F.explode(F.sequence("day", F.col("day") + (days - 1))))
-        .groupBy("last_day", "user_id", "attended_event")
+        .groupBy(date_of(F.col("last_day")).alias("score_date"), "user_id", "attended_event")
         .agg(*_summed_counts())
     )
-    return _scores(per_window, ["last_day"])
-
-
-def rolling_scores(actions: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """Each student's trailing score on every date on which it is positive."""
-    scoring = actions.where(present("user_id", "server_timestamp") & is_type(*SCORING_TYPES))
     return (
-        window_scores(scoring, days)
+        _scores(per_window, ["score_date"])
         .where(F.col("total_score") > 0)
-        .withColumn("score_date", date_of(F.col("last_day")))
         .select("user_id", "score_date", "attend_count", "post_count", "like_count", "total_score")
     )
 
@@ -121,7 +115,8 @@ def farming_bursts(actions: DataFrame, min_rows: int = 20, seconds: int = MINUTE
     """
     second = F.col("server_timestamp")
     per_second = (
-        actions.where(present("user_id", "server_timestamp") & is_type(words.LIKE, words.POST_START))
+        actions.where(present("user_id", "server_timestamp"))
+        .where(is_type(words.LIKE, words.POST_START))
         .groupBy("user_id", "server_timestamp")
         .agg(
             F.count("*").alias("rows"),
@@ -130,7 +125,8 @@ def farming_bursts(actions: DataFrame, min_rows: int = 20, seconds: int = MINUTE
     )
     days_reached = F.sequence(day_number(), F.floor((second + (seconds - 1.0)) / DAY))
     burst = Window.partitionBy("user_id", "day").orderBy(second).rangeBetween(1 - seconds, 0)
-    peak = F.min(F.struct(-F.col("peak_rows"), second.alias("peak_end"), "peak_rows", "peak_points"))
+    figures = F.struct("peak_rows", second.alias("peak_end"), "peak_points")
+    peak = F.min_by(figures, F.struct(-F.col("peak_rows"), second))
     return (
         per_second.withColumn("day", F.explode(days_reached))
         .withColumns(
@@ -139,7 +135,7 @@ def farming_bursts(actions: DataFrame, min_rows: int = 20, seconds: int = MINUTE
         .where(F.col("day") == day_number())
         .groupBy("user_id")
         .agg(peak.alias("peak"), F.sum("points").alias("all_points"))
-        .select("user_id", "peak.peak_rows", "peak.peak_end", "peak.peak_points", "all_points")
+        .select("user_id", "peak.*", "all_points")
         .where(F.col("peak_rows") >= min_rows)
     )
 

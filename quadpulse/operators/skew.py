@@ -6,13 +6,14 @@ row before, the count so far) comes from one summary row per piece. Results are
 the cuts fall, and without hot groups Catalyst reduces the plan to a plain window.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quadpulse.functions.literals import array_literal
 from quadpulse.session import shuffle_width
 
 MIN_PIECE_ROWS = 10_000
@@ -105,6 +106,7 @@ class OrderedGroups:
     pieces: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    in_cut_group: Column
 
     @property
     def rows(self) -> DataFrame:
@@ -129,7 +131,7 @@ class OrderedGroups:
         in_group = Window.partitionBy(*self.keys).orderBy(_PIECE)
         carried = (m.over_pieces(F.col(n), in_group).alias(n) for n, m in measures.items())
         return (
-            self.pieces.where(F.col(_PIECE).isNotNull())
+            self.pieces.where(self.in_cut_group)
             .groupBy(*self.keys, _PIECE)
             .agg(*(m.summarize_piece(order).alias(n) for n, m in measures.items()))
             .select(*self.keys, _PIECE, F.struct(*carried).alias("_carried"))
@@ -144,37 +146,28 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """
     group = F.xxhash64(F.lit(0), *keys)
     point = F.struct(group.alias("_group"), *(F.col(c).cast("long").alias(c) for c in order))
-    cuts = _find_cuts(rows.select(point.alias("point")).select("point.*"))
-    piece = F.lit(None).cast("int")
-    if cuts:
-        is_cut = group.isin(sorted({cut[0] for cut in cuts}))
-        piece = F.when(is_cut, _cuts_passed(point, ["_group", *order], cuts))
-    return OrderedGroups(rows.withColumn(_PIECE, piece), keys, order)
+    cuts = _find_cuts(rows, point)
+    in_cut_group = group.isin(sorted({cut["_group"] for cut in cuts})) if cuts else F.lit(False)
+    pieces = rows.withColumn(_PIECE, F.when(in_cut_group, 0))
 
+    # A binary search for the number of cuts up to the row, with one projection for each bit.
+    fields = ", ".join(f"{field} long" for field in ("_group", *order))
+    for bit in reversed(range(len(cuts).bit_length())):
+        deciding = array_literal(cuts[(1 << bit) - 1 :: 2 << bit], f"struct<{fields}>")
+        passed = F.when(F.get(deciding, _PIECE) <= point, 1).otherwise(0)
+        pieces = pieces.withColumn(_PIECE, 2 * F.col(_PIECE) + passed)
+    return OrderedGroups(pieces, keys, order, in_cut_group)
 
-def _find_cuts(points: DataFrame) -> list[tuple]:
+
+def _find_cuts(rows: DataFrame, point: Column) -> list[dict[str, int]]:
     """Evenly spaced points of a bounded sample, kept where one group fills a whole step."""
-    total = points.count()
-    pieces = min(2 * shuffle_width(points.sparkSession), MAX_PIECES, total // MIN_PIECE_ROWS)
+    total = rows.count()
+    pieces = min(2 * shuffle_width(rows.sparkSession), MAX_PIECES, total // MIN_PIECE_ROWS)
     if pieces < 2:
         return []
-    fraction = min(1.0, pieces * SAMPLES_PER_PIECE / total)
-    marks = sorted(map(tuple, points.sample(fraction, seed=0).collect()))[::SAMPLES_PER_PIECE]
-    return [mark for before, mark in zip(marks, marks[1:]) if before[0] == mark[0]]
-
-
-def _cuts_passed(point: Column, fields: list[str], cuts: list[tuple]) -> Column:
-    """The number of cuts at or before the point, by binary search."""
-    as_json = json.dumps([dict(zip(fields, cut)) for cut in cuts])
-    columns = ", ".join(f"{field} long" for field in fields)
-    sorted_cuts = F.from_json(F.lit(as_json), f"array<struct<{columns}>>")
-    steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.try_element_at(sorted_cuts, passed + step) <= point
-        return F.when(reached, passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    sample = rows.sample(min(1.0, pieces * SAMPLES_PER_PIECE / total), seed=0).select(point)
+    marks = sorted(row[0] for row in sample.collect())[::SAMPLES_PER_PIECE]
+    return [mark.asDict() for before, mark in pairwise(marks) if before[0] == mark[0]]
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -15,15 +15,7 @@ from pyspark.sql import functions as F
 
 from quadpulse import vocabulary as words
 from quadpulse.functions import rates
-from quadpulse.functions.actions import (
-    attended_event,
-    count_type,
-    is_type,
-    last_known,
-    on_type,
-    points,
-    present,
-)
+from quadpulse.functions.actions import count_type, is_type, last_known, on_type, points, present
 from quadpulse.schemas import SUMMARIES
 
 log = logging.getLogger(__name__)
@@ -38,18 +30,22 @@ def student_scores(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The class year is the last one reported in the order of `arrival_no`, which may be of any
     type that sorts.
     """
+    # With the year in the key, the first step needs only counters and stays a hash aggregate.
+    # A check-in appears twice, for its year and for its event, so each event is in one group.
+    no_event = F.lit(None).cast("string")
+    is_attendance = is_type(words.CHECK_IN) & present("target_id")
+    copies = F.when(is_attendance, F.array(no_event, "target_id"))
+    year = F.when(~present("attended_event"), F.col("college_year"))
     return with_scores(
         _with_columns(actions, "user_id", "college_year", "target_id", "event_type")
         .where(present("user_id"))
-        .groupBy(*by, "user_id", attended_event())
+        .withColumn("attended_event", F.explode_outer(copies))
+        .groupBy(*by, "user_id", "attended_event", year.alias("college_year"))
         .agg(
-            F.max(F.when(present("college_year"), F.struct("arrival_no", "college_year"))).alias(
-                "last_report"
-            ),
+            F.max("arrival_no").alias("arrival_no"),
             count_type(words.POST_START).alias("post_count"),
             count_type(words.LIKE).alias("like_count"),
         )
-        .select("*", "last_report.*")
         .groupBy(*by, "user_id")
         .agg(
             last_known("college_year", "arrival_no").alias("college_year"),

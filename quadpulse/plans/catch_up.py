@@ -15,19 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType
 
 from quadpulse.functions import calendar
-from quadpulse.functions.actions import present, total
+from quadpulse.functions.actions import is_type, points, present, total
 from quadpulse.functions.calendar import DAY, run_day, run_week
+from quadpulse.functions.literals import array_literal
 from quadpulse.layout import MONTHLY_STUDENTS, TOP_POST
 from quadpulse.operators import dashboard, monthly, weekly
+from quadpulse.operators.activity import last_seen
 from quadpulse.operators.dashboard import Sections
 from quadpulse.operators.periods import WINDOW_DAYS, between
-from quadpulse.operators.scores import window_scores
 from quadpulse.plans.daily import DailyJob, monthly_refresh_due
 from quadpulse.schemas import LONG, SUMMARIES, TEXT, record
+from quadpulse.session import concurrently
 from quadpulse.sources import summary_catalog as catalog
 from quadpulse.sources.summary_catalog import Summary
 from quadpulse.sources.summary_store import SummaryStore
 from quadpulse.sources.tables import small_table
+from quadpulse.vocabulary import CHECK_IN, LIKE, POST_START
 
 RUN_LOG = record(
     run_date=DateType(),
@@ -93,12 +96,27 @@ def catch_up(job: DailyJob, actions: DataFrame, first: date, last: date) -> Data
 
 def _runs_with_actions(actions: DataFrame, first: date, last: date) -> list[_Run]:
     """Each run's weekly totals: one row per date, whatever the size of the table."""
-    run_date = calendar.date_of(F.col("last_day") + 1)
+    seen, day = _seen_by(actions, first, last), F.col("day")
+
+    def distinct(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return last_seen(rows, keys, WINDOW_DAYS).select(day, F.col("count").alias(name))
+
+    counts = (
+        seen.groupBy(calendar.day_number().alias("day"))
+        .agg(
+            F.count_if(present("user_id") & is_type(POST_START)).alias("posts"),
+            F.count_if(present("user_id") & is_type(LIKE)).alias("likes"),
+        )
+        .withColumn("day", F.explode(F.sequence(day, day + (WINDOW_DAYS - 1))))
+    )
+    students = distinct(seen, ["user_id"], "students")
+    attendances = distinct(seen.where(is_type(CHECK_IN)), ["user_id", "target_id"], "attended")
     totals = (
-        window_scores(_seen_by(actions, first, last))
-        .where(run_date.between(first, last))
-        .groupBy(run_date)
-        .agg(F.count("user_id"), total(F.when(present("user_id"), F.col("total_score"))))
+        counts.unionByName(students, allowMissingColumns=True)
+        .unionByName(attendances, allowMissingColumns=True)
+        .groupBy(calendar.date_of(day + 1).alias("run_date"))
+        .agg(total("students"), points(total("attended"), total("posts"), total("likes")))
+        .where(F.col("run_date").between(first, last))
     )
     return sorted(_Run(*row) for row in totals.collect())
 
@@ -117,21 +135,21 @@ def _stage_summaries(
     store: SummaryStore, actions: DataFrame, run_dates: Sequence[date]
 ) -> dict[date, list[Summary]]:
     """Write the summaries of all these runs, in one job per family."""
-    day, run = calendar.day_number(), F.col("run_day")
-    seeing_runs = F.filter(
-        F.lit([run_day(run_date) for run_date in run_dates]),
-        lambda candidate: (candidate - day).between(1, WINDOW_DAYS),
+    days = [run_day(run_date) for run_date in run_dates]
+    seen_days = range(days[0] - WINDOW_DAYS, days[-1])
+    seers = [[day for day in days if 0 < day - seen_day <= WINDOW_DAYS] for seen_day in seen_days]
+    offset = (calendar.day_number() - seen_days.start).cast("int")
+    seen = _seen_by(actions, run_dates[0], run_dates[-1]).withColumn(
+        "day", F.explode(F.get(array_literal(seers, "array<int>"), offset))
     )
-    seen = _seen_by(actions, run_dates[0], run_dates[-1])
-    results = weekly.summarize(seen.withColumn("run_day", F.explode(seeing_runs)), by=["run_day"])
-    folders = {
-        family: store.stage(rows.withColumn("week_key", calendar.week_key(run)), run)
-        for family, rows in results.items()
-    }
+    run = {"week_key": calendar.week_key(F.col("day")), "run": calendar.date_of(F.col("day"))}
+    results = weekly.summarize(seen, by=["day"])
+    dated = {family: rows.withColumns(run).drop("day") for family, rows in results.items()}
+    folders = store.stage_families(dated, "run")
     return {
         run_date: [
-            Summary(f, run_week(run_date), schema.names, folders[f].get(str(run_day(run_date))))
-            for f, schema in SUMMARIES.items()
+            Summary(family, run_week(run_date), schema.names, folders[family].get(str(run_date)))
+            for family, schema in SUMMARIES.items()
         ]
         for run_date in run_dates
     }
@@ -142,6 +160,7 @@ def _seen_by(actions: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def _figures(month: Sections) -> _MonthFigures:
-    students, score = month[MONTHLY_STUDENTS].agg(F.count("*"), total("total_score")).first()
-    top_post = month[TOP_POST].select("target_id").first()
-    return _MonthFigures(students, score, top_post.target_id if top_post else None)
+    students = month[MONTHLY_STUDENTS].agg(F.count("*"), total("total_score"))
+    best = month[TOP_POST].select("target_id")
+    totals, top_post = concurrently(best.sparkSession, students.first, best.first)
+    return _MonthFigures(*totals, top_post.target_id if top_post else None)

@@ -72,12 +72,13 @@ class DailyJob:
             else:
                 lines = read_log_lines(self.spark, local_log)
                 actions = ingest.stage_log(lines, staging, run_folder)
-            if actions.isEmpty():
+            in_order = actions.withColumn("arrival_no", F.struct("object_name", "line_no"))
+            stored_week = upsert_week(self.store, in_order, now)
+            if stored_week is None and actions.isEmpty():
                 log.warning("The logs hold no actions; summaries and dashboard stay as they are")
                 return RunOutcome(run_folder)
-            in_order = actions.withColumn("arrival_no", F.struct("object_name", "line_no"))
-            week = self.store.read_week(upsert_week(self.store, in_order, now))
 
+        week = self.store.read_week(stored_week)
         refresh = monthly_refresh_due(time.date(), self.publication.size(MONTHLY_STUDENTS))
         if refresh:
             month = dashboard.monthly_sections(monthly.roll_up(self.store.read_month()))
@@ -110,8 +111,8 @@ class DailyJob:
 
     def write_report(self, path: str) -> DataFrame:
         """Write the three tables of the executive report from the published dashboard."""
-        results = {section.family: self.publication.read(section) for section in MONTHLY_LISTS}
-        return write_table(report.from_results(results), path, partition_by=["report"])
+        tables = report.from_entries(self.publication.read(*MONTHLY_LISTS))
+        return write_table(tables, path, partition_by=["report"])
 
     def control_totals(self) -> DataFrame:
         """`row_count` and `total` of each published section and stored summary, as read back."""
@@ -127,7 +128,7 @@ class DailyJob:
         """Continue from the newest of some single-document dashboards, unless it is unreadable."""
         newest = published.agg(F.max("doc_id")).first()[0]
         parsed = materialize(documents.parse_documents(published.where(F.col("doc_id") == newest)))
-        document = F.col("document")
-        header = parsed.where(document.isNotNull()).select(text_at(document, "last_updated")).first()
+        readable = parsed.dropna(subset="document")
+        header = readable.select(text_at(F.col("document"), "last_updated")).first()
         if header is not None:
             self.publication.publish(documents.publishable_entries(parsed), header[0])

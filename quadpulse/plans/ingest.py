@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quadpulse.operators import extra_fields, segment_checks
 from quadpulse.operators.decode import decoded_actions, parse_lines, rejected_lines
 from quadpulse.operators.routing import with_family
+from quadpulse.session import concurrently
 from quadpulse.sources.log_files import read_log_lines
 from quadpulse.sources.scratch import staging_folder
 from quadpulse.sources.tables import write_table
@@ -64,18 +65,26 @@ def unite_segments(objects: DataFrame, output: str) -> DataFrame:
     parsed = extra_fields.with_extra_fields(segment_checks.parse_segments(objects))
     with staging_folder(objects.sparkSession) as staging:
         actions = stage_segments(parsed, staging, output, extra_fields.EXTRAS)
-        write_table(extra_fields.extras_as_columns(actions), f"{output}/actions")
-        return write_table(extra_fields.column_fill(actions), f"{output}/column_fill")
+        _, fill = concurrently(
+            objects.sparkSession,
+            lambda: write_table(extra_fields.extras_as_columns(actions), f"{output}/actions"),
+            lambda: write_table(extra_fields.column_fill(actions), f"{output}/column_fill"),
+        )
+    return fill
 
 
 def salvage_segments(objects: DataFrame, output: str) -> DataFrame:
     """Keep every good line, also of segments with bad ones. Returns each segment's line counts."""
     with staging_folder(objects.sparkSession) as staging:
         staged = _stage(segment_checks.parse_segments(objects), staging)
-        write_table(decoded_actions(staged), f"{output}/actions")
         broken = F.col("reason").isin(*segment_checks.BROKEN_LINE_REASONS)
-        quarantine_lines(staged.where(broken), output)
-        return write_table(segment_checks.line_accounts(staged), f"{output}/line_accounts")
+        *_, accounts = concurrently(
+            objects.sparkSession,
+            lambda: write_table(decoded_actions(staged), f"{output}/actions"),
+            lambda: quarantine_lines(staged.where(broken), output),
+            lambda: write_table(segment_checks.line_accounts(staged), f"{output}/line_accounts"),
+        )
+    return accounts
 
 
 def route_actions(actions: DataFrame, output: str) -> DataFrame:

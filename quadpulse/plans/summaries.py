@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadpulse.functions import calendar
 from quadpulse.functions.actions import present
 from quadpulse.operators import weekly
-from quadpulse.operators.periods import trailing_days
+from quadpulse.operators.periods import recent_or_none
 from quadpulse.operators.summary_checks import with_control_totals
 from quadpulse.schemas import SUMMARIES, TABLES, TEXT, record
 from quadpulse.sources import folders
@@ -62,8 +62,8 @@ def upsert_week(store: SummaryStore, actions: DataFrame, now: int) -> str | None
     An empty window more likely means lost logs than an idle campus, so it changes nothing
     and gives None.
     """
-    recent = trailing_days(actions, now)
-    if recent.isEmpty():
+    recent = recent_or_none(actions, now)
+    if recent is None:
         return None
     week_key = calendar.run_week(calendar.run_time(now))
     store.replace_week(week_key, weekly.summarize(recent))

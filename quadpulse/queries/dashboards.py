@@ -12,6 +12,7 @@ from quadpulse.plans import summaries
 from quadpulse.plans.catch_up import catch_up
 from quadpulse.plans.daily import DailyJob, RunOutcome
 from quadpulse.queries.defaults import NOW
+from quadpulse.session import concurrently
 from quadpulse.sources.log_files import restore_log
 from quadpulse.sources.scratch import scratch_folder, staging_folder
 from quadpulse.sources.segments import restore_segments
@@ -90,9 +91,13 @@ def dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_on_segments(job: DailyJob, data_dir: str, now: int) -> RunOutcome:
-    summaries.load_tables(job.store, data_dir)
+    objects = read_table(job.spark, data_dir, "log_segments")
     with staging_folder(job.spark) as bucket:
-        restore_segments(read_table(job.spark, data_dir, "log_segments"), bucket)
+        concurrently(
+            job.spark,
+            lambda: summaries.load_tables(job.store, data_dir),
+            lambda: restore_segments(objects, bucket),
+        )
         return job.run(now, segments=bucket)
 
 

@@ -23,7 +23,7 @@ SELECT * FROM app_actions WHERE user_id IS NOT NULL AND server_timestamp IS NOT
 
 
 def percent(part: str, whole: str) -> str:
-    return f"CASE WHEN {whole} > 0 THEN round_even(({part}) / {whole} * 100 * 10, 0) / 10 ELSE 0 END"
+    return f"if({whole} > 0, round_even(({part}) / {whole} * 100 * 10, 0) / 10, 0)"
 
 
 def json_object(text: str) -> str:

@@ -40,7 +40,7 @@ def drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
-    """How late each date's actions arrived, to judge whether the daily windows lose any."""
+    """How late each date's actions arrived, to show whether the daily windows lose any."""
     return audits.late_arrivals(read_actions(spark, data_dir), now)
 
 

@@ -1,9 +1,14 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark session: the settings that the jobs are tuned for, and running jobs side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,3 +34,13 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the cluster is configured to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark jobs side by side, so that one's last tasks leave no core idle.
+
+    All have ended by the time that results are returned, or the first failure is raised.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]

@@ -59,7 +59,8 @@ class Publication:
         lines = entries.sortWithinPartitions("section", "place").select("section", line)
         lines.write.partitionBy("section").text(self._snapshots.path(folder))
 
-        sizes, written = self._audit(folder), self._snapshots.partitions(folder)
+        written = self._snapshots.partitions(folder)
+        sizes = self._audit(folder) if written else {}
         sections = {
             s.name: {"entries": sizes.get(s.name, 0), "folder": written.get(s.name)}
             for s in SECTIONS

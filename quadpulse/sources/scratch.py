@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quadpulse.sources import folders
 from quadpulse.sources.tables import write_table
@@ -76,18 +77,19 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 class IterationState:
     """The table that an iterative job hands from pass to pass. Only the latest is kept."""
 
-    def __init__(self, rows: DataFrame, figure: Column):
-        """`figure` is an aggregate over the rows, worked out while each pass is written."""
-        self._aggregate = figure.alias("figure")
+    def __init__(self, aggregate: Column | None = None):
+        """`aggregate` is worked out while a table is written, and becomes its `figure`."""
+        self._aggregate = F.count("*") if aggregate is None else aggregate
         self._folder = None
-        self.advance(rows)
+        self.figure = None
 
-    def advance(self, rows: DataFrame) -> None:
-        """Make `rows`, which may derive from the current ones, the state."""
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store and return rows, which may derive from the table before."""
         spark = rows.sparkSession
         observation, folder = Observation(), scratch_folder(spark)
-        self.rows = write_table(rows.observe(observation, self._aggregate), folder)
+        stored = write_table(rows.observe(observation, self._aggregate.alias("figure")), folder)
         self.figure = observation.get["figure"]
         if self._folder:
             folders.remove_if_own(spark, self._folder)
         self._folder = folder
+        return stored

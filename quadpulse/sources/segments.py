@@ -13,7 +13,7 @@ from quadpulse.functions.calendar import DAY
 from quadpulse.schemas import TABLES
 from quadpulse.session import shuffle_width
 from quadpulse.sources import folders, segment_tasks
-from quadpulse.sources.tables import leaves_cores_idle, small_table
+from quadpulse.sources.tables import bundle, leaves_cores_idle, small_table
 
 # A segment is named segment_<epoch seconds>[_<tag>].log.gz, and is read for 14 days.
 NAME_PREFIX = "segment_"
@@ -22,6 +22,8 @@ LOOKBACK_DAYS = 14
 
 # The lines of a larger file are parsed by many tasks, not just by the one that unpacks it.
 LARGE_SEGMENT_BYTES = 4 << 20
+# Smaller files are parsed where they are unpacked, about this many packed bytes to a task.
+TASK_BYTES = 16 << 20
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -91,9 +93,10 @@ def segment_lines(objects: DataFrame, large_bytes: int = LARGE_SEGMENT_BYTES) ->
     if leaves_cores_idle(objects):
         blocks = _shared_out(_unpack(objects))
     else:
-        size = F.col("size") if "size" in objects.columns else F.length("object_bytes")
-        small = _unpack(objects.where(size.isNull() | (size <= large_bytes)))
-        blocks = small.union(_shared_out(_unpack(objects.where(size > large_bytes))))
+        listed = "size" in objects.columns
+        size = F.col("size") if listed else F.zeroifnull(F.length("object_bytes"))
+        small = bundle(objects.where(size <= large_bytes), "object_name", TASK_BYTES)
+        blocks = _unpack(small).union(_shared_out(_unpack(objects.where(size > large_bytes))))
     lines = F.posexplode_outer(F.split("text", "\n")).alias("offset", "line_text")
     return blocks.select("object_name", "first_line", lines).select(
         "object_name", (F.col("first_line") + F.col("offset")).alias("line_no"), "line_text"

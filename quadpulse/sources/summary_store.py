@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadpulse.schemas import SUMMARIES, TEXT, record
+from quadpulse.session import concurrently
 from quadpulse.sources.snapshots import Snapshots
 from quadpulse.sources.summary_catalog import (
     WEEKS_KEPT,
@@ -65,7 +67,21 @@ class SummaryStore:
         rows.withColumn("summary", name).write.parquet(
             self._snapshots.path(folder), partitionBy="summary"
         )
-        return self._snapshots.partitions(folder)
+        written = self._snapshots.partitions(folder)
+        if not written:
+            self._snapshots.release([folder])
+        return written
+
+    def stage_families(self, tables: Mapping[str, DataFrame], by: str) -> dict[str, dict[str, str]]:
+        """Stage all families side by side. Returns each one's folder for each value of `by`."""
+
+        def stage_family(family: str) -> dict[str, str]:
+            prefix = f"{family}_"
+            staged = self.stage(tables[family], F.concat(F.lit(prefix), F.col(by).cast("string")))
+            return {name.removeprefix(prefix): folder for name, folder in staged.items()}
+
+        jobs = (partial(stage_family, family) for family in tables)
+        return dict(zip(tables, concurrently(self.spark, *jobs)))
 
     def commit(self, staged: Iterable[Summary]) -> None:
         """Make staged summaries visible, each in place of the one of its family and week."""
@@ -80,7 +96,7 @@ class SummaryStore:
 
     def replace_weeks(self, results: Mapping[str, DataFrame], also: Iterable[str] = ()) -> None:
         """Replace, in all families, each week that some result has rows for, and those `also`."""
-        staged = {family: self._stage_weeks(family, rows) for family, rows in results.items()}
+        staged = self.stage_families(results, "week_key")
         self.commit(
             Summary(family, week, SUMMARIES[family].names, staged[family].get(week))
             for week in sorted(set(also).union(*staged.values()))
@@ -90,10 +106,11 @@ class SummaryStore:
     def load(self, listing: DataFrame, tables: Mapping[str, DataFrame]) -> None:
         """Take over existing summaries from a folder listing and each family's table of rows."""
         listed = read_catalog(listing)
-        staged = {}
+        listed_rows = {}
         for family, rows in tables.items():
             weeks = [s.week_key for s in listed if s.family == family]
-            staged[family] = self._stage_weeks(family, rows.where(F.col("week_key").isin(weeks)))
+            listed_rows[family] = rows.where(F.col("week_key").isin(weeks))
+        staged = self.stage_families(listed_rows, "week_key")
         self.commit(replace(s, folder=staged[s.family].get(s.week_key)) for s in listed)
 
     def evict(self, keep: int = WEEKS_KEPT) -> list[str]:
@@ -115,11 +132,6 @@ class SummaryStore:
         """Folders that other runs wrote and that the store no longer uses."""
         return self._snapshots.expired(_folders(self.summaries()))
 
-    def _stage_weeks(self, family: str, rows: DataFrame) -> dict[str, str]:
-        prefix = f"{family}_"
-        staged = self.stage(rows, F.concat(F.lit(prefix), "week_key"))
-        return {name.removeprefix(prefix): folder for name, folder in staged.items()}
-
     def _change(self, before: list[Summary], after: list[Summary]) -> None:
         self._snapshots.commit({"summaries": [asdict(summary) for summary in after]})
         self._snapshots.release(_folders(before) - _folders(after))

@@ -16,6 +16,9 @@ STORED_WEEK_TABLES = {
     "posts": "stored_post_weeks",
 }
 
+# By default Spark cuts no file into splits smaller than this.
+_SMALLEST_SPLIT = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `<data_dir>/<name>.parquet`, with its declared schema."""
@@ -56,12 +59,30 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def scan_bytes(scan: DataFrame) -> int:
+    """Spark's estimate of the size of a scan, which it takes from the file listing."""
+    leaves = scan._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan has so few splits that most of the cluster would get none."""
-    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+    """Whether a scan is so small that Spark would give most of the cluster no part of it."""
+    return scan_bytes(scan) < _cores(scan) * (_SMALLEST_SPLIT // 2)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a small scan among all cores before costly parsing. A large one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if leaves_cores_idle(scan) else scan
+    return scan.repartition(_cores(scan), key) if leaves_cores_idle(scan) else scan
+
+
+def bundle(scan: DataFrame, key: str, task_bytes: int) -> DataFrame:
+    """Regroup a scan of mostly tiny files into tasks of about `task_bytes`; leave others alone.
+
+    Spark gives a task at most 32 files, however small, and each task would write a tiny file.
+    """
+    tasks = max(_cores(scan), scan_bytes(scan) // task_bytes)
+    return scan.repartition(tasks, key) if scan.rdd.getNumPartitions() > 2 * tasks else scan
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -23,6 +23,7 @@ class FirstCheckIns(AppendedTable):
     """Each student's check-in to an event, once, however often the code is scanned."""
 
     schema = record(target_id=TEXT, user_id=TEXT, arrival_no=LONG, server_timestamp=LONG)
+    event_types = (CHECK_IN,)
 
     def new_rows(self, actions: DataFrame) -> DataFrame:
         return first_scans(actions)
@@ -34,6 +35,7 @@ class RsvpMatches(AppendedTable):
     schema = record(
         rsvp_arrival=LONG, scan_arrival=LONG, target_id=TEXT, user_id=TEXT, lead_seconds=LONG
     )
+    event_types = (RSVP, CHECK_IN)
 
     def new_rows(self, actions: DataFrame) -> DataFrame:
         def side(event_type: str, name: str) -> DataFrame:

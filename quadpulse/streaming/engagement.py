@@ -74,9 +74,14 @@ class EventTurnout(UpdatedTable):
     """RSVPs, distinct attendees and turnout of each event, named from the table of `events`."""
 
     schema = record(
-        target_id=TEXT, name=TEXT, total_rsvps=LONG, actual_attended=LONG, turnout_vs_rsvp_pct=DOUBLE
+        target_id=TEXT,
+        name=TEXT,
+        total_rsvps=LONG,
+        actual_attended=LONG,
+        turnout_vs_rsvp_pct=DOUBLE,
     )
     keys = ("target_id",)
+    event_types = (words.RSVP, words.CHECK_IN)
 
     def __init__(self, spark: SparkSession, folder: str, events: DataFrame):
         super().__init__(spark, folder)
@@ -105,6 +110,7 @@ class PostEngagement(UpdatedTable):
 
     schema = record(record(window_end=LONG), SUMMARIES["posts"])
     keys = ("window_end", "target_id")
+    event_types = weekly.POST_TYPES
 
     def updates(self, actions: DataFrame) -> DataFrame:
         days_ahead = F.explode(F.sequence(F.lit(1), F.lit(WINDOW_DAYS)))
@@ -124,6 +130,7 @@ class StandingLikes(UpdatedTable):
 
     schema = record(target_id=TEXT, user_id=TEXT, liked_at=LONG, arrival_no=LONG)
     keys = ("target_id", "user_id")
+    event_types = (words.LIKE, words.UNLIKE)
 
     def updates(self, actions: DataFrame) -> DataFrame:
         vote = F.struct(
@@ -132,7 +139,7 @@ class StandingLikes(UpdatedTable):
             is_type(words.UNLIKE).alias(DELETED),
         )
         return (
-            actions.where(is_type(words.LIKE, words.UNLIKE))
+            actions.where(is_type(*self.event_types))
             .where(present(*self.keys, "server_timestamp"))
             .groupBy(*self.keys)
             .agg(F.max(vote).alias("vote"))

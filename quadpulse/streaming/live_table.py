@@ -41,6 +41,8 @@ class LiveTable(ABC):
     """Table and checkpoint lie in one folder. A job started on it again resumes where it was."""
 
     schema: StructType
+    # The action types that can change the table, if not all can. A replay needs no others.
+    event_types: Sequence[str] | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -58,7 +60,10 @@ class LiveTable(ABC):
         """Run a batch `every` interval, like "1 minute"; without one, stop when up to date."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).trigger(**trigger)
-        with _defaults(stream.sparkSession, STATE_SETTINGS):
+        # Spark would check a batch's files with one task for each.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        with _defaults(stream.sparkSession, STATE_SETTINGS | listing):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 

@@ -4,9 +4,14 @@ History lands in a few waves. The job is started for each and stops when it has
 scheduled job does, so every wave after the first resumes from the checkpoint.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadpulse.functions.actions import is_type
+from quadpulse.session import concurrently
 from quadpulse.sources import folders
 from quadpulse.sources.segments import restore_segments, stream_segments
 from quadpulse.streaming.live_table import LiveTable, stream_actions
@@ -14,24 +19,32 @@ from quadpulse.streaming.live_table import LiveTable, stream_actions
 WAVES = 3
 
 
+def in_arrival_ranges(actions: DataFrame, count: int) -> list[DataFrame]:
+    """All actions, cut into `count` consecutive ranges of `arrival_no`."""
+    arrival = F.col("arrival_no")
+    first, last = (bound or 0 for bound in actions.agg(F.min(arrival), F.max(arrival)).first())
+    starts = [first + (last + 1 - first) * number // count for number in range(count + 1)]
+    return [actions.where(arrival.between(start, end - 1)) for start, end in pairwise(starts)]
+
+
 def replay_actions(actions: DataFrame, table: LiveTable, landing: str, waves: int = WAVES) -> None:
-    """Land all actions in the folder that the table's job reads, in no order of time."""
+    """Land the actions, in their order of arrival, in the folder that the table's job reads."""
     spark = table.spark
+    wanted = is_type(*table.event_types) if table.event_types else F.lit(True)
     # Readers skip a folder whose name starts with an underscore.
-    waiting = folders.claim(f"{landing}/_waiting")
-    actions.withColumn("wave", _wave("arrival_no", waves)).write.parquet(waiting, partitionBy="wave")
-    for name in folders.list_names(spark, waiting):
-        if name.startswith("wave="):
-            folders.rename(spark, f"{waiting}/{name}", folders.claim(landing))
-            table.start(stream_actions(spark, landing)).awaitTermination()
+    waiting = {
+        folders.claim(f"{landing}/_waiting"): rows.where(wanted)
+        for rows in in_arrival_ranges(actions, waves)
+    }
+    concurrently(spark, *(partial(rows.write.parquet, wave) for wave, rows in waiting.items()))
+    for wave in waiting:
+        folders.rename(spark, wave, folders.claim(landing))
+        table.start(stream_actions(spark, landing)).awaitTermination()
 
 
 def replay_segments(objects: DataFrame, table: LiveTable, landing: str, waves: int = WAVES) -> None:
-    """Land all archived objects as files in the folder that the table's job reads."""
+    """Land all archived objects as files, in no order, in the folder that the table's job reads."""
+    own_wave = F.pmod(F.xxhash64("object_name"), F.lit(waves))
     for wave in range(waves):
-        restore_segments(objects.where(_wave("object_name", waves) == wave), landing)
+        restore_segments(objects.where(own_wave == wave), landing)
         table.start(stream_segments(table.spark, landing)).awaitTermination()
-
-
-def _wave(key: str, waves: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(waves))

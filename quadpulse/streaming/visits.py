@@ -41,6 +41,7 @@ def merge_visits(stored: DataFrame, pieces: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("user_id").orderBy("started_at", "is_new")
     busy_until = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.try_subtract("started_at", busy_until) <= VISIT_GAP
+    last_opening = F.max(F.when(F.col("opens"), F.col("started_at"))).over(timeline)
     visit = Window.partitionBy("user_id", "visit_start")
     merged = {
         "ended_at": F.max("ended_at").over(visit),
@@ -53,7 +54,7 @@ def merge_visits(stored: DataFrame, pieces: DataFrame) -> DataFrame:
         stored.withColumn("is_new", F.lit(False))
         .unionByName(pieces.withColumn("is_new", F.lit(True)))
         .withColumn("opens", ~F.coalesce(continues, F.lit(False)))
-        .withColumn("visit_start", F.max(F.when(F.col("opens"), F.col("started_at"))).over(timeline))
+        .withColumn("visit_start", last_opening)
         .withColumns(merged)
         .where(F.col("changed") & (F.col("opens") | F.col(DELETED)))
     )

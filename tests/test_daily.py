@@ -52,7 +52,7 @@ def test_an_ordinary_day_carries_the_month_forward(spark, data_dir):
     def copied(family, entry):
         values = map(entry.get, fields[family]) if isinstance(entry, dict) else [None] * 4
         kinds = [(str,), (str,), (int,), (float, int)]
-        return [kind[0](value) if type(value) in kind else None for value, kind in zip(values, kinds)]
+        return [kind[0](v) if type(v) in kind else None for v, kind in zip(values, kinds)]
 
     month = {family: [copied(family, entry) for entry in stored[family]] for family in fields}
     week, _ = brute_force.daily_run(data_dir, NOW + DAY)
@@ -95,7 +95,8 @@ def test_the_month_is_carried_until_its_publish_is_damaged(spark, tmp_path):
 
     def scores_after(now, count):
         job.run(now, segments=bucket_with(tmp_path / f"bucket{count}", *likes(count)))
-        return [job.publication.read(s).first().total_score for s in (LEADERBOARD, MONTHLY_STUDENTS)]
+        sections = map(job.publication.read, (LEADERBOARD, MONTHLY_STUDENTS))
+        return [section.first().total_score for section in sections]
 
     assert scores_after(NOW + DAY, 1) == [1, 1]
     assert scores_after(NOW + DAY, 2) == [2, 1]

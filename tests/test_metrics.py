@@ -50,7 +50,7 @@ def test_four_students_week(spark):
 
 
 def test_repeated_scans_count_once_but_repeated_likes_each_time(spark):
-    scans = [action("qr_scan_success", target="e", year=year) for year in ("Junior", "Senior", None)]
+    scans = [action("qr_scan_success", target="e", year=y) for y in ("Junior", "Senior", None)]
     actions = [*scans, *[action("like", target="p")] * 3, action("unlike", target="p")]
     scores = weekly.student_scores(action_table(spark, actions))
     assert_rows(scores, [("u", "Senior", 1, ["e"], 0, 3, 15, 0, 3, 18)])

@@ -123,7 +123,10 @@ def test_recommendations_find_more_held_out_events_than_popularity(spark, large_
     popular = sorted(counts, key=lambda event: (-counts[event], event))
     tests = {user: event for user, event in held_out.items() if event != popular[0]}
     found = sum(event in lists[user] for user, event in tests.items())
-    baseline = sum(e in [p for p in popular if p not in remaining[u]][:10] for u, e in tests.items())
+    baseline = sum(
+        event in [other for other in popular if other not in remaining[user]][:10]
+        for user, event in tests.items()
+    )
     assert found > 2 * baseline
 
 
@@ -192,7 +195,8 @@ def expected_path_probabilities(actions):
     timelines, successors = defaultdict(list), defaultdict(Counter)
     for a in actions:
         if None not in (a["user_id"], a["server_timestamp"]):
-            timelines[a["user_id"]].append((a["server_timestamp"], a["arrival_no"], a["event_type"]))
+            step = a["server_timestamp"], a["arrival_no"], a["event_type"]
+            timelines[a["user_id"]].append(step)
     for timeline in map(sorted, timelines.values()):
         for (at, _, kind), (then, _, following) in zip(timeline, [*timeline[1:], (np.inf, 0, "")]):
             successors[kind][following if then - at <= 1800 else None] += 1

@@ -131,6 +131,7 @@ def test_a_large_segment_is_parsed_by_several_tasks_with_right_line_numbers(spar
 def test_generated_segments_come_back_line_for_line(spark, tmp_path):
     lines, folder = synthetic.log_lines(spark, 3000, NOW), str(tmp_path / "bucket")
     synthetic.write_segments(lines, folder, NOW)
-    table = ingest.ingest_segments(segments.read_segments(spark, folder, NOW), str(tmp_path / "out"))
-    expected = [tuple(brute_force.decode_line(row.line_text)[1].values()) for row in lines.collect()]
-    assert_rows(table.select(*ACTION.names), expected)
+    objects = segments.read_segments(spark, folder, NOW)
+    table = ingest.ingest_segments(objects, str(tmp_path / "out"))
+    decoded = (brute_force.decode_line(row.line_text)[1] for row in lines.collect())
+    assert_rows(table.select(*ACTION.names), [tuple(action.values()) for action in decoded])

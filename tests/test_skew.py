@@ -74,7 +74,7 @@ def test_joining_totals_lets_spark_split_the_hot_key(small_partitions):
 def test_places_run_on_across_partitions(small_partitions):
     rows = small_partitions.range(9000).selectExpr("id", "id % 7 = 0 AS board", "id % 5 AS score")
     order = [F.desc("score"), "id"]
-    placed = with_places(rows, "board", order)
-    plain = rows.withColumn("place", F.row_number().over(Window.partitionBy("board").orderBy(order)))
+    placed = with_places(rows, order, group="board")
+    plain = rows.select("*", F.row_number().over(Window.partitionBy("board").orderBy(order)))
     assert placed.rdd.getNumPartitions() > 2
     assert_rows(placed, map(tuple, plain.collect()))
