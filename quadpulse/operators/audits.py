@@ -1,4 +1,4 @@
-"""Checks of how well the daily job's windows fit the data."""
+"""Checks of how well the daily job's windows and counting rules fit the data."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from quadpulse import vocabulary as words
 from quadpulse.functions.actions import is_type, present
 from quadpulse.functions.calendar import DAY, MINUTE, WEEK, date_of, day_number
 from quadpulse.operators.periods import between
+from quadpulse.operators.sequences import drop_retries
 from quadpulse.operators.skew import running_max, split_hot_groups
 
 # The types whose weekly counts the monthly rollups add up.
@@ -35,6 +36,23 @@ def overlap_overcount(actions: DataFrame, run_times: Sequence[int]) -> DataFrame
     )
 
 
+def retry_inflation(actions: DataFrame, now: int) -> DataFrame:
+    """The students whose score of the last seven days includes points for client retries."""
+    timestamp, start = F.col("server_timestamp"), now - WEEK
+    worth = F.when(is_type(words.LIKE), words.LIKE_POINTS).otherwise(words.POST_POINTS)
+    repeatable = actions.where(is_type(words.LIKE, words.POST_START) & (timestamp >= start))
+    return (
+        drop_retries(repeatable.where(present("user_id")))
+        .groupBy("user_id")
+        .agg(
+            F.sum("retries").alias("retries"),
+            F.sum(worth * F.col("retries")).alias("retry_points"),
+            F.sum(worth).alias("earned_points"),
+        )
+        .where(F.col("retries") > 0)
+    )
+
+
 def late_arrivals(actions: DataFrame, now: int) -> DataFrame:
     """Per date, how far its actions were behind the newest timestamp seen when they arrived."""
     timestamp = F.col("server_timestamp")

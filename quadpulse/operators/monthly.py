@@ -58,6 +58,16 @@ def roll_up(weeks: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {family: ROLLUPS[family](rows) for family, rows in weeks.items()}
 
 
+def attendance(event_weeks: DataFrame) -> DataFrame:
+    """The month's attendee lists as one row per event and student, which no crowd can outgrow."""
+    return (
+        event_weeks.select("target_id", "week_key", F.explode("attendee_user_ids").alias("user_id"))
+        .dropna(subset="user_id")
+        .groupBy("target_id", "user_id")
+        .agg(F.min("week_key").alias("first_week"), F.max("week_key").alias("last_week"))
+    )
+
+
 def post_of_the_month(posts: DataFrame) -> DataFrame:
     """The post with the best rate, however few its views; no row if there are no posts."""
     return posts.orderBy(F.desc("engagement_rate_pct"), F.desc("views"), "target_id").limit(1)

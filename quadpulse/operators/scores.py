@@ -113,7 +113,8 @@ def farming_bursts(actions: DataFrame, min_rows: int = 20, seconds: int = MINUTE
     Rows are counted per second, and the sliding sum runs per student and day. The last
     seconds of a day are lent to the next, so that a burst across midnight is seen whole.
     """
-    second = F.col("server_timestamp")
+    # As a double, no timestamp is so extreme that the edge of its window overflows.
+    second = F.col("server_timestamp").cast("double")
     per_second = (
         actions.where(present("user_id", "server_timestamp"))
         .where(is_type(words.LIKE, words.POST_START))
@@ -123,9 +124,9 @@ def farming_bursts(actions: DataFrame, min_rows: int = 20, seconds: int = MINUTE
             points(F.lit(0), count_type(words.POST_START), count_type(words.LIKE)).alias("points"),
         )
     )
-    days_reached = F.sequence(day_number(), F.floor((second + (seconds - 1.0)) / DAY))
+    days_reached = F.sequence(day_number(), F.floor((second + (seconds - 1)) / DAY))
     burst = Window.partitionBy("user_id", "day").orderBy(second).rangeBetween(1 - seconds, 0)
-    figures = F.struct("peak_rows", second.alias("peak_end"), "peak_points")
+    figures = F.struct("peak_rows", F.col("server_timestamp").alias("peak_end"), "peak_points")
     peak = F.min_by(figures, F.struct(-F.col("peak_rows"), second))
     return (
         per_second.withColumn("day", F.explode(days_reached))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadpulse.functions.calendar import WEEK
 from quadpulse.operators.decode import parse_lines
 from quadpulse.sources.scratch import materialize
-from quadpulse.sources.segments import segment_digests, segment_lines
+from quadpulse.sources.segments import segment_digests, segment_lines, selection
 
 BROKEN_LINE_REASONS = ("bad_line", "bad_payload")
 
@@ -22,19 +23,25 @@ def parse_segments(objects: DataFrame) -> DataFrame:
 
 def segment_status(parsed: DataFrame) -> DataFrame:
     """Each object's `status` and `line_count`. One broken line is enough to make it not 'ok'."""
-    corrupt = _lines_with("corrupt") > 0
-    line_count = F.count("*") - _lines_with("blank")
-    drifted = (F.count_if("has_timestamp") == 0) | (F.count_if("has_payload") == 0)
-    status = (
-        F.when(corrupt, "corrupt")
-        .when(line_count == 0, "empty")
-        .when(_lines_with("bad_line") > 0, "bad_line")
-        .when(drifted, "missing_column")
-        .when(_lines_with("bad_payload") > 0, "bad_payload")
-        .otherwise("ok")
-    )
+    line_count = F.when(_lines_with("corrupt") == 0, F.count("*") - _lines_with("blank"))
     return parsed.groupBy("object_name").agg(
-        status.alias("status"), F.when(~corrupt, line_count).alias("line_count")
+        _status().alias("status"), line_count.alias("line_count")
+    )
+
+
+def window_coverage(parsed: DataFrame, now: int) -> DataFrame:
+    """How many readable actions of the last seven days a run at `now` takes, and loses.
+
+    `fate` is 'ingested', or else the reason why their segments are left out.
+    """
+    decision, status = selection(F.col("object_name"), now), F.col("status")
+    fate = F.when(decision != "selected", decision).when(status != "ok", status)
+    recent = F.col("reason").isNull() & (F.col("server_timestamp") >= now - WEEK)
+    return (
+        parsed.groupBy("object_name")
+        .agg(_status().alias("status"), F.count_if(recent).alias("recent_actions"))
+        .groupBy(fate.otherwise("ingested").alias("fate"))
+        .agg(F.count("*").alias("segments"), F.sum("recent_actions").alias("recent_actions"))
     )
 
 
@@ -64,6 +71,19 @@ def segment_copies(objects: DataFrame) -> DataFrame:
     )
 
 
+def _status() -> Column:
+    """Aggregate over one object's lines: the first fault that applies, or 'ok'."""
+    drifted = (F.count_if("has_timestamp") == 0) | (F.count_if("has_payload") == 0)
+    return (
+        F.when(_lines_with("corrupt") > 0, "corrupt")
+        .when(_lines_with("blank") == F.count("*"), "empty")
+        .when(_lines_with("bad_line") > 0, "bad_line")
+        .when(drifted, "missing_column")
+        .when(_lines_with("bad_payload") > 0, "bad_payload")
+        .otherwise("ok")
+    )
+
+
 def _lines_with(*reasons: str) -> Column:
     return F.count_if(F.col("reason").isin(*reasons))
 

@@ -6,9 +6,9 @@ row before, the count so far) comes from one summary row per piece. Results are
 the cuts fall, and without hot groups Catalyst reduces the plan to a plain window.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from quadpulse.functions.literals import array_literal
 from quadpulse.session import shuffle_width
 
-MIN_PIECE_ROWS = 10_000
-MAX_PIECES = 20_000
-SAMPLES_PER_PIECE = 16
+# A group is hot if it fills half a shuffle partition and has at least this many rows.
+MIN_HOT_ROWS = 20_000
+
+# The sample is sized so that a group that is just hot has HOT_SAMPLES rows in it.
+HOT_SAMPLES = 16
+SAMPLES_PER_PIECE = 4
+MAX_SAMPLES = 200_000
 
 _PIECE = "_piece"
 
@@ -120,7 +124,7 @@ class OrderedGroups:
         """Add one column per measure, as if a window ran over each whole group."""
         in_piece = Window.partitionBy(*self.keys, _PIECE).orderBy(*self.order)
         local = self.pieces.withColumns({n: m.within_piece(in_piece) for n, m in measures.items()})
-        # At most two rows per cut, and there are about MAX_PIECES cuts at most.
+        # At most two rows per cut, and the cuts come from a sample of bounded size.
         carried = F.broadcast(self._from_other_pieces(measures))
         joined = join_totals(local, carried, *self.keys, _PIECE, how="left")
         combined = {n: m.combine(F.col(n), F.col("_carried")[n]) for n, m in measures.items()}
@@ -160,14 +164,16 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def _find_cuts(rows: DataFrame, point: Column) -> list[dict[str, int]]:
-    """Evenly spaced points of a bounded sample, kept where one group fills a whole step."""
+    """Evenly spaced points of each hot group, in order."""
     total = rows.count()
-    pieces = min(2 * shuffle_width(rows.sparkSession), MAX_PIECES, total // MIN_PIECE_ROWS)
-    if pieces < 2:
+    hot_rows = max(MIN_HOT_ROWS, total / (2 * shuffle_width(rows.sparkSession)))
+    if total <= hot_rows:
         return []
-    sample = rows.sample(min(1.0, pieces * SAMPLES_PER_PIECE / total), seed=0).select(point)
-    marks = sorted(row[0] for row in sample.collect())[::SAMPLES_PER_PIECE]
-    return [mark.asDict() for before, mark in pairwise(marks) if before[0] == mark[0]]
+    fraction = min(1.0, HOT_SAMPLES / hot_rows, MAX_SAMPLES / total)
+    sample = sorted(row[0] for row in rows.sample(fraction, seed=0).select(point).collect())
+    sizes = Counter(mark["_group"] for mark in sample)
+    hot = [mark.asDict() for mark in sample if sizes[mark["_group"]] >= HOT_SAMPLES]
+    return hot[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

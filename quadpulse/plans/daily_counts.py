@@ -40,20 +40,22 @@ class DailyCounts:
             increment = increment.where(F.col("arrival_no") > merged_up_to)
         with staging_folder(increment.sparkSession) as staging:
             added = write_table(_add_up(_as_counts(increment)), staging)
-            newest, earliest = added.agg(F.max("last_arrival"), F.min("activity_date")).first()
+            bounds = added.agg(F.max("last_arrival"), F.unix_date(F.min("activity_date")))
+            newest, first_day = bounds.first()
             if newest is None:
                 return
 
             def touched(stored: DataFrame) -> DataFrame:
-                recent = stored.where(F.col("activity_date") >= earliest)
+                recent = stored.where(F.col("activity_date") >= date_of(F.lit(first_day)))
                 return recent.join(added, KEYS, "left_semi")
 
             self._table.apply(_add_up(self._table.read(touched).unionByName(added)), newest)
 
 
 def _as_counts(actions: DataFrame) -> DataFrame:
-    return actions.where(present("target_id", "server_timestamp")).select(
-        date_of(day_number()).alias("activity_date"),
+    dated = actions.withColumn("activity_date", date_of(day_number()))
+    return dated.where(present("activity_date", "target_id")).select(
+        "activity_date",
         "target_id",
         "event_type",
         F.lit(1).alias("actions"),

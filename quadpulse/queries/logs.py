@@ -44,6 +44,12 @@ def segment_salvage(spark: SparkSession, data_dir: str, now: int = NOW) -> DataF
     return ingest.salvage_segments(_selected(spark, data_dir, now), scratch_folder(spark))
 
 
+def ingest_coverage(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
+    """How many of the week's actions the daily job takes, and how many each skip rule loses."""
+    parsed = segment_checks.parse_segments(_objects(spark, data_dir))
+    return segment_checks.window_coverage(parsed, now)
+
+
 def duplicate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects that were uploaded again under another name, and so would be counted twice."""
     return segment_checks.segment_copies(_objects(spark, data_dir))

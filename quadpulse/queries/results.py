@@ -58,6 +58,11 @@ def monthly_post_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _month(spark, data_dir, "posts")["posts"]
 
 
+def monthly_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who attended which event in the four newest stored weeks, as rows instead of lists."""
+    return monthly.attendance(summaries.read_month_tables(spark, data_dir, ["events"])["events"])
+
+
 def post_of_the_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post with the best monthly engagement rate."""
     return monthly.post_of_the_month(monthly_post_performance(spark, data_dir))

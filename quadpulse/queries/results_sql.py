@@ -129,6 +129,13 @@ FROM (SELECT target_id, coalesce(sum(views), 0)::BIGINT AS views,
       FROM stored_post_weeks WHERE {_in_month("posts")} GROUP BY target_id)
 """
 
+MONTHLY_ATTENDANCE = f"""
+SELECT target_id, user_id, min(week_key) AS first_week, max(week_key) AS last_week
+FROM (SELECT *, unnest(attendee_user_ids) AS user_id
+      FROM stored_event_weeks WHERE {_in_month("events")})
+WHERE user_id IS NOT NULL GROUP BY ALL
+"""
+
 POST_OF_THE_MONTH = f"""
 SELECT * FROM ({MONTHLY_POST_PERFORMANCE})
 ORDER BY engagement_rate_pct DESC, views DESC, target_id LIMIT 1

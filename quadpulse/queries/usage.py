@@ -39,6 +39,11 @@ def drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.drop_retries(read_actions(spark, data_dir))
 
 
+def retry_score_inflation(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
+    """How many of each student's weekly points for likes and posts come from client retries."""
+    return audits.retry_inflation(read_actions(spark, data_dir), now)
+
+
 def late_arrival_audit(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
     """How late each date's actions arrived, to show whether the daily windows lose any."""
     return audits.late_arrivals(read_actions(spark, data_dir), now)

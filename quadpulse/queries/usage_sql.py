@@ -1,7 +1,7 @@
 """DuckDB statements of the usage queries."""
 
 from quadpulse.queries.defaults import NOW
-from quadpulse.queries.shared_sql import ISO_WEEK, TIMED_USER_ACTIONS, UTC_DATE
+from quadpulse.queries.shared_sql import ISO_WEEK, TIMED_USER_ACTIONS, UTC_DATE, WEEK_AGO
 
 _TIMELINE = "PARTITION BY user_id ORDER BY server_timestamp, arrival_no"
 
@@ -85,6 +85,19 @@ SELECT * EXCLUDE (kept, run_no), count(*) OVER (PARTITION BY {_REPEATS}, run_no)
 FROM runs QUALIFY kept
 """
 
+RETRY_SCORE_INFLATION = f"""
+WITH marked AS (
+    SELECT user_id, if(event_type = 'like', 1, 5) AS worth,
+           coalesce(server_timestamp - lag(server_timestamp) OVER (
+               PARTITION BY {_REPEATS} ORDER BY server_timestamp) <= 5, false) AS is_retry
+    FROM ({TIMED_USER_ACTIONS})
+    WHERE event_type IN ('like', 'create_post_start') AND server_timestamp >= {WEEK_AGO})
+SELECT user_id, count(*) FILTER (is_retry) AS retries,
+       (sum(worth) FILTER (is_retry))::BIGINT AS retry_points,
+       (sum(worth) FILTER (NOT is_retry))::BIGINT AS earned_points
+FROM marked GROUP BY user_id HAVING retries > 0
+"""
+
 LATE_ARRIVAL_AUDIT = f"""
 SELECT {UTC_DATE} AS activity_date, count(*) AS actions,
        count(*) FILTER (delay > 60) AS over_minute, count(*) FILTER (delay > 86400) AS over_day,

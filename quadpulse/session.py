@@ -1,5 +1,6 @@
 """The Spark session: the settings that the jobs are tuned for, and running jobs side by side."""
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -31,6 +32,11 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("quadpulse").config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the cluster is configured to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

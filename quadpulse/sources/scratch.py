@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quadpulse.session import is_local
 from quadpulse.sources import folders
 from quadpulse.sources.tables import write_table
 
@@ -19,7 +19,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="quadpulse-")
     if context.getCheckpointDir() is None:

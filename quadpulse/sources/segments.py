@@ -115,7 +115,7 @@ def _as_objects(files: DataFrame) -> DataFrame:
     return files.select(
         F.coalesce(decoded, name).alias("object_name"),
         F.col("content").alias("object_bytes"),
-        F.col("length").alias("size"),
+        F.col("_metadata.file_size").alias("size"),
     )
 
 

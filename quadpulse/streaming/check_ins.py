@@ -1,5 +1,9 @@
 """Live tables of check-ins."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +18,21 @@ MAX_LEAD = 14 * DAY
 
 
 def first_scans(actions: DataFrame, *within: str) -> DataFrame:
-    """One scan for each event and student, and for each value of the `within` columns."""
+    """One scan for each event and student, and for each value of the `within` columns.
+
+    A stream's `dropDuplicates` combines nothing before its shuffle, so the repeats of a stuck
+    scanner would all meet in one task. They are thinned out where they are read.
+    """
+    keys = [*within, "target_id", "user_id"]
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("row", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
     scans = actions.where(is_type(CHECK_IN) & present("target_id", "user_id"))
-    return scans.dropDuplicates([*within, "target_id", "user_id"])
+    return scans.mapInArrow(thin_out, scans.schema).dropDuplicates(keys)
 
 
 class FirstCheckIns(AppendedTable):

@@ -24,7 +24,7 @@ class HourlyActivity(UpdatedTable):
     keys = ("hour_start", "family")
 
     def updates(self, actions: DataFrame) -> DataFrame:
-        hour_start = period_number(HOUR) * HOUR
+        hour_start = F.try_multiply(period_number(HOUR), F.lit(HOUR))
         return (
             actions.where(present("server_timestamp"))
             .groupBy(hour_start.alias("hour_start"), action_family().alias("family"))
@@ -116,8 +116,8 @@ class PostEngagement(UpdatedTable):
         days_ahead = F.explode(F.sequence(F.lit(1), F.lit(WINDOW_DAYS)))
         windowed = (
             actions.where(present("server_timestamp"))
-            .withColumn("days_ahead", days_ahead)
-            .withColumn("window_end", (day_number() + F.col("days_ahead")) * DAY)
+            .withColumn("ahead", days_ahead)
+            .withColumn("window_end", F.try_multiply(day_number() + F.col("ahead"), F.lit(DAY)))
         )
         return weekly.post_performance(windowed, by=["window_end"])
 

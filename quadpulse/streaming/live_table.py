@@ -6,14 +6,16 @@ lives in RocksDB, on disk, and holds only counters and keys, never lists.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from quadpulse.schemas import TABLES
+from quadpulse.session import is_local
 from quadpulse.sources import folders
 from quadpulse.sources.tables import read_folders
 from quadpulse.sources.upsert_table import UpsertTable
@@ -25,6 +27,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 def stream_actions(spark: SparkSession, folder: str, batch_bytes: int = 256 << 30) -> DataFrame:
     """The Parquet files of actions that land in a folder or below it."""
@@ -60,10 +64,7 @@ class LiveTable(ABC):
         """Run a batch `every` interval, like "1 minute"; without one, stop when up to date."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).trigger(**trigger)
-        # Spark would check a batch's files with one task for each.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        with _defaults(stream.sparkSession, STATE_SETTINGS | listing):
+        with _stream_settings(stream.sparkSession):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
@@ -119,13 +120,20 @@ class UpdatedTable(LiveTable):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    cores = str(spark.sparkContext.defaultParallelism)
+    # By default Spark starts a task to look up each new file, and keeps 200 state stores even
+    # on one machine.
+    settings = STATE_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = cores
+    with _starting:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 
 from quadpulse.operators import skew
-from quadpulse.schemas import TABLES
 from quadpulse.session import build_session
 from tests import odd_tables
 from tests.helpers import write_tables
@@ -50,11 +49,6 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLES, []))
-
-
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
@@ -63,4 +57,4 @@ def data_dir(request):
 @pytest.fixture
 def tiny_pieces(monkeypatch):
     """Make groups of a few hundred rows count as hot, so that small tables are cut up too."""
-    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 20)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)

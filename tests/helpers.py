@@ -3,6 +3,8 @@
 import gzip
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -61,6 +63,29 @@ def run_sql(data_dir, statement):
         return result.columns, result.fetchall()
 
 
+class Collected:
+    """A DataFrame's result, with those of its methods that comparisons use."""
+
+    def __init__(self, frame):
+        self.columns, self.dtypes, self._rows = frame.columns, frame.dtypes, frame.collect()
+
+    def collect(self):
+        return self._rows
+
+
+@contextmanager
+def running_ahead(request, spark, data_dir):
+    """Start the `query` of each selected test of a module, and yield their futures.
+
+    On small tables a query mostly waits for Spark to schedule it, so a few run at a time.
+    """
+    tests = (test for test in request.session.items if test.module is request.module)
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {q: pool.submit(lambda query: Collected(query(spark, data_dir)), q) for q in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 def assert_matches_sql(frame, data_dir, statement):
     columns, rows = run_sql(data_dir, statement)
     assert frame.columns == columns

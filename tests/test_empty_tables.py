@@ -1,12 +1,24 @@
+"""No query fails on tables without rows."""
+
 import pytest
 
 from quadpulse.cli import QUERIES
+from quadpulse.schemas import TABLES
+from tests.helpers import running_ahead, write_tables
 
+PLAIN_TYPES = {"string", "bigint", "double", "boolean", "date"}
 ROWS_WITHOUT_INPUT = {"segment_union_extra_fields": 6}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_typed_result(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-    assert {kind for _, kind in result.dtypes} <= {"string", "bigint", "double", "boolean", "date"}
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLES, []))
+    with running_ahead(request, spark, folder) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("query", QUERIES.values())
+def test_empty_tables_give_an_empty_typed_result(on_empty_tables, query):
+    result = on_empty_tables[query].result()
+    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(query.__name__, 0)
+    assert {kind for _, kind in result.dtypes} <= PLAIN_TYPES

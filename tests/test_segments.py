@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from quadpulse.functions.calendar import WEEK
 from quadpulse.operators import extra_fields, segment_checks
 from quadpulse.operators.decode import decoded_actions
 from quadpulse.plans import ingest
@@ -39,6 +40,20 @@ def test_salvage_accounts_for_every_line(spark, data_dir):
     assert_rows(logs.segment_salvage(spark, data_dir), expected)
 
 
+def test_coverage_counts_the_recent_actions_of_each_fate(spark, data_dir):
+    objects, files, actions = brute_force.objects(data_dir), Counter(), Counter()
+    any_age, in_time = brute_force.selected(objects, now=0), brute_force.selected(objects, NOW)
+    for name, data in objects.items():
+        fate = "too_old" if name in any_age else "ignored"
+        if name in in_time:
+            fate = brute_force.segment_status(data)[0].replace("ok", "ingested")
+        rows = (brute_force.decode_line(line)[1] for line in brute_force.segment_lines(data) or [])
+        files[fate] += 1
+        actions[fate] += sum((row["server_timestamp"] or 0) >= NOW - WEEK for row in rows if row)
+    expected = [(fate, count, actions[fate]) for fate, count in files.items()]
+    assert_rows(logs.ingest_coverage(spark, data_dir), expected)
+
+
 def test_copies_are_found_by_their_unpacked_bytes(spark, data_dir):
     contents = {name: brute_force.unpacked(d) for name, d in brute_force.objects(data_dir).items()}
     expected = []

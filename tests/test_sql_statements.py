@@ -1,7 +1,10 @@
 """Every query that has a DuckDB statement returns what the statement returns."""
 
+from unittest.mock import patch
+
 import pytest
 
+from quadpulse.operators import skew
 from quadpulse.queries import (
     content,
     content_sql,
@@ -18,7 +21,7 @@ from quadpulse.queries import (
     usage,
     usage_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, running_ahead
 
 # Most statements are named after their query.
 STATEMENTS = {
@@ -45,7 +48,18 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.usefixtures("tiny_pieces")
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """Small groups count as hot, so that these tables are cut up as large ones would be."""
+    with patch.object(skew, "MIN_HOT_ROWS", 20), running_ahead(request, spark, data_dir) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_statement(outcomes, data_dir, query):
+    assert_matches_sql(outcomes[query].result(), data_dir, STATEMENTS[query])

@@ -101,6 +101,12 @@ def test_a_replayed_batch_of_actions_counts_once(spark, tmp_path, kind, column,
     assert_rows(feed.land(*batch).select(column), zip(expected))
 
 
+@pytest.mark.parametrize("kind", [engagement.HourlyActivity, engagement.PostEngagement])
+def test_an_absurd_timestamp_does_not_stop_a_stream(spark, tmp_path, kind):
+    actions = (action("like", target="p", at=at) for at in (-(2**63), 2**63 - 1, 0))
+    assert not Feed(spark, tmp_path, kind).land(*actions).isEmpty()
+
+
 def test_a_late_action_joins_two_visits(spark, tmp_path):
     feed = Feed(spark, tmp_path, Visits)
     apart = feed.land(*(action("view_post", at=at) for at in (1000, 4600, 6401)))
