@@ -9,10 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadpulse.operators.ranking import with_places
 from quadpulse.operators.skew import join_totals
-from quadpulse.schemas import TEXT, record
 from quadpulse.sources.scratch import IterationState, scratch_table
-from quadpulse.sources.tables import small_table
 
 # PageRank runs this many iterations as one job, which shuffles the edges once for all of them.
 ITERATIONS_PER_TABLE = 5
@@ -86,52 +85,61 @@ def core(attendances: DataFrame, min_events: int = 3, min_users: int = 5) -> Dat
 
 
 def influence(graph: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank over edges of `source`, `target` and `weight`; the values average 1."""
+    """PageRank over edges of `source`, `target` and `weight`; the values average 1.
+
+    Users are numbered first, so that the iterations shuffle integers instead of ids.
+    """
     edges = scratch_table(graph)
-    ends = edges.unpivot("weight", ["source", "target"], "end", "user_id")
     is_source = F.col("end") == "source"
-    users = scratch_table(
-        ends.groupBy("user_id").agg(
+    users = (
+        edges.unpivot("weight", ["source", "target"], "end", "user_id")
+        .groupBy("user_id")
+        .agg(
             F.count_if(~is_source).alias("likers"),
             F.sum(F.when(is_source, F.col("weight"))).alias("given"),
         )
+        .transform(with_places, ["user_id"])
+        .withColumnRenamed("place", "node")
     )
     flows = scratch_table(_flows(edges, users))
     received = F.sum(F.col("share") * F.col("influence"))
 
     def pass_on(valued_flows: DataFrame) -> DataFrame:
-        by_target = valued_flows.groupBy(F.col("target").alias("user_id"))
-        return by_target.agg((1 - damping + damping * received).alias("influence"))
+        by_receiver = valued_flows.groupBy(F.col("receiver").alias("node"))
+        return by_receiver.agg((1 - damping + damping * received).alias("influence"))
 
     values, state = pass_on(flows.withColumn("influence", F.lit(1.0))), IterationState()
     for done in range(1, iterations):
         if done % ITERATIONS_PER_TABLE == 0:
             values = state.advance(values)
-        values = pass_on(join_totals(flows, values, "user_id"))
-    return users.drop("given").join(values, "user_id")
+        values = pass_on(join_totals(flows, values, "node"))
+    return users.join(values, "node").select("user_id", "likers", "influence")
 
 
 def _flows(edges: DataFrame, users: DataFrame) -> DataFrame:
-    """The `share` of each `user_id`'s value that goes to each `target`.
+    """The `share` of each `node`'s value that goes to each `receiver`.
 
-    Users without edges spread their value over everyone. A node with a null id stands for the
-    mean of those users and does so for them, so that an iteration needs no global sum.
+    Users without edges spread their value over everyone. Node 0 stands for the mean of those
+    users and does so for them, so that an iteration needs no global sum.
     """
     everyone, givers = users.agg(F.count("*"), F.count("given")).first()
-    silent = users.where(F.col("given").isNull()).select(F.col("user_id").alias("target"))
-    mean_user = F.lit(None).cast("string")
-    along_edges = edges.join(users, F.col("source") == F.col("user_id")).select(
-        "user_id", "target", (F.col("weight") / F.col("given")).alias("share")
+    mean_node = F.lit(0)
+    senders = users.select(F.col("user_id").alias("source"), "node", "given")
+    receivers = users.select("user_id", "node", F.isnull("given"))
+    along_edges = (
+        edges.join(senders, "source")
+        .join(receivers.toDF("target", "receiver", "spreads"), "target")
+        .select("node", "receiver", (F.col("weight") / F.col("given")).alias("share"), "spreads")
     )
     to_mean = (
-        along_edges.join(silent, "target", "left_semi")
-        .groupBy("user_id", mean_user)
-        .agg(F.sum("share") / max(everyone - givers, 1))
+        along_edges.where("spreads")
+        .groupBy("node")
+        .agg((F.sum("share") / max(everyone - givers, 1)).alias("share"))
+        .select("node", mean_node, "share")
     )
-    itself = small_table(users.sparkSession, [(None,)], record(user_id=TEXT))
-    nodes = users.select("user_id").union(itself)
-    from_mean = nodes.select(mean_user, "user_id", F.lit(1 - givers / max(everyone, 1)))
-    return along_edges.union(to_mean).union(from_mean)
+    all_nodes = users.sparkSession.range(everyone + 1)
+    from_mean = all_nodes.select(mean_node, "id", F.lit(1 - givers / max(everyone, 1)))
+    return along_edges.drop("spreads").union(to_mean).union(from_mean)
 
 
 def _until_stable(

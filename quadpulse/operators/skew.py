@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quadpulse.functions.literals import array_literal
@@ -24,6 +24,7 @@ HOT_SAMPLES = 16
 SAMPLES_PER_PIECE = 4
 MAX_SAMPLES = 200_000
 
+_GROUP = "_group"
 _PIECE = "_piece"
 
 
@@ -149,33 +150,47 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     the cuts reads the rows twice, so they should be a scan or be materialized.
     """
     group = F.xxhash64(F.lit(0), *keys)
-    point = F.struct(group.alias("_group"), *(F.col(c).cast("long").alias(c) for c in order))
-    cuts = _find_cuts(rows, point)
-    in_cut_group = group.isin(sorted({cut["_group"] for cut in cuts})) if cuts else F.lit(False)
-    pieces = rows.withColumn(_PIECE, F.when(in_cut_group, 0))
-
-    # A binary search for the number of cuts up to the row, with one projection for each bit.
-    fields = ", ".join(f"{field} long" for field in ("_group", *order))
-    for bit in reversed(range(len(cuts).bit_length())):
-        deciding = array_literal(cuts[(1 << bit) - 1 :: 2 << bit], f"struct<{fields}>")
-        passed = F.when(F.get(deciding, _PIECE) <= point, 1).otherwise(0)
-        pieces = pieces.withColumn(_PIECE, 2 * F.col(_PIECE) + passed)
-    return OrderedGroups(pieces, keys, order, in_cut_group)
+    pieces, point = rows.withColumn(_GROUP, group), [_GROUP, *order]
+    cuts = _find_cuts(pieces.select(point))
+    in_cut_group = group.isin(sorted({cut[_GROUP] for cut in cuts})) if cuts else F.lit(False)
+    pieces = pieces.withColumn(_PIECE, F.when(in_cut_group, 0))
+    if cuts:
+        pieces = _number_pieces(pieces, point, cuts)
+    return OrderedGroups(pieces.drop(_GROUP), keys, order, in_cut_group)
 
 
-def _find_cuts(rows: DataFrame, point: Column) -> list[dict[str, int]]:
+def _find_cuts(points: DataFrame) -> list[Row]:
     """Evenly spaced points of each hot group, in order."""
-    total = rows.count()
-    hot_rows = max(MIN_HOT_ROWS, total / (2 * shuffle_width(rows.sparkSession)))
+    total = points.count()
+    hot_rows = max(MIN_HOT_ROWS, total / (2 * shuffle_width(points.sparkSession)))
     if total <= hot_rows:
         return []
     fraction = min(1.0, HOT_SAMPLES / hot_rows, MAX_SAMPLES / total)
-    sample = sorted(row[0] for row in rows.sample(fraction, seed=0).select(point).collect())
-    sizes = Counter(mark["_group"] for mark in sample)
-    hot = [mark.asDict() for mark in sample if sizes[mark["_group"]] >= HOT_SAMPLES]
+    sample = sorted(points.sample(fraction, seed=0).collect())
+    sizes = Counter(point[_GROUP] for point in sample)
+    hot = [point for point in sample if sizes[point[_GROUP]] >= HOT_SAMPLES]
     return hot[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]
 
 
+def _number_pieces(rows: DataFrame, point: Sequence[str], cuts: Sequence[Row]) -> DataFrame:
+    """Find the number of cuts up to each row by binary search, with one projection per bit."""
+    for bit in reversed(range(len(cuts).bit_length())):
+        passed = _has_passed(point, cuts[(1 << bit) - 1 :: 2 << bit])
+        rows = rows.withColumn(_PIECE, 2 * F.col(_PIECE) + F.when(passed, 1).otherwise(0))
+    # Catalyst traces a join key back through projections, and this one's expression would
+    # multiply with each. It stops at a generator.
+    return rows.withColumn(_PIECE, F.explode(F.array(_PIECE)))
+
+
+def _has_passed(columns: Sequence[str], cuts: Sequence[Row]) -> Column:
+    """Whether the row sorts at or after the cut that its piece number so far points to."""
+    if not columns:
+        return F.lit(True)
+    own = F.col(columns[0])
+    bound = F.get(array_literal([cut[columns[0]] for cut in cuts], "long"), _PIECE)
+    return F.when(own == bound, _has_passed(columns[1:], cuts)).otherwise(own > bound)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -27,7 +27,7 @@ from quadpulse.schemas import SUMMARIES
 from quadpulse.sources import folders
 from quadpulse.sources.log_files import read_log_lines
 from quadpulse.sources.publication import Publication
-from quadpulse.sources.scratch import materialize, staging_folder
+from quadpulse.sources.scratch import clear_scratch, materialize
 from quadpulse.sources.segments import read_segments
 from quadpulse.sources.summary_store import SummaryStore
 from quadpulse.sources.tables import read_lookups, write_table
@@ -65,19 +65,20 @@ class DailyJob:
         time = run_time(now)
         run_folder = f"{self.output}/runs/{time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-        with staging_folder(self.spark) as staging:
+        with clear_scratch(self.spark):
             if segments:
                 parsed = parse_segments(read_segments(self.spark, segments, now))
-                actions = ingest.stage_segments(parsed, staging, run_folder)
+                actions = ingest.stage_segments(parsed, run_folder)
             else:
                 lines = read_log_lines(self.spark, local_log)
-                actions = ingest.stage_log(lines, staging, run_folder)
+                actions = ingest.stage_log(lines, run_folder)
             in_order = actions.withColumn("arrival_no", F.struct("object_name", "line_no"))
             stored_week = upsert_week(self.store, in_order, now)
             if stored_week is None and actions.isEmpty():
                 log.warning("The logs hold no actions; summaries and dashboard stay as they are")
                 return RunOutcome(run_folder)
 
+        log.info("Stored week: %s. Skipped input is recorded in %s", stored_week, run_folder)
         week = self.store.read_week(stored_week)
         refresh = monthly_refresh_due(time.date(), self.publication.size(MONTHLY_STUDENTS))
         if refresh:
@@ -85,6 +86,7 @@ class DailyJob:
         else:
             month = self.published_month()
         self.publish({**dashboard.weekly_sections(week), **month}, time)
+        log.info("Published, with the month %s", "recomputed" if refresh else "carried forward")
         for week_key in self.store.evict():
             log.info("Evicted the summaries of %s", week_key)
         if time.day == MONTHLY_REPORT_DAY:

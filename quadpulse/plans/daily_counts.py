@@ -7,8 +7,7 @@ from pyspark.sql.types import DateType
 from quadpulse.functions.actions import present
 from quadpulse.functions.calendar import date_of, day_number
 from quadpulse.schemas import LONG, TEXT, record
-from quadpulse.sources.scratch import staging_folder
-from quadpulse.sources.tables import write_table
+from quadpulse.sources.scratch import clear_scratch, scratch_table
 from quadpulse.sources.upsert_table import UpsertTable
 
 KEYS = ["activity_date", "target_id", "event_type"]
@@ -38,8 +37,8 @@ class DailyCounts:
         merged_up_to = self._table.progress()
         if merged_up_to is not None:
             increment = increment.where(F.col("arrival_no") > merged_up_to)
-        with staging_folder(increment.sparkSession) as staging:
-            added = write_table(_add_up(_as_counts(increment)), staging)
+        with clear_scratch(increment.sparkSession):
+            added = scratch_table(_add_up(_as_counts(increment)))
             bounds = added.agg(F.max("last_arrival"), F.unix_date(F.min("activity_date")))
             newest, first_day = bounds.first()
             if newest is None:

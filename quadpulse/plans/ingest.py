@@ -11,7 +11,7 @@ from quadpulse.operators.decode import decoded_actions, parse_lines, rejected_li
 from quadpulse.operators.routing import with_family
 from quadpulse.session import concurrently
 from quadpulse.sources.log_files import read_log_lines
-from quadpulse.sources.scratch import staging_folder
+from quadpulse.sources.scratch import clear_scratch, scratch_table
 from quadpulse.sources.tables import write_table
 
 
@@ -39,32 +39,32 @@ def check_segments(objects: DataFrame, output: str) -> DataFrame:
     return stored
 
 
-def stage_log(lines: DataFrame, staging: str, output: str) -> DataFrame:
-    """Quarantine bad lines. The rows of the others can be read while `staging` exists."""
-    staged = _stage(parse_lines(lines), staging)
+def stage_log(lines: DataFrame, output: str) -> DataFrame:
+    """Quarantine bad lines, and return the rows of the others from a scratch table."""
+    staged = _stage(parse_lines(lines))
     quarantine_lines(staged, output)
     return decoded_actions(staged)
 
 
-def stage_segments(parsed: DataFrame, staging: str, output: str, *also: str) -> DataFrame:
-    """Quarantine bad segments whole. The rows of the others can be read while `staging` exists."""
-    staged = _stage(parsed, staging)
+def stage_segments(parsed: DataFrame, output: str, *also: str) -> DataFrame:
+    """Quarantine bad segments whole, and return the rows of the others from a scratch table."""
+    staged = _stage(parsed)
     skipped = quarantine_segments(segment_checks.segment_status(staged), output)
     return decoded_actions(staged, *also).join(skipped, "object_name", "left_anti")
 
 
 def ingest_segments(objects: DataFrame, output: str) -> DataFrame:
     """Write and return the typed rows of all sound segments."""
-    with staging_folder(objects.sparkSession) as staging:
-        actions = stage_segments(segment_checks.parse_segments(objects), staging, output)
+    with clear_scratch(objects.sparkSession):
+        actions = stage_segments(segment_checks.parse_segments(objects), output)
         return write_table(actions, f"{output}/actions")
 
 
 def unite_segments(objects: DataFrame, output: str) -> DataFrame:
     """Like `ingest_segments`, with a column per extra field. Returns how filled each column is."""
     parsed = extra_fields.with_extra_fields(segment_checks.parse_segments(objects))
-    with staging_folder(objects.sparkSession) as staging:
-        actions = stage_segments(parsed, staging, output, extra_fields.EXTRAS)
+    with clear_scratch(objects.sparkSession):
+        actions = stage_segments(parsed, output, extra_fields.EXTRAS)
         _, fill = concurrently(
             objects.sparkSession,
             lambda: write_table(extra_fields.extras_as_columns(actions), f"{output}/actions"),
@@ -75,8 +75,8 @@ def unite_segments(objects: DataFrame, output: str) -> DataFrame:
 
 def salvage_segments(objects: DataFrame, output: str) -> DataFrame:
     """Keep every good line, also of segments with bad ones. Returns each segment's line counts."""
-    with staging_folder(objects.sparkSession) as staging:
-        staged = _stage(segment_checks.parse_segments(objects), staging)
+    with clear_scratch(objects.sparkSession):
+        staged = _stage(segment_checks.parse_segments(objects))
         broken = F.col("reason").isin(*segment_checks.BROKEN_LINE_REASONS)
         *_, accounts = concurrently(
             objects.sparkSession,
@@ -92,7 +92,7 @@ def route_actions(actions: DataFrame, output: str) -> DataFrame:
     return write_table(with_family(actions), f"{output}/actions", partition_by=["family"])
 
 
-def _stage(parsed: DataFrame, staging: str) -> DataFrame:
+def _stage(parsed: DataFrame) -> DataFrame:
     """Store parsed lines so that no consumer parses again. Only rejected ones keep their text."""
     text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    return write_table(parsed.withColumn("line_text", text).drop("payload"), staging)
+    return scratch_table(parsed.withColumn("line_text", text).drop("payload"))

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,5 +49,6 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     All have ended by the time that results are returned, or the first failure is raised.
     """
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = map(inheritable_thread_target(spark), jobs)
+        futures = [pool.submit(copy_context().run, job) for job in inheriting]
     return [future.result() for future in futures]

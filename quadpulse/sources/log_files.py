@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quadpulse.schemas import LONG, TEXT, record
 from quadpulse.sources import folders
+from quadpulse.sources.scratch import scratch_table
 from quadpulse.sources.tables import small_table
 
 _LINES = record(object_name=TEXT, line_no=LONG, line_text=TEXT)
@@ -13,12 +14,13 @@ _LINES = record(object_name=TEXT, line_no=LONG, line_text=TEXT)
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """`object_name` (the file), `line_no` (from 1) and `line_text` of a log file or folder.
 
-    A missing path has no lines. A large file is read in many splits: a first pass counts the
-    lines of each, which tells the second pass where each split's numbers start.
+    A missing path has no lines. A large file is read in many splits, and a split's numbers
+    start after the lines of those before it. The lines are stored before they are counted,
+    because a second scan might split the file elsewhere.
     """
     if not folders.exists(spark, path):
         return small_table(spark, [], _LINES)
-    lines = (
+    lines = scratch_table(
         spark.read.schema("line_text string")
         .text(path, lineSep="\n")
         .select(
@@ -35,7 +37,7 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
         .select("object_name", "split", (lines_so_far - F.col("last_serial")).alias("shift"))
     )
     # One row per split: no more than the list of splits that Spark holds to plan the scan.
-    return lines.join(F.broadcast(shifts), ["object_name", "split"], "left").select(
+    return lines.join(F.broadcast(shifts), ["object_name", "split"]).select(
         "object_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
 

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from quadpulse.session import is_local
 from quadpulse.sources import folders
 from quadpulse.sources.tables import write_table
 
-_scratch_folders: list[str] = []
+# The folders that the innermost `clear_scratch` block of this thread is going to remove.
+_to_clear: ContextVar[list[str]] = ContextVar("to_clear")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -34,19 +36,21 @@ def _new_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing uses yet."""
     folder = _new_folder(spark)
-    _scratch_folders.append(folder)
+    _to_clear.get([]).append(folder)
     return folder
 
 
 @contextmanager
 def clear_scratch(spark: SparkSession) -> Iterator[None]:
     """At the end of the block, remove the scratch folders that it made. Results go with them."""
-    earlier = len(_scratch_folders)
+    made: list[str] = []
+    outer = _to_clear.set(made)
     try:
         yield
     finally:
-        while len(_scratch_folders) > earlier:
-            folders.remove_if_own(spark, _scratch_folders.pop())
+        _to_clear.reset(outer)
+        for folder in made:
+            folders.remove_if_own(spark, folder)
 
 
 @contextmanager

@@ -25,6 +25,7 @@ LARGE_SEGMENT_BYTES = 4 << 20
 # Smaller files are parsed where they are unpacked, about this many packed bytes to a task.
 TASK_BYTES = 16 << 20
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -59,7 +60,13 @@ def read_segments(
 
 
 def stream_segments(spark: SparkSession, folder: str, batch_bytes: int = 256 << 30) -> DataFrame:
-    """The segments of a folder as they land, whatever their age."""
+    """The segments of a folder as they land, whatever their age.
+
+    Spark would start one task to look up each file of a batch, which takes longer than reading
+    small segments. Unless the session has its own limit, it is given one of a task per core.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return _as_objects(
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE)

@@ -9,7 +9,8 @@ import json
 from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
+from pyspark.sql.types import StructType
 
 from quadpulse.sources import folders
 
@@ -42,6 +43,12 @@ class Snapshots:
             return None
         return json.loads(folders.read_text(self.spark, self._manifest_path(self._version)))
 
+    def history(self, schema: StructType) -> list[Row]:
+        """Some fields of all manifests so far, for a table whose commits only ever add."""
+        if self.latest() is None:
+            return []
+        return self.spark.read.json(self.path("manifests"), schema, multiLine=True).collect()
+
     def commit(self, manifest: dict) -> None:
         """Make a manifest the newest. Fails if another writer has committed unseen."""
         text = json.dumps(manifest, indent=2)

@@ -36,7 +36,11 @@ class UpsertTable:
         return committed is not None and committed >= progress
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. `narrow` may pick rows by their keys before versions are compared."""
+        """The current rows.
+
+        `narrow` picks rows before versions are compared, which saves shuffling the others. With
+        any version of a key, it must keep all newer ones.
+        """
         paths = [self._snapshots.path(folder) for folder in self._manifest()["folders"]]
         stored = record(self.schema, progress=LONG, **{DELETED: BooleanType()})
         versions = narrow(read_folders(self.spark, paths, stored))

@@ -122,12 +122,10 @@ class UpdatedTable(LiveTable):
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    # By default Spark starts a task to look up each new file, and keeps 200 state stores even
-    # on one machine.
-    settings = STATE_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    settings = dict(STATE_SETTINGS)
     if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = cores
+        # One machine has no use for the 200 state stores that Spark keeps by default.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     with _starting:
         unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:

@@ -31,19 +31,17 @@ class IngestedSegments(LiveTable):
         return self._read("quarantine", record(object_name=TEXT, status=TEXT, line_count=LONG))
 
     def append_batch(self, objects: DataFrame, batch_id: int) -> None:
-        manifest = self._manifest()
-        if batch_id <= manifest["batch"]:
+        last = self._snapshots.latest()
+        if last and batch_id <= last["batch"]:
             return
         folder = self._snapshots.new_folder()
         ingest_segments(objects, self._snapshots.path(folder))
-        self._snapshots.commit({"batch": batch_id, "folders": [*manifest["folders"], folder]})
+        self._snapshots.commit({"batch": batch_id, "folder": folder})
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.append_batch)
 
-    def _manifest(self) -> dict:
-        return self._snapshots.latest() or {"batch": -1, "folders": []}
-
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        paths = [self._snapshots.path(f"{batch}/{table}") for batch in self._manifest()["folders"]]
+        batches = self._snapshots.history(record(folder=TEXT))
+        paths = [self._snapshots.path(f"{batch.folder}/{table}") for batch in batches]
         return read_folders(self.spark, paths, schema)

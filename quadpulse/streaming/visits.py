@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from quadpulse.functions.actions import count_type, present
 from quadpulse.functions.calendar import period_number
 from quadpulse.schemas import LONG, TEXT, record
-from quadpulse.sources.scratch import staging_folder
-from quadpulse.sources.tables import write_table
+from quadpulse.sources.scratch import clear_scratch, scratch_table
 from quadpulse.sources.upsert_table import DELETED
 from quadpulse.streaming.live_table import UpdatedTable
 from quadpulse.vocabulary import VIEW_POST, VISIT_GAP
@@ -71,9 +70,13 @@ class Visits(UpdatedTable):
         return timed.select("user_id", "server_timestamp", "event_type")
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        touched = self.table.read(lambda visits: visits.join(batch, "user_id", "left_semi"))
+        """A key's `ended_at` never falls from one version to the next, so it can narrow them."""
+        reach = F.min(F.col("started_at").cast("double")) - VISIT_GAP
+        students = batch.groupBy(F.col("user_id").alias("student")).agg(reach.alias("reach"))
+        near = (F.col("user_id") == F.col("student")) & (F.col("ended_at") >= F.col("reach"))
+        touched = self.table.read(lambda visits: visits.join(students, near, "left_semi"))
         return merge_visits(touched, batch)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with staging_folder(self.spark) as staging:
-            super()._store(write_table(visit_pieces(batch), staging), batch_id)
+        with clear_scratch(self.spark):
+            super()._store(scratch_table(visit_pieces(batch)), batch_id)

@@ -62,6 +62,17 @@ def test_only_hot_groups_are_cut(rows):
     assert {size["key"] for size in sizes if size["_piece"] is not None} == {"hot", None}
 
 
+@pytest.mark.usefixtures("tiny_pieces")
+def test_thousands_of_cuts_are_planned_and_exact(spark):
+    """A cluster's many partitions make for a deep search, which must not swamp the optimizer."""
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", "4000")
+    groups = skew.split_hot_groups(cluster.range(60_000), [], ["id"])
+    cluster.conf.set("spark.sql.shuffle.partitions", "8")
+    assert groups.pieces.select("_piece").distinct().count() > 10_000
+    assert groups.measure(position=skew.position()).rows.where("position <> id + 1").isEmpty()
+
+
 def test_joining_totals_lets_spark_split_the_hot_key(small_partitions):
     rows = small_partitions.range(0, 60_000, 1, 8).selectExpr(
         "if(id % 4 > 0, 0, id % 1000) AS key", "xxhash64(id) AS value"
