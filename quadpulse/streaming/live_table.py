@@ -6,7 +6,7 @@ lives in RocksDB, on disk, and holds only counters and keys, never lists.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from quadpulse.schemas import TABLES
-from quadpulse.session import is_local
+from quadpulse.session import is_local, shuffle_width
 from quadpulse.sources import folders
 from quadpulse.sources.tables import read_folders
 from quadpulse.sources.upsert_table import UpsertTable
@@ -121,17 +121,24 @@ class UpdatedTable(LiveTable):
 
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    settings = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # One machine has no use for the 200 state stores that Spark keeps by default.
-        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    """Adjust the session while a stream starts, which is when it copies the settings."""
     with _starting:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if is_local(spark):
+            # Each partition is a state store to commit, and one machine gains nothing from more.
+            cores = spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = min(shuffle_width(spark), cores)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        _configure(spark, settings)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | int | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
