@@ -104,7 +104,7 @@ def _expired(spark: SparkSession, args: Arguments) -> None:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load the last 14 days of segments into a typed table."""
     load = ingest.salvage_segments if args.salvage else ingest.ingest_segments
-    load(segments.read_segments(spark, args.segments, args.now), args.to)
+    load(ingest.parse_folder(spark, args.segments, args.now), args.to)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:

@@ -14,16 +14,34 @@ class Family:
     id_column: str
     label_column: str
     measure_column: str
-    rate_column: str | None
     lookup_table: str
+    rate_column: str | None = None
+    list_column: str | None = None
 
 
 FAMILIES = {
-    "students": Family("user_id", "display_name", "total_score", None, "app_users"),
+    "students": Family(
+        id_column="user_id",
+        label_column="display_name",
+        measure_column="total_score",
+        lookup_table="app_users",
+        list_column="attended_event_ids",
+    ),
     "events": Family(
-        "target_id", "name", "actual_attended", "turnout_vs_rsvp_pct", "campus_events"
+        id_column="target_id",
+        label_column="name",
+        measure_column="actual_attended",
+        lookup_table="campus_events",
+        rate_column="turnout_vs_rsvp_pct",
+        list_column="attendee_user_ids",
+    ),
+    "posts": Family(
+        id_column="target_id",
+        label_column="content_snippet",
+        measure_column="views",
+        lookup_table="feed_posts",
+        rate_column="engagement_rate_pct",
     ),
-    "posts": Family("target_id", "content_snippet", "views", "engagement_rate_pct", "feed_posts"),
 }
 
 

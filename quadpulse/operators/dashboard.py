@@ -47,14 +47,16 @@ def entries(sections: Sections) -> DataFrame:
     """`section`, `place` and the JSON `entry` of every row.
 
     All sections are ordered in one distributed sort. Rows that have a `place` already, because
-    they are carried over from an earlier publish, keep it.
+    they are carried over from an earlier publish, keep it. Rows that only continue a long list
+    have no figures, so they sort last, and they get no place.
     """
     placed = [_placed(s, rows) for s, rows in sections.items() if "place" in rows.columns]
     unplaced = [_sortable(s, rows) for s, rows in sections.items() if "place" not in rows.columns]
     if unplaced:
         order = [F.desc("first_key"), F.desc("last_key"), "entry_id"]
         ranked = with_places(reduce(DataFrame.union, unplaced), order, group="section")
-        placed.append(ranked.select("section", "place", "entry"))
+        place = F.when(F.col("first_key").isNotNull(), F.col("place"))
+        placed.append(ranked.select("section", place.alias("place"), "entry"))
     return reduce(DataFrame.union, placed)
 
 
@@ -80,7 +82,8 @@ def overview(published: DataFrame) -> DataFrame:
         return F.when(in_family, F.struct(*(value.alias(name) for name, value in figures.items())))
 
     return (
-        published.select("section", "place", F.coalesce(*map(of_family, FAMILIES)).alias("entry"))
+        published.dropna(subset="place")
+        .select("section", "place", F.coalesce(*map(of_family, FAMILIES)).alias("entry"))
         .select("section", "place", "entry.*")
         .select("section", "place", "entry_id", "label", "college_year", "measure", "rate_pct")
     )

@@ -1,0 +1,57 @@
+"""Keep the id lists that jobs store and publish short enough for one row.
+
+A list of over MAX_LIST_IDS ids is cut into parts, which are gathered by different tasks. The
+first part stays in its row. Each other part is a continuation row: the same id, more of the
+list, and null in all other columns. Rollups read those like any other row.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quadpulse.layout import FAMILIES
+from quadpulse.sources.scratch import scratch_table
+from quadpulse.sources.tables import scan_bytes
+
+MAX_LIST_IDS = 1_000_000
+
+# An input with fewer bytes than this for each of MAX_LIST_IDS isn't worth checking.
+_BYTES_PER_ID = 16
+
+
+def split_long_lists(
+    summary: DataFrame, family: str, listed: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """The summary, with long lists continued in further rows.
+
+    `listed` holds the lists' contents as rows of `by`, the family's id and `listed_id`, which
+    may repeat.
+    """
+    keys, id_list = [*by, FAMILIES[family].id_column], FAMILIES[family].list_column
+
+    def in_several_parts(rows: DataFrame) -> DataFrame:
+        parts = F.ceil(F.count("*") / MAX_LIST_IDS)
+        return rows.groupBy(*keys).agg(parts.alias("parts")).where(F.col("parts") > 1)
+
+    # Counting with repeats is cheap, and almost always shows that no list can be too long.
+    if scan_bytes(listed) < MAX_LIST_IDS * _BYTES_PER_ID or in_several_parts(listed).isEmpty():
+        return summary
+
+    pairs = listed.distinct()
+    too_long = scratch_table(in_several_parts(pairs))
+    part = F.coalesce(F.pmod(F.xxhash64("listed_id"), "parts"), F.lit(0))
+    lists = (
+        pairs.join(too_long, keys, "left")
+        .groupBy(*keys, part.alias("part"))
+        .agg(F.sort_array(F.collect_list("listed_id")).alias(id_list))
+    )
+    return (
+        summary.drop(id_list)
+        .withColumn("part", F.lit(0))
+        .unionByName(lists, allowMissingColumns=True)
+        .groupBy(*keys, "part")
+        .agg(*(F.first(c, ignorenulls=True).alias(c) for c in summary.columns if c not in keys))
+        .withColumn(id_list, F.coalesce(id_list, F.array()))
+        .select(*summary.columns)
+    )

@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadpulse.layout import FAMILIES
 from quadpulse.schemas import ROLLUP_COLUMNS
 from quadpulse.sources.summary_catalog import summary_names
 
-# Per family: the count that serves as a control total, and the list of ids.
+# The count that serves as the control total of each family.
 _CONTROL_TOTALS = {"students": "like_count", "events": "views", "posts": "views"}
-_ID_LISTS = {"students": "attended_event_ids", "events": "attendee_user_ids"}
 
 
 def with_control_totals(listing: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,7 +45,8 @@ def load_check(listing: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame
 
 
 def _family_totals(family: str, rows: DataFrame) -> DataFrame:
-    listed = F.array_size(_ID_LISTS[family]) if family in _ID_LISTS else F.lit(0)
+    id_list = FAMILIES[family].list_column
+    listed = F.array_size(id_list) if id_list else F.lit(0)
     return rows.groupBy(F.lit(family).alias("family"), "week_key").agg(
         F.count("*").alias("row_count"),
         F.sum(_CONTROL_TOTALS[family]).alias("total"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quadpulse import vocabulary as words
 from quadpulse.functions import rates
 from quadpulse.functions.actions import count_type, is_type, last_known, on_type, points, present
+from quadpulse.operators.long_lists import split_long_lists
 from quadpulse.schemas import SUMMARIES
 
 log = logging.getLogger(__name__)
@@ -92,10 +93,17 @@ def post_performance(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def summarize(actions: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """All three summaries, by family."""
+    """All three summaries by family, ready to store: very long lists continue in further rows."""
+    check_ins = (
+        _with_columns(actions, "user_id", "target_id", "event_type")
+        .where(is_type(words.CHECK_IN) & present("user_id", "target_id"))
+        .select(*by, "user_id", "target_id")
+    )
+    events_attended = check_ins.withColumnRenamed("target_id", "listed_id")
+    attendees = check_ins.withColumnRenamed("user_id", "listed_id")
     return {
-        "students": student_scores(actions, by),
-        "events": event_performance(actions, by),
+        "students": split_long_lists(student_scores(actions, by), "students", events_attended, by),
+        "events": split_long_lists(event_performance(actions, by), "events", attendees, by),
         "posts": post_performance(actions, by),
     }
 

@@ -3,7 +3,7 @@
 Most of what the missed runs would have written is overwritten by the next day's run. One pass
 works out every run's totals; full summaries are built only for the runs whose summaries last:
 the final one of each week, and those that refresh the month. Store and dashboard each change
-once, at the end.
+once, at the end, and if a first of the month was missed, its report is written.
 """
 
 from collections.abc import Sequence
@@ -65,8 +65,10 @@ def catch_up(job: DailyJob, actions: DataFrame, first: date, last: date) -> Data
     runs = _runs_with_actions(actions, first, last)
     if not runs:
         return small_table(job.spark, [], RUN_LOG)
-    month = job.published_month()
-    figures = _figures(month) if job.publication.size(MONTHLY_STUDENTS) else _MonthFigures()
+    month, figures = {}, _MonthFigures()
+    if published_students := job.publication.size(MONTHLY_STUDENTS):
+        month = job.published_month()
+        figures = _figures(month)._replace(students=published_students)
     staged = _stage_summaries(job.store, actions, _lasting_runs(runs, figures.students))
 
     held, run_log = job.store.summaries(), []
@@ -91,6 +93,8 @@ def catch_up(job: DailyJob, actions: DataFrame, first: date, last: date) -> Data
     job.store.commit(held)
     job.store.evict()
     job.store.discard(summary for summaries in staged.values() for summary in summaries)
+    if any(run.run_date.day == calendar.MONTHLY_REPORT_DAY for run in runs):
+        job.write_report(f"{job.new_run_folder(midnight)}/report")
     return small_table(job.spark, run_log, RUN_LOG)
 
 
@@ -160,7 +164,7 @@ def _seen_by(actions: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def _figures(month: Sections) -> _MonthFigures:
-    students = month[MONTHLY_STUDENTS].agg(F.count("*"), total("total_score"))
+    students = month[MONTHLY_STUDENTS].agg(F.count("total_score"), total("total_score"))
     best = month[TOP_POST].select("target_id")
     totals, top_post = concurrently(best.sparkSession, students.first, best.first)
     return _MonthFigures(*totals, top_post.target_id if top_post else None)

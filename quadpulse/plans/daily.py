@@ -20,7 +20,6 @@ from quadpulse.functions.json_values import text_at
 from quadpulse.layout import MONTHLY_LISTS, MONTHLY_SECTIONS, MONTHLY_STUDENTS
 from quadpulse.operators import dashboard, documents, monthly, report
 from quadpulse.operators.dashboard import Sections
-from quadpulse.operators.segment_checks import parse_segments
 from quadpulse.plans import ingest
 from quadpulse.plans.summaries import inventory, upsert_week
 from quadpulse.schemas import SUMMARIES
@@ -28,7 +27,6 @@ from quadpulse.sources import folders
 from quadpulse.sources.log_files import read_log_lines
 from quadpulse.sources.publication import Publication
 from quadpulse.sources.scratch import clear_scratch, materialize
-from quadpulse.sources.segments import read_segments
 from quadpulse.sources.summary_store import SummaryStore
 from quadpulse.sources.tables import read_lookups, write_table
 
@@ -63,11 +61,11 @@ class DailyJob:
         if not segments and not (local_log and folders.exists(self.spark, local_log)):
             raise FileNotFoundError("there is neither a segment folder nor a local log to read")
         time = run_time(now)
-        run_folder = f"{self.output}/runs/{time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        run_folder = self.new_run_folder(time)
 
         with clear_scratch(self.spark):
             if segments:
-                parsed = parse_segments(read_segments(self.spark, segments, now))
+                parsed = ingest.parse_folder(self.spark, segments, now)
                 actions = ingest.stage_segments(parsed, run_folder)
             else:
                 lines = read_log_lines(self.spark, local_log)
@@ -93,6 +91,9 @@ class DailyJob:
             self.write_report(f"{run_folder}/report")
         return RunOutcome(run_folder, published=True, monthly_carried=not refresh)
 
+    def new_run_folder(self, time: datetime) -> str:
+        return f"{self.output}/runs/{time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
     def publish(self, sections: Sections, time: datetime) -> None:
         """Replace the dashboard. Figures without names are better than yesterday's figures."""
         if self.lookups:

@@ -1,6 +1,7 @@
 """Jobs that turn logs into typed tables, and keep a record of all that they set aside.
 
-Each writes below a new `output` folder: the rows to `actions`, the record to `quarantine`.
+Each takes parsed lines and writes below a new `output` folder: the rows to `actions`, the
+record to `quarantine`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from quadpulse.operators import extra_fields, segment_checks
 from quadpulse.operators.decode import decoded_actions, parse_lines, rejected_lines
 from quadpulse.operators.routing import with_family
 from quadpulse.session import concurrently
+from quadpulse.sources import segments
 from quadpulse.sources.log_files import read_log_lines
 from quadpulse.sources.scratch import clear_scratch, scratch_table
 from quadpulse.sources.tables import write_table
@@ -21,6 +23,18 @@ def decode_log(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     return decoded_actions(parse_lines(lines))
 
 
+def parse_folder(spark: SparkSession, folder: str, now: int) -> DataFrame:
+    """`parse_segments` of the segment files that a run at `now` selects from a folder.
+
+    A scan passes over files of zero bytes. A blank line for each name gets them a status too.
+    """
+    objects = segments.read_segments(spark, folder, now)
+    selected = segments.selection(F.col("object_name"), now) == "selected"
+    blanks = segments.listed_names(objects).where(selected).withColumn("reason", F.lit("blank"))
+    parsed = segment_checks.parse_segments(objects)
+    return parsed.unionByName(blanks.coalesce(1), allowMissingColumns=True)
+
+
 def quarantine_lines(parsed: DataFrame, output: str) -> DataFrame:
     """Record the parsed lines that give no action, and return the record."""
     return write_table(rejected_lines(parsed), f"{output}/quarantine")
@@ -31,10 +45,9 @@ def quarantine_segments(statuses: DataFrame, output: str) -> DataFrame:
     return write_table(statuses.where(F.col("status") != "ok"), f"{output}/quarantine")
 
 
-def check_segments(objects: DataFrame, output: str) -> DataFrame:
+def check_segments(parsed: DataFrame, output: str) -> DataFrame:
     """Return the status of every object, and quarantine the bad ones."""
-    statuses = segment_checks.segment_status(segment_checks.parse_segments(objects))
-    stored = write_table(statuses, f"{output}/statuses")
+    stored = write_table(segment_checks.segment_status(parsed), f"{output}/statuses")
     quarantine_segments(stored, output)
     return stored
 
@@ -53,33 +66,33 @@ def stage_segments(parsed: DataFrame, output: str, *also: str) -> DataFrame:
     return decoded_actions(staged, *also).join(skipped, "object_name", "left_anti")
 
 
-def ingest_segments(objects: DataFrame, output: str) -> DataFrame:
+def ingest_segments(parsed: DataFrame, output: str) -> DataFrame:
     """Write and return the typed rows of all sound segments."""
-    with clear_scratch(objects.sparkSession):
-        actions = stage_segments(segment_checks.parse_segments(objects), output)
+    with clear_scratch(parsed.sparkSession):
+        actions = stage_segments(parsed, output)
         return write_table(actions, f"{output}/actions")
 
 
-def unite_segments(objects: DataFrame, output: str) -> DataFrame:
+def unite_segments(parsed: DataFrame, output: str) -> DataFrame:
     """Like `ingest_segments`, with a column per extra field. Returns how filled each column is."""
-    parsed = extra_fields.with_extra_fields(segment_checks.parse_segments(objects))
-    with clear_scratch(objects.sparkSession):
-        actions = stage_segments(parsed, output, extra_fields.EXTRAS)
+    with_extras = extra_fields.with_extra_fields(parsed)
+    with clear_scratch(parsed.sparkSession):
+        actions = stage_segments(with_extras, output, extra_fields.EXTRAS)
         _, fill = concurrently(
-            objects.sparkSession,
+            parsed.sparkSession,
             lambda: write_table(extra_fields.extras_as_columns(actions), f"{output}/actions"),
             lambda: write_table(extra_fields.column_fill(actions), f"{output}/column_fill"),
         )
     return fill
 
 
-def salvage_segments(objects: DataFrame, output: str) -> DataFrame:
+def salvage_segments(parsed: DataFrame, output: str) -> DataFrame:
     """Keep every good line, also of segments with bad ones. Returns each segment's line counts."""
-    with clear_scratch(objects.sparkSession):
-        staged = _stage(segment_checks.parse_segments(objects))
+    with clear_scratch(parsed.sparkSession):
+        staged = _stage(parsed)
         broken = F.col("reason").isin(*segment_checks.BROKEN_LINE_REASONS)
         *_, accounts = concurrently(
-            objects.sparkSession,
+            parsed.sparkSession,
             lambda: write_table(decoded_actions(staged), f"{output}/actions"),
             lambda: quarantine_lines(staged.where(broken), output),
             lambda: write_table(segment_checks.line_accounts(staged), f"{output}/line_accounts"),

@@ -23,25 +23,26 @@ def segment_selection(spark: SparkSession, data_dir: str, now: int = NOW) -> Dat
 
 def segment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object's health: broken compression, broken lines, drifted keys, or ok."""
-    return ingest.check_segments(_objects(spark, data_dir), scratch_folder(spark))
+    parsed = segment_checks.parse_segments(_objects(spark, data_dir))
+    return ingest.check_segments(parsed, scratch_folder(spark))
 
 
 def ingest_segments(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
     """The typed rows of the last 14 days of segment files, with bad segments skipped whole."""
     with staging_folder(spark) as bucket:
         segments.restore_segments(_objects(spark, data_dir), bucket)
-        selected = segments.read_segments(spark, bucket, now)
-        return ingest.ingest_segments(selected, scratch_folder(spark))
+        parsed = ingest.parse_folder(spark, bucket, now)
+        return ingest.ingest_segments(parsed, scratch_folder(spark))
 
 
 def segment_union_extra_fields(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
     """How filled each column is once segments with different top-level fields are united."""
-    return ingest.unite_segments(_selected(spark, data_dir, now), scratch_folder(spark))
+    return ingest.unite_segments(_selected_lines(spark, data_dir, now), scratch_folder(spark))
 
 
 def segment_salvage(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
     """How many lines a lenient load keeps of each selected segment, and why it drops the rest."""
-    return ingest.salvage_segments(_selected(spark, data_dir, now), scratch_folder(spark))
+    return ingest.salvage_segments(_selected_lines(spark, data_dir, now), scratch_folder(spark))
 
 
 def ingest_coverage(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
@@ -81,9 +82,9 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_segments")
 
 
-def _selected(spark: SparkSession, data_dir: str, now: int) -> DataFrame:
+def _selected_lines(spark: SparkSession, data_dir: str, now: int) -> DataFrame:
     decision = segments.selection(F.col("object_name"), now)
-    return _objects(spark, data_dir).where(decision == "selected")
+    return segment_checks.parse_segments(_objects(spark, data_dir).where(decision == "selected"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

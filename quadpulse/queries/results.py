@@ -126,7 +126,8 @@ def weekly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for family, rows in store.read().items()
     )
-    return reduce(DataFrame.union, families)
+    # A row without a measure only continues a long list.
+    return reduce(DataFrame.union, families).dropna(subset="measure")
 
 
 def _list_as_text(results: DataFrame, id_list: str) -> DataFrame:
@@ -134,7 +135,8 @@ def _list_as_text(results: DataFrame, id_list: str) -> DataFrame:
 
 
 def _month(spark: SparkSession, data_dir: str, *families: str) -> dict[str, DataFrame]:
-    return monthly.roll_up(summaries.read_month_tables(spark, data_dir, families))
+    weeks = summaries.read_month_tables(spark, data_dir, families)
+    return {family: monthly.ROLLUPS[family](rows) for family, rows in weeks.items()}
 
 
 def _named(spark: SparkSession, data_dir: str, family: str, week: DataFrame) -> DataFrame:

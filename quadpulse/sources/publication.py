@@ -3,6 +3,8 @@
 Each section is a folder of JSON lines, one entry per line with its `place`, so no section has
 to fit into one task. The manifest holds `last_updated` and names each section's folder and
 size. It is committed last: readers see the whole old or the whole new dashboard.
+
+A line whose place is null continues the very long id list of the entry with the same id.
 """
 
 import json
@@ -22,7 +24,7 @@ from quadpulse.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-_PLACE_PREFIX = r'\A\{"place":(\d+),'
+_PLACE_PREFIX = r'\A\{"place":(\d+|null),'
 
 
 class IncompletePublish(ValueError):
@@ -54,10 +56,11 @@ class Publication:
     def publish(self, entries: DataFrame, last_updated: str | None) -> None:
         """Write `section`, `place` and JSON `entry` rows, check what was written, and commit."""
         folder = self._snapshots.new_folder()
-        place = F.col("place").cast("string")
+        place = F.coalesce(F.col("place").cast("string"), F.lit("null"))
         line = F.concat(F.lit('{"place":'), place, F.lit(","), F.substr("entry", F.lit(2)))
-        lines = entries.sortWithinPartitions("section", "place").select("section", line)
-        lines.write.partitionBy("section").text(self._snapshots.path(folder))
+        lines = entries.sortWithinPartitions("section", F.asc_nulls_last("place"))
+        writer = lines.select("section", line).write.partitionBy("section")
+        writer.text(self._snapshots.path(folder))
 
         written = self._snapshots.partitions(folder)
         sizes = self._audit(folder) if written else {}
@@ -82,16 +85,16 @@ class Publication:
         manifest = self.manifest()
         if manifest is None:
             raise FileNotFoundError(f"nothing is published in {self._snapshots.root}")
-        place = F.regexp_extract("value", _PLACE_PREFIX, 1).cast("long")
-        opening = F.when(place == 1, "{").otherwise(",{")
+        opening = F.when(_place_of_line() == 1, "{").otherwise(",{")
         entries = self._read(manifest, SECTIONS, "text", record(value=TEXT)).select(
             (2 * F.array_position(F.lit([s.name for s in SECTIONS]), F.col("section")) - 1),
-            place,
+            _place_of_line(),
             F.regexp_replace("value", F.lit(_PLACE_PREFIX), opening),
         )
         frame = [(2 * n, 0, text) for n, text in enumerate(_frame(manifest))]
         pieces = small_table(self.spark, frame, record(slot=LONG, place=LONG, text=TEXT))
-        pieces.union(entries).orderBy("slot", "place").select("text").write.text(path)
+        in_order = pieces.union(entries).orderBy("slot", F.asc_nulls_last("place"))
+        in_order.select("text").write.text(path)
 
     def expired(self) -> list[str]:
         """The folders of earlier publishes. They are never removed, as a reader may be in them."""
@@ -113,15 +116,22 @@ class Publication:
             self.spark.read.schema(record(value=TEXT, section=TEXT))
             .text(self._snapshots.path(folder))
             .groupBy("section")
-            .agg(F.count("*").alias("entries"), F.count_if(F.size(missing) == 0).alias("complete"))
+            .agg(
+                F.count(_place_of_line()).alias("entries"),
+                (F.count_if(F.array_size(missing) == 0) == F.count("*")).alias("complete"),
+            )
             .collect()
         )
-        broken = sorted(row.section for row in sections if row.complete < row.entries)
+        broken = sorted(row.section for row in sections if not row.complete)
         if broken:
             raise IncompletePublish(f"entries lack required keys in {', '.join(broken)}")
         return {row.section: row.entries for row in sections}
 
 
+def _place_of_line() -> Column:
+    return F.regexp_extract("value", _PLACE_PREFIX, 1).try_cast("long")
+
+
 def _required_keys() -> Column:
     return F.coalesce(
         *(F.when(F.col("section") == s.name, F.lit(SUMMARIES[s.family].names)) for s in SECTIONS)

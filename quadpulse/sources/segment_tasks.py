@@ -9,6 +9,7 @@ import hashlib
 import sys
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,25 +31,40 @@ WRITTEN = pa.schema({"files": pa.int64()})
 _BROKEN_GZIP = (gzip.BadGzipFile, EOFError, zlib.error)
 
 Batches = Iterator[pa.RecordBatch]
+# An object's bytes, or the URI of a file that is too large to be handed over whole.
+Packed = pa.Buffer | str
 
 
-def _objects(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer | None]]:
-    for name, packed in zip(batch["object_name"].to_pylist(), batch["object_bytes"]):
-        yield name, packed.as_buffer() if packed.is_valid else None
+def _objects(batch: pa.RecordBatch) -> Iterator[tuple[str, Packed | None]]:
+    uris = batch["uri"].to_pylist() if "uri" in batch.schema.names else repeat(None)
+    for name, packed, uri in zip(batch["object_name"].to_pylist(), batch["object_bytes"], uris):
+        yield name, packed.as_buffer() if packed.is_valid else uri
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow knows Hadoop's s3a scheme as s3."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def _open(packed: Packed) -> pa.NativeFile:
+    if isinstance(packed, pa.Buffer):
+        return pa.BufferReader(packed)
+    system, path = _locate(packed)
+    return system.open_input_stream(path, compression=None, buffer_size=BATCH_BYTES)
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def _blocks(packed: pa.Buffer) -> Iterator[bytes]:
+def _blocks(packed: Packed) -> Iterator[bytes]:
     """The unpacked bytes in pieces of about BLOCK_BYTES that end with a whole line."""
-    with gzip.GzipFile(fileobj=pa.BufferReader(packed), mode="rb") as stream:
+    with _open(packed) as source, gzip.GzipFile(fileobj=source, mode="rb") as stream:
         while block := stream.read(BLOCK_BYTES):
             yield block + stream.readline()
 
 
-def _is_intact_text(packed: pa.Buffer) -> bool:
+def _is_intact_text(packed: Packed) -> bool:
     try:
         for block in _blocks(packed):
             block.decode()
@@ -57,7 +73,7 @@ def _is_intact_text(packed: pa.Buffer) -> bool:
     return True
 
 
-def _numbered_blocks(packed: pa.Buffer | None) -> Iterator[tuple[int, str | None]]:
+def _numbered_blocks(packed: Packed | None) -> Iterator[tuple[int, str | None]]:
     """At least one block per object. The checksum comes last, so a first pass verifies it."""
     if packed is None or not _is_intact_text(packed):
         yield 1, None
@@ -105,7 +121,7 @@ def fingerprint(batches: Batches) -> Batches:
 
 def write_files(folder_uri: str, batches: Batches) -> Batches:
     """Write each object as a file under its percent-encoded name. A retry writes the same."""
-    system, folder = fs.FileSystem.from_uri(folder_uri)
+    system, folder = _locate(folder_uri)
     for batch in batches:
         for name, packed in _objects(batch):
             path = f"{folder}/{quote(name, safe='')}"

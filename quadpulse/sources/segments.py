@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quadpulse.functions.calendar import DAY
-from quadpulse.schemas import TABLES
+from quadpulse.schemas import TABLES, TEXT, record
 from quadpulse.session import shuffle_width
 from quadpulse.sources import folders, segment_tasks
 from quadpulse.sources.tables import bundle, leaves_cores_idle, small_table
@@ -24,7 +24,10 @@ LOOKBACK_DAYS = 14
 LARGE_SEGMENT_BYTES = 4 << 20
 # Smaller files are parsed where they are unpacked, about this many packed bytes to a task.
 TASK_BYTES = 16 << 20
+# A file above this size is not loaded into a row; the task that unpacks it opens it itself.
+MAX_LOADED_BYTES = 256 << 20
 
+_GZIP_MAGIC = b"\x1f\x8b"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -59,6 +62,13 @@ def read_segments(
     return _as_objects(files.where(decision == "selected"))
 
 
+def listed_names(objects: DataFrame) -> DataFrame:
+    """The `object_name` of every file in the folder behind `read_segments`, read or not."""
+    names = [(unquote(uri.rpartition("/")[2]),) for uri in objects.inputFiles()]
+    listing = small_table(objects.sparkSession, names, record(file_name=TEXT))
+    return listing.select(_object_name(F.col("file_name")))
+
+
 def stream_segments(spark: SparkSession, folder: str, batch_bytes: int = 256 << 30) -> DataFrame:
     """The segments of a folder as they land, whatever their age.
 
@@ -78,14 +88,15 @@ def stream_segments(spark: SparkSession, folder: str, batch_bytes: int = 256 <<
 
 
 def restore_segments(objects: DataFrame, folder: str) -> None:
-    """Write archived objects back as files. Those without bytes or a usable name are left out."""
+    """Write archived objects back as files, except for those whose name no file can have.
+
+    One whose bytes were lost becomes a cut-off file, so that readers report it as corrupt.
+    """
     spark = objects.sparkSession
     folders.make(spark, folder)
-    # Arrow knows Hadoop's s3a scheme as s3.
-    uri = quote(folders.qualified(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
-    files = objects.where(
-        F.col("object_bytes").isNotNull() & ~F.col("object_name").isin("", ".", "..")
-    )
+    uri = quote(folders.qualified(spark, folder), safe="/:@")
+    named = objects.where(~F.col("object_name").isin("", ".", ".."))
+    files = named.withColumn("object_bytes", F.coalesce("object_bytes", F.lit(_GZIP_MAGIC)))
     written = _run(files, partial(segment_tasks.write_files, uri), segment_tasks.WRITTEN)
     written.write.format("noop").mode("append").save()
 
@@ -93,17 +104,17 @@ def restore_segments(objects: DataFrame, folder: str) -> None:
 def segment_lines(objects: DataFrame, large_bytes: int = LARGE_SEGMENT_BYTES) -> DataFrame:
     """`object_name`, `line_no` (from 1) and `line_text` of every line.
 
-    Each object gives at least one row: a blank line if it is empty, a null line if it is
-    corrupt. Gzip can't be split, so one task unpacks a file; but the costlier parsing that
-    follows is shared out for large files, and for inputs too small to occupy the cluster.
+    Each object gives at least one row: a blank line if it is empty, and one without number or
+    text if it is corrupt. Gzip can't be split, so one task unpacks a file; but the costlier
+    parsing that follows is shared out for large files, and for inputs too small to occupy the
+    cluster.
     """
     if leaves_cores_idle(objects):
         blocks = _shared_out(_unpack(objects))
     else:
-        listed = "size" in objects.columns
-        size = F.col("size") if listed else F.zeroifnull(F.length("object_bytes"))
-        small = bundle(objects.where(size <= large_bytes), "object_name", TASK_BYTES)
-        blocks = _unpack(small).union(_shared_out(_unpack(objects.where(size > large_bytes))))
+        small, large = _by_size(objects, large_bytes)
+        in_place = _unpack(bundle(small, "object_name", TASK_BYTES))
+        blocks = in_place.union(_shared_out(_unpack(large)))
     lines = F.posexplode_outer(F.split("text", "\n")).alias("offset", "line_text")
     return blocks.select("object_name", "first_line", lines).select(
         "object_name", (F.col("first_line") + F.col("offset")).alias("line_no"), "line_text"
@@ -115,19 +126,35 @@ def segment_digests(objects: DataFrame) -> DataFrame:
     return _run(objects, segment_tasks.fingerprint, segment_tasks.DIGESTS)
 
 
+def _object_name(file_name: Column) -> Column:
+    """Undo the percent-encoding with which `restore_segments` makes a name safe for a file."""
+    decoded = F.try_url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(decoded, file_name).alias("object_name")
+
+
 def _as_objects(files: DataFrame) -> DataFrame:
     """Filters on `size` are answered from the listing, without opening a file."""
-    name = F.substring_index("path", "/", -1)
-    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.coalesce(decoded, name).alias("object_name"),
+        _object_name(F.substring_index("path", "/", -1)),
         F.col("content").alias("object_bytes"),
         F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_path").alias("uri"),
     )
 
 
+def _by_size(objects: DataFrame, large_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The small and the large objects. Of the largest files, only the `uri` is read."""
+    listed = "size" in objects.columns
+    size = F.col("size") if listed else F.zeroifnull(F.length("object_bytes"))
+    small, large = objects.where(size <= large_bytes), objects.where(size > large_bytes)
+    if listed:
+        unloaded = large.where(size > MAX_LOADED_BYTES).withColumn("object_bytes", F.lit(None))
+        large = large.where(size <= MAX_LOADED_BYTES).union(unloaded)
+    return small, large
+
+
 def _run(objects: DataFrame, task: Callable, result: pa.Schema) -> DataFrame:
-    return objects.select("object_name", "object_bytes").mapInArrow(task, from_arrow_schema(result))
+    return objects.mapInArrow(task, from_arrow_schema(result))
 
 
 def _unpack(objects: DataFrame) -> DataFrame:

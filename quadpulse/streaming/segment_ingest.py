@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from quadpulse.operators.segment_checks import parse_segments
 from quadpulse.plans.ingest import ingest_segments
 from quadpulse.schemas import ACTION, LONG, TEXT, record
 from quadpulse.sources.snapshots import Snapshots
@@ -35,7 +36,7 @@ class IngestedSegments(LiveTable):
         if last and batch_id <= last["batch"]:
             return
         folder = self._snapshots.new_folder()
-        ingest_segments(objects, self._snapshots.path(folder))
+        ingest_segments(parse_segments(objects), self._snapshots.path(folder))
         self._snapshots.commit({"batch": batch_id, "folder": folder})
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

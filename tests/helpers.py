@@ -54,6 +54,11 @@ def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def read_document(folder):
+    """An exported dashboard, joined from its parts."""
+    return json.loads("".join(part.read_text() for part in sorted(folder.glob("part-*"))))
+
+
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as database:

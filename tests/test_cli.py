@@ -9,7 +9,7 @@ from quadpulse.plans.daily_counts import DailyCounts
 from quadpulse.queries.defaults import NOW
 from quadpulse.sources.summary_store import SummaryStore
 from quadpulse.streaming.engagement import EventTurnout
-from tests.helpers import action, assert_rows, log_line, numbered, write_tables
+from tests.helpers import action, assert_rows, log_line, numbered, read_document, write_tables
 
 
 @pytest.fixture
@@ -19,15 +19,11 @@ def run(spark, monkeypatch, tmp_path):
     return lambda line: cli.main([word.replace("@", str(tmp_path)) for word in line.split()])
 
 
-def exported(folder):
-    return json.loads("".join(part.read_text() for part in sorted(folder.glob("part-*"))))
-
-
 def test_from_generated_segments_to_a_document(run, tmp_path):
     assert run(f"generate --lines 500 --to @/bucket --now {NOW}") == 0
     assert run(f"daily --segments @/bucket --output @/out --now {NOW}") == 0
     assert run("export --output @/out --to @/document") == 0
-    scores = [s["total_score"] for s in exported(tmp_path / "document")["student_leaderboard"]]
+    scores = [s["total_score"] for s in read_document(tmp_path / "document")["student_leaderboard"]]
     assert len(scores) == 10
     assert scores == sorted(scores, reverse=True)
 
@@ -38,7 +34,7 @@ def test_the_local_log_continues_an_adopted_document(run, tmp_path, capsys):
     assert run("adopt --output @/out --document @/old.json") == 0
     assert run(f"daily --local-log @/hot.log --output @/out --now {NOW + 86400}") == 0
     assert run("export --output @/out --to @/document") == 0
-    document = exported(tmp_path / "document")
+    document = read_document(tmp_path / "document")
     assert document["student_leaderboard"][0]["user_id"] == "new"
     assert document["monthly"]["students"][0]["user_id"] == "old"
 

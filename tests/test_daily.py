@@ -7,6 +7,7 @@ import pytest
 
 from quadpulse.functions.calendar import DAY, WEEK, run_day
 from quadpulse.layout import LEADERBOARD, MONTHLY_STUDENTS
+from quadpulse.operators import long_lists
 from quadpulse.operators.dashboard import overview
 from quadpulse.plans.catch_up import catch_up
 from quadpulse.plans.daily import DailyJob
@@ -16,7 +17,15 @@ from quadpulse.schemas import SUMMARIES
 from quadpulse.sources.summary_store import SummaryStore
 from quadpulse.sources.tables import read_actions
 from tests import brute_force
-from tests.helpers import action, action_table, assert_rows, log_line, packed, read_rows
+from tests.helpers import (
+    action,
+    action_table,
+    assert_rows,
+    log_line,
+    packed,
+    read_document,
+    read_rows,
+)
 
 
 def rows_of(frame):
@@ -75,8 +84,7 @@ def test_one_run_and_all_that_it_writes(spark, odd_dir, tmp_path):
     assert_rows(report.drop("report"), [(1, "e", "0", "0", "2", "0.0%")])
 
     job.publication.export_document(str(tmp_path / "document"))
-    parts = sorted((tmp_path / "document").glob("part-*"))
-    document = json.loads("".join(part.read_text() for part in parts))
+    document = read_document(tmp_path / "document")
     assert document["last_updated"] == "2027-01-01T00:00:00+00:00"
     leaderboard = document["student_leaderboard"]
     assert [student["display_name"] for student in leaderboard] == ["User (x)", "User (y)"]
@@ -90,6 +98,33 @@ def test_one_run_and_all_that_it_writes(spark, odd_dir, tmp_path):
     assert_rows(job.control_totals(), before)
 
 
+def test_long_lists_are_stored_published_and_carried_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(long_lists, "MAX_LIST_IDS", 10)
+    users, events = [f"u{n:02d}" for n in range(40)], [f"e{n:02d}" for n in range(30)]
+    pairs = {(user, "e00") for user in users} | {("u00", event) for event in events}
+    lines = [log_line(e="qr_scan_success", u=user, id=event, yr="Junior") for user, event in pairs]
+    job, bucket = DailyJob(spark, str(tmp_path / "out")), bucket_with(tmp_path / "bucket", *lines)
+    job.run(NOW + DAY, segments=bucket)
+    assert job.run(NOW + DAY, segments=bucket).monthly_carried
+
+    entries = overview(job.publication.read()).drop("label", "rate_pct")
+    students = [(n + 1, u, "Junior", 450 if n == 0 else 15) for n, u in enumerate(users)]
+    turnouts = [(n + 1, e, None, 40 if n == 0 else 1) for n, e in enumerate(events)]
+    assert_rows(entries.drop("section"), 2 * (students + turnouts))
+    assert job.publication.size(MONTHLY_STUDENTS) == 40
+
+    job.publication.export_document(str(tmp_path / "document"))
+    document = read_document(tmp_path / "document")
+    for section, key, id_list, expected in [
+        (document["weekly"]["events"], "target_id", "attendee_user_ids", users),
+        (document["monthly"]["events"], "target_id", "attendee_user_ids", users),
+        (document["monthly"]["students"], "user_id", "attended_event_ids", events),
+    ]:
+        parts = [entry[id_list] for entry in section if entry[key] == section[0][key]]
+        assert sorted(one for part in parts for one in part) == expected
+        assert max(map(len, parts)) < 20
+
+
 def test_the_month_is_carried_until_its_publish_is_damaged(spark, tmp_path):
     job = DailyJob(spark, str(tmp_path / "out"))
 
@@ -211,3 +246,4 @@ def test_catching_up_in_two_parts_continues_from_store_and_dashboard(spark, odd_
     sizes = [(f"{f}_{week}.parquet", len(rows)) for (f, week), (_, rows) in store.files.items()]
     assert_rows(job.control_totals().where("kind = 'summary'").select("item", "row_count"), sizes)
     assert job.publication.manifest()["last_updated"] == "2027-01-05T00:00:00+00:00"
+    assert len(list(tmp_path.glob("runs/*/report"))) == 2

@@ -78,7 +78,8 @@ def test_fill_of_standard_and_extra_columns(spark, data_dir):
 
 
 def test_united_table_has_a_column_per_extra_key(spark, odd_dir, tmp_path):
-    ingest.unite_segments(read_table(spark, odd_dir, "log_segments"), str(tmp_path / "out"))
+    parsed = segment_checks.parse_segments(read_table(spark, odd_dir, "log_segments"))
+    ingest.unite_segments(parsed, str(tmp_path / "out"))
     table = spark.read.parquet(str(tmp_path / "out/actions"))
     keys = {field.metadata["key"]: field.name for field in table.schema if field.metadata}
     assert set(keys) == {"", "Node", "node", "User_ID", "a.b c"}
@@ -97,14 +98,14 @@ def test_extra_keys_beyond_the_column_limit_stay_in_a_map(spark):
 def test_skipped_segments_and_lines_are_recorded(spark, tmp_path):
     good, broken = log_line(e="like"), '{"timestamp": 1'
     rows = [("good", packed(good)), ("mixed", packed(good, "", broken)), ("cut", b"\x1f\x8b")]
-    objects = small_table(spark, rows, TABLES["log_segments"])
+    parsed = segment_checks.parse_segments(small_table(spark, rows, TABLES["log_segments"]))
 
-    strict = ingest.ingest_segments(objects, str(tmp_path / "strict"))
+    strict = ingest.ingest_segments(parsed, str(tmp_path / "strict"))
     assert_rows(strict.select("object_name"), [("good",)])
     record = spark.read.parquet(str(tmp_path / "strict/quarantine"))
     assert_rows(record, [("mixed", "bad_line", 2), ("cut", "corrupt", None)])
 
-    ingest.salvage_segments(objects, str(tmp_path / "lenient"))
+    ingest.salvage_segments(parsed, str(tmp_path / "lenient"))
     kept = spark.read.parquet(str(tmp_path / "lenient/actions"))
     assert_rows(kept.select("object_name", "line_no"), [("good", 1), ("mixed", 1)])
     record = spark.read.parquet(str(tmp_path / "lenient/quarantine"))
@@ -113,12 +114,22 @@ def test_skipped_segments_and_lines_are_recorded(spark, tmp_path):
 
 @pytest.mark.parametrize("folder", ["missing", "."])
 def test_a_missing_or_empty_folder_gives_an_empty_typed_table(spark, tmp_path_factory, folder):
-    objects = segments.read_segments(spark, str(tmp_path_factory.mktemp("bucket") / folder), NOW)
-    table = ingest.ingest_segments(objects, str(tmp_path_factory.mktemp("out")))
+    parsed = ingest.parse_folder(spark, str(tmp_path_factory.mktemp("bucket") / folder), NOW)
+    table = ingest.ingest_segments(parsed, str(tmp_path_factory.mktemp("out")))
     assert table.columns == ["object_name", "line_no", *ACTION.names]
     assert table.isEmpty()
 
 
+def test_every_skipped_file_of_a_folder_is_recorded(spark, odd_dir, tmp_path):
+    bucket, output = str(tmp_path / "bucket"), str(tmp_path / "out")
+    segments.restore_segments(read_table(spark, odd_dir, "log_segments"), bucket)
+    ingest.ingest_segments(ingest.parse_folder(spark, bucket, NOW), output)
+    selected = brute_force.selected(brute_force.objects(odd_dir), NOW)
+    statuses = [(name, *brute_force.segment_status(data)) for name, data in selected.items()]
+    assert {b"", None} <= set(selected.values())
+    assert_rows(spark.read.parquet(f"{output}/quarantine"), [s for s in statuses if s[1] != "ok"])
+
+
 def test_old_segments_are_never_opened(spark, tmp_path):
     (tmp_path / f"segment_{NOW}.log.gz").write_bytes(packed(log_line(e="like")))
     (tmp_path / "segment_1000.log.gz").write_bytes(bytes(5000))
@@ -130,6 +141,22 @@ def test_old_segments_are_never_opened(spark, tmp_path):
         spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
 
 
+def test_files_too_large_for_a_row_are_streamed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_LOADED_BYTES", 1000)
+    monkeypatch.setattr(segments, "leaves_cores_idle", lambda _: False)
+    huge = packed(*map(str, range(1, 5001)))
+    large = packed(*map(str, range(1, 201)))
+    files = {"a b": huge, "cut": huge[:-1], "large": large, "tiny": packed()}
+    for tag, content in files.items():
+        (tmp_path / f"segment_{tag}.gz").write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    lines = segments.segment_lines(segments.read_segments(session, str(tmp_path), NOW), 100)
+    expected = [("segment_a b.gz", number, str(number)) for number in range(1, 5001)]
+    expected += [("segment_large.gz", number, str(number)) for number in range(1, 201)]
+    assert_rows(lines, [*expected, ("segment_cut.gz", None, None), ("segment_tiny.gz", 1, "")])
+
+
 def test_a_large_segment_is_parsed_by_several_tasks_with_right_line_numbers(spark):
     padding = "x" * 1000
     count = 5 * segment_tasks.BLOCK_BYTES // len(padding)
@@ -146,7 +173,7 @@ def test_a_large_segment_is_parsed_by_several_tasks_with_right_line_numbers(spar
 def test_generated_segments_come_back_line_for_line(spark, tmp_path):
     lines, folder = synthetic.log_lines(spark, 3000, NOW), str(tmp_path / "bucket")
     synthetic.write_segments(lines, folder, NOW)
-    objects = segments.read_segments(spark, folder, NOW)
-    table = ingest.ingest_segments(objects, str(tmp_path / "out"))
+    parsed = ingest.parse_folder(spark, folder, NOW)
+    table = ingest.ingest_segments(parsed, str(tmp_path / "out"))
     decoded = (brute_force.decode_line(row.line_text)[1] for row in lines.collect())
     assert_rows(table.select(*ACTION.names), [tuple(action.values()) for action in decoded])
