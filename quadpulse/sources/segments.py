@@ -70,7 +70,7 @@ def listed_names(objects: DataFrame) -> DataFrame:
 
 
 def stream_segments(spark: SparkSession, folder: str, batch_bytes: int = 256 << 30) -> DataFrame:
-    """The segments of a folder as they land, whatever their age.
+    """The segments of a folder as they land, whatever their age. Each must appear complete.
 
     Spark would start one task to look up each file of a batch, which takes longer than reading
     small segments. Unless the session has its own limit, it is given one of a task per core.
@@ -112,9 +112,9 @@ def segment_lines(objects: DataFrame, large_bytes: int = LARGE_SEGMENT_BYTES) ->
     if leaves_cores_idle(objects):
         blocks = _shared_out(_unpack(objects))
     else:
-        small, large = _by_size(objects, large_bytes)
-        in_place = _unpack(bundle(small, "object_name", TASK_BYTES))
-        blocks = in_place.union(_shared_out(_unpack(large)))
+        size = F.col("size") if "uri" in objects.columns else F.zeroifnull(F.length("object_bytes"))
+        in_place = _unpack(bundle(objects.where(size <= large_bytes), "object_name", TASK_BYTES))
+        blocks = in_place.union(_shared_out(_unpack(objects.where(size > large_bytes))))
     lines = F.posexplode_outer(F.split("text", "\n")).alias("offset", "line_text")
     return blocks.select("object_name", "first_line", lines).select(
         "object_name", (F.col("first_line") + F.col("offset")).alias("line_no"), "line_text"
@@ -133,24 +133,15 @@ def _object_name(file_name: Column) -> Column:
 
 
 def _as_objects(files: DataFrame) -> DataFrame:
-    """Filters on `size` are answered from the listing, without opening a file."""
-    return files.select(
+    """Filters on `size` are answered from the listing. The largest files get only their `uri`."""
+    objects = files.select(
         _object_name(F.substring_index("path", "/", -1)),
         F.col("content").alias("object_bytes"),
         F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_path").alias("uri"),
     )
-
-
-def _by_size(objects: DataFrame, large_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The small and the large objects. Of the largest files, only the `uri` is read."""
-    listed = "size" in objects.columns
-    size = F.col("size") if listed else F.zeroifnull(F.length("object_bytes"))
-    small, large = objects.where(size <= large_bytes), objects.where(size > large_bytes)
-    if listed:
-        unloaded = large.where(size > MAX_LOADED_BYTES).withColumn("object_bytes", F.lit(None))
-        large = large.where(size <= MAX_LOADED_BYTES).union(unloaded)
-    return small, large
+    fits = F.col("size") <= MAX_LOADED_BYTES
+    return objects.where(fits).union(objects.where(~fits).withColumn("object_bytes", F.lit(None)))
 
 
 def _run(objects: DataFrame, task: Callable, result: pa.Schema) -> DataFrame:

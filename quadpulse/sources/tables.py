@@ -60,9 +60,9 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType)
 
 
 def scan_bytes(scan: DataFrame) -> int:
-    """Spark's estimate of the size of a scan, which it takes from the file listing."""
+    """Spark's estimate, from the file listing, of the size of the largest input of a scan."""
     leaves = scan._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    return max(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:

@@ -1,7 +1,7 @@
 """A keyed Parquet table that takes inserts, updates and deletes, each change exactly once.
 
-A change writes only the rows it changes, so its cost doesn't grow with the table. Readers take
-the newest version of each key. After MAX_FOLDERS changes the versions are merged into one.
+A change writes only the rows it changes, and readers take the newest version of each key. The
+whole table is rewritten only once every MAX_FOLDERS changes, to merge the versions.
 """
 
 from collections.abc import Callable, Sequence

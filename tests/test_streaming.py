@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from quadpulse.queries import live
+from quadpulse.sources import segments
 from quadpulse.sources.segments import stream_segments
 from quadpulse.streaming import check_ins, engagement
 from quadpulse.streaming.live_table import stream_actions
@@ -83,6 +84,19 @@ def test_a_replayed_batch_of_segments_adds_nothing(spark, tmp_path):
     assert_rows(table.quarantined(), [("segment_2.gz", "corrupt", None)])
 
 
+def test_a_segment_too_large_for_a_row_does_not_stop_the_stream(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_LOADED_BYTES", 1000)
+    session, landing = spark.newSession(), tmp_path / "landing"
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    landing.mkdir()
+    for count in (1, 2000):
+        lines = (log_line(e="like", t=number) for number in range(count))
+        (landing / f"segment_{count}.gz").write_bytes(packed(*lines))
+    table = IngestedSegments(session, str(tmp_path / "live"))
+    table.start(stream_segments(session, str(landing))).awaitTermination()
+    assert table.read().count() == 2001
+
+
 @pytest.mark.parametrize(
     ("kind", "column", "expected"),
     [
