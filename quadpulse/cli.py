@@ -19,8 +19,9 @@ from quadpulse.sources import segments, synthetic
 from quadpulse.sources.scratch import clear_scratch
 from quadpulse.sources.summary_store import SummaryStore
 from quadpulse.sources.tables import read_actions, read_table, write_table
+from quadpulse.sources.upsert_table import expired_versions
 from quadpulse.streaming import check_ins, engagement
-from quadpulse.streaming.live_table import stream_actions
+from quadpulse.streaming.live_table import PeriodicTable, stream_actions
 from quadpulse.streaming.segment_ingest import IngestedSegments
 from quadpulse.streaming.visits import Visits
 
@@ -95,9 +96,14 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 
 def _expired(spark: SparkSession, args: Arguments) -> None:
-    """List the folders of earlier runs that neither store nor dashboard uses any more."""
-    job = DailyJob(spark, args.output)
-    for folder in job.store.expired() + job.publication.expired():
+    """List the unused folders that earlier runs left in an output folder or an updated table."""
+    unused = []
+    if args.output:
+        job = DailyJob(spark, args.output)
+        unused += job.store.expired() + job.publication.expired()
+    if args.store:
+        unused += expired_versions(spark, f"{args.store}/table")
+    for folder in unused:
         print(folder)
 
 
@@ -119,13 +125,16 @@ def _merge_counts(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a live table current from the files that land in a folder."""
-    kind = LIVE_TABLES[args.table]
-    if kind is not engagement.EventTurnout:
-        table = kind(spark, args.store)
-    elif args.lookups:
-        table = kind(spark, args.store, read_table(spark, args.lookups, "campus_events"))
-    else:
-        raise ValueError(f"{args.table} needs --lookups")
+    kind, options = LIVE_TABLES[args.table], {}
+    if kind is engagement.EventTurnout:
+        if not args.lookups:
+            raise ValueError(f"{args.table} needs --lookups")
+        options["events"] = read_table(spark, args.lookups, "campus_events")
+    if args.max_delay is not None:
+        if not issubclass(kind, PeriodicTable):
+            raise ValueError(f"{args.table} has no periods for --max-delay to close")
+        options["max_delay"] = args.max_delay
+    table = kind(spark, args.store, **options)
     read = segments.stream_segments if kind is IngestedSegments else stream_actions
     table.start(read(spark, args.landing), args.every).awaitTermination()
 
@@ -161,6 +170,7 @@ _OPTIONS = {
     "--store": {"help": "the folder of the table to keep current"},
     "--landing": {"help": "the folder in which new files land"},
     "--every": {"help": "the batch interval, like '1 minute'; without it, stop when up to date"},
+    "--max-delay": {"type": int, "help": "seconds after which a period takes no more actions"},
     "--salvage": {"action": "store_true", "help": "keep the good lines of bad segments"},
     "--lines": {"type": int, "help": "the number of log lines"},
 }
@@ -185,11 +195,11 @@ def _parser() -> argparse.ArgumentParser:
     add("adopt", _adopt, "--output", "--summaries --document")
     add("export", _export, "--output --to")
     add("report", _report, "--output --to")
-    add("expired", _expired, "--output")
+    add("expired", _expired, "", "--output --store")
     add("ingest", _ingest, "--segments --to", "--salvage --now", now=now)
     add("backfill", _backfill, "--data --store")
     add("merge-counts", _merge_counts, "--data --store")
-    stream = add("stream", _stream, "--landing --store", "--every --lookups")
+    stream = add("stream", _stream, "--landing --store", "--every --lookups --max-delay")
     stream.add_argument("table", choices=LIVE_TABLES)
     query = add("query", _query, "--data", "--to --now")
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")

@@ -24,6 +24,11 @@ def period_number(seconds: int) -> Column:
     return F.floor(F.col("server_timestamp") / seconds)
 
 
+def start_of(period: Column, seconds: int) -> Column:
+    """The epoch second at which a numbered period starts; null if it is beyond 64 bits."""
+    return F.try_multiply(period, F.lit(seconds))
+
+
 def day_number() -> Column:
     return period_number(DAY)
 

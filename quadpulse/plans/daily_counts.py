@@ -22,8 +22,8 @@ SCHEMA = record(
 
 
 class DailyCounts:
-    def __init__(self, spark: SparkSession, root: str):
-        self._table = UpsertTable(spark, root, SCHEMA, KEYS)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = UpsertTable(spark, f"{folder}/table", SCHEMA, KEYS)
 
     def read(self) -> DataFrame:
         return self._table.read()

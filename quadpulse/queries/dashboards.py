@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from quadpulse.functions.calendar import DAY, run_time
 from quadpulse.operators import dashboard, documents, monthly, report, weekly
 from quadpulse.operators.periods import trailing_days
+from quadpulse.operators.ranking import with_places
 from quadpulse.plans import summaries
 from quadpulse.plans.catch_up import catch_up
 from quadpulse.plans.daily import DailyJob, RunOutcome
 from quadpulse.queries.defaults import NOW
 from quadpulse.session import concurrently
 from quadpulse.sources.log_files import restore_log
+from quadpulse.sources.publication import Publication, line_order
 from quadpulse.sources.scratch import scratch_folder, staging_folder
 from quadpulse.sources.segments import restore_segments
 from quadpulse.sources.tables import read_actions, read_lookups, read_table, spread, write_table
@@ -54,12 +56,14 @@ def daily_run_catch_up(spark: SparkSession, data_dir: str, now: int = NOW) -> Da
 
 def publish_document(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
     """Publish the action table's week and the stored month as a dashboard; one row per entry."""
-    week = weekly.summarize(trailing_days(read_actions(spark, data_dir), now))
-    month = monthly.roll_up(summaries.read_month_tables(spark, data_dir))
-    sections = {**dashboard.weekly_sections(week), **dashboard.monthly_sections(month)}
-    job = DailyJob(spark, scratch_folder(spark), lookups=data_dir)
-    job.publish(sections, run_time(now))
-    return dashboard.overview(job.publication.read())
+    return dashboard.overview(_publish(spark, data_dir, now).read())
+
+
+def dashboard_document(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
+    """The dashboard of `publish_document` as the numbered lines of one nested JSON document."""
+    lines = _publish(spark, data_dir, now).document_lines()
+    numbered = with_places(lines, line_order())
+    return numbered.select(F.col("place").alias("line_no"), F.col("text").alias("line_text"))
 
 
 def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +94,15 @@ def dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.look_up(ids, read_lookups(spark, data_dir))
 
 
+def _publish(spark: SparkSession, data_dir: str, now: int) -> Publication:
+    week = weekly.summarize(trailing_days(read_actions(spark, data_dir), now))
+    month = monthly.roll_up(summaries.read_month_tables(spark, data_dir))
+    sections = {**dashboard.weekly_sections(week), **dashboard.monthly_sections(month)}
+    job = DailyJob(spark, scratch_folder(spark), lookups=data_dir)
+    job.publish(sections, run_time(now))
+    return job.publication
+
+
 def _run_on_segments(job: DailyJob, data_dir: str, now: int) -> RunOutcome:
     objects = read_table(job.spark, data_dir, "log_segments")
     with staging_folder(job.spark) as bucket:

@@ -78,9 +78,13 @@ class Publication:
         return self._read(self.manifest(), wanted, "json", record(place=LONG, **fields))
 
     def export_document(self, path: str) -> None:
-        """Write the dashboard as one nested JSON document, for a front end that wants it whole.
+        """Write `document_lines` in parallel. Joined in name order, the part files are the text."""
+        self.document_lines().orderBy(*line_order()).select("text").write.text(path)
 
-        The document is written in parallel; its part files, joined in name order, are the text.
+    def document_lines(self) -> DataFrame:
+        """The dashboard as one nested JSON document, for a front end that wants it whole.
+
+        There is a row of `text` for each line, to be sorted by `line_order`.
         """
         manifest = self.manifest()
         if manifest is None:
@@ -92,9 +96,8 @@ class Publication:
             F.regexp_replace("value", F.lit(_PLACE_PREFIX), opening),
         )
         frame = [(2 * n, 0, text) for n, text in enumerate(_frame(manifest))]
-        pieces = small_table(self.spark, frame, record(slot=LONG, place=LONG, text=TEXT))
-        in_order = pieces.union(entries).orderBy("slot", F.asc_nulls_last("place"))
-        in_order.select("text").write.text(path)
+        pieces = small_table(self.spark, frame, record(slot=LONG, entry=LONG, text=TEXT))
+        return pieces.union(entries)
 
     def expired(self) -> list[str]:
         """The folders of earlier publishes. They are never removed, as a reader may be in them."""
@@ -128,6 +131,11 @@ class Publication:
         return {row.section: row.entries for row in sections}
 
 
+def line_order() -> list[Column]:
+    """Lines that continue a long list have no number of their own; a hash orders those."""
+    return [F.asc("slot"), F.asc_nulls_last("entry"), F.xxhash64("text")]
+
+
 def _place_of_line() -> Column:
     return F.regexp_extract("value", _PLACE_PREFIX, 1).try_cast("long")
 

@@ -20,6 +20,13 @@ MAX_FOLDERS = 16
 _EMPTY = {"progress": None, "folders": [], "merged": []}
 
 
+def expired_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders that other runs wrote for the table at `root`, and that no reader needs any more."""
+    snapshots = Snapshots(spark, root)
+    manifest = snapshots.latest() or _EMPTY
+    return snapshots.expired([*manifest["folders"], *manifest["merged"]])
+
+
 class UpsertTable:
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
         self.spark = spark

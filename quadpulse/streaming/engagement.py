@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadpulse import vocabulary as words
+from quadpulse.functions import calendar
 from quadpulse.functions.actions import count_type, is_type, last_known, points, present
-from quadpulse.functions.calendar import DAY, HOUR, day_number, period_number, week_key
+from quadpulse.functions.calendar import DAY, HOUR, WEEK
 from quadpulse.functions.rates import turnout_rate
 from quadpulse.operators import weekly
 from quadpulse.operators.labels import with_labels
@@ -14,20 +15,20 @@ from quadpulse.operators.routing import action_family
 from quadpulse.schemas import DOUBLE, LONG, SUMMARIES, TEXT, record
 from quadpulse.sources.upsert_table import DELETED
 from quadpulse.streaming.check_ins import first_scans
-from quadpulse.streaming.live_table import UpdatedTable
+from quadpulse.streaming.live_table import PeriodicTable, UpdatedTable
 
 
-class HourlyActivity(UpdatedTable):
+class HourlyActivity(PeriodicTable):
     """Actions per hour and family, and how many of them came without a user."""
 
     schema = record(hour_start=LONG, family=TEXT, actions=LONG, anonymous_actions=LONG)
     keys = ("hour_start", "family")
 
     def updates(self, actions: DataFrame) -> DataFrame:
-        hour_start = F.try_multiply(period_number(HOUR), F.lit(HOUR))
+        hour_start = calendar.start_of(calendar.period_number(HOUR), HOUR)
         return (
-            actions.where(present("server_timestamp"))
-            .groupBy(hour_start.alias("hour_start"), action_family().alias("family"))
+            self.in_periods(actions, hour_start, HOUR)
+            .groupBy("period", hour_start.alias("hour_start"), action_family().alias("family"))
             .agg(
                 F.count("*").alias("actions"),
                 F.count_if(~present("user_id")).alias("anonymous_actions"),
@@ -35,7 +36,7 @@ class HourlyActivity(UpdatedTable):
         )
 
 
-class StudentScores(UpdatedTable):
+class StudentScores(PeriodicTable):
     """A leaderboard per ISO week. Repeated scans are dropped first, so attendances just add up."""
 
     schema = record(
@@ -50,13 +51,13 @@ class StudentScores(UpdatedTable):
     keys = ("week_key", "user_id")
 
     def updates(self, actions: DataFrame) -> DataFrame:
-        dated = actions.where(present("user_id", "server_timestamp")).withColumn(
-            "week_key", week_key(day_number())
-        )
-        attendances = first_scans(dated, "week_key").select(*self.keys, F.lit(1).alias("attended"))
+        day, groups = calendar.day_number(), ("period", *self.keys)
+        named = actions.where(present("user_id")).withColumn("week_key", calendar.week_key(day))
+        dated = self.in_periods(named, calendar.start_of(calendar.monday_of(day), DAY), WEEK)
+        attendances = first_scans(dated, "period").select(*groups, F.lit(1).alias("attended"))
         return (
             dated.unionByName(attendances, allowMissingColumns=True)
-            .groupBy(*self.keys)
+            .groupBy(*groups)
             .agg(
                 last_known("college_year", "arrival_no").alias("college_year"),
                 F.count("attended").alias("attend_count"),
@@ -105,7 +106,7 @@ class EventTurnout(UpdatedTable):
         return with_labels(rated, "events", self.events)
 
 
-class PostEngagement(UpdatedTable):
+class PostEngagement(PeriodicTable):
     """Each post's engagement in every seven-day window that ends at a midnight UTC."""
 
     schema = record(record(window_end=LONG), SUMMARIES["posts"])
@@ -113,13 +114,12 @@ class PostEngagement(UpdatedTable):
     event_types = weekly.POST_TYPES
 
     def updates(self, actions: DataFrame) -> DataFrame:
-        days_ahead = F.explode(F.sequence(F.lit(1), F.lit(WINDOW_DAYS)))
-        windowed = (
-            actions.where(present("server_timestamp"))
-            .withColumn("ahead", days_ahead)
-            .withColumn("window_end", F.try_multiply(day_number() + F.col("ahead"), F.lit(DAY)))
+        copies = actions.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(WINDOW_DAYS))))
+        end = calendar.day_number() + F.col("ahead")
+        windows = self.in_periods(copies, calendar.start_of(end - WINDOW_DAYS, DAY), WEEK)
+        return weekly.post_performance(
+            windows.withColumn("window_end", calendar.start_of(end, DAY)), ["period", "window_end"]
         )
-        return weekly.post_performance(windowed, by=["window_end"])
 
 
 class StandingLikes(UpdatedTable):

@@ -1,8 +1,8 @@
 """A stored table that a stream keeps current, and the two usual ways of doing so.
 
 Phones deliver actions weeks late, and some with clocks set to the future. A watermark would
-lose the former and be dragged ahead by the latter, so the jobs set none. Their state therefore
-lives in RocksDB, on disk, and holds only counters and keys, never lists.
+lose the former and be dragged ahead by the latter, so by default the jobs set none. Their state
+therefore lives in RocksDB, on disk, and holds only counters and keys, never lists.
 """
 
 from abc import ABC, abstractmethod
@@ -10,10 +10,12 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from quadpulse.functions.calendar import DAY
 from quadpulse.schemas import TABLES
 from quadpulse.session import is_local, shuffle_width
 from quadpulse.sources import folders
@@ -119,6 +121,30 @@ class UpdatedTable(LiveTable):
         return self.updates(stream).writeStream.outputMode("update").foreachBatch(self.merge_batch)
 
 
+class PeriodicTable(UpdatedTable):
+    """A table whose rows each belong to a period, so that old periods' state can be given up.
+
+    With a `max_delay`, in seconds, a period closes once it ended that long before the newest
+    one began. Its rows stay in the table, but actions that still arrive for it are dropped, as
+    are all that are dated over a day ahead.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_delay: int | None = None):
+        super().__init__(spark, folder)
+        self.max_delay = max_delay
+
+    def in_periods(self, actions: DataFrame, start: Column, length: int) -> DataFrame:
+        """The dated actions, with the `start` of their period as the grouping column `period`."""
+        timestamp = F.col("server_timestamp")
+        if self.max_delay is None:
+            return actions.where(timestamp.isNotNull()).withColumn("period", start)
+        return (
+            actions.where(timestamp.between(0, F.unix_seconds(F.current_timestamp()) + DAY))
+            .withColumn("period", F.timestamp_seconds(start))
+            .withWatermark("period", f"{self.max_delay + length} seconds")
+        )
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Adjust the session while a stream starts, which is when it copies the settings."""

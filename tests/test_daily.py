@@ -2,16 +2,17 @@
 
 import json
 from datetime import date, timedelta
+from functools import reduce
 
 import pytest
 
 from quadpulse.functions.calendar import DAY, WEEK, run_day
-from quadpulse.layout import LEADERBOARD, MONTHLY_STUDENTS
+from quadpulse.layout import FAMILIES, LEADERBOARD, MONTHLY_STUDENTS, SECTIONS, TOP_POST
 from quadpulse.operators import long_lists
 from quadpulse.operators.dashboard import overview
 from quadpulse.plans.catch_up import catch_up
 from quadpulse.plans.daily import DailyJob
-from quadpulse.queries import dashboards
+from quadpulse.queries import dashboards, dashboards_sql
 from quadpulse.queries.defaults import NOW
 from quadpulse.schemas import SUMMARIES
 from quadpulse.sources.summary_store import SummaryStore
@@ -25,6 +26,7 @@ from tests.helpers import (
     packed,
     read_document,
     read_rows,
+    run_sql,
 )
 
 
@@ -71,6 +73,21 @@ def test_an_ordinary_day_carries_the_month_forward(spark, data_dir):
     assert_rows(dashboards.daily_run_carry_forward(spark, data_dir), expected)
 
 
+def test_the_single_document_holds_every_entry_in_its_place(spark, odd_dir):
+    lines = sorted(dashboards.dashboard_document(spark, odd_dir).collect())
+    assert [line.line_no for line in lines] == list(range(1, len(lines) + 1))
+    document = json.loads("\n".join(line.line_text for line in lines))
+    _, expected = run_sql(odd_dir, f"FROM ({dashboards_sql.PUBLISH_DOCUMENT}) ORDER BY place")
+    for section in SECTIONS:
+        stored = reduce(dict.get, section.name.split("."), document)
+        roles = FAMILIES[section.family]
+        found = [
+            (entry[roles.id_column], entry.get(roles.label_column))
+            for entry in ([stored] if section == TOP_POST else stored)
+        ]
+        assert found == [row[2:4] for row in expected if row[0] == section.name]
+
+
 def test_one_run_and_all_that_it_writes(spark, odd_dir, tmp_path):
     job = DailyJob(spark, str(tmp_path / "out"), lookups=odd_dir)
     lines = [log_line(e="qr_scan_success", id="e", u=user) for user in ("y", "x")]

@@ -124,6 +124,17 @@ def test_upserts_survive_deletes_replays_and_compaction(spark, tmp_path, monkeyp
         assert_rows(table.read(), [row for row in expected.items() if row[1] is not None])
 
 
+def test_versions_that_earlier_runs_wrote_expire_after_two_merges(spark, tmp_path, monkeypatch):
+    schema = record(key=TEXT)
+    table = upsert_table.UpsertTable(spark, str(tmp_path), schema, ["key"])
+    table.apply(small_table(spark, [("a",)], schema), 0)
+    first_version = [str(folder) for folder in (tmp_path / "data").iterdir()]
+    monkeypatch.setattr(folders, "_own_folders", set())
+    for expected in ([], first_version):
+        table.compact()
+        assert upsert_table.expired_versions(spark, str(tmp_path)) == expected
+
+
 def test_merged_increments_equal_one_pass(spark, odd_dir, tmp_path):
     actions, counts = read_actions(spark, odd_dir), DailyCounts(spark, str(tmp_path))
     for first, last in [(-50, 900), (901, 4000), (901, 4000), (3000, 7000), (7001, 10**6)]:

@@ -1,9 +1,11 @@
 """Live tables under late rows, restarts and replayed batches."""
 
 from collections import defaultdict
+from functools import partial
 
 import pytest
 
+from quadpulse.functions.calendar import DAY
 from quadpulse.queries import live
 from quadpulse.sources import segments
 from quadpulse.sources.segments import stream_segments
@@ -30,7 +32,8 @@ class Feed:
 
     def run(self):
         table = self.kind(self.spark, str(self.folder / "live"))
-        table.start(stream_actions(self.spark, str(self.folder / "landing"))).awaitTermination()
+        self.query = table.start(stream_actions(self.spark, str(self.folder / "landing")))
+        self.query.awaitTermination()
         return table.read()
 
 
@@ -121,6 +124,24 @@ def test_an_absurd_timestamp_does_not_stop_a_stream(spark, tmp_path, kind):
     assert not Feed(spark, tmp_path, kind).land(*actions).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "kind", [engagement.HourlyActivity, engagement.StudentScores, engagement.PostEngagement]
+)
+def test_with_a_greatest_delay_old_periods_close_and_leave_the_state(spark, tmp_path, kind):
+    def at(day, user):
+        return [action(name, user, "t", day * DAY) for name in ("like", "qr_scan_success")]
+
+    def state_rows():
+        return sum(state.numRowsTotal for state in feed.query.lastProgress.stateOperators)
+
+    feed = Feed(spark, tmp_path, partial(kind, max_delay=30 * DAY))
+    rows, state = feed.land(*at(1000, "early")).count(), state_rows()
+    in_time = feed.land(*at(1100, "recent"), *at(10**9, "wrong clock")).collect()
+    assert (len(in_time), state_rows()) == (2 * rows, state)
+    assert_rows(feed.land(*at(1000, "too late")), map(tuple, in_time))
+    assert feed.land(*at(1080, "late")).count() == 3 * rows
+
+
 def test_a_late_action_joins_two_visits(spark, tmp_path):
     feed = Feed(spark, tmp_path, Visits)
     apart = feed.land(*(action("view_post", at=at) for at in (1000, 4600, 6401)))
