@@ -7,7 +7,8 @@ from quadpulse.schemas import TABLES
 from tests.helpers import running_ahead, write_tables
 
 PLAIN_TYPES = {"string", "bigint", "double", "boolean", "date"}
-ROWS_WITHOUT_INPUT = {"segment_union_extra_fields": 6}
+# The standard columns are always profiled, and a document always has the frame of its sections.
+ROWS_WITHOUT_INPUT = {"segment_union_extra_fields": 6, "dashboard_document": 8}
 
 
 @pytest.fixture(scope="module")
