@@ -30,7 +30,8 @@ def parse_folder(spark: SparkSession, folder: str, now: int) -> DataFrame:
     """
     objects = segments.read_segments(spark, folder, now)
     selected = segments.selection(F.col("object_name"), now) == "selected"
-    blanks = segments.listed_names(objects).where(selected).withColumn("reason", F.lit("blank"))
+    names = segments.listed_names(objects, folder).where(selected)
+    blanks = names.withColumn("reason", F.lit("blank"))
     parsed = segment_checks.parse_segments(objects)
     return parsed.unionByName(blanks.coalesce(1), allowMissingColumns=True)
 

@@ -1,7 +1,10 @@
 """Jobs that maintain the summary store."""
 
+import logging
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from quadpulse.sources import summary_catalog as catalog
 from quadpulse.sources.summary_store import SummaryStore
 from quadpulse.sources.tables import read_stored_weeks, read_table, small_table
 
+log = logging.getLogger(__name__)
+
 
 def load_tables(store: SummaryStore, data_dir: str) -> None:
     """Fill the store with the earlier summaries that a folder of input tables holds."""
@@ -32,7 +37,12 @@ def load_files(store: SummaryStore, folder: str) -> None:
     names = small_table(spark, zip(folders.list_names(spark, folder)), record(file_name=TEXT))
     listing, tables = [], store.read([])
     for file_name, family, week_key in catalog.summary_names(names).collect():
-        rows = spark.read.parquet(f"{folder}/{file_name}")
+        try:
+            rows = spark.read.parquet(f"{folder}/{file_name}")
+        except (PySparkException, Py4JJavaError):
+            log.warning("%s is no readable table, so it is taken over without rows", file_name)
+            listing.append((file_name, None))
+            continue
         typed = rows.to(SUMMARIES[family]).withColumn("week_key", F.lit(week_key))
         tables[family] = tables[family].unionByName(typed)
         listing.append((file_name, rows.columns))

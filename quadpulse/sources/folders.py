@@ -32,6 +32,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri_path(spark: SparkSession, folder: str) -> str:
+    """The percent-encoded path part of a folder's URI, ending in a slash."""
+    system, location = _locate(spark, folder)
+    return system.makeQualified(location).toUri().getRawPath().rstrip("/") + "/"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is missing."""
     system, location = _locate(spark, folder)

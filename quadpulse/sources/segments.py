@@ -5,9 +5,10 @@ from functools import partial
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from quadpulse.functions.calendar import DAY
 from quadpulse.schemas import TABLES, TEXT, record
@@ -57,14 +58,16 @@ def read_segments(
     """The selected segments of a folder, which may be missing. Other files stay unopened."""
     if not folders.exists(spark, folder):
         return small_table(spark, [], TABLES["log_segments"])
-    files = spark.read.format("binaryFile").schema(_BINARY_FILE).load(folder)
+    files = _own_files(spark, spark.read, folder)
     decision = selection(F.col("_metadata.file_name"), now, lookback_days)
     return _as_objects(files.where(decision == "selected"))
 
 
-def listed_names(objects: DataFrame) -> DataFrame:
-    """The `object_name` of every file in the folder behind `read_segments`, read or not."""
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in objects.inputFiles()]
+def listed_names(objects: DataFrame, folder: str) -> DataFrame:
+    """The `object_name` of every file that `read_segments` found in the folder, read or not."""
+    own = folders.uri_path(objects.sparkSession, folder)
+    uris = (uri.rpartition("/") for uri in objects.inputFiles())
+    names = [(unquote(name),) for parent, slash, name in uris if (parent + slash).endswith(own)]
     listing = small_table(objects.sparkSession, names, record(file_name=TEXT))
     return listing.select(_object_name(F.col("file_name")))
 
@@ -77,14 +80,12 @@ def stream_segments(spark: SparkSession, folder: str, batch_bytes: int = 256 <<
     """
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    return _as_objects(
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .option("pathGlobFilter", f"{NAME_PREFIX}*{NAME_SUFFIX}")
-        .option("maxBytesPerTrigger", batch_bytes)
-        .option("maxFileAge", "36500d")
-        .load(folder)
+    reader = spark.readStream.options(
+        pathGlobFilter=f"{NAME_PREFIX}*{NAME_SUFFIX}",
+        maxBytesPerTrigger=batch_bytes,
+        maxFileAge="36500d",
     )
+    return _as_objects(_own_files(spark, reader, folder))
 
 
 def restore_segments(objects: DataFrame, folder: str) -> None:
@@ -126,6 +127,15 @@ def segment_digests(objects: DataFrame) -> DataFrame:
     return _run(objects, segment_tasks.fingerprint, segment_tasks.DIGESTS)
 
 
+def _own_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
+    """The files directly in a folder. A recursive lookup takes no subfolder for a partition."""
+    files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    own_path = F.concat(F.lit(folders.uri_path(spark, folder)), "_metadata.file_name")
+    return files.where(F.col("_metadata.file_path").endswith(own_path))
+
+
 def _object_name(file_name: Column) -> Column:
     """Undo the percent-encoding with which `restore_segments` makes a name safe for a file."""
     decoded = F.try_url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))

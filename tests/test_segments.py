@@ -130,6 +130,17 @@ def test_every_skipped_file_of_a_folder_is_recorded(spark, odd_dir, tmp_path):
     assert_rows(spark.read.parquet(f"{output}/quarantine"), [s for s in statuses if s[1] != "ok"])
 
 
+def test_subfolders_are_neither_read_nor_taken_for_partitions(spark, tmp_path):
+    bucket = tmp_path / "my bucket"
+    for number, folder in enumerate([bucket, bucket / "archive", bucket / "day=1"]):
+        folder.mkdir()
+        (folder / f"segment_x{number}.gz").write_bytes(packed(log_line(e="like")))
+    output = str(tmp_path / "out")
+    table = ingest.ingest_segments(ingest.parse_folder(spark, str(bucket), NOW), output)
+    assert_rows(table.select("object_name"), [("segment_x0.gz",)])
+    assert spark.read.parquet(f"{output}/quarantine").isEmpty()
+
+
 def test_old_segments_are_never_opened(spark, tmp_path):
     (tmp_path / f"segment_{NOW}.log.gz").write_bytes(packed(log_line(e="like")))
     (tmp_path / "segment_1000.log.gz").write_bytes(bytes(5000))

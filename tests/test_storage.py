@@ -86,6 +86,7 @@ def test_summary_files_of_another_tool_are_taken_over(spark, tmp_path):
     files = {"students": {"user_id": ["u"]}, "events": {"target_id": ["e"]}, "posts": post}
     for family, columns in files.items():
         pq.write_table(pa.table(columns), tmp_path / f"old/{family}_2026_w35.parquet")
+    (tmp_path / "old/posts_2026_w34.parquet").write_text("made up, and no table")
     store = SummaryStore(spark, str(tmp_path / "store"))
     summaries.load_files(store, str(tmp_path / "old"))
     month = monthly.roll_up(store.read_month())
