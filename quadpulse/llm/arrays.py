@@ -23,6 +23,11 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def places_within(bounds: np.ndarray) -> np.ndarray:
+    """The position of each element in its own segment."""
+    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
+
+
 def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The ranges from each start, one after another."""
     bounds = bounds_of(sizes)

@@ -1,6 +1,6 @@
 """Encoding documents to token ids and decoding them, with a byte-level BPE vocabulary.
 
-The tokenizer file's own normaliser and pre-tokeniser make the words; `merge_table` encodes them.
+The tokenizer file's own normaliser and split pattern make the words; `merge_table` encodes them.
 Texts never leave their task, and a worker encodes a word once for as long as it remembers it.
 
 All three functions give one row for each row, repeated or without an id, with its `doc_id`; other
@@ -9,13 +9,13 @@ columns are left out. A null or empty text has no ids, and null or no ids give a
 
 import json
 import re
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,7 +27,16 @@ from quadpulse.llm.merge_table import MergeTable
 from quadpulse.llm.tasks import Batches, map_batches, portions, text_portions, whole_text
 from quadpulse.llm.tokenizer_files import PROBES
 
+_IDS = pa.list_(pa.int32())
 _PORTION_IDS = 1 << 20
+# The pattern that a ByteLevel pre-tokeniser has built in.
+_BYTE_LEVEL_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
+# NUL, and whatever an older version of Unicode leaves unassigned.
+_UNUSUAL_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cf}\x01-\x9f]"
+# Put before a special token to tell it from a word, none of which runs on into white space.
+_SPECIAL_MARK = "special "
 _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -87,15 +96,20 @@ class Codec:
         longest_first = map(re.escape, sorted(self._specials, key=len, reverse=True))
         self._around_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-        suffix = model.get("end_of_word_suffix") or ""
-        self._inner = {symbol: ids[symbol] for symbol in ByteLevel.alphabet()}
-        self._final = {symbol: ids[symbol + suffix] for symbol in ByteLevel.alphabet()}
+        self._unusual = "|".join([_UNUSUAL_CHARACTER, *map(re.escape, self._specials)])
+        self._word_pattern = regex.compile(_word_pattern(settings["pre_tokenizer"]))
+
+        alphabet, suffix = sorted(_BYTE_OF, key=_BYTE_OF.get), model.get("end_of_word_suffix")
+        self._inner = np.array([ids[symbol] for symbol in alphabet])
+        self._final = np.array([ids[symbol + (suffix or "")] for symbol in alphabet])
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self.merges = MergeTable(
-            [*self._inner.values(), *self._final.values(), *self._specials.values()],
+            [*self._inner.tolist(), *self._final.tolist()],
             [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
             size=max(ids.values()) + 1,
         )
+        self._known_words = words.Memo(self._encode_words)
+        self._known_pieces = words.Memo(self._encode_pieces)
 
         tokens = [library.id_to_token(number) for number in range(max(ids.values()) + 1)]
         self._has_decoder = settings["decoder"] is not None
@@ -105,11 +119,19 @@ class Codec:
         library.no_truncation()
         library.no_padding()
         expected = [library.encode(probe, add_special_tokens=False).ids for probe in PROBES]
-        if self._encode(pa.array(PROBES), self._encode_pieces).to_pylist() != expected:
+        if self.encode(pa.array(PROBES)).to_pylist() != expected:
             raise ValueError("the tokenizer cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._encode(texts, self._remembered)
+        batch = words.cut(texts)
+        return _concatenate(self._known_pieces(batch.vocabulary), batch.codes, batch.bounds)
+
+    def symbols(self, normal_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words' single bytes, and each word's bounds in them."""
+        data, bounds = words.utf8(normal_words)
+        symbols, lasts = self._inner[data], bounds[1:] - 1
+        symbols[lasts] = self._final[data[lasts]]
+        return symbols, bounds
 
     def decode(self, encoded: pa.ListArray) -> pa.Array:
         """Without a decoder in the file, the library's rule is to put blanks between tokens."""
@@ -122,37 +144,39 @@ class Codec:
         joined = pc.binary_join(lists(tokens, bounds), b"" if self._has_decoder else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def words_of(self, piece: str) -> list[list[int]]:
-        """The normalised words of some text, each as the ids of its symbols."""
-        found = []
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Ordinary pieces are normalised in one call, and split by the file's pattern."""
+        unusual = words.matches(pieces, self._unusual)
+        normal = iter(self._normalize("\0".join(pieces.filter(~unusual).to_pylist())).split("\0"))
+        found, bounds = [], [0]
+        for place, is_unusual in enumerate(unusual.tolist()):
+            if is_unusual:
+                found += self._unusual_words(pieces[place].as_py())
+            else:
+                found += self._word_pattern.findall(next(normal))
+            bounds.append(len(found))
+        distinct = pa.array(found, pa.large_string()).dictionary_encode()
+        return _concatenate(self._known_words(distinct.dictionary), distinct.indices, bounds)
+
+    def _unusual_words(self, piece: str) -> Iterator[str]:
+        """The library splits these itself, as only it knows its version of Unicode."""
         for part in filter(None, self._around_specials.split(piece)):
             if part in self._specials:
-                found.append([self._specials[part]])
-                continue
-            normal = self._normalizer.normalize_str(part) if self._normalizer is not None else part
-            for word, _ in self._pre_tokenizer.pre_tokenize_str(normal):
-                found.append([*map(self._inner.__getitem__, word[:-1]), self._final[word[-1]]])
-        return found
-
-    @cached_property
-    def _remembered(self) -> words.Memo:
-        return words.Memo(self._encode_pieces)
-
-    @staticmethod
-    def _encode(texts: pa.Array, encode_pieces: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
-        batch = words.cut(texts)
-        by_piece = encode_pieces(batch.vocabulary).take(batch.codes)
-        return lists(by_piece.values, by_piece.offsets.to_numpy()[batch.bounds])
-
-    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        symbols, word_bounds, piece_bounds = [], [0], [0]
-        for piece in pieces.to_pylist():
-            for word in self.words_of(piece):
-                symbols += word
-                word_bounds.append(len(symbols))
-            piece_bounds.append(len(word_bounds) - 1)
-        tokens, bounds = self.merges.encode(np.array(symbols, np.int64), np.array(word_bounds))
-        return lists(tokens.astype(np.int32), bounds[piece_bounds])
+                yield _SPECIAL_MARK + part
+            else:
+                for word, _ in self._pre_tokenizer.pre_tokenize_str(self._normalize(part)):
+                    yield bytes(map(_BYTE_OF.get, word)).decode()
+
+    def _encode_words(self, distinct: pa.Array) -> pa.ListArray:
+        encoded = lists(*self.merges.encode(*self.symbols(distinct))).cast(_IDS)
+        marked = pa.array([_SPECIAL_MARK + token for token in self._specials], distinct.type)
+        special_ids = pa.array([[number] for number in self._specials.values()], _IDS)
+        special = pc.index_in(distinct, marked).fill_null(-1).to_numpy()
+        places = np.where(special < 0, np.arange(len(distinct)), len(distinct) + special)
+        return pa.concat_arrays([encoded, special_ids]).take(places)
+
+    def _normalize(self, text: str) -> str:
+        return text if self._normalizer is None else self._normalizer.normalize_str(text)
 
     def _spelling(self, token: str) -> bytes:
         if self._has_decoder and all(symbol in _BYTE_OF for symbol in token):
@@ -160,11 +184,28 @@ class Codec:
         return token.encode()
 
 
+def _concatenate(encodings: pa.ListArray, codes, bounds) -> pa.ListArray:
+    """For each segment of `codes`, the encodings that it names as one list."""
+    taken = encodings.take(codes)
+    return lists(taken.values, taken.offsets.to_numpy()[bounds])
+
+
+def _word_pattern(pre_tokenizer: dict | None) -> str:
+    match (pre_tokenizer or {}).get("pretokenizers", [pre_tokenizer]):
+        case [{"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}]:
+            return _BYTE_LEVEL_PATTERN
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "use_regex": False, "add_prefix_space": False},
+        ]:
+            return pattern
+    raise ValueError("only byte-level tokenizers that find words by one pattern are supported")
+
+
 def _require_plain_bpe(settings: dict) -> None:
     model, added = settings["model"], settings["added_tokens"]
     if (
         "merges" not in model
-        or "ByteLevel" not in json.dumps(settings["pre_tokenizer"])
         or (settings["decoder"] or {"type": "ByteLevel"})["type"] != "ByteLevel"
         or any(model.get(option) for option in _UNSUPPORTED_IN_MODEL)
         or any(token.get(option) for token in added for option in _UNSUPPORTED_IN_ADDED)

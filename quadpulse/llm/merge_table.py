@@ -6,13 +6,16 @@ guess can be proved right, and only the words whose guess fails need the merge l
 """
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 
 from quadpulse.llm.arrays import bounds_of, owners, spans
 
 _NONE = -1
+# Merging in rounds takes time in the square of a word's length.
+_LONG_WORD = 48
 
 
 class MergeTable:
@@ -22,7 +25,7 @@ class MergeTable:
         """`merges` holds (left, right, merged) in order of rank; all ids are below `size`."""
         self._size = size
         left, right, merged = np.array(merges, np.int64).reshape(-1, 3).T
-        self._merged = merged.tolist()
+        self._merged = merged.copy()
         self._rank_by_pair = dict(zip((left * size + right).tolist(), range(len(merged))))
         self._ranks = _Lookup(self._rank_by_pair)
         self._made_at, self._left, self._right = np.full((3, size), _NONE)
@@ -37,12 +40,13 @@ class MergeTable:
         """The tokens of the words that lie between `bounds`, and each word's bounds in them."""
         tokens, token_bounds = self.propose(symbols, bounds)
         failing = self.failing_words(tokens, token_bounds)
-        exact = [self.merge(symbols[bounds[word] : bounds[word + 1]].tolist()) for word in failing]
-        starts, sizes = token_bounds[:-1].copy(), np.diff(token_bounds)
-        sizes[failing] = [len(word) for word in exact]
-        starts[failing] = len(tokens) + bounds_of(sizes[failing])[:-1]
-        corrections = np.array([token for word in exact for token in word], np.int64)
-        return np.concatenate([tokens, corrections])[spans(starts, sizes)], bounds_of(sizes)
+        starts, sizes, parts = token_bounds[:-1].copy(), np.diff(token_bounds), [tokens]
+        stored = len(tokens)
+        for words, exact, exact_bounds in self._merge_exactly(symbols, bounds, failing):
+            starts[words], sizes[words] = stored + exact_bounds[:-1], np.diff(exact_bounds)
+            parts.append(exact)
+            stored += len(exact)
+        return np.concatenate(parts)[spans(starts, sizes)], bounds_of(sizes)
 
     def propose(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cover each word from the left with the longest tokens that fit."""
@@ -76,8 +80,37 @@ class MergeTable:
         sound = self._compatible(tokens[pairs], tokens[pairs + 1], to_the_end)
         return np.unique(word[pairs[~sound]])
 
-    def merge(self, tokens: list[int]) -> list[int]:
-        """Encode one word exactly: always apply the lowest-ranking merge, leftmost first."""
+    def _merge_exactly(
+        self, symbols: np.ndarray, bounds: np.ndarray, words: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield words with their tokens and bounds: always the lowest merge, leftmost first.
+
+        Words of one length form a matrix. A round takes one merge in each of its rows, and those
+        that had one to take join the matrix of the next shorter length.
+        """
+        sizes = np.diff(bounds)[words]
+        for word in words[sizes > _LONG_WORD]:
+            tokens = self._merge_long(symbols[bounds[word] : bounds[word + 1]].tolist())
+            yield np.array([word]), np.array(tokens), np.array([0, len(tokens)])
+
+        widest = min(sizes.max(initial=1), _LONG_WORD)
+        active, matrix = words[:0], np.empty((0, widest), np.int64)
+        for width in range(widest, 1, -1):
+            joining = words[sizes == width]
+            active = np.concatenate([active, joining])
+            matrix = np.concatenate([matrix, symbols[bounds[joining, None] + np.arange(width)]])
+            ranks = self._ranks((matrix[:, :-1] * self._size + matrix[:, 1:]).ravel())
+            ranks = np.where(ranks == _NONE, len(self._merged), ranks).reshape(-1, width - 1)
+            places, lowest = ranks.argmin(axis=1), ranks.min(axis=1)
+            done = lowest == len(self._merged)
+            yield active[done], matrix[done].ravel(), np.arange(done.sum() + 1) * width
+            active, matrix, places = active[~done], matrix[~done], places[~done]
+            matrix = np.where(np.arange(width - 1) < places[:, None], matrix[:, :-1], matrix[:, 1:])
+            matrix[np.arange(len(active)), places] = self._merged[lowest[~done]]
+        yield active, matrix.ravel(), np.arange(len(active) + 1)
+
+    def _merge_long(self, tokens: list[int]) -> list[int]:
+        """The same for one word of any length, with a queue of merges over a linked list."""
         end = len(tokens)
         before, after = list(range(-1, end)), list(range(1, end + 1))
         rank_of, size = self._rank_by_pair.get, self._size
@@ -88,7 +121,7 @@ class MergeTable:
             partner = after[place]
             if partner == end or rank_of(tokens[place] * size + tokens[partner]) != rank:
                 continue
-            tokens[place], tokens[partner] = self._merged[rank], _NONE
+            tokens[place], tokens[partner] = int(self._merged[rank]), _NONE
             after[place], before[after[partner]] = after[partner], place
             for left, right in ((before[place], place), (place, after[place])):
                 if left >= 0 and right < end:
@@ -138,9 +171,8 @@ class _Lookup:
     """A mapping of integers that answers for a whole array of keys."""
 
     def __init__(self, mapping: dict[int, int]):
-        items = sorted([*mapping.items(), (np.iinfo(np.int64).max, _NONE)])
-        self._keys, self._values = np.array(items, np.int64).T.copy()
+        self._keys = pd.Index(list(mapping), dtype=np.int64)
+        self._values = np.array([*mapping.values(), _NONE])
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[places] == keys, self._values[places], _NONE)
+        return self._values[self._keys.get_indexer(keys)]

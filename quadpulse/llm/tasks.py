@@ -1,7 +1,7 @@
 """Running Arrow functions inside Spark tasks, on portions of bounded size."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadpulse.llm.arrays import bounds_of, run_bounds
+from quadpulse.session import shuffle_width
 
 # Working arrays take some tens of times the text that they describe.
 PORTION_BYTES = 2 << 20
@@ -60,30 +61,53 @@ def text_portions(texts: pa.Array) -> list[slice]:
 
 def map_groups(
     rows: DataFrame,
-    key: str,
-    order: str,
-    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    keys: Sequence[str],
+    order: Sequence[str],
+    function: Callable[[pa.RecordBatch, list[slice]], Batches],
     schema: str,
 ) -> DataFrame:
-    """Shuffle rows by an integer key, and hand `function` batches of whole groups, each in order.
+    """Shuffle rows by integer keys, and hand `function` batches of whole groups, each in order.
 
     Unlike `applyInArrow`, one call sees many small groups. The caller must bound their sizes.
     """
-    grouped = rows.repartition(key).sortWithinPartitions(key, order)
-    return map_batches(grouped, lambda batches: map(function, _whole_groups(batches, key)), schema)
 
+    def by_groups(batches: Batches) -> Batches:
+        for batch in _whole_groups(batches, keys):
+            yield from function(batch, [slice(*ends) for ends in pairwise(_groups(batch, keys))])
 
-def _whole_groups(batches: Batches, key: str) -> Batches:
+    dealt = rows.repartition(shuffle_width(rows.sparkSession), *keys)
+    return map_batches(dealt.sortWithinPartitions(*keys, *order), by_groups, schema)
+
+
+def add_up(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of the arrays of one fixed shape that `function` makes of all batches."""
+
+    def task_sums(batches: Batches) -> Batches:
+        total = sum(map(function, batches), np.zeros(shape)).ravel()
+        places = np.flatnonzero(total)
+        yield pa.record_batch({"place": places, "value": total[places]})
+
+    partial = map_batches(rows, task_sums, "place long, value double")
+    places, values = partial.groupBy("place").sum("value").toArrow().columns
+    sums = np.zeros(shape)
+    sums.ravel()[places.to_numpy()] = values.to_numpy()
+    return sums
+
+
+def _groups(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    return np.unique(np.concatenate([run_bounds(batch[key].to_numpy()) for key in keys]))
+
+
+def _whole_groups(batches: Batches, keys: Sequence[str]) -> Batches:
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
-        keys = batch[key].to_numpy()
-        last_start = run_bounds(keys)[-2]
-        if last_start or (unfinished and unfinished[0][key][0].as_py() != keys[0]):
-            yield pa.concat_batches([*unfinished, batch[:last_start]])
-            unfinished = []
-        unfinished.append(batch[last_start:])
-    if unfinished:
-        yield pa.concat_batches(unfinished)
+        batch = pa.concat_batches([*unfinished, batch]) if unfinished else batch
+        if last_start := _groups(batch, keys)[-2]:
+            yield batch[:last_start]
+        unfinished = [batch[last_start:]]
+    yield from unfinished
 
 
 def _make_importable(spark: SparkSession) -> None:

@@ -22,8 +22,9 @@ from quadpulse.llm.arrays import fold
 from quadpulse.llm.tasks import PORTION_BYTES, arrow_function, whole_text
 from quadpulse.llm.tokenizer_files import PROBES
 
-# Stands for the text before a word, as some tokenizers treat the start of a text specially.
-_ANCHOR = "a"
+# What to put before a word to stand for the earlier text: nothing, unless the tokenizer treats
+# the start of a text specially.
+_ANCHORS = ("", "a")
 # SentencePiece begins a new piece only at a blank, which it writes as the second character.
 _SENTENCEPIECE_SPACES = " ▁"
 _SEARCH_BYTES = 4096
@@ -43,10 +44,11 @@ def count_tokens(
     """
     path = Path(tokenizer_path)
     settings = path.read_bytes(), path.suffix == ".model", batch_bytes
-    if not _TokenCounter(*settings).splits_safely():
+    anchor = next((a for a in _ANCHORS if _TokenCounter(*settings, a).splits_safely()), None)
+    if anchor is None:
         raise ValueError(f"{path.name} has tokens that span the end of a word")
     spark = docs.sparkSession
-    counter = spark.sparkContext.broadcast(_TokenCounter(*settings))
+    counter = spark.sparkContext.broadcast(_TokenCounter(*settings, anchor))
     n_tokens = arrow_function(spark, lambda texts: counter.value.count(texts), "long")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens(whole_text())})
@@ -83,10 +85,10 @@ def _safe_boundary(data: np.ndarray, earliest: int, spaces: str) -> int:
 class _TokenCounter:
     """Travels as the file's bytes. Each worker loads it once, and keeps the lengths of words."""
 
-    def __init__(self, model: bytes, is_sentencepiece: bool, batch_bytes: int):
+    def __init__(self, model: bytes, is_sentencepiece: bool, batch_bytes: int, anchor: str):
         self._model, self._is_sentencepiece = model, is_sentencepiece
         self._spaces = _SENTENCEPIECE_SPACES if is_sentencepiece else words.WHITE_SPACE
-        self._batch_bytes = batch_bytes
+        self._batch_bytes, self._anchor = batch_bytes, anchor
 
     def count(self, texts: pa.Array) -> pa.Array:
         counts = np.zeros(len(texts), np.int64)
@@ -119,10 +121,11 @@ class _TokenCounter:
     def _lengths_inside_text(self, pieces: pa.Array) -> pa.Array:
         texts = pieces.to_pylist()
         follows = [text[0].isspace() for text in texts]
-        lengths = self._lengths([_ANCHOR * inner + text for inner, text in zip(follows, texts)])
-        return pa.array(lengths - np.array(follows, np.int32) * self._lengths([_ANCHOR]))
+        anchored = [self._anchor + text if inner else text for inner, text in zip(follows, texts)]
+        anchor_lengths = np.array(follows, np.int32) * self._lengths([self._anchor])
+        return pa.array(self._lengths(anchored) - anchor_lengths)
 
-    def _lengths(self, texts: list[str], step: int = 4096) -> np.ndarray:
+    def _lengths(self, texts: list[str], step: int = 512) -> np.ndarray:
         """An encoding takes a kilobyte even for one word, so only `step` exist at a time."""
         batches = (self._encode_batch(texts[at : at + step]) for at in range(0, len(texts), step))
         return np.array([len(tokens) for batch in batches for tokens in batch], np.int32)

@@ -5,7 +5,7 @@ import os
 # Made-up texts with every kind of boundary between a word and white space.
 PROBES = (
     "It's one  of the\ttests;\r\nthe end.\n\n  Then 1 234, (é) ?\n",
-    " lead in, trail off \xa0 　x  ",
+    " lead in, trail off \xa0 \N{IDEOGRAPHIC SPACE}x  ",
 )
 
 

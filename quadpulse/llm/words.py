@@ -1,18 +1,20 @@
 """Texts as arrays of dictionary-encoded words, so that work on a word is done once per batch."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quadpulse.llm.arrays import bounds_of, fold, scramble, spans
+from quadpulse.llm.arrays import fold, places_within, scramble
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\N{OGHAM SPACE MARK}"
+    + "".join(map(chr, range(0x2000, 0x200B)))
+    + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
+    + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
 # A word that ends a sentence: a closing mark, then perhaps quotes or brackets.
 SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
@@ -78,28 +80,10 @@ def bare(pieces: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_ltrim(pieces, WHITE_SPACE))
 
 
-def letters(pieces: pa.Array) -> pa.Array:
-    """Lower-case letters, with one blank at both ends and in place of anything else."""
-    blank, nothing = (pa.scalar(text, pieces.type) for text in (" ", ""))
-    padded = pc.binary_join_element_wise(blank, pc.utf8_lower(pieces), blank, nothing)
-    return pc.replace_substring_regex(padded, r"[^\pL\pM]+", " ")
-
-
 def hashes(pieces: pa.Array) -> np.ndarray:
     """A 64-bit hash of each piece, which is the same in every batch."""
     data, bounds = utf8(pieces)
-    places = spans(np.zeros(len(pieces), np.int64), np.diff(bounds))
-    return scramble(fold(scramble(places * 256 + data), bounds))
-
-
-def byte_grams(pieces: pa.Array, orders: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order up to 8: the pieces' byte n-grams as integers, and each piece's bounds."""
-    data, bounds = utf8(pieces)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_bytes = np.ndarray(len(data), "<u8", padded, strides=1).copy()
-    for order in orders:
-        sizes = np.maximum(np.diff(bounds) - order + 1, 0)
-        yield eight_bytes[spans(bounds[:-1], sizes)] & np.uint64(256**order - 1), bounds_of(sizes)
+    return scramble(fold(scramble(places_within(bounds) * 256 + data), bounds))
 
 
 class Memo:
@@ -121,5 +105,7 @@ class Memo:
         self._pieces = pa.concat_arrays([self._pieces, new])
         values = self._values.take(places)
         if self._pieces.nbytes + self._values.nbytes > self._max_bytes:
-            self._pieces, self._values = vocabulary, values
+            # Frequent pieces are met early, so the older half is the one to keep.
+            half = len(self._pieces) // 2
+            self._pieces, self._values = self._pieces[:half], self._values[:half]
         return values
