@@ -146,12 +146,11 @@ def _until_stable(
     rows: DataFrame, step: Callable[[DataFrame], DataFrame], fingerprint: Column
 ) -> DataFrame:
     state = IterationState(fingerprint)
-    rows = state.advance(rows)
-    while True:
+    rows, before = state.advance(rows), None
+    while state.figure != before:
         before = state.figure
         rows = state.advance(step(rows))
-        if state.figure == before:
-            return rows
+    return rows
 
 
 def _proper(edges: DataFrame) -> DataFrame:
