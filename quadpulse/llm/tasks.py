@@ -35,8 +35,12 @@ def arrow_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that is computed on Arrow arrays."""
+
+    def compute(values: pa.Array) -> pa.Array:
+        return function(values)
+
     _make_importable(spark)
-    return F.arrow_udf(lambda values: function(values), result_type, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(compute, result_type)
 
 
 def from_text(
