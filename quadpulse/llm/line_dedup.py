@@ -15,7 +15,9 @@ _HASH = ("hash_high", "hash_low")
 _ROW = ("doc_id", "text_hash")
 
 
-def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_documents: int = 10, min_length: int = 1, with_counts: bool = True
+) -> DataFrame:
     """Drop every line whose key is found in at least `min_documents` documents.
 
     Lines end at "\\n". A line's key is the line without ASCII white space at its ends, and with
@@ -23,8 +25,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_length: in
     and positions are shuffled to count and mark lines, and a text moves at most once, to meet
     its own list of positions.
 
-    Returns every row, with the remaining lines as `text`, `n_lines` before dropping, and
-    `n_dropped`; input columns of those two names are replaced, and all others pass through.
+    Returns every row, with the remaining lines as `text`. `with_counts` adds `n_lines` before
+    dropping and `n_dropped`, in place of any columns of those names; all others pass through.
     A null or empty text is one empty line. Rows that share a `doc_id` count as one document,
     as do all rows without one, and each is cleaned on its own.
     """
@@ -43,12 +45,10 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_length: in
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     text = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
-    cleaned = (
-        F.col("row")
-        .withField("text", text)
-        .withField("n_lines", F.size("lines").cast("long"))
-        .withField("n_dropped", F.size("dropped").cast("long"))
-    )
+    cleaned = F.col("row").withField("text", text)
+    if with_counts:
+        cleaned = cleaned.withField("n_lines", F.size("lines").cast("long"))
+        cleaned = cleaned.withField("n_dropped", F.size("dropped").cast("long"))
     return marked.select(cleaned.alias("row")).select("row.*")
 
 

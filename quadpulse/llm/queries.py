@@ -4,19 +4,26 @@ The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quali
 (page_id, url, html) and `embeddings` (vec_id, embedding).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadpulse.llm import bpe
+from quadpulse.llm import bpe, language, language_model, neighbours, quality, toxicity
+from quadpulse.llm.embedding_dedup import near_duplicates
+from quadpulse.llm.jaccard_join import similarity_classes
 from quadpulse.llm.line_dedup import drop_repeated_lines
 from quadpulse.llm.packing import bucket_batches
 from quadpulse.llm.token_counts import count_tokens
 from quadpulse.llm.tokenizer_files import tokenizer_file
+from quadpulse.sources.scratch import scratch_table
 from quadpulse.sources.tables import spread
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 1024
+# The score from which a classifier predicts label 1.
+DECISION_SCORE = 0.3
+# The number of folds, and the one that a classifier does not learn from.
+QUALITY_FOLD, TOXICITY_FOLD, LANGUAGE_FOLD = (5, 0), (4, 2), (5, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +34,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+
+
 def length_buckets(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -61,3 +72,68 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(read_documents(spark, data_dir), tokenizer).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is good, by a model that has not seen the held-out fold."""
+    docs = read_documents(spark, data_dir)
+    described = scratch_table(quality.with_statistics(docs).select("doc_id", "statistics"))
+    labels = read_labels(spark, data_dir, "quality").where(~_held_out(QUALITY_FOLD))
+    scored = quality.with_scores(described, quality.fit(described, labels))
+    return scored.select(*_decision(QUALITY_FOLD))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, how many sentences offend, and the worst of them."""
+    docs = read_documents(spark, data_dir)
+    labels = read_labels(spark, data_dir, "toxic").where(~_held_out(TOXICITY_FOLD))
+    by_score = F.transform("offending", lambda span: F.struct(span["score"], span.alias("span")))
+    worst = F.array_max(by_score)["span"]
+    return toxicity.with_scores(docs, toxicity.fit(docs, labels)).select(
+        *_decision(TOXICITY_FOLD),
+        F.size("offending").alias("n_offending"),
+        worst["start"].alias("worst_start"),
+        worst["end"].alias("worst_end"),
+    )
+
+
+def language_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every web page; a row has a `doc_id` or a `page_id`.
+
+    The text model learns from the documents outside the held-out fold. A document's source
+    stands for its host; a page brings its address and the language that its markup declares.
+    """
+    docs = read_documents(spark, data_dir)
+    model = language_model.fit(docs.where(~_held_out(LANGUAGE_FOLD)))
+    pages = language.page_items(spread(read_table(spark, data_dir, "pages"), "page_id"))
+    items = docs.select("doc_id", "text", F.col("source").alias("url")).unionByName(
+        pages.select("page_id", "text", "url", "declared_lang"), allowMissingColumns=True
+    )
+    identified = language.identify(items, model, keep=["doc_id", "page_id"])
+    return identified.withColumn("held_out", F.coalesce(_held_out(LANGUAGE_FOLD), F.lit(True)))
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class of near copies by five-word shingles, and its number of links."""
+    return similarity_classes(read_documents(spark, data_dir))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding: its links at a cosine of 0.95, its group, and whether it is the one kept."""
+    return near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def _held_out(fold: tuple[int, int]) -> Column:
+    folds, held_out = fold
+    return F.crc32(F.col("doc_id").cast("string")) % folds == held_out
+
+
+def _decision(fold: tuple[int, int]) -> list[Column]:
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int").alias("predicted")
+    return [F.col("doc_id"), _held_out(fold).alias("held_out"), F.col("score"), predicted]
