@@ -5,6 +5,7 @@ split where white space begins, which no token spans. For the same reason a batc
 sum over its words, so the tokenizer is given each distinct word only once.
 """
 
+import os
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -49,7 +50,13 @@ def count_tokens(
         raise ValueError(f"{path.name} has tokens that span the end of a word")
     spark = docs.sparkSession
     counter = spark.sparkContext.broadcast(_TokenCounter(*settings, anchor))
-    n_tokens = arrow_function(spark, lambda texts: counter.value.count(texts), "long")
+
+    def count(texts: pa.Array) -> pa.Array:
+        # A task has one core, so the library's own threads would only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return counter.value.count(texts)
+
+    n_tokens = arrow_function(spark, count, "long")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens(whole_text())})
 
