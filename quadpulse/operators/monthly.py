@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadpulse.functions.actions import total
-from quadpulse.layout import FAMILIES
-from quadpulse.operators.long_lists import split_long_lists
 from quadpulse.operators.weekly import with_engagement, with_scores, with_turnout
 
 
@@ -56,14 +54,8 @@ ROLLUPS = {"students": student_scores, "events": event_performance, "posts": pos
 
 
 def roll_up(weeks: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each family's results, ready to publish: very long lists continue in further rows."""
-    results = {}
-    for family, rows in weeks.items():
-        results[family], roles = ROLLUPS[family](rows), FAMILIES[family]
-        if roles.list_column:
-            listed = rows.select(roles.id_column, F.explode(roles.list_column).alias("listed_id"))
-            results[family] = split_long_lists(results[family], family, listed.dropna())
-    return results
+    """Each family's monthly results, from its weekly summaries."""
+    return {family: ROLLUPS[family](rows) for family, rows in weeks.items()}
 
 
 def attendance(event_weeks: DataFrame) -> DataFrame:

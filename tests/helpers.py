@@ -59,11 +59,17 @@ def read_document(folder):
     return json.loads("".join(part.read_text() for part in sorted(folder.glob("part-*"))))
 
 
+def committed_document(folder):
+    """The current document of a dashboard folder, found as a front end would find it."""
+    manifest = json.loads(max(folder.glob("manifests/*.json")).read_text())
+    return json.loads("".join((folder / part).read_text() for part in manifest["document"]))
+
+
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         result = database.sql(statement)
         return result.columns, result.fetchall()
 

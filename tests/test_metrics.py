@@ -10,41 +10,41 @@ from quadpulse.schemas import SUMMARIES, TABLES
 from quadpulse.sources.tables import read_actions, small_table
 from tests.helpers import action, action_table, assert_rows
 
-JOURNEYS = {
-    ("U1", "Freshman"): "view_post P1, like P1, view_comments P1, view_event E1, rsvp_success E1, "
-    "qr_scan_success E1, create_post_start P3",
-    ("U2", "Sophomore"): "view_post P1, like P1, view_event E1, rsvp_success E1, "
-    "qr_scan_success E1, view_event E2",
-    ("U3", "Junior"): "view_post P2, like P2, create_post_start P2, view_event E2, rsvp_success E2",
-    ("U4", "Senior"): "view_event E3, rsvp_success E3, qr_scan_success E3, view_post P3, like P3",
-}
 
-
-def test_four_students_week(spark):
+def test_a_week_with_a_walk_in_a_no_show_and_an_anonymous_reader(spark):
     actions = [
-        action(event_type, user, target, year=year)
-        for (user, year), journey in JOURNEYS.items()
-        for event_type, target in map(str.split, journey.split(", "))
+        *[action("view_event", None, "quiz")] * 5,
+        *(action("rsvp_success", user, "quiz") for user in ("ines", "omar", "omar", "tao", "wren")),
+        *(action("qr_scan_success", user, "quiz") for user in ("tao", "ines", "tao", None)),
+        action("qr_scan_success", "tao", "choir", year="Senior"),
+        action("view_event", "wren", "hike", year="Freshman"),
+        *[action("create_post_start", "omar", None, year="Junior")] * 2,
+        *[action("view_post", None, "lost-keys")] * 6,
+        *[action("like", "ines", "lost-keys")] * 3,
+        action("view_comments", "wren", "lost-keys"),
+        *[action("view_post", "omar", "menu")] * 8,
+        action("like", "omar", "menu"),
+        action("like", "tao", "unseen"),
     ]
     results = weekly.summarize(action_table(spark, actions))
     assert_rows(
         results["students"],
         [
-            ("U1", "Freshman", 1, ["E1"], 1, 1, 15, 5, 1, 21),
-            ("U2", "Sophomore", 1, ["E1"], 0, 1, 15, 0, 1, 16),
-            ("U3", "Junior", 0, [], 1, 1, 0, 5, 1, 6),
-            ("U4", "Senior", 1, ["E3"], 0, 1, 15, 0, 1, 16),
+            ("ines", "Alumni", 1, ["quiz"], 0, 3, 15, 0, 3, 18),
+            ("omar", "Junior", 0, [], 2, 1, 0, 10, 1, 11),
+            ("tao", "Senior", 2, ["choir", "quiz"], 0, 1, 30, 0, 1, 31),
+            ("wren", "Freshman", 0, [], 0, 0, 0, 0, 0, 0),
         ],
     )
     assert_rows(
         results["events"],
         [
-            ("E1", 2, 2, 2, ["U1", "U2"], 2, 1.0, 100.0, 100.0),
-            ("E2", 2, 1, 0, [], 0, 0.0, 0.0, 0.0),
-            ("E3", 1, 1, 1, ["U4"], 1, 1.0, 100.0, 100.0),
+            ("quiz", 5, 5, 2, ["ines", "tao"], 2, 2.5, 40.0, 40.0),
+            ("choir", 0, 0, 1, ["tao"], 1, 0.0, 0.0, 0.0),
+            ("hike", 1, 0, 0, [], 0, 0.0, 0.0, 0.0),
         ],
     )
-    posts = [("P1", 2, 2, 1, 150.0), ("P2", 1, 1, 0, 100.0), ("P3", 1, 1, 0, 100.0)]
+    posts = [("lost-keys", 6, 3, 1, 66.7), ("menu", 8, 1, 0, 12.5), ("unseen", 0, 1, 0, 0.0)]
     assert_rows(results["posts"], posts)
     assert_rows(monthly.post_of_the_month(results["posts"]), posts[:1])
 
