@@ -8,11 +8,15 @@ was the text exactly one value.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from quadpulse.schemas import DOUBLE, LONG, TEXT, record
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 # The variant types that count as a value of each column type.
 _VARIANT_TYPES = {TEXT: "STRING", LONG: "BIGINT", DOUBLE: "BIGINT|DECIMAL|DOUBLE"}
@@ -45,14 +49,14 @@ def with_record(rows: DataFrame, name: str, text: Column, schema: StructType) ->
     return parsed.withColumn(name, F.when(single & well_formed, F.get(values, 0)))
 
 
-def with_variant(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the text as a variant, which is null unless the text is exactly one JSON object."""
-    sealed = F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
-    parsed = rows.withColumn(name, once(F.try_parse_json(sealed)))
-    single = F.try_variant_get(name, "$[1]", "long") == F.xxhash64(text)
-    is_object = text.rlike(r"\A[ \t\r\n]*\{")
-    value = F.when(single & is_object, F.try_variant_get(name, "$[0]", "variant"))
-    return parsed.withColumn(name, value)
+def object_fields(text: Column, schema: StructType) -> Column:
+    """Some fields of text that is known to be JSON. A value that is no object has none."""
+    return F.from_json(text, schema, _STANDARD_JSON)
+
+
+def has_key(text: Column, key: str) -> Column:
+    """Whether JSON text is an object with that key, even if its value is null."""
+    return F.coalesce(F.array_contains(F.json_object_keys(text), key), F.lit(False))
 
 
 def object_map(text: Column, value_type: str) -> Column:
@@ -71,31 +75,12 @@ def last_entries(fields: Column) -> Column:
     return F.when(all_differ, entries).otherwise(F.filter(entries, is_last))
 
 
-def value_at(document: Column, path: str) -> Column:
-    """The variant at a dotted path. It is SQL null only where the key is absent."""
-    return F.try_variant_get(document, f"$.{path}", "variant")
-
-
-def text_at(document: Column, path: str) -> Column:
-    """A string unchanged, any other value as JSON text, null where absent or null."""
-    return F.try_variant_get(document, f"$.{path}", "string")
-
-
-def list_at(document: Column, path: str) -> Column:
-    """The list's elements as variants; null where there is no list."""
-    return F.try_variant_get(document, f"$.{path}", "array<variant>")
-
-
-def length_at(document: Column, path: str) -> Column:
-    """The length of a list; 0 where there is no list."""
-    return F.coalesce(F.array_size(list_at(document, path)), F.lit(0)).cast("long")
-
-
-def typed_at(document: Column, path: str, kind: DataType) -> Column:
-    """The value if it is written as that type, else null: "12" and 1.5 are no counts."""
+def typed_field(text: Column, key: str, kind: DataType) -> Column:
+    """An object's value if it is written as that type, else null: "12" and 1.5 are no counts."""
     if isinstance(kind, ArrayType):
-        return F.transform(list_at(document, path), lambda item: _typed(item, kind.elementType))
-    return _typed(value_at(document, path), kind)
+        items = object_fields(text, record(**{key: ArrayType(VariantType())}))[key]
+        return F.transform(items, lambda item: _typed(item, kind.elementType))
+    return _typed(object_fields(text, record(**{key: VariantType()}))[key], kind)
 
 
 def _seal(text: Column) -> Column:

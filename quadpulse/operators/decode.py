@@ -2,9 +2,16 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, VariantType
 
-from quadpulse.functions.json_values import last_entries, object_map, once, with_record
-from quadpulse.schemas import ACTION, LOG_LINE, LONG, PAYLOAD
+from quadpulse.functions.json_values import (
+    last_entries,
+    object_fields,
+    object_map,
+    once,
+    with_record,
+)
+from quadpulse.schemas import ACTION, LOG_LINE, LONG, PAYLOAD, TEXT, record
 
 # The column that each payload key becomes.
 PAYLOAD_COLUMNS = {
@@ -59,13 +66,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def payload_profile(parsed: DataFrame) -> DataFrame:
     """How often each payload key comes with each JSON type, and whether decoding expects it."""
-    payload, field, json_type = F.col("payload"), F.col("field"), F.col("json_type")
+    field, json_type = F.col("field"), F.col("json_type")
     integers = [key.name for key in PAYLOAD if key.dataType == LONG]
     declared_type = F.when(field.isin(integers), "integer").otherwise("string")
     expected = field.isin(PAYLOAD.names) & ((json_type == declared_type) | (json_type == "null"))
     return (
         parsed.where(F.col("reason").isNull() | (F.col("reason") == "no_event_type"))
-        .select("line_no", "payload", once(object_map(payload, "variant")).alias("fields"))
+        .select("line_no", "payload", once(_payload_values()).alias("fields"))
         .select("line_no", "payload", F.inline(last_entries(F.col("fields"))))
         .groupBy(F.col("key").alias("field"), _json_type().alias("json_type"))
         .agg(
@@ -77,6 +84,17 @@ def payload_profile(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _payload_values() -> Column:
+    """The payload's values by key.
+
+    When an object is turned back into text, a number beyond the range of doubles becomes the
+    string "Infinity". Such a payload is read from the line itself.
+    """
+    in_line = object_fields(F.col("line_text"), record(payload=MapType(TEXT, VariantType())))
+    doubtful = F.when(F.col("payload").contains('Infinity"'), in_line["payload"])
+    return F.coalesce(doubtful, object_map(F.col("payload"), "variant"))
+
+
 def _json_type() -> Column:
     """The type of `value`. A variant keeps 1.0 and 10**20 both as decimals; the text tells."""
     stored = F.schema_of_variant("value")

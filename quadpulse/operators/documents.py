@@ -1,7 +1,7 @@
 """Dashboards that were published as one JSON document each: a table of `doc_id` and `body`.
 
-Each body is parsed once, into a variant, so that a value of the wrong type spoils nothing but
-itself and a key with a null value can be told from an absent one.
+Each body is parsed by a declared schema that goes down to the entries, and keeps those as JSON
+text. So a document may be of any size, and a value of the wrong type spoils nothing but itself.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from quadpulse import layout
 from quadpulse.functions import calendar
-from quadpulse.functions.json_values import (
-    length_at,
-    list_at,
-    text_at,
-    typed_at,
-    value_at,
-    with_variant,
-)
+from quadpulse.functions.json_values import has_key, object_fields, typed_field, with_record
 from quadpulse.layout import FAMILIES, SECTIONS, Section
 from quadpulse.operators.dashboard import as_entry
+from quadpulse.schemas import TEXT, TEXT_LIST, record
+
+DOCUMENT = record(
+    last_updated=TEXT,
+    student_leaderboard=TEXT_LIST,
+    weekly=record(events=TEXT_LIST, posts=TEXT_LIST),
+    monthly=record(students=TEXT_LIST, events=TEXT_LIST, posts=TEXT_LIST, post_of_the_month=TEXT),
+)
 
 # What the front end needs: these keys at the top, and in the first leaderboard entry.
 REQUIRED_KEYS = ("last_updated", "student_leaderboard", "weekly", "monthly")
@@ -32,24 +33,31 @@ ID_KINDS = {"students": "user", "events": "event", "posts": "post"}
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """`doc_id` and the variant `document`, which is null unless the body is one JSON object."""
-    return with_variant(documents, "document", F.col("body")).select("doc_id", "document")
+    """Add `document`, which is null unless the body is exactly one JSON object."""
+    return with_record(documents.select("doc_id", "body"), "document", F.col("body"), DOCUMENT)
+
+
+def text_field(text: Column, key: str) -> Column:
+    """A JSON object's string unchanged, any other value as JSON text, null where absent or null."""
+    return object_fields(text, record(**{key: TEXT}))[key]
 
 
 def validate(parsed: DataFrame) -> DataFrame:
     """Whether each document has the layout that the front end needs, and what it lacks first."""
-    document, leaderboard = F.col("document"), layout.LEADERBOARD.name
-    weekly_lists = (layout.WEEKLY_EVENTS.name, layout.WEEKLY_POSTS.name)
+    document, body = F.col("document"), F.col("body")
+    first_student = F.get(document[layout.LEADERBOARD.name], 0)
+    weekly_text = F.when(document["weekly"].isNotNull(), text_field(body, "weekly"))
 
-    def lacks(path: str) -> Column:
-        return value_at(document, path).isNull()
+    def lacks(parent: Column, parent_text: Column, key: str) -> Column:
+        """A key with a null value is present too; only without a value is the text read again."""
+        return parent[key].isNull() & ~has_key(parent_text, key)
 
     faults = {
         "json": document.isNull(),
-        **{key: lacks(key) for key in REQUIRED_KEYS},
-        "leaderboard_empty": lacks(f"{leaderboard}[0]"),
-        **{key: lacks(f"{leaderboard}[0].{key}") for key in REQUIRED_STUDENT_KEYS},
-        **{path: lacks(path) for path in weekly_lists},
+        **{key: lacks(document, body, key) for key in REQUIRED_KEYS},
+        "leaderboard_empty": _length(layout.LEADERBOARD) == 0,
+        **{key: ~has_key(first_student, key) for key in REQUIRED_STUDENT_KEYS},
+        **{f"weekly.{k}": lacks(document["weekly"], weekly_text, k) for k in ("events", "posts")},
     }
     first_failure = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
     return parsed.select("doc_id", first_failure.alias("first_failure")).select(
@@ -63,7 +71,7 @@ def section_counts(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "doc_id",
         readable.alias("readable"),
-        text_at(F.col("document"), "last_updated").alias("last_updated"),
+        "document.last_updated",
         F.when(readable, _length(layout.LEADERBOARD)).alias("leaderboard_students"),
         F.when(readable, _length(layout.WEEKLY_EVENTS)).alias("weekly_events"),
         F.when(readable, _length(layout.WEEKLY_POSTS)).alias("weekly_posts"),
@@ -77,7 +85,7 @@ def refresh_decisions(parsed: DataFrame, run_dates: Sequence[date]) -> DataFrame
         "carried_students": _length(layout.MONTHLY_STUDENTS),
         "carried_events": _length(layout.MONTHLY_EVENTS),
         "carried_posts": _length(layout.MONTHLY_POSTS),
-        "carried_top_post": text_at(document, f"{layout.TOP_POST.name}.target_id"),
+        "carried_top_post": text_field(_value(layout.TOP_POST), "target_id"),
     }
     reason = (
         F.when(calendar.monthly_report_due(day), "first_of_month")
@@ -99,7 +107,7 @@ def refresh_decisions(parsed: DataFrame, run_dates: Sequence[date]) -> DataFrame
 
 
 def stored_entries(parsed: DataFrame, limits: Mapping[Section, int | None]) -> DataFrame:
-    """`doc_id`, `section`, `family`, `place` and variant `entry` of the sections' entries.
+    """`doc_id`, `section`, `family`, `place` and JSON `entry` of the sections' entries.
 
     `limits` gives, for each wanted section, how many of its first entries to take; None is all.
     """
@@ -123,7 +131,7 @@ def publishable_entries(parsed: DataFrame) -> DataFrame:
 
     def typed(family: str) -> Column:
         fields = (
-            typed_at(F.col("entry"), field.name, field.dataType).alias(field.name)
+            typed_field(F.col("entry"), field.name, field.dataType).alias(field.name)
             for field in layout.entry_schema(family)
         )
         return F.when(F.col("family") == family, as_entry(*fields))
@@ -137,7 +145,7 @@ def ids_to_label(parsed: DataFrame) -> DataFrame:
     """The `kind` and `id` of all that labelled sections name, and how many entries do so."""
 
     def named(family: str) -> Column:
-        entry_id = text_at(F.col("entry"), FAMILIES[family].id_column)
+        entry_id = text_field(F.col("entry"), FAMILIES[family].id_column)
         pair = F.struct(F.lit(ID_KINDS[family]).alias("kind"), entry_id.alias("id"))
         return F.when(F.col("family") == family, pair)
 
@@ -166,14 +174,16 @@ def look_up(ids: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     return joined.select(*ids.columns, found, "first_name", "last_name", "title")
 
 
+def _value(section: Section) -> Column:
+    return F.col(f"document.{section.name}")
+
+
 def _length(section: Section) -> Column:
-    return length_at(F.col("document"), section.name)
+    return F.coalesce(F.array_size(_value(section)), F.lit(0)).cast("long")
 
 
 def _entries(section: Section, limit: int | None) -> Column:
-    document = F.col("document")
+    value = _value(section)
     if section == layout.TOP_POST:
-        entry = value_at(document, section.name)
-        return F.when(F.size(entry.try_cast("map<string, variant>")) > 0, F.array(entry))
-    entries = list_at(document, section.name)
-    return entries if limit is None else F.slice(entries, 1, limit)
+        return F.when(F.size(F.json_object_keys(value)) > 0, F.array(value))
+    return value if limit is None else F.slice(value, 1, limit)

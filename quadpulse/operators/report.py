@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadpulse.functions.json_values import text_at
+from quadpulse.functions.json_values import object_fields, once
 from quadpulse.functions.text import format_figure, format_percent, report_cell
 from quadpulse.layout import MONTHLY_EVENTS, MONTHLY_POSTS, MONTHLY_STUDENTS, Section
 from quadpulse.operators.dashboard import section_order
 from quadpulse.operators.documents import stored_entries
+from quadpulse.schemas import TEXT, record
 
 # The number of rows and the five columns of each table.
 REPORT_ROWS = {MONTHLY_STUDENTS: 25, MONTHLY_EVENTS: 12, MONTHLY_POSTS: 15}
@@ -44,9 +45,11 @@ def from_documents(parsed: DataFrame) -> DataFrame:
     """The same after `doc_id`, from single-document dashboards in their stored order."""
 
     def stored(name: str) -> Column:
-        return _column_text(name) if name == "place" else text_at(F.col("entry"), name)
+        return _column_text(name) if name == "place" else F.col("entry")[name]
 
-    entries = stored_entries(parsed, REPORT_ROWS)
+    shown = record(**{name: TEXT for names in REPORT_COLUMNS.values() for name in names})
+    fields = once(object_fields(F.col("entry"), shown))
+    entries = stored_entries(parsed, REPORT_ROWS).withColumn("entry", fields)
     return _formatted(entries.withColumn("row", _row_by_section(stored)), "doc_id")
 
 

@@ -10,25 +10,24 @@ import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadpulse.functions.calendar import MONTHLY_REPORT_DAY, run_time
-from quadpulse.functions.json_values import text_at
 from quadpulse.layout import MONTHLY_LISTS, MONTHLY_SECTIONS, MONTHLY_STUDENTS
 from quadpulse.operators import dashboard, documents, monthly, report
 from quadpulse.operators.dashboard import Sections
 from quadpulse.plans import ingest
+from quadpulse.plans.lookups import Labels, load_labels, lookup_paths
 from quadpulse.plans.summaries import inventory, upsert_week
-from quadpulse.schemas import SUMMARIES
+from quadpulse.schemas import FLAG, SUMMARIES, TEXT, record
+from quadpulse.session import concurrently
 from quadpulse.sources import folders
 from quadpulse.sources.log_files import read_log_lines
 from quadpulse.sources.publication import Publication
 from quadpulse.sources.scratch import clear_scratch, materialize
 from quadpulse.sources.summary_store import SummaryStore
-from quadpulse.sources.tables import read_lookups, write_table
+from quadpulse.sources.tables import small_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -64,29 +63,29 @@ class DailyJob:
         run_folder = self.new_run_folder(time)
 
         with clear_scratch(self.spark):
-            if segments:
-                parsed = ingest.parse_folder(self.spark, segments, now)
-                actions = ingest.stage_segments(parsed, run_folder)
-            else:
-                lines = read_log_lines(self.spark, local_log)
-                actions = ingest.stage_log(lines, run_folder)
+            actions, labels = concurrently(
+                self.spark, lambda: self._ingest(now, segments, local_log, run_folder), self._labels
+            )
             in_order = actions.withColumn("arrival_no", F.struct("object_name", "line_no"))
             stored_week = upsert_week(self.store, in_order, now)
             if stored_week is None and actions.isEmpty():
                 log.warning("The logs hold no actions; summaries and dashboard stay as they are")
                 return RunOutcome(run_folder)
 
-        log.info("Stored week: %s. Skipped input is recorded in %s", stored_week, run_folder)
-        week = self.store.read_week(stored_week)
-        refresh = monthly_refresh_due(time.date(), self.publication.size(MONTHLY_STUDENTS))
-        if refresh:
-            month = dashboard.monthly_sections(monthly.roll_up(self.store.read_month()))
-        else:
-            month = self.published_month()
-        self.publish({**dashboard.weekly_sections(week), **month}, time)
+            log.info("Stored week: %s. Skipped input is recorded in %s", stored_week, run_folder)
+            week = self.store.read_week(stored_week)
+            refresh = monthly_refresh_due(time.date(), self.publication.size(MONTHLY_STUDENTS))
+            if refresh:
+                month = dashboard.monthly_sections(monthly.roll_up(self.store.read_month()))
+            else:
+                month = self.published_month()
+            self._publish({**dashboard.weekly_sections(week), **month}, time, labels)
+
         log.info("Published, with the month %s", "recomputed" if refresh else "carried forward")
         for week_key in self.store.evict():
             log.info("Evicted the summaries of %s", week_key)
+        for folder in self.expired():
+            log.warning("No longer used, but left on disk: %s", folder)
         if time.day == MONTHLY_REPORT_DAY:
             self.write_report(f"{run_folder}/report")
         return RunOutcome(run_folder, published=True, monthly_carried=not refresh)
@@ -95,15 +94,22 @@ class DailyJob:
         return f"{self.output}/runs/{time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
     def publish(self, sections: Sections, time: datetime) -> None:
-        """Replace the dashboard. Figures without names are better than yesterday's figures."""
-        if self.lookups:
-            try:
-                named = dashboard.label_sections(sections, read_lookups(self.spark, self.lookups))
-                self.publication.publish(dashboard.entries(named), time.isoformat())
-                return
-            except (PySparkException, Py4JJavaError) as error:
-                log.warning("Publishing with names failed, so they are left out: %s", error)
-        self.publication.publish(dashboard.entries(sections), time.isoformat())
+        """Replace the dashboard. An unreadable lookup table costs only its own names."""
+        with clear_scratch(self.spark):
+            self._publish(sections, time, self._labels())
+
+    def expired(self) -> list[str]:
+        """The folders of evicted weeks, replaced summaries and superseded publishes."""
+        return self.store.expired() + self.publication.expired()
+
+    def clean_up(self, time: datetime) -> DataFrame:
+        """Remove the expired folders that this process wrote; others are only recorded.
+
+        Returns the record, with each `folder` and whether it was `removed`.
+        """
+        fates = [(folder, folders.remove_if_own(self.spark, folder)) for folder in self.expired()]
+        rows = small_table(self.spark, fates, record(folder=TEXT, removed=FLAG))
+        return write_table(rows, f"{self.new_run_folder(time)}/cleanup")
 
     def published_month(self) -> Sections:
         """The monthly sections as they are published, in their places but without labels."""
@@ -131,7 +137,19 @@ class DailyJob:
         """Continue from the newest of some single-document dashboards, unless it is unreadable."""
         newest = published.agg(F.max("doc_id")).first()[0]
         parsed = materialize(documents.parse_documents(published.where(F.col("doc_id") == newest)))
-        readable = parsed.dropna(subset="document")
-        header = readable.select(text_at(F.col("document"), "last_updated")).first()
+        header = parsed.dropna(subset="document").select("document.last_updated").first()
         if header is not None:
             self.publication.publish(documents.publishable_entries(parsed), header[0])
+
+    def _ingest(self, now: int, segments: str | None, local_log: str | None, run_folder: str):
+        if segments:
+            return ingest.stage_segments(ingest.parse_folder(self.spark, segments, now), run_folder)
+        return ingest.stage_log(read_log_lines(self.spark, local_log), run_folder)
+
+    def _labels(self) -> Labels | None:
+        return load_labels(self.spark, lookup_paths(self.lookups)) if self.lookups else None
+
+    def _publish(self, sections: Sections, time: datetime, labels: Labels | None) -> None:
+        named = dashboard.label_sections(sections, labels.known) if labels else sections
+        unreadable = labels.unreadable if labels else ()
+        self.publication.publish(dashboard.entries(named), time.isoformat(), unreadable)

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     LongType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 LONG = LongType()
 DOUBLE = DoubleType()
+FLAG = BooleanType()
 TEXT_LIST = ArrayType(TEXT)
 
 

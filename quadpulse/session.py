@@ -18,7 +18,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A document that repeats a key is read with the last value instead of counting as broken.
+    # A payload value that repeats a key inside it is profiled like any other object.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Iterative jobs leave one checkpoint per pass; Spark drops those that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -1,10 +1,11 @@
 """Decoding of log lines. The lines, and the damage done to them, are made up for the tests."""
 
+import json
 import random
 
 import pytest
 
-from quadpulse.operators.decode import parse_lines
+from quadpulse.operators.decode import parse_lines, payload_profile
 from quadpulse.operators.routing import with_family
 from quadpulse.plans import ingest
 from quadpulse.schemas import ACTION, TABLES
@@ -55,6 +56,14 @@ def test_randomly_damaged_lines(spark):
     assert_decodes_like_python(spark, lines)
 
 
+def test_a_number_beyond_doubles_is_profiled_as_a_number(spark):
+    payload = '{"huge": -1E400, "word": "Infinity", "whole": 100000000000000000000}'
+    lines = [f'{{"payload": {payload}}}', json.dumps({"payload": payload})]
+    parsed = parse_lines(small_table(spark, enumerate(lines), TABLES["hot_log"]))
+    expected = [("huge", "number", 2), ("word", "string", 2), ("whole", "integer", 2)]
+    assert_rows(payload_profile(parsed).select("field", "json_type", "line_count"), expected)
+
+
 def test_a_log_that_is_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path):
     for name in ("a.log", "b.log"):
         lines = ["" if n % 10 == 0 else log_line(e="like", t=n) for n in range(1, 501)]

@@ -38,7 +38,7 @@ def test_selecting_segments_reads_no_bytes(plan_of):
 
 def test_each_line_payload_and_document_is_parsed_once(plan_of):
     assert plan_of(logs.decode_log).count("from_json(") == 2
-    assert plan_of(dashboards.validate_documents).count("parseJson(") == 1
+    assert plan_of(dashboards.document_section_counts).count("from_json(") == 1
 
 
 def test_id_lists_are_not_built_where_they_are_not_shown(plan_of):
