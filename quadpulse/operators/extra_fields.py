@@ -10,9 +10,6 @@ from quadpulse.sources.tables import small_table
 
 EXTRAS = "extra_fields"
 
-# A writer that invents keys without end must not produce a table of a million columns.
-MAX_EXTRA_COLUMNS = 1000
-
 
 def with_extra_fields(parsed: DataFrame) -> DataFrame:
     """Add a map of each line's top-level keys that decoding doesn't use, with values as text."""
@@ -22,20 +19,12 @@ def with_extra_fields(parsed: DataFrame) -> DataFrame:
     return fields.withColumn(EXTRAS, F.map_from_entries(extras))
 
 
-def extras_as_columns(rows: DataFrame, max_columns: int = MAX_EXTRA_COLUMNS) -> DataFrame:
-    """Give each extra key a text column. Beyond `max_columns`, the rarest stay in the map."""
-    commonest = (
-        rows.select(F.explode(F.map_keys(EXTRAS)).alias("key"))
-        .groupBy("key")
-        .count()
-        .orderBy(F.desc("count"), "key")
-        .take(max_columns + 1)
-    )
-    keys = sorted(row.key for row in commonest[:max_columns])
+def extras_as_columns(rows: DataFrame) -> DataFrame:
+    """Give every extra key a text column."""
+    found = rows.select(F.explode(F.map_keys(EXTRAS)).alias("key")).distinct()
+    keys = sorted(row.key for row in found.collect())
     names = _column_names(keys, taken=rows.columns)
     columns = [F.col(EXTRAS)[key].alias(names[key], metadata={"key": key}) for key in keys]
-    if len(commonest) > max_columns:
-        columns.append(F.map_filter(EXTRAS, lambda key, _: ~key.isin(keys)).alias(EXTRAS))
     return rows.select(*(name for name in rows.columns if name != EXTRAS), *columns)
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadpulse.functions.calendar import WEEK
+from quadpulse.functions.json_values import has_key
 from quadpulse.operators.decode import parse_lines
-from quadpulse.sources.scratch import materialize
+from quadpulse.sources.scratch import materialize, scratch_table
 from quadpulse.sources.segments import segment_digests, segment_lines, selection
 
 BROKEN_LINE_REASONS = ("bad_line", "bad_payload")
@@ -21,6 +22,11 @@ def parse_segments(objects: DataFrame) -> DataFrame:
     )
 
 
+def with_listed(parsed: DataFrame, names: DataFrame) -> DataFrame:
+    """A scan passes over files of zero bytes. A blank line for each name gets them a status too."""
+    return parsed.unionByName(names.withColumn("reason", F.lit("blank")), allowMissingColumns=True)
+
+
 def segment_status(parsed: DataFrame) -> DataFrame:
     """Each object's `status` and `line_count`. One broken line is enough to make it not 'ok'."""
     line_count = F.when(_lines_with("corrupt") == 0, F.count("*") - _lines_with("blank"))
@@ -39,7 +45,7 @@ def window_coverage(parsed: DataFrame, now: int) -> DataFrame:
     recent = F.col("reason").isNull() & (F.col("server_timestamp") >= now - WEEK)
     return (
         parsed.groupBy("object_name")
-        .agg(_status().alias("status"), F.count_if(recent).alias("recent_actions"))
+        .agg(_status().alias("status"), _if_readable(F.count_if(recent)).alias("recent_actions"))
         .groupBy(fate.otherwise("ingested").alias("fate"))
         .agg(F.count("*").alias("segments"), F.sum("recent_actions").alias("recent_actions"))
     )
@@ -49,13 +55,19 @@ def line_accounts(parsed: DataFrame) -> DataFrame:
     """For each object, how many non-blank lines give an action, and why the others don't."""
     return parsed.groupBy("object_name").agg(
         (_lines_with("corrupt") == 0).alias("readable"),
-        F.count_if(F.col("reason").isNull()).alias("kept_rows"),
-        _lines_with("bad_line").alias("bad_lines"),
-        _lines_with("bad_payload").alias("bad_payloads"),
-        _lines_with("no_payload", "no_event_type").alias("no_event"),
+        _if_readable(F.count_if(F.col("reason").isNull())).alias("kept_rows"),
+        _if_readable(_lines_with("bad_line")).alias("bad_lines"),
+        _if_readable(_lines_with("bad_payload")).alias("bad_payloads"),
+        _if_readable(_lines_with("no_payload", "no_event_type")).alias("no_event"),
     )
 
 
+def readable_lines(parsed: DataFrame) -> DataFrame:
+    """The lines of the objects that did not turn out to be corrupt."""
+    corrupt = scratch_table(parsed.where(F.col("reason") == "corrupt").select("object_name"))
+    return parsed.join(corrupt, "object_name", "left_anti")
+
+
 def segment_copies(objects: DataFrame) -> DataFrame:
     """Group objects by their unpacked bytes. Only digests are shuffled, never contents."""
     digests = materialize(segment_digests(objects).where(F.col("unpacked_bytes") > 0))
@@ -88,8 +100,10 @@ def _lines_with(*reasons: str) -> Column:
     return F.count_if(F.col("reason").isin(*reasons))
 
 
+def _if_readable(count: Column) -> Column:
+    return F.when(_lines_with("corrupt") == 0, count).otherwise(0)
+
+
 def _has_key(key: str, value: Column) -> Column:
     """A key with a null value is present too; only lines without a value are read again."""
-    return F.when(value.isNotNull(), True).otherwise(
-        F.array_contains(F.json_object_keys("line_text"), key)
-    )
+    return F.when(value.isNotNull(), True).otherwise(has_key(F.col("line_text"), key))

@@ -24,16 +24,17 @@ def decode_log(spark: SparkSession, source: str | DataFrame) -> DataFrame:
 
 
 def parse_folder(spark: SparkSession, folder: str, now: int) -> DataFrame:
-    """`parse_segments` of the segment files that a run at `now` selects from a folder.
-
-    A scan passes over files of zero bytes. A blank line for each name gets them a status too.
-    """
+    """`parse_segments` of the segment files that a run at `now` selects from a folder."""
     objects = segments.read_segments(spark, folder, now)
     selected = segments.selection(F.col("object_name"), now) == "selected"
-    names = segments.listed_names(objects, folder).where(selected)
-    blanks = names.withColumn("reason", F.lit("blank"))
-    parsed = segment_checks.parse_segments(objects)
-    return parsed.unionByName(blanks.coalesce(1), allowMissingColumns=True)
+    names = segments.file_names(segments.listed_files(objects), folder).where(selected)
+    return parse_files(objects, names, folder)
+
+
+def parse_files(objects: DataFrame, names: DataFrame, folder: str) -> DataFrame:
+    """`parse_segments` of some files of a folder, whose `names` include the empty ones."""
+    parsed = segment_checks.with_listed(segment_checks.parse_segments(objects), names)
+    return segments.with_archived_names(parsed, folder)
 
 
 def quarantine_lines(parsed: DataFrame, output: str) -> DataFrame:
@@ -91,11 +92,12 @@ def salvage_segments(parsed: DataFrame, output: str) -> DataFrame:
     """Keep every good line, also of segments with bad ones. Returns each segment's line counts."""
     with clear_scratch(parsed.sparkSession):
         staged = _stage(parsed)
+        readable = segment_checks.readable_lines(staged)
         broken = F.col("reason").isin(*segment_checks.BROKEN_LINE_REASONS)
         *_, accounts = concurrently(
             parsed.sparkSession,
-            lambda: write_table(decoded_actions(staged), f"{output}/actions"),
-            lambda: quarantine_lines(staged.where(broken), output),
+            lambda: write_table(decoded_actions(readable), f"{output}/actions"),
+            lambda: quarantine_lines(readable.where(broken), output),
             lambda: write_table(segment_checks.line_accounts(staged), f"{output}/line_accounts"),
         )
     return accounts

@@ -14,8 +14,8 @@ from quadpulse.streaming.visits import Visits
 
 def stream_segment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest segment files as they land, once each; the rows ingested per segment and type."""
-    table = IngestedSegments(spark, scratch_folder(spark))
     with staging_folder(spark) as landing:
+        table = IngestedSegments(spark, scratch_folder(spark), landing)
         replay_segments(read_table(spark, data_dir, "log_segments"), table, landing)
     return (
         table.read()

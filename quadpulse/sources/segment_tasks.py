@@ -6,11 +6,12 @@ break. A broken segment has to be set aside whole, so the files are unpacked her
 
 import gzip
 import hashlib
+import io
 import sys
 import zlib
 from collections.abc import Iterator
-from itertools import repeat
-from urllib.parse import quote
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
+# Files arrive cut at these bytes. Any two would do: packed data holds them about every 64 kB.
+CHUNK_END = b"\r\n"
 
 BLOCKS = pa.schema({"object_name": pa.string(), "first_line": pa.int64(), "text": pa.string()})
 DIGESTS = pa.schema(
@@ -31,100 +34,101 @@ WRITTEN = pa.schema({"files": pa.int64()})
 _BROKEN_GZIP = (gzip.BadGzipFile, EOFError, zlib.error)
 
 Batches = Iterator[pa.RecordBatch]
-# An object's bytes, or the URI of a file that is too large to be handed over whole.
-Packed = pa.Buffer | str
+Chunks = Iterator[bytes]
 
 
-def _objects(batch: pa.RecordBatch) -> Iterator[tuple[str, Packed | None]]:
-    uris = batch["uri"].to_pylist() if "uri" in batch.schema.names else repeat(None)
-    for name, packed, uri in zip(batch["object_name"].to_pylist(), batch["object_bytes"], uris):
-        yield name, packed.as_buffer() if packed.is_valid else uri
+class _ChunkReader(io.RawIOBase):
+    def __init__(self, chunks: Chunks):
+        self._chunks, self._rest = filter(None, chunks), memoryview(b"")
 
+    def readinto(self, buffer) -> int:
+        self._rest = self._rest or memoryview(next(self._chunks, b""))
+        count = min(len(buffer), len(self._rest))
+        buffer[:count], self._rest = self._rest[:count], self._rest[count:]
+        return count
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow knows Hadoop's s3a scheme as s3."""
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
+def _objects(batches: Batches) -> Iterator[tuple[str, Chunks | None]]:
+    """Each object's packed bytes: one row of a table, or the consecutive rows of a file."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for name, own_rows in groupby(rows, itemgetter("object_name")):
+        for row in own_rows:
+            if "size" in row:
+                yield name, _file_chunks(row, own_rows)
+                break
+            yield name, None if row["object_bytes"] is None else iter([row["object_bytes"]])
 
-def _open(packed: Packed) -> pa.NativeFile:
-    if isinstance(packed, pa.Buffer):
-        return pa.BufferReader(packed)
-    system, path = _locate(packed)
-    return system.open_input_stream(path, compression=None, buffer_size=BATCH_BYTES)
+
+def _file_chunks(first: dict, others: Iterator[dict]) -> Chunks:
+    """Put back the CHUNK_END after each chunk; the file's size tells whether the last had one."""
+    left = first["size"]
+    for row in chain([first], others):
+        yield (chunk := (row["object_bytes"] + CHUNK_END)[:left])
+        left -= len(chunk)
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def _blocks(packed: Packed) -> Iterator[bytes]:
+def _blocks(chunks: Chunks | None) -> Iterator[bytes]:
     """The unpacked bytes in pieces of about BLOCK_BYTES that end with a whole line."""
-    with _open(packed) as source, gzip.GzipFile(fileobj=source, mode="rb") as stream:
+    if chunks is None:
+        raise EOFError("the object could not be fetched")
+    with gzip.GzipFile(fileobj=_ChunkReader(chunks), mode="rb") as stream:
         while block := stream.read(BLOCK_BYTES):
             yield block + stream.readline()
 
 
-def _is_intact_text(packed: Packed) -> bool:
+def _numbered_blocks(chunks: Chunks | None) -> Iterator[tuple[int, str | None]]:
+    """At least one block per object. The checksum comes last, so a fault may follow good blocks."""
+    first_line = 1
     try:
-        for block in _blocks(packed):
-            block.decode()
+        for block in _blocks(chunks):
+            lines = block.removesuffix(b"\n")
+            yield first_line, lines.decode()
+            first_line += lines.count(b"\n") + 1
     except (*_BROKEN_GZIP, UnicodeDecodeError):
-        return False
-    return True
-
-
-def _numbered_blocks(packed: Packed | None) -> Iterator[tuple[int, str | None]]:
-    """At least one block per object. The checksum comes last, so a first pass verifies it."""
-    if packed is None or not _is_intact_text(packed):
-        yield 1, None
-        return
-    first_line = 1
-    for block in _blocks(packed):
-        lines = block.removesuffix(b"\n")
-        yield first_line, lines.decode()
-        first_line += lines.count(b"\n") + 1
-    if first_line == 1:
-        yield 1, ""
+        yield first_line, None
+    else:
+        if first_line == 1:
+            yield 1, ""
 
 
 def unpack(batches: Batches) -> Batches:
-    """Turn objects into blocks of lines. A corrupt object gives one block, with null text."""
-    for batch in batches:
-        rows, size = [], 0
-        for name, packed in _objects(batch):
-            for first_line, text in _numbered_blocks(packed):
-                rows.append((name, first_line, text))
-                size += len(text or "")
-                if size >= BATCH_BYTES:
-                    yield _batch(rows, BLOCKS)
-                    rows, size = [], 0
-        yield _batch(rows, BLOCKS)
+    """Turn objects into blocks of lines. A corrupt object ends with a block whose text is null."""
+    rows, size = [], 0
+    for name, chunks in _objects(batches):
+        for first_line, text in _numbered_blocks(chunks):
+            rows.append((name, first_line, text))
+            size += len(name) + len(text or "")
+            if size >= BATCH_BYTES:
+                yield _batch(rows, BLOCKS)
+                rows, size = [], 0
+    yield _batch(rows, BLOCKS)
 
 
 def fingerprint(batches: Batches) -> Batches:
     """The SHA-256 and size of each object's unpacked bytes. A broken object gives no row."""
-    for batch in batches:
-        rows = []
-        for name, packed in _objects(batch):
-            if packed is None:
-                continue
-            digest, size = hashlib.sha256(), 0
-            try:
-                for block in _blocks(packed):
-                    digest.update(block)
-                    size += len(block)
-            except _BROKEN_GZIP:
-                continue
-            rows.append((name, digest.digest(), size))
-        yield _batch(rows, DIGESTS)
+    rows = []
+    for name, chunks in _objects(batches):
+        digest, size = hashlib.sha256(), 0
+        try:
+            for block in _blocks(chunks):
+                digest.update(block)
+                size += len(block)
+        except _BROKEN_GZIP:
+            continue
+        rows.append((name, digest.digest(), size))
+    yield _batch(rows, DIGESTS)
 
 
 def write_files(folder_uri: str, batches: Batches) -> Batches:
-    """Write each object as a file under its percent-encoded name. A retry writes the same."""
-    system, folder = _locate(folder_uri)
+    """Write each object as a file under its name. A retry writes the same."""
+    # Arrow knows Hadoop's s3a scheme as s3.
+    system, folder = fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
     for batch in batches:
-        for name, packed in _objects(batch):
-            path = f"{folder}/{quote(name, safe='')}"
-            with system.open_output_stream(path, compression=None) as stream:
-                stream.write(packed)
+        for name, packed in zip(batch["object_name"].to_pylist(), batch["object_bytes"]):
+            with system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
+                stream.write(packed.as_buffer())
         yield _batch([(batch.num_rows,)], WRITTEN)

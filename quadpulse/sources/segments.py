@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 from functools import partial
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -14,7 +14,7 @@ from quadpulse.functions.calendar import DAY
 from quadpulse.schemas import TABLES, TEXT, record
 from quadpulse.session import shuffle_width
 from quadpulse.sources import folders, segment_tasks
-from quadpulse.sources.tables import bundle, leaves_cores_idle, small_table
+from quadpulse.sources.tables import bundle, leaves_cores_idle, read_folders, small_table
 
 # A segment is named segment_<epoch seconds>[_<tag>].log.gz, and is read for 14 days.
 NAME_PREFIX = "segment_"
@@ -25,12 +25,21 @@ LOOKBACK_DAYS = 14
 LARGE_SEGMENT_BYTES = 4 << 20
 # Smaller files are parsed where they are unpacked, about this many packed bytes to a task.
 TASK_BYTES = 16 << 20
-# A file above this size is not loaded into a row; the task that unpacks it opens it itself.
-MAX_LOADED_BYTES = 256 << 20
 
+# With these options the text reader leaves a file packed, and hands it over in chunks. So files
+# of any size are streamed through Hadoop's file systems, and none has to fit into a row.
+_PACKED_CHUNKS = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": NAME_SUFFIX,
+    # The same option, as it is called in the shaded Hadoop client that comes with Spark.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": NAME_SUFFIX,
+    "lineSep": segment_tasks.CHUNK_END.decode(),
+}
 _GZIP_MAGIC = b"\x1f\x8b"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_NAMES_PER_TASK = 50_000
+# The table, in a restored folder, of the objects whose names no file can have.
+_STAND_INS = "_stand_ins"
 
 
 def is_segment(name: Column) -> Column:
@@ -63,13 +72,31 @@ def read_segments(
     return _as_objects(files.where(decision == "selected"))
 
 
-def listed_names(objects: DataFrame, folder: str) -> DataFrame:
-    """The `object_name` of every file that `read_segments` found in the folder, read or not."""
-    own = folders.uri_path(objects.sparkSession, folder)
-    uris = (uri.rpartition("/") for uri in objects.inputFiles())
-    names = [(unquote(name),) for parent, slash, name in uris if (parent + slash).endswith(own)]
-    listing = small_table(objects.sparkSession, names, record(file_name=TEXT))
-    return listing.select(_object_name(F.col("file_name")))
+def listed_files(objects: DataFrame) -> DataFrame:
+    """The `path` of every file that a scan found, read or not. The list stays in the JVM."""
+    spark, scala = objects.sparkSession, objects.sparkSession._jvm.scala
+    listed = scala.collection.immutable.ArraySeq.unsafeWrapArray(objects._jdf.inputFiles())
+    paths = scala.jdk.javaapi.CollectionConverters.asJava(listed)
+    dealt = spark._jsc.parallelize(paths, paths.size() // _NAMES_PER_TASK + 1).rdd()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(dealt, as_text).toDF(), spark).toDF("path")
+
+
+def file_names(files: DataFrame, folder: str) -> DataFrame:
+    """The `object_name` of each URI in `path` that lies directly in the folder."""
+    own = files.where(_lies_in(files.sparkSession, F.col("path"), folder))
+    return own.select(_file_name(F.col("path")))
+
+
+def with_archived_names(rows: DataFrame, folder: str) -> DataFrame:
+    """Give back their `object_name` to the files that `restore_segments` had to name otherwise."""
+    spark, path = rows.sparkSession, f"{folder}/{_STAND_INS}/names"
+    if not folders.exists(spark, path):
+        return rows
+    names = read_folders(spark, [path], record(object_name=TEXT, archived_name=TEXT))
+    joined = rows.join(names, "object_name", "left")
+    named = joined.withColumn("object_name", F.coalesce("archived_name", "object_name"))
+    return named.select(rows.columns)
 
 
 def stream_segments(spark: SparkSession, folder: str, batch_bytes: int = 256 << 30) -> DataFrame:
@@ -89,32 +116,42 @@ def stream_segments(spark: SparkSession, folder: str, batch_bytes: int = 256 <<
 
 
 def restore_segments(objects: DataFrame, folder: str) -> None:
-    """Write archived objects back as files, except for those whose name no file can have.
+    """Write archived objects back as files under their own names.
 
-    One whose bytes were lost becomes a cut-off file, so that readers report it as corrupt.
+    One whose name no file can have gets a stand-in that is selected alike. One whose bytes were
+    lost becomes a cut-off file, so that readers report it as corrupt.
     """
     spark = objects.sparkSession
     folders.make(spark, folder)
     uri = quote(folders.qualified(spark, folder), safe="/:@")
-    named = objects.where(~F.col("object_name").isin("", ".", ".."))
-    files = named.withColumn("object_bytes", F.coalesce("object_bytes", F.lit(_GZIP_MAGIC)))
-    written = _run(files, partial(segment_tasks.write_files, uri), segment_tasks.WRITTEN)
+    files = objects.select(
+        _possible_name(F.col("object_name")).alias("object_name"),
+        F.col("object_name").alias("archived_name"),
+        F.coalesce("object_bytes", F.lit(_GZIP_MAGIC)).alias("object_bytes"),
+    )
+    is_stand_in, seen = F.col("object_name") != F.col("archived_name"), Observation()
+    counted = files.observe(seen, F.count_if(is_stand_in).alias("stand_ins"))
+    written = _run(counted, partial(segment_tasks.write_files, uri), segment_tasks.WRITTEN)
     written.write.format("noop").mode("append").save()
+    if seen.get["stand_ins"]:
+        stand_ins = files.where(is_stand_in).drop("object_bytes")
+        stand_ins.write.parquet(f"{folder}/{_STAND_INS}/names", mode="append")
 
 
 def segment_lines(objects: DataFrame, large_bytes: int = LARGE_SEGMENT_BYTES) -> DataFrame:
     """`object_name`, `line_no` (from 1) and `line_text` of every line.
 
-    Each object gives at least one row: a blank line if it is empty, and one without number or
-    text if it is corrupt. Gzip can't be split, so one task unpacks a file; but the costlier
-    parsing that follows is shared out for large files, and for inputs too small to occupy the
-    cluster.
+    Each object gives at least one row: a blank line if it is empty. A corrupt one ends with a row
+    without number or text, and its earlier lines must not be used. Gzip can't be split, so one
+    task unpacks a file; but the costlier parsing that follows is shared out for large files, and
+    for inputs too small to occupy the cluster.
     """
     if leaves_cores_idle(objects):
         blocks = _shared_out(_unpack(objects))
     else:
-        size = F.col("size") if "uri" in objects.columns else F.zeroifnull(F.length("object_bytes"))
-        in_place = _unpack(bundle(objects.where(size <= large_bytes), "object_name", TASK_BYTES))
+        is_file = "size" in objects.columns
+        size = F.col("size") if is_file else F.zeroifnull(F.length("object_bytes"))
+        in_place = _unpack(_bundled(objects.where(size <= large_bytes)))
         blocks = in_place.union(_shared_out(_unpack(objects.where(size > large_bytes))))
     lines = F.posexplode_outer(F.split("text", "\n")).alias("offset", "line_text")
     return blocks.select("object_name", "first_line", lines).select(
@@ -131,27 +168,43 @@ def _own_files(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
     """The files directly in a folder. A recursive lookup takes no subfolder for a partition."""
-    files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
-    own_path = F.concat(F.lit(folders.uri_path(spark, folder)), "_metadata.file_name")
-    return files.where(F.col("_metadata.file_path").endswith(own_path))
+    files = reader.load(folder, "text", recursiveFileLookup=True, **_PACKED_CHUNKS)
+    return files.where(_lies_in(spark, F.col("_metadata.file_path"), folder))
+
 
+def _lies_in(spark: SparkSession, uri: Column, folder: str) -> Column:
+    own_path = F.concat(F.lit(folders.uri_path(spark, folder)), F.substring_index(uri, "/", -1))
+    return uri.endswith(own_path)
 
-def _object_name(file_name: Column) -> Column:
-    """Undo the percent-encoding with which `restore_segments` makes a name safe for a file."""
-    decoded = F.try_url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(decoded, file_name).alias("object_name")
+
+def _file_name(uri: Column) -> Column:
+    """The name of a file as its file system has it. In a URI, a plus sign is no blank."""
+    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("object_name")
+
+
+def _possible_name(name: Column) -> Column:
+    """Hadoop takes no colon, hides some names, and adds five bytes to name a checksum file."""
+    impossible = name.rlike(r"[/:\x00]|\A([._]|\z)") | (F.octet_length(name) > 250)
+    beginning = F.regexp_extract(name, r"\A[^/:\x00]{0,48}", 0)
+    ending = F.when(name.endswith(NAME_SUFFIX), NAME_SUFFIX).otherwise("")
+    return F.when(impossible, F.concat(beginning, F.lit("~"), F.md5(name), ending)).otherwise(name)
 
 
 def _as_objects(files: DataFrame) -> DataFrame:
-    """Filters on `size` are answered from the listing. The largest files get only their `uri`."""
-    objects = files.select(
-        _object_name(F.substring_index("path", "/", -1)),
-        F.col("content").alias("object_bytes"),
+    """One row per chunk of each file. Filters on the file's `size` are answered by the listing."""
+    return files.select(
+        _file_name(F.col("_metadata.file_path")),
+        F.col("value").cast("binary").alias("object_bytes"),
         F.col("_metadata.file_size").alias("size"),
-        F.col("_metadata.file_path").alias("uri"),
     )
-    fits = F.col("size") <= MAX_LOADED_BYTES
-    return objects.where(fits).union(objects.where(~fits).withColumn("object_bytes", F.lit(None)))
+
+
+def _bundled(objects: DataFrame) -> DataFrame:
+    """`bundle` the objects, keeping the chunks of each together and in order."""
+    numbered = objects.withColumn("chunk", F.monotonically_increasing_id())
+    bundled = bundle(numbered, "object_name", TASK_BYTES)
+    return objects if bundled is numbered else bundled.sortWithinPartitions("chunk")
 
 
 def _run(objects: DataFrame, task: Callable, result: pa.Schema) -> DataFrame:

@@ -9,10 +9,13 @@ import json
 from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quadpulse.schemas import TEXT, record
 from quadpulse.sources import folders
+from quadpulse.sources.tables import read_folders, small_table
 
 
 class Snapshots:
@@ -43,11 +46,14 @@ class Snapshots:
             return None
         return json.loads(folders.read_text(self.spark, self._manifest_path(self._version)))
 
-    def history(self, schema: StructType) -> list[Row]:
-        """Some fields of all manifests so far, for a table whose commits only ever add."""
+    def read_appended(self, table: str, schema: StructType) -> DataFrame:
+        """A table to which each commit adds a part, below the `folder` that its manifest names."""
         if self.latest() is None:
-            return []
-        return self.spark.read.json(self.path("manifests"), schema, multiLine=True).collect()
+            return small_table(self.spark, [], schema)
+        commits = self.spark.read.json(self.path("manifests"), record(folder=TEXT), multiLine=True)
+        rows = read_folders(self.spark, [self.path(f"data/*/{table}")], schema)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 2)
+        return rows.withColumn("folder", folder).join(commits, "folder", "left_semi").drop("folder")
 
     def commit(self, manifest: dict) -> None:
         """Make a manifest the newest. Fails if another writer has committed unseen."""
@@ -58,6 +64,10 @@ class Snapshots:
     def new_folder(self) -> str:
         return folders.claim(self.path("data")).removeprefix(f"{self.root}/")
 
+    def data_folders(self) -> list[str]:
+        """All data folders on disk, whether or not a manifest names them."""
+        return [f"data/{name}" for name in folders.list_names(self.spark, self.path("data"))]
+
     def partitions(self, folder: str) -> dict[str, str]:
         """The subfolder of each partition value of a folder that was written in partitions."""
         names = (name for name in folders.list_names(self.spark, self.path(folder)) if "=" in name)
@@ -72,8 +82,7 @@ class Snapshots:
         """The paths of all data other than the folders `in_use`."""
         used = set(in_use)
         unused = []
-        for name in folders.list_names(self.spark, self.path("data")):
-            folder = f"data/{name}"
+        for folder in self.data_folders():
             parts = set(self.partitions(folder).values())
             if parts & used:
                 unused += sorted(parts - used)

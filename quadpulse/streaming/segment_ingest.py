@@ -1,14 +1,13 @@
 """Ingest gzip segments as they land, so that no job has to read a segment twice."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from quadpulse.operators.segment_checks import parse_segments
-from quadpulse.plans.ingest import ingest_segments
+from quadpulse.plans.ingest import ingest_segments, parse_files
 from quadpulse.schemas import ACTION, LONG, TEXT, record
+from quadpulse.sources.segments import file_names
 from quadpulse.sources.snapshots import Snapshots
-from quadpulse.sources.tables import read_folders
 from quadpulse.streaming.live_table import LiveTable
 
 
@@ -21,28 +20,33 @@ class IngestedSegments(LiveTable):
 
     schema = record(record(object_name=TEXT, line_no=LONG), ACTION)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, landing: str):
+        """`landing` is the folder that the stream of segments reads."""
         super().__init__(spark, folder)
+        self._landing = landing
         self._snapshots = Snapshots(spark, f"{folder}/table")
 
     def read(self) -> DataFrame:
-        return self._read("actions", self.schema)
+        return self._snapshots.read_appended("actions", self.schema)
 
     def quarantined(self) -> DataFrame:
-        return self._read("quarantine", record(object_name=TEXT, status=TEXT, line_count=LONG))
+        schema = record(object_name=TEXT, status=TEXT, line_count=LONG)
+        return self._snapshots.read_appended("quarantine", schema)
 
     def append_batch(self, objects: DataFrame, batch_id: int) -> None:
         last = self._snapshots.latest()
         if last and batch_id <= last["batch"]:
             return
+        names = file_names(self._batch_files(objects.sparkSession, batch_id), self._landing)
         folder = self._snapshots.new_folder()
-        ingest_segments(parse_segments(objects), self._snapshots.path(folder))
+        ingest_segments(parse_files(objects, names, self._landing), self._snapshots.path(folder))
         self._snapshots.commit({"batch": batch_id, "folder": folder})
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.append_batch)
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        batches = self._snapshots.history(record(folder=TEXT))
-        paths = [self._snapshots.path(f"{batch.folder}/{table}") for batch in batches]
-        return read_folders(self.spark, paths, schema)
+    def _batch_files(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The stream's own listing of a batch, which also has the files of zero bytes."""
+        listings = f"{self.folder}/checkpoint/sources/0/{{{batch_id},{batch_id}.compact}}"
+        listed = spark.read.json(listings, record(path=TEXT, batchId=LONG))
+        return listed.where(F.col("batchId") == batch_id)

@@ -1,18 +1,21 @@
 """Segment files: selecting, unpacking, judging and loading them. All inputs are made up."""
 
+import gzip
 import json
+from codecs import BOM_UTF8
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
 from quadpulse.functions.calendar import WEEK
 from quadpulse.operators import extra_fields, segment_checks
-from quadpulse.operators.decode import decoded_actions
 from quadpulse.plans import ingest
 from quadpulse.queries import logs
 from quadpulse.queries.defaults import NOW
 from quadpulse.schemas import ACTION, TABLES
 from quadpulse.sources import segment_tasks, segments, synthetic
+from quadpulse.sources.scratch import scratch_table
 from quadpulse.sources.tables import read_table, small_table
 from tests import brute_force
 from tests.helpers import assert_rows, log_line, packed
@@ -86,13 +89,50 @@ def test_united_table_has_a_column_per_extra_key(spark, odd_dir, tmp_path):
     assert table.where(table[keys["node"]] == "edge").first().target_id == "4711"
 
 
-def test_extra_keys_beyond_the_column_limit_stay_in_a_map(spark):
-    lines = [json.dumps({"payload": {"e": "like"}, "common": 1, f"rare{n}": n}) for n in range(2)]
-    objects = small_table(spark, [("s", packed(*lines))], TABLES["log_segments"])
+def test_every_extra_key_gets_a_column_however_many_there_are(spark):
+    extras = {f"key{number:04d}": str(number) for number in range(1001)}
+    line = json.dumps({"payload": {"e": "like"}, **extras})
+    objects = small_table(spark, [("s", packed(line))], TABLES["log_segments"])
     parsed = extra_fields.with_extra_fields(segment_checks.parse_segments(objects))
-    table = extra_fields.extras_as_columns(decoded_actions(parsed, "extra_fields"), max_columns=1)
-    expected = [("1", {"rare0": "0"}), ("1", {"rare1": "1"})]
-    assert_rows(table.select("common", "extra_fields"), expected)
+    table = extra_fields.extras_as_columns(scratch_table(parsed.select("extra_fields")))
+    assert [row.asDict() for row in table.collect()] == [extras]
+
+
+def test_nothing_is_taken_from_a_segment_that_breaks_after_good_blocks(spark, tmp_path):
+    line = log_line(e="like", id="x" * 1000)
+    lines = ["made up, and no JSON", *[line] * (3 * segment_tasks.BLOCK_BYTES // len(line))]
+    objects = small_table(spark, [("segment_a.gz", packed(*lines)[:-1])], TABLES["log_segments"])
+    parsed = segment_checks.parse_segments(objects)
+    assert parsed.count() > 1000
+    accounts = ingest.salvage_segments(parsed, str(tmp_path))
+    assert_rows(accounts, [("segment_a.gz", False, 0, 0, 0, 0)])
+    assert all(spark.read.parquet(f"{tmp_path}/{t}").isEmpty() for t in ("actions", "quarantine"))
+    assert_rows(segment_checks.window_coverage(parsed, NOW), [("corrupt", 1, 0)])
+
+
+def test_files_are_reported_under_their_true_names(spark, tmp_path):
+    bucket, output = tmp_path / "bucket", str(tmp_path / "out")
+    bucket.mkdir()
+    sound = [f"segment_x_{tag}.gz" for tag in ("A", "a%20b", "a b", "a+b", "100%", "晴" * 30)]
+    for name in sound:
+        (bucket / name).write_bytes(packed(log_line(e="like")))
+    (bucket / "segment_x_%41.gz").write_bytes(b"made up, and not gzip")
+    (bucket / "segment_x_%42.gz").touch()
+    table = ingest.ingest_segments(ingest.parse_folder(spark, str(bucket), NOW), output)
+    assert_rows(table.select("object_name"), zip(sound))
+    skipped = [("segment_x_%41.gz", "corrupt", None), ("segment_x_%42.gz", "empty", 0)]
+    assert_rows(spark.read.parquet(f"{output}/quarantine"), skipped)
+
+
+def test_only_names_that_no_file_can_have_are_restored_under_another(spark, tmp_path):
+    possible = [f"segment_x_{tag}.gz" for tag in ("%41", "A", "晴" * 30)]
+    names = possible + [f"segment_x_{tag}.gz" for tag in ("a/b", "a:b", "晴" * 90, "晴" * 91)]
+    rows = [(name, packed(log_line(e="like"))) for name in (*names, "", "..", "segment_1_a/b.gz")]
+    bucket = tmp_path / "bucket"
+    segments.restore_segments(small_table(spark, rows, TABLES["log_segments"]), str(bucket))
+    assert all((bucket / name).exists() for name in possible)
+    parsed = ingest.parse_folder(spark, str(bucket), NOW)
+    assert_rows(ingest.ingest_segments(parsed, f"{tmp_path}/out").select("object_name"), zip(names))
 
 
 def test_skipped_segments_and_lines_are_recorded(spark, tmp_path):
@@ -144,28 +184,31 @@ def test_subfolders_are_neither_read_nor_taken_for_partitions(spark, tmp_path):
 def test_old_segments_are_never_opened(spark, tmp_path):
     (tmp_path / f"segment_{NOW}.log.gz").write_bytes(packed(log_line(e="like")))
     (tmp_path / "segment_1000.log.gz").write_bytes(bytes(5000))
-    # Opening a file above this size is an error.
-    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
-    try:
-        assert len(segments.read_segments(spark, str(tmp_path), NOW).collect()) == 1
-    finally:
-        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
-
-
-def test_files_too_large_for_a_row_are_streamed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_LOADED_BYTES", 1000)
-    monkeypatch.setattr(segments, "leaves_cores_idle", lambda _: False)
-    huge = packed(*map(str, range(1, 5001)))
-    large = packed(*map(str, range(1, 201)))
-    files = {"a b": huge, "cut": huge[:-1], "large": large, "tiny": packed()}
-    for tag, content in files.items():
+    objects = segments.read_segments(spark, str(tmp_path), NOW)
+    # Opening a file that has gone since it was listed is an error.
+    (tmp_path / "segment_1000.log.gz").unlink()
+    assert {row.object_name for row in objects.collect()} == {f"segment_{NOW}.log.gz"}
+
+
+@pytest.mark.parametrize("is_small_input", [True, False])
+def test_files_are_streamed_in_chunks_and_come_out_whole(spark, tmp_path, is_small_input):
+    def uncompressed(count):
+        """Its CRLF line ends stay in the packed bytes, so it is cut into a chunk per line."""
+        return gzip.compress(b"".join(b"%d\r\n" % n for n in range(1, count + 1)), compresslevel=0)
+
+    sizes = {"large": 25_000, **{f"small {n}": 5 for n in range(600)}}
+    files = {tag: uncompressed(count) for tag, count in sizes.items()}
+    broken = {"cut": files["large"][:-2], "long": packed() + b"\r\n", "bom": BOM_UTF8 + packed()}
+    for tag, content in (files | broken).items():
         (tmp_path / f"segment_{tag}.gz").write_bytes(content)
-    session = spark.newSession()
-    session.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
-    lines = segments.segment_lines(segments.read_segments(session, str(tmp_path), NOW), 100)
-    expected = [("segment_a b.gz", number, str(number)) for number in range(1, 5001)]
-    expected += [("segment_large.gz", number, str(number)) for number in range(1, 201)]
-    assert_rows(lines, [*expected, ("segment_cut.gz", None, None), ("segment_tiny.gz", 1, "")])
+    objects = segments.read_segments(spark, str(tmp_path), NOW)
+    assert objects.selectExpr("max(length(object_bytes))").first()[0] < 100
+    with patch.object(segments, "leaves_cores_idle", lambda _: is_small_input):
+        lines = segments.segment_lines(objects, large_bytes=1000).collect()
+    corrupt = {row.object_name for row in lines if row.line_text is None}
+    assert corrupt == {f"segment_{tag}.gz" for tag in broken}
+    expected = [(f"segment_{t}.gz", n + 1, f"{n + 1}\r") for t in sizes for n in range(sizes[t])]
+    assert sorted(row for row in lines if row.object_name not in corrupt) == sorted(expected)
 
 
 def test_a_large_segment_is_parsed_by_several_tasks_with_right_line_numbers(spark):
