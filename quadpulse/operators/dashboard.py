@@ -1,14 +1,14 @@
 """Assemble weekly and monthly results into the ordered, labelled entries of the dashboard."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadpulse.functions.actions import total
 from quadpulse.layout import FAMILIES, MONTHLY_LISTS, SECTIONS, TOP_POST, WEEKLY_SECTIONS, Section
-from quadpulse.operators.labels import with_labels
+from quadpulse.operators.labels import with_known_labels
 from quadpulse.operators.monthly import post_of_the_month
 from quadpulse.operators.ranking import with_places
 from quadpulse.schemas import TEXT, record
@@ -16,6 +16,8 @@ from quadpulse.sources.tables import small_table
 
 Sections = dict[Section, DataFrame]
 
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
 
 def weekly_sections(results: Mapping[str, DataFrame]) -> Sections:
     return {section: results[section.family] for section in WEEKLY_SECTIONS}
@@ -26,10 +28,10 @@ def monthly_sections(results: Mapping[str, DataFrame]) -> Sections:
     return {**lists, TOP_POST: post_of_the_month(results["posts"])}
 
 
-def label_sections(sections: Sections, lookups: Mapping[str, DataFrame]) -> Sections:
-    """Add names to the sections that show them, from each family's lookup table."""
+def label_sections(sections: Sections, labels: Mapping[str, DataFrame]) -> Sections:
+    """Add names to the sections that show them, from each family's `known_labels`."""
     return {
-        s: with_labels(rows, s.family, lookups[s.family]) if s.labelled else rows
+        s: with_known_labels(rows, s.family, labels[s.family]) if s.labelled else rows
         for s, rows in sections.items()
     }
 
@@ -40,23 +42,25 @@ def section_order(section: Section) -> list[Column]:
 
 def as_entry(*fields: Column | str) -> Column:
     """The JSON text of an entry. A null value keeps its key."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*fields), _KEEP_NULLS)
 
 
 def entries(sections: Sections) -> DataFrame:
     """`section`, `place` and the JSON `entry` of every row.
 
-    All sections are ordered in one distributed sort. Rows that have a `place` already, because
-    they are carried over from an earlier publish, keep it. Rows that only continue a long list
-    have no figures, so they sort last, and they get no place.
+    All sections are ordered in one distributed sort, and become JSON only after it. Rows that have
+    a `place` already, because they are carried over from an earlier publish, keep it.
     """
     placed = [_placed(s, rows) for s, rows in sections.items() if "place" in rows.columns]
-    unplaced = [_sortable(s, rows) for s, rows in sections.items() if "place" not in rows.columns]
+    unplaced = {f"row_{n}": s for n, s in enumerate(sections) if "place" not in sections[s].columns}
     if unplaced:
+        united = reduce(
+            partial(DataFrame.unionByName, allowMissingColumns=True),
+            (_sortable(section, sections[section], name) for name, section in unplaced.items()),
+        )
         order = [F.desc("first_key"), F.desc("last_key"), "entry_id"]
-        ranked = with_places(reduce(DataFrame.union, unplaced), order, group="section")
-        place = F.when(F.col("first_key").isNotNull(), F.col("place"))
-        placed.append(ranked.select("section", place.alias("place"), "entry"))
+        entry = F.coalesce(*(F.to_json(name, _KEEP_NULLS) for name in unplaced)).alias("entry")
+        placed.append(with_places(united, order, group="section").select("section", "place", entry))
     return reduce(DataFrame.union, placed)
 
 
@@ -82,8 +86,7 @@ def overview(published: DataFrame) -> DataFrame:
         return F.when(in_family, F.struct(*(value.alias(name) for name, value in figures.items())))
 
     return (
-        published.dropna(subset="place")
-        .select("section", "place", F.coalesce(*map(of_family, FAMILIES)).alias("entry"))
+        published.select("section", "place", F.coalesce(*map(of_family, FAMILIES)).alias("entry"))
         .select("section", "place", "entry.*")
         .select("section", "place", "entry_id", "label", "college_year", "measure", "rate_pct")
     )
@@ -106,12 +109,12 @@ def _placed(section: Section, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(section.name).alias("section"), "place", entry.alias("entry"))
 
 
-def _sortable(section: Section, rows: DataFrame) -> DataFrame:
+def _sortable(section: Section, rows: DataFrame, name: str) -> DataFrame:
     """A section has one or two sort keys; as doubles they fit into the same two columns."""
     return rows.select(
         F.lit(section.name).alias("section"),
         F.col(section.order[0]).cast("double").alias("first_key"),
         F.col(section.order[-1]).cast("double").alias("last_key"),
         F.col(FAMILIES[section.family].id_column).alias("entry_id"),
-        as_entry(*rows.columns).alias("entry"),
+        F.struct(*rows.columns).alias(name),
     )

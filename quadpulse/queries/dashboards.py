@@ -6,19 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadpulse.functions.calendar import DAY, run_time
-from quadpulse.operators import dashboard, documents, monthly, report, weekly
+from quadpulse.operators import dashboard, document_values, documents, monthly, report, weekly
 from quadpulse.operators.periods import trailing_days
-from quadpulse.operators.ranking import with_places
 from quadpulse.plans import summaries
 from quadpulse.plans.catch_up import catch_up
 from quadpulse.plans.daily import DailyJob, RunOutcome
 from quadpulse.queries.defaults import NOW
 from quadpulse.session import concurrently
 from quadpulse.sources.log_files import restore_log
-from quadpulse.sources.publication import Publication, line_order
+from quadpulse.sources.publication import Publication
 from quadpulse.sources.scratch import scratch_folder, staging_folder
 from quadpulse.sources.segments import restore_segments
-from quadpulse.sources.tables import read_actions, read_lookups, read_table, spread, write_table
+from quadpulse.sources.tables import (
+    read_actions,
+    read_lookups,
+    read_table,
+    small_table,
+    spread,
+    write_table,
+)
 
 
 def daily_run(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
@@ -28,6 +34,14 @@ def daily_run(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
     return dashboard.overview(job.publication.read())
 
 
+def daily_run_document(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
+    """The nested document that the daily job commits, read back as one row per value."""
+    job = DailyJob(spark, scratch_folder(spark), lookups=data_dir)
+    if not _run_on_segments(job, data_dir, now).published:
+        return small_table(spark, [], document_values.VALUES)
+    return document_values.flatten(job.publication.document_lines())
+
+
 def daily_run_carry_forward(spark: SparkSession, data_dir: str, now: int = NOW + DAY) -> DataFrame:
     """The daily job on an ordinary day, which carries the newest document's month forward."""
     job = DailyJob(spark, scratch_folder(spark), lookups=data_dir)
@@ -61,9 +75,7 @@ def publish_document(spark: SparkSession, data_dir: str, now: int = NOW) -> Data
 
 def dashboard_document(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
     """The dashboard of `publish_document` as the numbered lines of one nested JSON document."""
-    lines = _publish(spark, data_dir, now).document_lines()
-    numbered = with_places(lines, line_order())
-    return numbered.select(F.col("place").alias("line_no"), F.col("text").alias("line_text"))
+    return _publish(spark, data_dir, now).document_lines().select("line_no", "line_text")
 
 
 def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:

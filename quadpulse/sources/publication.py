@@ -1,34 +1,33 @@
 """The published dashboard.
 
-Each section is a folder of JSON lines, one entry per line with its `place`, so no section has
-to fit into one task. The manifest holds `last_updated` and names each section's folder and
-size. It is committed last: readers see the whole old or the whole new dashboard.
-
-A line whose place is null continues the very long id list of the entry with the same id.
+Each section is a folder of JSON lines, one entry per line with its `place`, for jobs that read on.
+Beside them lies the same content as one nested document, for the front end. The manifest holds
+`last_updated`, and names the document's files and each section's folder and size. It is committed
+last: readers see the whole old or the whole new dashboard.
 """
 
-import json
 import logging
-import uuid
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadpulse.layout import SECTIONS, TOP_POST, Section, entry_schema
+from quadpulse.layout import SECTIONS, Section, entry_schema
 from quadpulse.schemas import LONG, SUMMARIES, TEXT, record
 from quadpulse.sources import folders
+from quadpulse.sources.nested_document import NestedDocument
 from quadpulse.sources.snapshots import Snapshots
 from quadpulse.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-_PLACE_PREFIX = r'\A\{"place":(\d+|null),'
+_PLACE_PREFIX = r'\A\{"place":(\d+),'
 
 
 class IncompletePublish(ValueError):
-    """Written entries lack keys that the front end needs. Nothing was made visible."""
+    """What was written lacks keys that the front end needs. Nothing was made visible."""
 
 
 class Publication:
@@ -53,23 +52,25 @@ class Publication:
         manifest = self.manifest()
         return manifest["sections"][section.name]["entries"] if manifest else 0
 
-    def publish(self, entries: DataFrame, last_updated: str | None) -> None:
+    def publish(
+        self, entries: DataFrame, last_updated: str | None, unreadable_lookups: Sequence[str] = ()
+    ) -> None:
         """Write `section`, `place` and JSON `entry` rows, check what was written, and commit."""
         folder = self._snapshots.new_folder()
-        place = F.coalesce(F.col("place").cast("string"), F.lit("null"))
-        line = F.concat(F.lit('{"place":'), place, F.lit(","), F.substr("entry", F.lit(2)))
-        lines = entries.sortWithinPartitions("section", F.asc_nulls_last("place"))
-        writer = lines.select("section", line).write.partitionBy("section")
-        writer.text(self._snapshots.path(folder))
+        line = F.concat(F.lit('{"place":'), "place", F.lit(","), F.substr("entry", F.lit(2)))
+        lines = entries.sortWithinPartitions("section", "place").select("section", line)
+        lines.write.partitionBy("section").text(self._snapshots.path(folder))
 
         written = self._snapshots.partitions(folder)
         sizes = self._audit(folder) if written else {}
         sections = {
-            s.name: {"entries": sizes.get(s.name, 0), "folder": written.get(s.name)}
+            s.name: {**sizes.get(s.name, {"entries": 0, "bytes": 0}), "folder": written.get(s.name)}
             for s in SECTIONS
         }
+        manifest = {"last_updated": last_updated, "sections": sections}
+        manifest["document"] = self._write_document(manifest, f"{folder}/document")
         self._snapshots.refresh()
-        self._snapshots.commit({"last_updated": last_updated, "sections": sections})
+        self._snapshots.commit({**manifest, "unreadable_lookups": list(unreadable_lookups)})
 
     def read(self, *sections: Section) -> DataFrame:
         """The entries of some sections, or of all: `section`, `place` and all their fields."""
@@ -78,30 +79,45 @@ class Publication:
         return self._read(self.manifest(), wanted, "json", record(place=LONG, **fields))
 
     def export_document(self, path: str) -> None:
-        """Write `document_lines` in parallel. Joined in name order, the part files are the text."""
-        self.document_lines().orderBy(*line_order()).select("text").write.text(path)
+        """Write the nested document once more, to a new folder."""
+        manifest = self._required_manifest()
+        NestedDocument(manifest).write(self._entries(manifest), path)
 
     def document_lines(self) -> DataFrame:
-        """The dashboard as one nested JSON document, for a front end that wants it whole.
+        """The committed document: `line_no`, `line_text`, and an entry's `section` and `place`."""
+        manifest = self._required_manifest()
+        folder = self._snapshots.path(posixpath.dirname(manifest["document"][0]))
+        return NestedDocument(manifest).read(self.spark, folder)
 
-        There is a row of `text` for each line, to be sorted by `line_order`.
-        """
-        manifest = self.manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"nothing is published in {self._snapshots.root}")
-        opening = F.when(_place_of_line() == 1, "{").otherwise(",{")
-        entries = self._read(manifest, SECTIONS, "text", record(value=TEXT)).select(
-            (2 * F.array_position(F.lit([s.name for s in SECTIONS]), F.col("section")) - 1),
-            _place_of_line(),
-            F.regexp_replace("value", F.lit(_PLACE_PREFIX), opening),
-        )
-        frame = [(2 * n, 0, text) for n, text in enumerate(_frame(manifest))]
-        pieces = small_table(self.spark, frame, record(slot=LONG, entry=LONG, text=TEXT))
-        return pieces.union(entries)
+    def publishes_on_disk(self) -> int:
+        return len(self._snapshots.data_folders())
 
     def expired(self) -> list[str]:
-        """The folders of earlier publishes. They are never removed, as a reader may be in them."""
-        return self._snapshots.expired(_folders(self._snapshots.latest(), SECTIONS))
+        """The folders of earlier publishes. Publishing leaves them, as a reader may be in them."""
+        manifest = self._snapshots.latest()
+        holding = [part.rsplit("/", 2)[0] for part in (manifest or {}).get("document", [])]
+        return self._snapshots.expired([*holding, *_folders(manifest, SECTIONS)])
+
+    def _required_manifest(self) -> dict:
+        if manifest := self.manifest():
+            return manifest
+        raise FileNotFoundError(f"nothing is published in {self._snapshots.root}")
+
+    def _entries(self, manifest: dict) -> DataFrame:
+        return self._read(manifest, SECTIONS, "text", record(value=TEXT)).select(
+            "section",
+            F.regexp_extract("value", _PLACE_PREFIX, 1).cast("long").alias("place"),
+            F.concat(F.lit("{"), F.substr("value", F.instr("value", ",") + 1)).alias("entry"),
+        )
+
+    def _write_document(self, manifest: dict, folder: str) -> list[str]:
+        """Write and check the nested document, and return its files in order."""
+        document, path = NestedDocument(manifest), self._snapshots.path(folder)
+        document.write(self._entries(manifest), path)
+        if not document.is_complete(self.spark, path):
+            raise IncompletePublish("the nested document lacks keys or entries")
+        names = folders.list_names(self.spark, path)
+        return [f"{folder}/{name}" for name in names if name.startswith("part-")]
 
     def _read(
         self, manifest: dict | None, sections: Sequence[Section], file_format: str, row: StructType
@@ -112,15 +128,16 @@ class Publication:
             return small_table(self.spark, [], schema)
         return self.spark.read.load(paths, file_format, schema, basePath=paths[0].rsplit("/", 1)[0])
 
-    def _audit(self, folder: str) -> dict[str, int]:
-        """The number of entries written to each section, all of which must have their keys."""
+    def _audit(self, folder: str) -> dict[str, dict[str, int]]:
+        """The entries and bytes written to each section. All entries must have their keys."""
         missing = F.array_except(_required_keys(), F.json_object_keys("value"))
         sections = (
             self.spark.read.schema(record(value=TEXT, section=TEXT))
             .text(self._snapshots.path(folder))
             .groupBy("section")
             .agg(
-                F.count(_place_of_line()).alias("entries"),
+                F.count("*").alias("entries"),
+                F.sum(F.octet_length("value")).alias("bytes"),
                 (F.count_if(F.array_size(missing) == 0) == F.count("*")).alias("complete"),
             )
             .collect()
@@ -128,16 +145,7 @@ class Publication:
         broken = sorted(row.section for row in sections if not row.complete)
         if broken:
             raise IncompletePublish(f"entries lack required keys in {', '.join(broken)}")
-        return {row.section: row.entries for row in sections}
-
-
-def line_order() -> list[Column]:
-    """Lines that continue a long list have no number of their own; a hash orders those."""
-    return [F.asc("slot"), F.asc_nulls_last("entry"), F.xxhash64("text")]
-
-
-def _place_of_line() -> Column:
-    return F.regexp_extract("value", _PLACE_PREFIX, 1).try_cast("long")
+        return {row.section: {"entries": row.entries, "bytes": row.bytes} for row in sections}
 
 
 def _required_keys() -> Column:
@@ -149,17 +157,3 @@ def _required_keys() -> Column:
 def _folders(manifest: dict | None, sections: Sequence[Section]) -> list[str]:
     named = [] if manifest is None else [manifest["sections"][s.name]["folder"] for s in sections]
     return [folder for folder in named if folder]
-
-
-def _frame(manifest: dict) -> list[str]:
-    """The document's text before, between and after the entries of its sections."""
-    gap = uuid.uuid4().hex
-    document = {"last_updated": manifest["last_updated"]}
-    for section in SECTIONS:
-        group, _, key = section.name.rpartition(".")
-        parent = document.setdefault(group, {}) if group else document
-        parent[key] = gap if section == TOP_POST else [gap]
-    pieces = json.dumps(document).split(json.dumps(gap))
-    if not manifest["sections"][TOP_POST.name]["entries"]:
-        pieces[SECTIONS.index(TOP_POST)] += "{}"
-    return pieces

@@ -5,11 +5,20 @@ import json
 import pytest
 
 from quadpulse import cli
+from quadpulse.operators import dashboard
 from quadpulse.plans.daily_counts import DailyCounts
 from quadpulse.queries.defaults import NOW
 from quadpulse.sources.summary_store import SummaryStore
 from quadpulse.streaming.engagement import EventTurnout
-from tests.helpers import action, assert_rows, log_line, numbered, read_document, write_tables
+from tests.helpers import (
+    action,
+    assert_rows,
+    committed_document,
+    log_line,
+    numbered,
+    read_document,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -56,6 +65,19 @@ def test_failure_shows_in_the_exit_status(run, line):
     assert run(line) == 1
 
 
+def test_a_failure_outside_the_lookups_keeps_the_old_document(run, odd_dir, tmp_path, monkeypatch):
+    (tmp_path / "hot.log").write_text(log_line(e="like", u="a"))
+    daily = f"daily --local-log @/hot.log --lookups {odd_dir} --output @/out --now"
+    assert run(f"{daily} {NOW + 86400}") == 0
+    before = committed_document(tmp_path / "out/dashboard")
+
+    entries = dashboard.entries
+    broken = "assert_true(place < 0) IS NULL"
+    monkeypatch.setattr(dashboard, "entries", lambda sections: entries(sections).where(broken))
+    assert run(f"{daily} {NOW + 2 * 86400}") == 1
+    assert committed_document(tmp_path / "out/dashboard") == before
+
+
 def test_commands_on_the_action_table(spark, run, tmp_path):
     actions = numbered([action("rsvp_success", target="e")])
     write_tables(tmp_path / "data", {"app_actions": actions})

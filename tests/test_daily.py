@@ -6,15 +6,17 @@ from functools import reduce
 
 import pytest
 
-from quadpulse.functions.calendar import DAY, WEEK, run_day
+from quadpulse.functions.calendar import DAY, WEEK, run_day, run_time
 from quadpulse.layout import FAMILIES, LEADERBOARD, MONTHLY_STUDENTS, SECTIONS, TOP_POST
-from quadpulse.operators import long_lists
+from quadpulse.operators import dashboard, document_values, monthly, weekly
 from quadpulse.operators.dashboard import overview
+from quadpulse.plans import summaries
 from quadpulse.plans.catch_up import catch_up
 from quadpulse.plans.daily import DailyJob
 from quadpulse.queries import dashboards, dashboards_sql
 from quadpulse.queries.defaults import NOW
 from quadpulse.schemas import SUMMARIES
+from quadpulse.sources import nested_document
 from quadpulse.sources.summary_store import SummaryStore
 from quadpulse.sources.tables import read_actions
 from tests import brute_force
@@ -22,11 +24,13 @@ from tests.helpers import (
     action,
     action_table,
     assert_rows,
+    committed_document,
     log_line,
     packed,
     read_document,
     read_rows,
     run_sql,
+    write_tables,
 )
 
 
@@ -101,7 +105,9 @@ def test_one_run_and_all_that_it_writes(spark, odd_dir, tmp_path):
     assert_rows(report.drop("report"), [(1, "e", "0", "0", "2", "0.0%")])
 
     job.publication.export_document(str(tmp_path / "document"))
-    document = read_document(tmp_path / "document")
+    document = committed_document(tmp_path / "out/dashboard")
+    assert document == read_document(tmp_path / "document")
+    assert list(document) == ["last_updated", "student_leaderboard", "weekly", "monthly"]
     assert document["last_updated"] == "2027-01-01T00:00:00+00:00"
     leaderboard = document["student_leaderboard"]
     assert [student["display_name"] for student in leaderboard] == ["User (x)", "User (y)"]
@@ -115,31 +121,47 @@ def test_one_run_and_all_that_it_writes(spark, odd_dir, tmp_path):
     assert_rows(job.control_totals(), before)
 
 
-def test_long_lists_are_stored_published_and_carried_in_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(long_lists, "MAX_LIST_IDS", 10)
-    users, events = [f"u{n:02d}" for n in range(40)], [f"e{n:02d}" for n in range(30)]
-    pairs = {(user, "e00") for user in users} | {("u00", event) for event in events}
-    lines = [log_line(e="qr_scan_success", u=user, id=event, yr="Junior") for user, event in pairs]
-    job, bucket = DailyJob(spark, str(tmp_path / "out")), bucket_with(tmp_path / "bucket", *lines)
-    job.run(NOW + DAY, segments=bucket)
-    assert job.run(NOW + DAY, segments=bucket).monthly_carried
+def test_an_event_of_over_a_million_attendees_is_one_row_and_one_entry(spark, tmp_path):
+    crowd = spark.range(1_050_000).selectExpr(
+        "'w' AS week_key", "'e' AS target_id", "'qr_scan_success' AS event_type", "hex(id) user_id"
+    )
+    job = DailyJob(spark, str(tmp_path))
+    job.store.replace_weeks(
+        {**job.store.read(), "events": weekly.event_performance(crowd, by=["week_key"])}
+    )
+    stored = summaries.inventory(job.store).where("family = 'events'")
+    assert_rows(stored.select("row_count", "listed_ids"), [(1, 1_050_000)])
 
-    entries = overview(job.publication.read()).drop("label", "rate_pct")
-    students = [(n + 1, u, "Junior", 450 if n == 0 else 15) for n, u in enumerate(users)]
-    turnouts = [(n + 1, e, None, 40 if n == 0 else 1) for n, e in enumerate(events)]
-    assert_rows(entries.drop("section"), 2 * (students + turnouts))
-    assert job.publication.size(MONTHLY_STUDENTS) == 40
+    month = dashboard.monthly_sections(monthly.roll_up(job.store.read_month()))
+    job.publish({**dashboard.weekly_sections(job.store.read_week("w")), **month}, run_time(NOW))
+    document = committed_document(tmp_path / "dashboard")
+    everyone = sorted(f"{number:X}" for number in range(1_050_000))
+    for (entry,) in (document["weekly"]["events"], document["monthly"]["events"]):
+        assert (entry["actual_attended"], entry["attendee_user_ids"]) == (1_050_000, everyone)
 
-    job.publication.export_document(str(tmp_path / "document"))
-    document = read_document(tmp_path / "document")
-    for section, key, id_list, expected in [
-        (document["weekly"]["events"], "target_id", "attendee_user_ids", users),
-        (document["monthly"]["events"], "target_id", "attendee_user_ids", users),
-        (document["monthly"]["students"], "user_id", "attended_event_ids", events),
-    ]:
-        parts = [entry[id_list] for entry in section if entry[key] == section[0][key]]
-        assert sorted(one for part in parts for one in part) == expected
-        assert max(map(len, parts)) < 20
+
+def values_of(value, path=""):
+    """The rows that `daily_run_document` gives for a JSON value."""
+    if isinstance(value, (dict, list)) and value:
+        items = value.items() if isinstance(value, dict) else enumerate(value)
+        return [row for key, inner in items for row in values_of(inner, f"{path}/{key}")]
+    if isinstance(value, (int, float)):
+        return [(path, "number", None, float(value))]
+    kind = {str: "string", list: "array", dict: "object"}.get(type(value), "null")
+    return [(path, kind, value if kind == "string" else None, None)]
+
+
+def test_a_document_in_parts_is_read_back_value_by_value(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(nested_document, "PART_BYTES", 5000)
+    monkeypatch.setattr(dashboards, "scratch_folder", lambda _: str(tmp_path))
+    values = dashboards.daily_run_document(spark, odd_dir)
+    document = committed_document(tmp_path / "dashboard")
+    assert len(list(tmp_path.glob("dashboard/data/*/document/part-*"))) > 3
+    assert_rows(values, values_of(document))
+
+    week, _ = brute_force.daily_run(odd_dir, NOW)
+    ranked = [entry[0] for entry in week["students"]]
+    assert [entry["user_id"] for entry in document["student_leaderboard"]] == ranked
 
 
 def test_the_month_is_carried_until_its_publish_is_damaged(spark, tmp_path):
@@ -183,13 +205,15 @@ def test_a_run_that_stops_between_its_writes_shows_nothing(spark, tmp_path, monk
 
 
 @pytest.mark.parametrize("damage", ["missing", "not parquet"])
-def test_a_failing_lookup_publishes_without_labels(spark, tmp_path, damage):
+def test_an_unreadable_lookup_table_costs_only_its_own_names(spark, tmp_path, damage):
+    write_tables(tmp_path, {"app_users": [("u", "Uma", "Ray")], "campus_events": []})
     if damage == "not parquet":
-        for table in ("app_users", "campus_events", "feed_posts"):
-            (tmp_path / f"{table}.parquet").write_text("made up for the test")
+        (tmp_path / "feed_posts.parquet").write_text("made up for the test")
     job = DailyJob(spark, str(tmp_path / "out"), lookups=str(tmp_path))
     job.run(NOW + DAY, segments=bucket_with(tmp_path / "bucket", *likes(1)))
-    assert rows_of(overview(job.publication.read()).select("label")) == [(None,)] * 5
+    labels = overview(job.publication.read()).select("label").dropna()
+    assert_rows(labels, [("Uma Ray (u)",), ("Post (p)",), ("Post (p)",)])
+    assert job.publication.manifest()["unreadable_lookups"] == ["feed_posts"]
 
 
 def test_logs_without_actions_publish_nothing(spark, tmp_path):
@@ -204,6 +228,9 @@ def test_only_old_actions_publish_empty_sections_and_store_nothing(spark, tmp_pa
     job = DailyJob(spark, str(tmp_path / "out"))
     job.run(NOW, segments=bucket_with(tmp_path / "bucket", *likes(1, at=NOW - WEEK - 1)))
     assert [s["entries"] for s in job.publication.manifest()["sections"].values()] == [0] * 7
+    values = document_values.flatten(job.publication.document_lines())
+    assert_rows(values, values_of(committed_document(tmp_path / "out/dashboard")))
+    assert job.expired() == []
     assert job.store.summaries() == []
 
 
