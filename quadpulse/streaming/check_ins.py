@@ -1,6 +1,6 @@
 """Live tables of check-ins."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadpulse.functions.actions import is_type, present
-from quadpulse.functions.calendar import DAY
+from quadpulse.functions.calendar import DAY, period_number
 from quadpulse.schemas import LONG, TEXT, record
 from quadpulse.streaming.live_table import AppendedTable
 from quadpulse.vocabulary import CHECK_IN, RSVP
 
 # A check-in belongs to the RSVPs made up to this many seconds before it.
 MAX_LEAD = 14 * DAY
+# The scans of one student and event are spread over this many keys, each with a copy of the RSVPs.
+SCAN_SALTS = 4
 
 
-def first_scans(actions: DataFrame, *within: str) -> DataFrame:
-    """One scan for each event and student, and for each value of the `within` columns.
+def first_scans(actions: DataFrame, *within: str, carry: Sequence[str] = ()) -> DataFrame:
+    """One scan for each event, student and value of the `within` columns, with those to `carry`.
 
     A stream's `dropDuplicates` combines nothing before its shuffle, so the repeats of a stuck
     scanner would all meet in one task. They are thinned out where they are read.
@@ -32,7 +34,8 @@ def first_scans(actions: DataFrame, *within: str) -> DataFrame:
             yield batch.take(firsts["row_min"].to_numpy())
 
     scans = actions.where(is_type(CHECK_IN) & present("target_id", "user_id"))
-    return scans.mapInArrow(thin_out, scans.schema).dropDuplicates(keys)
+    needed = scans.select(*keys, *carry)
+    return needed.mapInArrow(thin_out, needed.schema).dropDuplicates(keys)
 
 
 class FirstCheckIns(AppendedTable):
@@ -42,7 +45,7 @@ class FirstCheckIns(AppendedTable):
     event_types = (CHECK_IN,)
 
     def new_rows(self, actions: DataFrame) -> DataFrame:
-        return first_scans(actions)
+        return first_scans(actions, carry=["arrival_no", "server_timestamp"])
 
 
 class RsvpMatches(AppendedTable):
@@ -54,18 +57,25 @@ class RsvpMatches(AppendedTable):
     event_types = (RSVP, CHECK_IN)
 
     def new_rows(self, actions: DataFrame) -> DataFrame:
+        """Rows meet only within a period of MAX_LEAD; an RSVP waits in its own and in the next."""
+
         def side(event_type: str, name: str) -> DataFrame:
             complete = present("target_id", "user_id", "server_timestamp")
             return actions.where(is_type(event_type) & complete).select(
                 "target_id",
                 "user_id",
+                period_number(MAX_LEAD).alias("period"),
                 F.col("arrival_no").alias(f"{name}_arrival"),
                 F.col("server_timestamp").alias(f"{name}_time"),
             )
 
+        salt = F.pmod(F.hash("scan_arrival"), F.lit(SCAN_SALTS))
+        scans = side(CHECK_IN, "scan").withColumn("salt", salt)
         return (
             side(RSVP, "rsvp")
-            .join(side(CHECK_IN, "scan"), ["target_id", "user_id"])
+            .withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+            .withColumn("salt", F.explode(F.lit(list(range(SCAN_SALTS)))))
+            .join(scans, ["target_id", "user_id", "period", "salt"])
             .withColumn("lead_seconds", F.try_subtract("scan_time", "rsvp_time"))
             .where(F.col("lead_seconds").between(0, MAX_LEAD))
         )

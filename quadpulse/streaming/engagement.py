@@ -54,7 +54,8 @@ class StudentScores(PeriodicTable):
         day, groups = calendar.day_number(), ("period", *self.keys)
         named = actions.where(present("user_id")).withColumn("week_key", calendar.week_key(day))
         dated = self.in_periods(named, calendar.start_of(calendar.monday_of(day), DAY), WEEK)
-        attendances = first_scans(dated, "period").select(*groups, F.lit(1).alias("attended"))
+        scans = first_scans(dated, "period", carry=["week_key"])
+        attendances = scans.select(*groups, F.lit(1).alias("attended"))
         return (
             dated.unionByName(attendances, allowMissingColumns=True)
             .groupBy(*groups)
@@ -92,8 +93,10 @@ class EventTurnout(UpdatedTable):
         # An anonymous scan is no attendance, but it does put its event into the table.
         anonymous_scan = is_type(words.CHECK_IN) & ~present("user_id")
         others = actions.where(present("target_id") & (is_type(words.RSVP) | anonymous_scan))
+        scans = first_scans(actions, carry=["event_type"])
         return (
-            others.union(first_scans(actions))
+            others.select(scans.columns)
+            .union(scans)
             .groupBy("target_id")
             .agg(
                 count_type(words.RSVP).alias("total_rsvps"),

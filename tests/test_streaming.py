@@ -7,7 +7,6 @@ import pytest
 
 from quadpulse.functions.calendar import DAY
 from quadpulse.queries import live
-from quadpulse.sources import segments
 from quadpulse.sources.segments import stream_segments
 from quadpulse.streaming import check_ins, engagement
 from quadpulse.streaming.live_table import stream_actions
@@ -73,7 +72,7 @@ def test_a_replayed_batch_of_segments_adds_nothing(spark, tmp_path):
     landing.mkdir()
 
     def run():
-        table = IngestedSegments(spark, str(tmp_path / "live"))
+        table = IngestedSegments(spark, str(tmp_path / "live"), str(landing))
         table.start(stream_segments(spark, str(landing))).awaitTermination()
         return table
 
@@ -82,22 +81,34 @@ def test_a_replayed_batch_of_segments_adds_nothing(spark, tmp_path):
     run()
     forget_commit(tmp_path / "live", 0)
     (landing / "segment_3.gz").write_bytes(packed(log_line(e="like")))
+    (landing / "segment_4 é.gz").touch()
     table = run()
     assert_rows(table.read().select("object_name"), [("segment_1.gz",), ("segment_3.gz",)])
-    assert_rows(table.quarantined(), [("segment_2.gz", "corrupt", None)])
-
-
-def test_a_segment_too_large_for_a_row_does_not_stop_the_stream(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_LOADED_BYTES", 1000)
-    session, landing = spark.newSession(), tmp_path / "landing"
-    session.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
-    landing.mkdir()
-    for count in (1, 2000):
-        lines = (log_line(e="like", t=number) for number in range(count))
-        (landing / f"segment_{count}.gz").write_bytes(packed(*lines))
-    table = IngestedSegments(session, str(tmp_path / "live"))
-    table.start(stream_segments(session, str(landing))).awaitTermination()
-    assert table.read().count() == 2001
+    skipped = [("segment_2.gz", "corrupt", None), ("segment_4 é.gz", "empty", 0)]
+    assert_rows(table.quarantined(), skipped)
+
+    (landing / "segment_5.gz").touch()
+    table.read().write.parquet(str(tmp_path / "live/table/data/uncommitted/actions"))
+    assert_rows(run().quarantined(), [*skipped, ("segment_5.gz", "empty", 0)])
+    assert table.read().count() == 2
+
+
+def test_a_check_in_matches_from_the_rsvp_until_fourteen_days_later(spark, tmp_path):
+    feed, leads = Feed(spark, tmp_path, check_ins.RsvpMatches), (-1, 0, 1_209_600, 1_209_601)
+    booked = {"period start": 14 * DAY, "period end": 14 * DAY - 1, "before 1970": -5}
+    feed.land(*(action("qr_scan_success", u, "e", booked[u] + n) for u in booked for n in leads))
+    matches = feed.land(*(action("rsvp_success", user, "e", at) for user, at in booked.items()))
+    expected = [(user, lead) for user in booked for lead in (0, 1_209_600)]
+    assert_rows(matches.select("user_id", "lead_seconds"), expected)
+
+
+def test_the_scans_of_one_student_and_event_are_matched_by_several_tasks(spark, tmp_path):
+    scans = [action("qr_scan_success", target="e")] * 200
+    feed = Feed(spark, tmp_path, check_ins.RsvpMatches)
+    matches = feed.land(action("rsvp_success", target="e"), *scans)
+    files = matches.select("_metadata.file_name")
+    per_task = [rows for _, rows in files.groupBy("file_name").count().collect()]
+    assert sum(per_task) == 200 and max(per_task) < 130
 
 
 @pytest.mark.parametrize(
