@@ -11,52 +11,55 @@ from pyspark.sql import functions as F
 
 from quadpulse.operators import skew
 from quadpulse.operators.ranking import top_places
+from quadpulse.operators.regulars import best_through_regulars
 from quadpulse.sources.scratch import scratch_table
 
-# A student at more events than this is a regular. Any beyond the busiest MAX_REGULARS are
-# treated like other students, which costs time but changes no result.
+# A student at more events than this is a regular. It decides the work, never the result.
 REGULAR_EVENTS = 128
-MAX_REGULARS = 1024
 
 
 def closest_audiences(pairs: DataFrame, partners: int = 5, min_shared: int = 2) -> DataFrame:
     """For each `target_id` of distinct `pairs` with a `user_id`, its most similar other targets.
 
-    Ordinary students bring up the pairs of their few events. Regulars don't: among events with
-    the same regulars, only the smallest can be anyone's best partners on the strength of
-    regulars alone, so only those are brought up. Each event carries its short list of
-    regulars, from which their part of every overlap is added exactly.
+    Ordinary students bring up the pairs of their few events, and the best of those set a bar for
+    each event. Regulars bring up no pairs: they are searched only for the events that could still
+    reach their bar through regulars alone, and each search gives back only its best.
     """
     stored = scratch_table(pairs)
-    regulars = _regulars(stored)
-    is_regular = F.col("user_id").isin(regulars)
-    number = F.array_position(F.lit(regulars).cast("array<string>"), F.col("user_id"))
+    busy = stored.groupBy("user_id").count().where(F.col("count") > REGULAR_EVENTS)
+    numbered = busy.orderBy("count").withColumn("regular", F.monotonically_increasing_id())
+    marked = stored.join(scratch_table(numbered.drop("count")), "user_id", "left")
     events = scratch_table(
-        stored.groupBy("target_id").agg(
-            F.count("*").alias("size"),
-            F.sort_array(F.collect_list(F.when(is_regular, number))).alias("regulars"),
+        marked.groupBy("target_id").agg(
+            F.count("*").alias("size"), F.sort_array(F.collect_list("regular")).alias("regulars")
         )
     )
-    candidates = _shared_students(stored.where(~is_regular), min_shared - len(regulars))
-    if len(regulars) >= min_shared:
-        through_regulars = _smallest_with_same_regulars(events, partners, min_shared)
-        candidates = (
-            candidates.unionByName(through_regulars.withColumn("shared", F.lit(0)))
-            .groupBy("target_id", "other_id")
-            .agg(F.max("shared").alias("shared"))
-        )
-    others = events.toDF("other_id", "other_size", "other_regulars")
+
+    def best(scored: DataFrame) -> DataFrame:
+        order = [F.desc("jaccard"), F.desc("shared"), "other_id"]
+        placed = top_places(scored, "target_id", order, partners)
+        return placed.select("target_id", "place", "other_id", "shared", "jaccard")
+
     shared = F.col("shared") + F.size(F.array_intersect("regulars", "other_regulars"))
-    scored = (
-        candidates.join(others, "other_id")
+    known = scratch_table(
+        _shared_students(marked.where(F.col("regular").isNull()).drop("regular"))
+        .join(events.toDF("other_id", "other_size", "other_regulars"), "other_id")
         .join(events, "target_id")
         .withColumn("shared", shared)
         .where(F.col("shared") >= min_shared)
         .withColumn("jaccard", _jaccard())
+        .transform(best)
+    )
+    bars = known.where(F.col("place") == partners).selectExpr("target_id", "jaccard AS bar")
+    with_bars = events.join(bars, "target_id", "left").fillna({"bar": 0.0})
+    # A pair that also shares ordinary students is undercounted by the search. It is either known
+    # with its full count, or beaten by enough pairs that are.
+    return best(
+        best_through_regulars(with_bars, partners, min_shared)
+        .unionByName(known.drop("place"))
+        .groupBy("target_id", "other_id")
+        .agg(F.max("shared").alias("shared"), F.max("jaccard").alias("jaccard"))
     )
-    order = [F.desc("jaccard"), F.desc("shared"), "other_id"]
-    best = top_places(scored, "target_id", order, partners)
-    return best.select("target_id", "place", "other_id", "shared", "jaccard")
 
 
 def similar_posts(
@@ -108,12 +111,7 @@ def _jaccard() -> Column:
     return F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
 
 
-def _regulars(pairs: DataFrame) -> list[str]:
-    busy = pairs.groupBy("user_id").count().where(F.col("count") > REGULAR_EVENTS)
-    return [row.user_id for row in busy.orderBy(F.desc("count"), "user_id").take(MAX_REGULARS)]
-
-
-def _shared_students(pairs: DataFrame, at_least: int) -> DataFrame:
+def _shared_students(pairs: DataFrame) -> DataFrame:
     """`target_id`, `other_id` and `shared`, counted once and then listed in both directions."""
     mirrored = F.struct(F.col("other_id").alias("target_id"), F.col("target_id").alias("other_id"))
     return (
@@ -121,25 +119,10 @@ def _shared_students(pairs: DataFrame, at_least: int) -> DataFrame:
         .where(F.col("target_id") < F.col("other_id"))
         .groupBy("target_id", "other_id")
         .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= at_least)
         .select(F.inline(F.array(F.struct("target_id", "other_id"), mirrored)), "shared")
     )
 
 
-def _smallest_with_same_regulars(events: DataFrame, partners: int, min_shared: int) -> DataFrame:
-    """Pair events with the smallest events of each set of regulars that overlaps their own."""
-    eligible = events.where(F.size("regulars") >= min_shared)
-    # One more than needed, since an event is not its own partner.
-    smallest = top_places(eligible, "regulars", ["size", "target_id"], partners + 1)
-    regular = F.explode("regulars").alias("regular")
-    return (
-        eligible.select("target_id", regular)
-        .join(smallest.select(F.col("target_id").alias("other_id"), regular), "regular")
-        .where(F.col("target_id") != F.col("other_id"))
-        .drop("regular")
-    )
-
-
 def _ranked_likers(likes: DataFrame, min_likers: int) -> DataFrame:
     """`user_id`, `target_id`, the post's `size`, and its `likers_left` from this one on.
 

@@ -6,9 +6,10 @@ from itertools import permutations
 
 import pytest
 
-from quadpulse.operators import graphs, similarity
+from quadpulse.operators import graphs, regulars, similarity
 from quadpulse.queries import content
 from quadpulse.schemas import TEXT, record
+from quadpulse.sources.scratch import scratch_table
 from quadpulse.sources.tables import small_table
 from tests import brute_force
 from tests.helpers import assert_rows, read_rows
@@ -65,6 +66,15 @@ def overlaps(pairs):
     ]
 
 
+def closest_five(pairs, min_shared):
+    expected, places = [], Counter()
+    for a, b, shared, jaccard in sorted(overlaps(pairs), key=lambda o: (-o[3], -o[2], o[1])):
+        if shared >= min_shared and places[a] < 5:
+            places[a] += 1
+            expected.append((a, places[a], b, shared, jaccard))
+    return expected
+
+
 def test_communities(spark, data_dir):
     expected = expected_communities(attendances(data_dir))
     assert_rows(content.attendance_communities(spark, data_dir), expected)
@@ -111,22 +121,36 @@ def test_influence(spark, data_dir):
     assert_rows(content.author_influence(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("most_regulars", "min_shared"), [(1, 2), (3, 2), (100, 2), (100, 1)])
+@pytest.mark.parametrize(("regular_from", "min_shared"), [(0, 2), (3, 2), (6, 1), (1000, 2)])
 def test_students_who_are_everywhere_change_no_overlap(
-    spark, monkeypatch, most_regulars, min_shared
+    spark, monkeypatch, regular_from, min_shared
 ):
-    monkeypatch.setattr(similarity, "REGULAR_EVENTS", 6)
-    monkeypatch.setattr(similarity, "MAX_REGULARS", most_regulars)
+    monkeypatch.setattr(similarity, "REGULAR_EVENTS", regular_from)
+    monkeypatch.setattr(regulars, "BLOCK_EVENTS", 25)
     pairs = random_pairs(5, users=60, targets=80, count=200)
     for user, step in {"all": 1, "all too": 1, "half": 2, "third": 3}.items():
         pairs |= {(user, str(event)) for event in range(0, 90, step)}
-    expected, places = [], Counter()
-    for a, b, shared, jaccard in sorted(overlaps(pairs), key=lambda o: (-o[3], -o[2], o[1])):
-        if shared >= min_shared and places[a] < 5:
-            places[a] += 1
-            expected.append((a, places[a], b, shared, jaccard))
     found = similarity.closest_audiences(pair_table(spark, pairs), min_shared=min_shared)
-    assert_rows(found, expected)
+    assert_rows(found, closest_five(pairs, min_shared))
+
+
+def test_regulars_at_different_events_bring_up_candidates_in_proportion(spark, monkeypatch):
+    candidates = []
+
+    def counted(*arguments):
+        found = scratch_table(regulars.best_through_regulars(*arguments))
+        candidates.append(found.count())
+        return found
+
+    monkeypatch.setattr(similarity, "best_through_regulars", counted)
+    for events in (500, 1000):
+        rng = random.Random(events)
+        pairs = {(f"r{n}", str(e)) for n in range(40) for e in range(events) if rng.random() < 0.33}
+        pairs |= random_pairs(7, users=events, targets=events, count=3 * events)
+        found = similarity.closest_audiences(pair_table(spark, pairs))
+        if events == 500:
+            assert_rows(found, closest_five(pairs, min_shared=2))
+    assert candidates[1] < min(2.3 * candidates[0], 1000 * 999 / 15)
 
 
 @pytest.mark.usefixtures("tiny_pieces")
