@@ -5,6 +5,7 @@ earlier rows the outcome is already known, so they train the model that scores t
 Nothing from the cutoff onwards is read.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml.functions import array_to_vector
@@ -14,10 +15,9 @@ from pyspark.sql import functions as F
 
 from quadpulse.functions.calendar import DAY
 
-HORIZON_DAYS = 14
+log = logging.getLogger(__name__)
 
-# With fewer examples than this, features would be fitted to noise; the mean outcome is used.
-MIN_EXAMPLES = 20
+HORIZON_DAYS = 14
 REGULARIZATION = 0.003
 
 
@@ -40,7 +40,8 @@ def fit_probability(rows: DataFrame, features: Mapping[str, Column], outcome: Co
     """A logistic regression of a boolean outcome on the `training` rows, as an expression."""
     examples = _examples(rows, features, outcome)
     count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-    if count < MIN_EXAMPLES or positives in (0, count):
+    if positives in (0, count):
+        log.warning("No model fits %d examples with one outcome; predicting its share", count)
         return F.lit((positives + 1) / (count + 2))
     return 1 / (1 + F.exp(-_fit(examples, features, "binomial")))
 
@@ -55,7 +56,8 @@ def fit_value(
     examples, label = _examples(rows, features, outcome - baseline), F.col("label")
     figures = examples.agg(F.count("*"), F.percentile_approx(label, 0.5), F.std(label))
     count, median, spread = figures.first()
-    if count < MIN_EXAMPLES or spread < 1e-9:
+    if count < 2 or spread < 1e-9:
+        log.warning("No model fits %d examples that don't vary; predicting the baseline", count)
         return baseline + (median or 0.0)
     weighted = examples.withColumn("weight", 1 / (1 + ((label - median) / spread) ** 2))
     return baseline + _fit(weighted, features, "gaussian")

@@ -1,71 +1,57 @@
-"""A Markov model of visits: each action type leads to the next with the observed frequencies."""
+"""A Markov model of visits: each action type leads to the next with the observed frequencies.
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+Clients can send any text as a type, so the chain is a table of moves of any size. A pass replaces
+each move by the moves that go on from its end, which doubles the steps that a move stands for.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadpulse.functions.actions import present, total
+from quadpulse.functions.actions import total
 from quadpulse.operators.sequences import steps
 from quadpulse.operators.skew import join_totals
-from quadpulse.schemas import DOUBLE, TEXT, record
 from quadpulse.sources.scratch import IterationState, scratch_table
-from quadpulse.sources.tables import small_table
 from quadpulse.vocabulary import RSVP
 
-# A chain with up to this many different moves is solved as one small linear system. Clients
-# can send any text as a type, though, so a larger chain is iterated on the cluster.
-MAX_DIRECT_MOVES = 2500
 TOLERANCE = 1e-13
 
 
 def goal_probability(actions: DataFrame, goal: str = RSVP) -> DataFrame:
     """For each action type, its `actions` and the `probability` that the visit reaches `goal`."""
-    counts = scratch_table(steps(actions).groupBy("from_type", "to_type").count())
-    types = counts.groupBy("from_type").agg(F.sum("count").alias("actions"))
-    moves = (
-        join_totals(counts, types, "from_type")
-        .where(present("to_type") & (F.col("from_type") != goal))
-        .select("from_type", "to_type", (F.col("count") / F.col("actions")).alias("chance"))
+    start, end, count = F.col("from_type"), F.col("to_type"), F.col("count")
+    counts = scratch_table(steps(actions).groupBy(start, end).count())
+    types = counts.groupBy(start).agg(
+        F.sum(count).alias("actions"),
+        total(F.when(start == end, count)).alias("repeats"),
+        F.count_if(start != end).alias("ways_on"),
     )
-    few = moves.take(MAX_DIRECT_MOVES + 1)
-    if len(few) <= MAX_DIRECT_MOVES:
-        schema = record(from_type=TEXT, probability=DOUBLE)
-        solved = small_table(actions.sparkSession, _solve(few, goal).items(), schema)
-    else:
-        solved = _iterate(scratch_table(moves), goal)
-    probability = F.when(F.col("from_type") == goal, 1.0).otherwise(F.zeroifnull("probability"))
-    return types.join(solved, "from_type", "left").select(
-        F.col("from_type").alias("event_type"), "actions", probability.alias("probability")
+    # Repeating a type only delays leaving it, so the repeats are left out of its chances.
+    chance = (count / (F.col("actions") - F.col("repeats"))).alias("chance")
+    leaving = join_totals(counts, types, "from_type").where((start != end) & (start != goal))
+    ends = types.select(start.alias("to_type"), "ways_on")
+    moves = join_totals(leaving.select(start, end, chance), ends, "to_type")
+
+    # Stray types are bypassed first. That adds no moves, and keeps them from all being linked.
+    moves = _bypass(moves, (end != goal) & (F.col("ways_on") <= 1))
+    to_goal = _bypass(moves, end != goal).where(end == goal)
+    probability = F.when(start == goal, 1.0).otherwise(F.least(F.zeroifnull("chance"), F.lit(1.0)))
+    return types.join(to_goal, "from_type", "left").select(
+        start.alias("event_type"), "actions", probability.alias("probability")
     )
 
 
-def _solve(moves: list[Row], goal: str) -> dict[str, float]:
-    """Solve p = Qp + b over the types that can reach the goal; all others have exactly 0."""
-    reaching = {goal}
-    while found := {move.from_type for move in moves if move.to_type in reaching} - reaching:
-        reaching |= found
-    index = {name: number for number, name in enumerate(sorted(reaching))}
-    system = np.identity(len(index))
-    for from_type, to_type, chance in moves:
-        if to_type in index:
-            system[index[from_type], index[to_type]] -= chance
-    at_goal = np.array([name == goal for name in index], dtype=float)
-    return dict(zip(index, np.linalg.solve(system, at_goal).clip(0, 1).tolist()))
-
-
-def _iterate(moves: DataFrame, goal: str) -> DataFrame:
-    """Add the chance of reaching the goal in exactly 1, 2, 3... moves until it dies away."""
-    direct = moves.where(F.col("to_type") == goal).select(
-        "from_type", F.col("chance").alias("probability"), F.col("chance").alias("gain")
-    )
-    state, gain = IterationState(total("gain")), F.col("chance") * F.col("gain")
-    known = state.advance(direct)
+def _bypass(moves: DataFrame, goes_on: Column) -> DataFrame:
+    """Follow the moves that go on until their chances have died away, as every visit ends."""
+    state = IterationState(total(F.when(goes_on, F.col("chance"))))
+    moves = state.advance(moves)
     while state.figure > TOLERANCE:
-        gains = known.select(F.col("from_type").alias("to_type"), "gain")
-        known = state.advance(
-            known.withColumn("gain", F.lit(0.0))
-            .union(moves.join(gains, "to_type").select("from_type", gain, gain))
-            .groupBy("from_type")
-            .agg(F.sum("probability").alias("probability"), F.sum("gain").alias("gain"))
+        first = moves.where(goes_on).selectExpr("from_type", "to_type AS via", "chance AS so_far")
+        longer = first.join(moves.withColumnRenamed("from_type", "via"), "via")
+        moves = state.advance(
+            longer.withColumn("chance", F.col("so_far") * F.col("chance"))
+            .select(moves.columns)
+            .union(moves.where(~goes_on))
+            .groupBy("from_type", "to_type", "ways_on")
+            .agg(F.sum("chance").alias("chance"))
         )
-    return known.drop("gain")
+    return moves

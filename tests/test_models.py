@@ -12,6 +12,7 @@ from quadpulse.models import abuse, class_year, clusters, forecasts, paths, reco
 from quadpulse.queries import estimates
 from quadpulse.queries.defaults import NOW
 from quadpulse.queries.estimates import CUTOFF
+from quadpulse.sources.scratch import IterationState
 from quadpulse.sources.tables import read_actions
 from quadpulse.vocabulary import CLASS_YEARS
 from tests import brute_force
@@ -213,12 +214,33 @@ def test_path_probabilities(spark, data_dir):
     assert_rows(estimates.rsvp_path_probability(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("most_direct_moves", [0, 100])
-def test_both_solvers_give_dead_ends_exactly_zero(spark, monkeypatch, most_direct_moves):
-    monkeypatch.setattr(paths, "MAX_DIRECT_MOVES", most_direct_moves)
+def test_dead_ends_have_exactly_zero(spark):
     visits = ["a a b rsvp_success c", "b c", "c d c d", *["a"] * 30]
     steps = [action(kind, f"u{n}") for n, visit in enumerate(visits) for kind in visit.split()]
     actions = action_table(spark, steps)
     found = paths.goal_probability(actions)
     assert_rows(found, expected_path_probabilities([row.asDict() for row in actions.collect()]))
     assert_rows(found.where("probability = 0").select("event_type"), [("c",), ("d",)])
+
+
+def test_a_long_chain_with_a_sticky_type_takes_few_passes(spark, monkeypatch):
+    sizes, advance = [], IterationState.advance
+
+    def counted(state, rows):
+        stored = advance(state, rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(IterationState, "advance", counted)
+    chain, strays = [f"step {n}" for n in range(2600)], [f"stray {n}" for n in range(300)]
+    visits = [
+        [*chain, *["sticky"] * 1000, "rsvp_success"],
+        ["sticky"] * 1000,
+        [*(kind for stray in strays for kind in ("hub", stray)), "hub", "rsvp_success"],
+        *[["hub"]] * 3,
+    ]
+    steps = [action(kind, f"u{n}") for n, visit in enumerate(visits) for kind in visit]
+    expected = [(kind, 1, 0.5) for kind in chain] + [(kind, 1, 0.25) for kind in strays]
+    expected += [("sticky", 2000, 0.5), ("hub", 304, 0.25), ("rsvp_success", 2, 1.0)]
+    assert_rows(paths.goal_probability(action_table(spark, steps)), expected)
+    assert len(sizes) <= 30 and max(sizes) < 4000
