@@ -13,7 +13,17 @@ from quadpulse.plans import ingest, summaries
 from quadpulse.plans.catch_up import catch_up
 from quadpulse.plans.daily import DailyJob
 from quadpulse.plans.daily_counts import DailyCounts
-from quadpulse.queries import content, dashboards, estimates, live, logs, results, students, usage
+from quadpulse.queries import (
+    content,
+    dashboards,
+    estimates,
+    live,
+    logs,
+    results,
+    students,
+    upkeep,
+    usage,
+)
 from quadpulse.session import build_session
 from quadpulse.sources import segments, synthetic
 from quadpulse.sources.scratch import clear_scratch
@@ -29,7 +39,7 @@ log = logging.getLogger(__name__)
 
 QUERIES = {
     name: function
-    for module in (content, dashboards, estimates, live, logs, results, students, usage)
+    for module in (content, dashboards, estimates, live, logs, results, students, upkeep, usage)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -86,7 +96,7 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
-    """Write the published dashboard as the ordered parts of one JSON document."""
+    """Write a copy of the published dashboard's nested JSON document."""
     DailyJob(spark, args.output).publication.export_document(args.to)
 
 
@@ -99,8 +109,7 @@ def _expired(spark: SparkSession, args: Arguments) -> None:
     """List the unused folders that earlier runs left in an output folder or an updated table."""
     unused = []
     if args.output:
-        job = DailyJob(spark, args.output)
-        unused += job.store.expired() + job.publication.expired()
+        unused += DailyJob(spark, args.output).expired()
     if args.store:
         unused += expired_versions(spark, f"{args.store}/table")
     for folder in unused:
@@ -130,6 +139,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         if not args.lookups:
             raise ValueError(f"{args.table} needs --lookups")
         options["events"] = read_table(spark, args.lookups, "campus_events")
+    if kind is IngestedSegments:
+        options["landing"] = args.landing
     if args.max_delay is not None:
         if not issubclass(kind, PeriodicTable):
             raise ValueError(f"{args.table} has no periods for --max-delay to close")

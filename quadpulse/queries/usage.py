@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quadpulse.functions.calendar import DAY, WEEK, run_time
-from quadpulse.operators import activity, audits, sequences
+from quadpulse.operators import activity, audits, sequences, traffic
 from quadpulse.queries.defaults import NOW
 from quadpulse.sources.summary_catalog import WEEKS_KEPT
 from quadpulse.sources.tables import read_actions
@@ -24,6 +24,16 @@ def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.activity_cube(read_actions(spark, data_dir))
 
 
+def traffic_alerts(spark: SparkSession, data_dir: str, now: int = NOW) -> DataFrame:
+    """Each family's actions per hour against their usual level, to spot lost logs and floods."""
+    return traffic.alerts(read_actions(spark, data_dir), now)
+
+
+def peak_concurrent_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most students in the app at once in each hour, to size the servers by."""
+    return traffic.hourly_peaks(read_actions(spark, data_dir))
+
+
 def app_session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length and the number of actions of each app session."""
     return sequences.app_sessions(read_actions(spark, data_dir))

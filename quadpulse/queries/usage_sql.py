@@ -1,7 +1,7 @@
 """DuckDB statements of the usage queries."""
 
 from quadpulse.queries.defaults import NOW
-from quadpulse.queries.shared_sql import ISO_WEEK, TIMED_USER_ACTIONS, UTC_DATE, WEEK_AGO
+from quadpulse.queries.shared_sql import FAMILY, ISO_WEEK, TIMED_USER_ACTIONS, UTC_DATE, WEEK_AGO
 
 _TIMELINE = "PARTITION BY user_id ORDER BY server_timestamp, arrival_no"
 
@@ -118,3 +118,38 @@ WHERE target_id IS NOT NULL
   AND event_type IN ('view_post', 'like', 'view_comments', 'view_event', 'rsvp_success')
 GROUP BY target_id, event_type
 """
+
+TRAFFIC_ALERTS = f"""
+WITH hours AS (
+    SELECT floor(server_timestamp / 3600)::BIGINT * 3600 AS hour_start, {FAMILY} AS family,
+           count(*) AS actions
+    FROM app_actions WHERE server_timestamp IS NOT NULL GROUP BY ALL
+), wanted AS (
+    SELECT DISTINCT hour_start + 86400 * unnest(range(8)) AS hour_start, family FROM hours
+), levels AS (
+    SELECT w.hour_start, w.family, max(coalesce(h.actions, 0)) FILTER (back = 0) AS actions,
+           (median(coalesce(h.actions, 0)) FILTER (back > 0))::BIGINT AS baseline
+    FROM (SELECT *, unnest(range(8)) AS back FROM wanted WHERE hour_start < {NOW}) w
+    LEFT JOIN hours h ON h.family = w.family AND h.hour_start = w.hour_start - 86400 * back
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN actions >= 2 * baseline + 20 THEN 'spike'
+               WHEN baseline >= 2 * actions + 20 THEN 'drop' ELSE 'normal' END AS status
+FROM levels WHERE actions > 0 OR baseline > 0
+"""
+
+PEAK_CONCURRENT_STUDENTS = f"""
+WITH spans AS (
+    SELECT server_timestamp AS since,
+           lead(server_timestamp) OVER (PARTITION BY user_id ORDER BY server_timestamp) AS next
+    FROM ({TIMED_USER_ACTIONS})
+), online AS (
+    SELECT moment, count(*) AS users
+    FROM (SELECT unnest(range(since, if(next - since <= 1800, next, since + 1))) AS moment
+          FROM spans)
+    GROUP BY moment
+)
+SELECT floor(moment / 3600)::BIGINT * 3600 AS hour_start, max(users) AS peak_users,
+       first(moment ORDER BY users DESC, moment) AS peak_at, sum(users)::BIGINT AS user_seconds
+FROM online GROUP BY hour_start
+"""

@@ -61,6 +61,12 @@ class SummaryStore:
         """The rows that the monthly rollups read, by family."""
         return self.read(month_summaries(self.summaries()))
 
+    def read_disk(self) -> dict[str, DataFrame]:
+        """The rows of all files that are on disk, whether the store holds them or not."""
+        written = map(self._snapshots.partitions, self._snapshots.data_folders())
+        named = (item for partitions in written for item in partitions.items())
+        return self.read([Summary(*name.split("_", 1), (), folder) for name, folder in named])
+
     def stage(self, rows: DataFrame, name: Column) -> dict[str, str]:
         """Write rows into one folder per `name`, in a single job, without making them visible."""
         folder = self._snapshots.new_folder()

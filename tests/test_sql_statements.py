@@ -18,6 +18,8 @@ from quadpulse.queries import (
     results_sql,
     students,
     students_sql,
+    upkeep,
+    upkeep_sql,
     usage,
     usage_sql,
 )
@@ -62,6 +64,10 @@ STATEMENTS = {
     students.leaderboard_movement: students_sql.LEADERBOARD_MOVEMENT,
     students.score_distribution: students_sql.SCORE_DISTRIBUTION,
     students.class_year_history: students_sql.CLASS_YEAR_HISTORY,
+    upkeep.erase_departed_students: upkeep_sql.ERASE_DEPARTED_STUDENTS,
+    upkeep.attendance_reconciliation: upkeep_sql.ATTENDANCE_RECONCILIATION,
+    usage.traffic_alerts: usage_sql.TRAFFIC_ALERTS,
+    usage.peak_concurrent_students: usage_sql.PEAK_CONCURRENT_STUDENTS,
     usage.active_users: usage_sql.ACTIVE_USERS,
     usage.cohort_retention: usage_sql.COHORT_RETENTION,
     usage.activity_cube: usage_sql.ACTIVITY_CUBE,
