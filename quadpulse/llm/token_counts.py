@@ -104,7 +104,7 @@ class _TokenCounter:
             lengths = self._remembered(batch.vocabulary).to_numpy()[batch.codes]
             firsts = batch.bounds[:-1][begins_text]
             openings = batch.vocabulary.take(batch.codes[firsts]).to_pylist()
-            indented = [place for place, piece in enumerate(openings) if piece[0].isspace()]
+            indented = [place for place, piece in enumerate(openings) if piece[0] in self._spaces]
             lengths[firsts[indented]] = self._lengths([openings[place] for place in indented])
             counts[rows] += fold(lengths, batch.bounds)
         return pa.array(counts)
@@ -127,7 +127,7 @@ class _TokenCounter:
 
     def _lengths_inside_text(self, pieces: pa.Array) -> pa.Array:
         texts = pieces.to_pylist()
-        follows = [text[0].isspace() for text in texts]
+        follows = [text[0] in self._spaces for text in texts]
         anchored = [self._anchor + text if inner else text for inner, text in zip(follows, texts)]
         anchor_lengths = np.array(follows, np.int32) * self._lengths([self._anchor])
         return pa.array(self._lengths(anchored) - anchor_lengths)
