@@ -22,7 +22,6 @@ from quadpulse.llm import characters, words
 from quadpulse.llm.arrays import bounds_of, fold, lists, owners, places_within, scramble, spans
 from quadpulse.llm.sides import binary_labels
 from quadpulse.llm.tasks import Batches, from_text, map_batches, text_portions, whole_text
-from quadpulse.operators.ranking import top_places
 from quadpulse.sources.scratch import scratch_table
 
 _VERDICT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
@@ -76,10 +75,13 @@ def fit(
     Without toxic examples the model flags nothing.
     """
     known = scratch_table(binary_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi"))
-    drawn = top_places(known, "label", [F.xxhash64("doc_id"), "doc_id"], max_examples)
+    clean, toxic = (
+        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+        for label in (0, 1)
+    )
     examples = scratch_table(
         docs.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
+        .join(F.broadcast(clean.union(toxic)), "doc_id")
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"), "label")
         .agg(F.max(whole_text()).alias("text"))
     )
@@ -107,8 +109,9 @@ def with_scores(
     A sentence ends with a closing mark or a line. Those that reach `min_sentence_score` are
     listed with `start`, `end` (code points from 0, the end excluded) and their own `score`.
 
-    A null or empty text scores 0. Every row is kept, whether repeated or without an id; other
-    columns pass through, but for those that have the names of the two new ones.
+    A null or empty text scores 0, and a very long one is scored whole. Every row is kept, whether
+    repeated or without an id, so an empty table stays empty. Other columns pass through, but for
+    those that have the names of the two new ones.
     """
     spark = docs.sparkSession
     verdict = from_text(spark, lambda texts: model.judge(texts, min_sentence_score), _VERDICT)
