@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, with one vantage-point tree per shard.
 
-Shards of vectors and blocks of queries are both of bounded size and dealt by a hash of the id, so
+Shards of vectors and blocks of queries are both of bounded bytes and dealt by a hash of the id, so
 no group of copies makes a task large, and nothing is broadcast. A task searches one tree for one
 block; only its `k` best per query go on to be merged.
 
@@ -24,6 +24,11 @@ from quadpulse.operators.ranking import top_places
 from quadpulse.sources.scratch import scratch_table
 
 _TREES = "shard long, vec_id long, embedding array<double>, place long, radius double"
+# The components of all vectors in a shard, and in a block of queries. Every shard meets every
+# block, so both are as large as a task can hold.
+_SHARD_VALUES, _BLOCK_VALUES = 1 << 22, 1 << 20
+# Shards are made smaller to give every core one, but not smaller than this.
+_LEAST_SHARD_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -32,17 +37,22 @@ class Index:
 
     trees: DataFrame
     shards: int
+    width: int
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 8192) -> Index:
-    """Index every vector, in shards of about `shard_rows`."""
-    shards = vectors.count() // shard_rows + 1
+def build_index(vectors: DataFrame, shard_rows: int | None = None) -> Index:
+    """Index every vector, in shards of about `shard_rows`; by default of as many as fit a task."""
+    count, width = vectors.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
+    per_core = count // vectors.sparkSession.sparkContext.defaultParallelism + 1
+    fitting = min(max(per_core, _LEAST_SHARD_ROWS), _SHARD_VALUES // (width or 1) + 1)
+    shards = count // (shard_rows or fitting) + 1
     dealt = _usable(vectors).select(_deal(shards).alias("shard"), "*")
-    return Index(scratch_table(map_groups(dealt, ["shard"], ["vec_id"], _plant, _TREES)), shards)
+    trees = map_groups(dealt, ["shard"], ["vec_id"], _plant, _TREES)
+    return Index(scratch_table(trees), shards, width or 1)
 
 
 def search(
-    index: Index, queries: DataFrame, k: int = 20, relax: float = 1.5, block_rows: int = 2048
+    index: Index, queries: DataFrame, k: int = 20, relax: float = 1.5, block_rows: int | None = None
 ) -> DataFrame:
     """For each query, the `k` vectors found with the largest inner product, other than its own.
 
@@ -51,7 +61,7 @@ def search(
     """
     if k < 1 or relax < 1:
         raise ValueError("k and relax must be at least 1")
-    blocks = queries.count() // block_rows + 1
+    blocks = queries.count() // (block_rows or _BLOCK_VALUES // (index.width + 4 * k) + 1) + 1
     trees = index.trees.withColumn("block", _every(blocks))
     asked = _usable(queries).withColumn("block", _deal(blocks))
     tasks = trees.unionByName(asked.withColumn("shard", _every(index.shards)), True)

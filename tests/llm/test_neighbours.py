@@ -58,7 +58,7 @@ def test_empty_tables_give_no_neighbours(spark):
     for indexed, asked in ((nothing, one), (one, nothing), (one, one)):
         assert neighbours.search(neighbours.build_index(indexed), asked).collect() == []
     with pytest.raises(ValueError, match="at least 1"):
-        neighbours.search(neighbours.Index(nothing, 1), one, relax=0.5)
+        neighbours.search(neighbours.Index(nothing, 1, 1), one, relax=0.5)
 
 
 def test_the_query_finds_what_brute_force_finds(spark, large_dir):
