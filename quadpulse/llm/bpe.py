@@ -4,7 +4,8 @@ The tokenizer file's own normaliser and split pattern make the words; `merge_tab
 Texts never leave their task, and a worker encodes a word once for as long as it remembers it.
 
 All three functions give one row for each row, repeated or without an id, with its `doc_id`; other
-columns are left out. A null or empty text has no ids, and null or no ids give an empty text.
+columns are left out, and an empty table stays empty. A null or empty text has no ids, null or no
+ids give an empty text, and a very long text is never truncated.
 """
 
 import json

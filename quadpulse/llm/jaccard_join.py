@@ -39,8 +39,9 @@ def similarity_classes(
     is found with a probability of at least `recall`, and a closer one almost surely.
 
     Words are split at white space and put in lower case; a text of fewer than `width` words is one
-    shingle. A null, empty or blank text links with nothing. A repeated id gives one row, for one
-    of its texts, and rows without an id give none. Other columns are ignored.
+    shingle, and a very long one is compared whole. A null, empty or blank text links with nothing.
+    A repeated id gives one row, for its text with the most shingles; rows without an id give none,
+    and neither does an empty table. Other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")

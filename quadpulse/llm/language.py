@@ -75,9 +75,10 @@ def identify(
     votes that a wider prior is worth. `text_language` is what the text alone would have given.
     An item is accepted if it has letters and a known language of at least `min_confidence`.
 
-    A null or empty text gets the language of its other evidence, and is never accepted. Ties go
-    to "und", then to the first language by name. Each row gives one row, and votes, whether
-    repeated or not. Only the columns in `keep` pass through.
+    A null or empty text gets the language of its other evidence, and is never accepted; a very
+    long one is read whole. Ties go to "und", then to the first language by name. Each row gives
+    one row and votes, whether repeated or not, and an empty table gives none. Only the columns in
+    `keep` pass through.
     """
     languages = model.languages
     evidence = scratch_table(_evidence(items, model, keep))

@@ -27,8 +27,9 @@ def drop_repeated_lines(
 
     Returns every row, with the remaining lines as `text`. `with_counts` adds `n_lines` before
     dropping and `n_dropped`, in place of any columns of those names; all others pass through.
-    A null or empty text is one empty line. Rows that share a `doc_id` count as one document,
-    as do all rows without one, and each is cleaned on its own.
+    A null or empty text is one empty line, and a very long one is treated whole. Rows that share
+    a `doc_id` count as one document, as do all rows without one, and each is cleaned on its own.
+    An empty table stays empty.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     lines = scratch_table(_hashed_lines(rows, min_length))

@@ -26,7 +26,8 @@ def bucket_batches(
     `padded_length`, `padding`, `batch_id` (from 0, without gaps) and `slot` in the batch.
 
     A document with a null count or no tokens keeps one row, without bucket or batch. Repeated
-    rows and rows without an id are packed like any other. Other columns are left out.
+    rows and rows without an id are packed like any other. Other columns are left out, and an
+    empty table gives an empty plan.
     """
     if not (0 < max_length <= token_budget and buckets > 0):
         raise ValueError("there must be a bucket, and the budget must hold the longest sequence")

@@ -67,7 +67,8 @@ class QualityModel:
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add `statistics`, the transformed values of STATISTICS for each whole `text`.
 
-    A null or empty text has finite values too. Every row is kept, with its other columns.
+    Null, empty and very long texts have finite values too, and so get a score. Every row is kept,
+    repeated or without an id, with its other columns; an empty table stays empty.
     """
     spark = docs.sparkSession
     values = from_text(spark, lambda texts: rows_as_lists(text_statistics(texts)), "array<double>")
@@ -93,7 +94,10 @@ def fit(
 
 
 def with_scores(described: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, the probability that a row is good; it replaces a column of that name."""
+    """Add `score`, the probability that a row is good, in place of any column of that name.
+
+    Equal texts have exactly equal scores.
+    """
 
     def probability(statistics: pa.Array) -> pa.Array:
         return pa.array(np.exp(-np.logaddexp(0, -model.log_odds(_matrix(statistics)))))

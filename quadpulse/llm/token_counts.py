@@ -40,8 +40,9 @@ def count_tokens(
     process has to see it. No special tokens are added, and nothing is truncated or padded. A
     tokenizer whose tokens run from a word into the white space after it is refused.
 
-    Null and empty texts count 0. Every row is kept, whether repeated or without an id; other
-    columns pass through, but for those that have the names of the two new ones.
+    Null and empty texts count 0, and very long ones are counted exactly. Every row is kept,
+    whether repeated or without an id, so an empty table stays empty. Other columns pass through,
+    but for those that have the names of the two new ones.
     """
     path = Path(tokenizer_path)
     settings = path.read_bytes(), path.suffix == ".model", batch_bytes
