@@ -1,10 +1,12 @@
 """From raw documents to a plan of training batches, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables, from
-which the two classifiers learn. A stage's result is written as Parquet below
-`spark.checkpoint.dir` and read again by the next, so a lost executor costs only its own tasks.
+which the two classifiers learn. A stage's result is written as Parquet to a shared folder and
+read again by the next, so a lost executor costs only its own tasks.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,10 @@ from quadpulse.llm.packing import bucket_batches
 from quadpulse.llm.queries import BYTE_TOKENIZER, read_documents, read_labels
 from quadpulse.llm.token_counts import count_tokens
 from quadpulse.llm.tokenizer_files import tokenizer_file
-from quadpulse.sources.scratch import scratch_table
+from quadpulse.session import build_session
+from quadpulse.sources import folders
+from quadpulse.sources.scratch import clear_scratch, scratch_folder
+from quadpulse.sources.tables import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +67,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, and return the last one's result."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents`, and return the last one's result.
+
+    With `output`, each stage's table is kept there under the stage's name. Without it, each is a
+    scratch table that is removed once the next stage has read it.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = f"{output}/{name}" if output else scratch_folder(spark)
+        with clear_scratch(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folder)
+        if previous and not output:
+            folders.remove_if_own(spark, previous)
+        previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder of input tables")
+    parser.add_argument("--to", required=True, help="a new folder for the stages' tables")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.to)
