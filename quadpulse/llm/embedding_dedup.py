@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadpulse.llm.arrays import bounds_of, lists
-from quadpulse.llm.linking import Comparison, fold_copies, link_in_groups, unfold_copies
+from quadpulse.llm.linking import (
+    Comparison,
+    block_among,
+    fold_copies,
+    link_in_groups,
+    unfold_copies,
+)
 from quadpulse.llm.sides import stored_with, uniform
 from quadpulse.llm.tasks import add_up, arrow_function
 from quadpulse.llm.vectors import as_matrix, inner_products, one_per_id, row_blocks, unit
@@ -21,8 +27,8 @@ from quadpulse.sources.scratch import scratch_table
 
 # Centroids are broadcast, so all of them together have at most this many components.
 MAX_CENTROID_VALUES = 1 << 24
-# They are fitted on about this many vectors per cell.
-SAMPLE_PER_CELL = 64
+# By default a cell has about this many vectors, and centroids are fitted on this many per cell.
+CELL_ROWS, SAMPLE_PER_CELL = 512, 64
 # A matrix product leaves a cosine this close to the threshold in doubt.
 _DOUBT = 1e-12
 
@@ -38,14 +44,13 @@ def near_duplicates(
     """Link vectors whose cosine is at least `threshold`, and keep one of each linked group.
 
     Returns per vector: `vec_id`, `n_links`, `component_id` (the lowest id that links lead to) and
-    `kept`. `cells` defaults to the root of the number of vectors, which balances assigning them
-    against comparing them. Of two linked vectors, one is within half their distance of the border
-    between their cells; a vector visits cells within `reach` times that. So a reach of 1 finds
-    every link, and a smaller one misses only pairs that lie nearly square across a border.
+    `kept`. Of two linked vectors, one is within half their distance of the border between their
+    cells; a vector visits cells within `reach` times that. So a reach of 1 finds every link, and
+    a smaller one misses only pairs that lie nearly square across a border.
 
     Vectors that are null or zero, or hold null or non-finite components, link with nothing. A
     repeated id gives one row, and rows without an id give none. Shorter vectors continue with
-    zeros. Other columns are ignored.
+    zeros. Other columns are ignored, and an empty table stays empty.
     """
     halves = (F.xxhash64(F.lit(seed), "embedding") for seed in range(2))
     by_id = one_per_id(vectors).toDF("node", "embedding")
@@ -55,16 +60,13 @@ def near_duplicates(
         F.count("*"),
         F.max(F.size("embedding")),
     )
-    cells = min(cells or math.isqrt(count), MAX_CENTROID_VALUES // (width or 1))
+    cells = min(cells or math.ceil(count / CELL_ROWS), MAX_CENTROID_VALUES // (width or 1))
     sample = folded.where(uniform("node") * count < SAMPLE_PER_CELL * cells)
     centroids = spherical_k_means(sample, cells, width or 1, iterations)
 
     margin = reach * math.sqrt(2 - 2 * threshold) / 2
     placed = scratch_table(_with_cells(folded.drop("fingerprint"), centroids, margin))
-    members = placed.withColumn("group", F.explode("cells"))
-    sized = members.join(F.broadcast(members.groupBy("group").count()), "group")
-    linked = link_in_groups(sized, F.col("count") / block_rows, partial(_comparer, threshold))
-    return unfold_copies(items, folded, linked).select(
+    return unfold_copies(items, folded, _link_in_cells(placed, threshold, block_rows)).select(
         F.col("node").alias("vec_id"),
         "n_links",
         F.col("root").alias("component_id"),
@@ -114,6 +116,23 @@ def _with_cells(vectors: DataFrame, centroids: np.ndarray, margin: float) -> Dat
     return vectors.withColumn("cells", cells("embedding"))
 
 
+def _link_in_cells(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """A cell's first blocks hold its own vectors. Its visitors meet only those, not each other."""
+    members = placed.withColumn("group", F.explode("cells"))
+    at_home, own, visiting = F.col("group") == F.col("cells")[0], F.col("own"), F.col("visiting")
+    blocks = members.groupBy("group").agg(
+        F.ceil(F.count_if(at_home) / block_rows).alias("own"),
+        F.ceil(F.count_if(~at_home) / block_rows).alias("visiting"),
+    )
+    return link_in_groups(
+        # One row per centroid.
+        members.join(F.broadcast(blocks.where(own > 0)), "group"),
+        block=F.when(at_home, block_among(own)).otherwise(own + block_among(visiting)),
+        partners=F.when(at_home, own + visiting).otherwise(own),
+        comparer=partial(_comparer, threshold),
+    )
+
+
 def _comparer(threshold: float, batch: pa.RecordBatch) -> Comparison:
     points, group = unit(as_matrix(batch["embedding"])), batch["group"].to_numpy()
     sizes, cells = batch["cells"].value_lengths().to_numpy(), batch["cells"].flatten().to_numpy()

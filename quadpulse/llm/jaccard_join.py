@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from quadpulse.llm import shingles
 from quadpulse.llm.arrays import bounds_of, fold, scramble
 from quadpulse.llm.chosen_paths import ChosenPaths
-from quadpulse.llm.linking import Comparison, fold_copies, link_in_groups, unfold_copies
+from quadpulse.llm.linking import (
+    Comparison,
+    block_among,
+    fold_copies,
+    link_in_groups,
+    unfold_copies,
+)
 from quadpulse.llm.sides import join_side
 from quadpulse.llm.tasks import from_text, text_portions, whole_text
 from quadpulse.operators.skew import join_totals
@@ -56,12 +62,16 @@ def similarity_classes(
 
     groups = ChosenPaths(threshold, recall, bucket_limit).groups(sets)
     grouped = groups.withColumnRenamed("root", "group").join(sets, "node")
-    blocks = F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_SHINGLES).alias("blocks")
-    sized = join_totals(grouped, grouped.groupBy("group").agg(blocks), "group")
+    needed = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_SHINGLES))
+    sized = join_totals(grouped, grouped.groupBy("group").agg(needed.alias("blocks")), "group")
     candidates = join_side(sized.select("node", "text_hash", "copies", "group", "blocks"))
     members = texts.join(candidates, ["node", "text_hash"]).dropDuplicates(["node"])
-    comparer = partial(_comparer, threshold, width)
-    linked = link_in_groups(members.withColumn("text", whole_text()), F.col("blocks"), comparer)
+    linked = link_in_groups(
+        members.withColumn("text", whole_text()),
+        block=block_among(F.col("blocks")),
+        partners=F.col("blocks"),
+        comparer=partial(_comparer, threshold, width),
+    )
     return unfold_copies(items, sets, linked).select(
         F.col("node").alias("doc_id"),
         F.col("root").alias("class_id"),

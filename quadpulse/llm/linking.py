@@ -31,20 +31,25 @@ def fold_copies(items: DataFrame) -> DataFrame:
     return folded.select("fingerprint", "lowest.*", "copies")
 
 
+def block_among(blocks: Column) -> Column:
+    """Deal nodes evenly into so many blocks."""
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
 def link_in_groups(
-    members: DataFrame, blocks: Column, comparer: Callable[[pa.RecordBatch], Comparison]
+    members: DataFrame,
+    block: Column,
+    partners: Column,
+    comparer: Callable[[pa.RecordBatch], Comparison],
 ) -> DataFrame:
-    """Compare all members of each `group`; give each linked `node` its `links` and its `root`.
+    """Compare the members of each `group`; give each linked `node` its `links` and its `root`.
 
-    Members have `node`, `copies` and whatever `comparer` reads. `blocks` is the number of blocks
-    for the member's group. A link counts as often as the node at its other end has copies.
+    Members have `node`, `copies` and whatever `comparer` reads. Each is in one `block` of its
+    group, which meets the first `partners` blocks. A link counts as often as the node at its
+    other end has copies.
     """
-    count = F.greatest(F.ceil(blocks), F.lit(1))
-    paired = members.select(
-        "*",
-        F.pmod(F.xxhash64("node"), count).alias("block"),
-        F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("partner"),
-    )
+    partner = F.explode(F.sequence(F.lit(0).cast("long"), partners - 1))
+    paired = members.select("*", block.alias("block"), partner.alias("partner"))
     tiles = paired.withColumns(
         {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     )

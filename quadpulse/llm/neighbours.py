@@ -23,7 +23,6 @@ from quadpulse.llm.vectors import as_matrix, one_per_id
 from quadpulse.operators.ranking import top_places
 from quadpulse.sources.scratch import scratch_table
 
-_TREES = "shard long, vec_id long, embedding array<double>, place long, radius double"
 # The components of all vectors in a shard, and in a block of queries. Every shard meets every
 # block, so both are as large as a task can hold.
 _SHARD_VALUES, _BLOCK_VALUES = 1 << 22, 1 << 20
@@ -47,7 +46,8 @@ def build_index(vectors: DataFrame, shard_rows: int | None = None) -> Index:
     fitting = min(max(per_core, _LEAST_SHARD_ROWS), _SHARD_VALUES // (width or 1) + 1)
     shards = count // (shard_rows or fitting) + 1
     dealt = _usable(vectors).select(_deal(shards).alias("shard"), "*")
-    trees = map_groups(dealt, ["shard"], ["vec_id"], _plant, _TREES)
+    schema = ", ".join([*map(" ".join, dealt.dtypes), "place long", "radius double"])
+    trees = map_groups(dealt, ["shard"], ["vec_id"], _plant, schema)
     return Index(scratch_table(trees), shards, width or 1)
 
 

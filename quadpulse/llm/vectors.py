@@ -11,12 +11,14 @@ _PRODUCTS_AT_ONCE = 1 << 21
 
 
 def one_per_id(vectors: DataFrame) -> DataFrame:
-    """`vec_id` with its `embedding` in double precision, which is null unless it is usable.
+    """`vec_id` with its `embedding`, which is null unless it is usable.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, is not usable.
     An id that occurs several times has its least usable vector. Rows without an id are left out.
     """
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is shuffled as it is, and widened only inside tasks.
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     return (
         vectors.where(F.col("vec_id").isNotNull())
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
@@ -25,7 +27,7 @@ def one_per_id(vectors: DataFrame) -> DataFrame:
 
 
 def as_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
-    """One row per vector; one that is shorter than the others continues with zeros."""
+    """One row of doubles per vector; one that is shorter than the others continues with zeros."""
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), width or lengths.max()))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()

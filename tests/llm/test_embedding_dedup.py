@@ -19,7 +19,7 @@ def test_a_reach_of_one_finds_every_link_across_cells_and_blocks(spark):
     matrix[::3] = matrix[0] / np.linalg.norm(matrix[0]) + random.normal(size=(300, 5)) / 10
     matrix[1::30] = matrix[3]
     vectors = embeddings(spark, enumerate(matrix.tolist()))
-    assert_rows(near_duplicates(vectors, reach=1, block_rows=40), brute_force(matrix))
+    assert_rows(near_duplicates(vectors, cells=30, reach=1, block_rows=40), brute_force(matrix))
 
 
 def test_the_default_reach_finds_pairs_near_the_threshold_in_many_dimensions(spark):
@@ -28,7 +28,7 @@ def test_the_default_reach_finds_pairs_near_the_threshold_in_many_dimensions(spa
     matrix = np.vstack([originals, originals + 0.31 * random.normal(size=originals.shape)])
     expected = brute_force(matrix)
     assert 600 < sum(links for _, links, _, _ in expected) < 1800
-    assert_rows(near_duplicates(embeddings(spark, enumerate(matrix.tolist()))), expected)
+    assert_rows(near_duplicates(embeddings(spark, enumerate(matrix.tolist())), cells=44), expected)
 
 
 def test_centroids_are_the_unit_means_of_their_cells(spark):
