@@ -25,10 +25,14 @@ def trailing_days(actions: DataFrame, now: int, days: int = WINDOW_DAYS) -> Data
     return actions.where(timestamp >= (now - days * calendar.DAY) * ticks_per_second)
 
 
-def recent_or_none(actions: DataFrame, now: int) -> DataFrame | None:
-    """`trailing_days`, or None if that is empty. The newest timestamp tells unit and emptiness."""
+def recent_or_none(actions: DataFrame, now: int, newest: int | None = None) -> DataFrame | None:
+    """`trailing_days`, or None if that is empty.
+
+    The `newest` timestamp tells unit and emptiness. It is looked up unless the caller knows it.
+    """
     timestamp, start = F.col("server_timestamp"), now - WINDOW_DAYS * calendar.DAY
-    newest = actions.where(timestamp >= start).agg(F.max(timestamp)).first()[0]
+    if newest is None:
+        newest = actions.where(timestamp >= start).agg(F.max(timestamp)).first()[0]
     if newest is None:
         return None
     if newest > LATEST_SECONDS:

@@ -27,11 +27,11 @@ def with_listed(parsed: DataFrame, names: DataFrame) -> DataFrame:
     return parsed.unionByName(names.withColumn("reason", F.lit("blank")), allowMissingColumns=True)
 
 
-def segment_status(parsed: DataFrame) -> DataFrame:
+def segment_status(parsed: DataFrame, *also: Column) -> DataFrame:
     """Each object's `status` and `line_count`. One broken line is enough to make it not 'ok'."""
     line_count = F.when(_lines_with("corrupt") == 0, F.count("*") - _lines_with("blank"))
     return parsed.groupBy("object_name").agg(
-        _status().alias("status"), line_count.alias("line_count")
+        _status().alias("status"), line_count.alias("line_count"), *also
     )
 
 

@@ -63,11 +63,11 @@ class DailyJob:
         run_folder = self.new_run_folder(time)
 
         with clear_scratch(self.spark):
-            actions, labels = concurrently(
+            (actions, newest), labels = concurrently(
                 self.spark, lambda: self._ingest(now, segments, local_log, run_folder), self._labels
             )
             in_order = actions.withColumn("arrival_no", F.struct("object_name", "line_no"))
-            stored_week = upsert_week(self.store, in_order, now)
+            stored_week = upsert_week(self.store, in_order, now, newest)
             if stored_week is None and actions.isEmpty():
                 log.warning("The logs hold no actions; summaries and dashboard stay as they are")
                 return RunOutcome(run_folder)
@@ -141,7 +141,9 @@ class DailyJob:
         if header is not None:
             self.publication.publish(documents.publishable_entries(parsed), header[0])
 
-    def _ingest(self, now: int, segments: str | None, local_log: str | None, run_folder: str):
+    def _ingest(
+        self, now: int, segments: str | None, local_log: str | None, run_folder: str
+    ) -> ingest.Staged:
         if segments:
             return ingest.stage_segments(ingest.parse_folder(self.spark, segments, now), run_folder)
         return ingest.stage_log(read_log_lines(self.spark, local_log), run_folder)

@@ -4,7 +4,9 @@ Each takes parsed lines and writes below a new `output` folder: the rows to `act
 record to `quarantine`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quadpulse.operators import extra_fields, segment_checks
@@ -17,6 +19,13 @@ from quadpulse.sources.scratch import clear_scratch, scratch_table
 from quadpulse.sources.tables import write_table
 
 
+class Staged(NamedTuple):
+    """Actions in a scratch table, and their newest timestamp, which was noted on the way."""
+
+    actions: DataFrame
+    newest: int | None
+
+
 def decode_log(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """The typed rows of a path of log files, or of a table of `line_no` and `line_text`."""
     lines = read_log_lines(spark, source) if isinstance(source, str) else source
@@ -54,24 +63,28 @@ def check_segments(parsed: DataFrame, output: str) -> DataFrame:
     return stored
 
 
-def stage_log(lines: DataFrame, output: str) -> DataFrame:
-    """Quarantine bad lines, and return the rows of the others from a scratch table."""
-    staged = _stage(parse_lines(lines))
+def stage_log(lines: DataFrame, output: str) -> Staged:
+    """Quarantine bad lines, and stage the rows of the others."""
+    seen = Observation()
+    staged = _stage(parse_lines(lines).observe(seen, _newest()))
     quarantine_lines(staged, output)
-    return decoded_actions(staged)
+    return Staged(decoded_actions(staged), seen.get["newest"])
 
 
-def stage_segments(parsed: DataFrame, output: str, *also: str) -> DataFrame:
-    """Quarantine bad segments whole, and return the rows of the others from a scratch table."""
-    staged = _stage(parsed)
-    skipped = quarantine_segments(segment_checks.segment_status(staged), output)
-    return decoded_actions(staged, *also).join(skipped, "object_name", "left_anti")
+def stage_segments(parsed: DataFrame, output: str, *also: str) -> Staged:
+    """Quarantine bad segments whole, and stage the rows of the others."""
+    staged, seen = _stage(parsed), Observation()
+    of_sound = F.max(F.when(F.col("status") == "ok", F.col("newest"))).alias("newest")
+    statuses = segment_checks.segment_status(staged, _newest()).observe(seen, of_sound)
+    skipped = quarantine_segments(statuses.drop("newest"), output)
+    actions = decoded_actions(staged, *also).join(skipped, "object_name", "left_anti")
+    return Staged(actions, seen.get["newest"])
 
 
 def ingest_segments(parsed: DataFrame, output: str) -> DataFrame:
     """Write and return the typed rows of all sound segments."""
     with clear_scratch(parsed.sparkSession):
-        actions = stage_segments(parsed, output)
+        actions = stage_segments(parsed, output).actions
         return write_table(actions, f"{output}/actions")
 
 
@@ -79,7 +92,7 @@ def unite_segments(parsed: DataFrame, output: str) -> DataFrame:
     """Like `ingest_segments`, with a column per extra field. Returns how filled each column is."""
     with_extras = extra_fields.with_extra_fields(parsed)
     with clear_scratch(parsed.sparkSession):
-        actions = stage_segments(with_extras, output, extra_fields.EXTRAS)
+        actions = stage_segments(with_extras, output, extra_fields.EXTRAS).actions
         _, fill = concurrently(
             parsed.sparkSession,
             lambda: write_table(extra_fields.extras_as_columns(actions), f"{output}/actions"),
@@ -108,6 +121,10 @@ def route_actions(actions: DataFrame, output: str) -> DataFrame:
     return write_table(with_family(actions), f"{output}/actions", partition_by=["family"])
 
 
+def _newest() -> Column:
+    return F.max(F.when(F.col("reason").isNull(), F.col("server_timestamp"))).alias("newest")
+
+
 def _stage(parsed: DataFrame) -> DataFrame:
     """Store parsed lines so that no consumer parses again. Only rejected ones keep their text."""
     text = F.when(F.col("reason").isNotNull(), F.col("line_text"))

@@ -66,13 +66,15 @@ def read_month_tables(
     return tables
 
 
-def upsert_week(store: SummaryStore, actions: DataFrame, now: int) -> str | None:
+def upsert_week(
+    store: SummaryStore, actions: DataFrame, now: int, newest: int | None = None
+) -> str | None:
     """Store the trailing seven days under the week of `now`, and return that week's key.
 
     An empty window more likely means lost logs than an idle campus, so it changes nothing
-    and gives None.
+    and gives None. `newest` is the actions' greatest timestamp, if that is known already.
     """
-    recent = recent_or_none(actions, now)
+    recent = recent_or_none(actions, now, newest)
     if recent is None:
         return None
     week_key = calendar.run_week(calendar.run_time(now))

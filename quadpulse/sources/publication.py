@@ -10,12 +10,14 @@ import logging
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quadpulse.functions.actions import total
 from quadpulse.layout import SECTIONS, Section, entry_schema
 from quadpulse.schemas import LONG, SUMMARIES, TEXT, record
+from quadpulse.session import concurrently
 from quadpulse.sources import folders
 from quadpulse.sources.nested_document import NestedDocument
 from quadpulse.sources.snapshots import Snapshots
@@ -57,20 +59,18 @@ class Publication:
     ) -> None:
         """Write `section`, `place` and JSON `entry` rows, check what was written, and commit."""
         folder = self._snapshots.new_folder()
-        line = F.concat(F.lit('{"place":'), "place", F.lit(","), F.substr("entry", F.lit(2)))
-        lines = entries.sortWithinPartitions("section", "place").select("section", line)
-        lines.write.partitionBy("section").text(self._snapshots.path(folder))
-
-        written = self._snapshots.partitions(folder)
-        sizes = self._audit(folder) if written else {}
-        sections = {
-            s.name: {**sizes.get(s.name, {"entries": 0, "bytes": 0}), "folder": written.get(s.name)}
-            for s in SECTIONS
+        manifest = {
+            "last_updated": last_updated,
+            "unreadable_lookups": list(unreadable_lookups),
+            "sections": self._write_sections(entries, folder),
         }
-        manifest = {"last_updated": last_updated, "sections": sections}
-        manifest["document"] = self._write_document(manifest, f"{folder}/document")
+        _, document = concurrently(
+            self.spark,
+            lambda: self._audit(manifest),
+            lambda: self._write_document(manifest, f"{folder}/document"),
+        )
         self._snapshots.refresh()
-        self._snapshots.commit({**manifest, "unreadable_lookups": list(unreadable_lookups)})
+        self._snapshots.commit({**manifest, "document": document})
 
     def read(self, *sections: Section) -> DataFrame:
         """The entries of some sections, or of all: `section`, `place` and all their fields."""
@@ -110,6 +110,24 @@ class Publication:
             F.concat(F.lit("{"), F.substr("value", F.instr("value", ",") + 1)).alias("entry"),
         )
 
+    def _write_sections(self, entries: DataFrame, folder: str) -> dict[str, dict]:
+        """Write the lines, and return each section's `folder`, `entries` and `bytes`."""
+
+        def size_of(section: Section) -> Column:
+            size = F.when(F.col("section") == section.name, F.octet_length("entry"))
+            return F.array(F.count(size), total(size)).alias(section.name)
+
+        line = F.concat(F.lit('{"place":'), "place", F.lit(","), F.substr("entry", F.lit(2)))
+        sizes = Observation()
+        measured = entries.observe(sizes, *map(size_of, SECTIONS))
+        lines = measured.sortWithinPartitions("section", "place").select("section", line)
+        lines.write.partitionBy("section").text(self._snapshots.path(folder))
+        written = self._snapshots.partitions(folder)
+        return {
+            name: {"folder": written.get(name), "entries": count, "bytes": size}
+            for name, (count, size) in sizes.get.items()
+        }
+
     def _write_document(self, manifest: dict, folder: str) -> list[str]:
         """Write and check the nested document, and return its files in order."""
         document, path = NestedDocument(manifest), self._snapshots.path(folder)
@@ -128,24 +146,13 @@ class Publication:
             return small_table(self.spark, [], schema)
         return self.spark.read.load(paths, file_format, schema, basePath=paths[0].rsplit("/", 1)[0])
 
-    def _audit(self, folder: str) -> dict[str, dict[str, int]]:
-        """The entries and bytes written to each section. All entries must have their keys."""
+    def _audit(self, manifest: dict) -> None:
+        """Every entry that was written must have the keys of its section."""
         missing = F.array_except(_required_keys(), F.json_object_keys("value"))
-        sections = (
-            self.spark.read.schema(record(value=TEXT, section=TEXT))
-            .text(self._snapshots.path(folder))
-            .groupBy("section")
-            .agg(
-                F.count("*").alias("entries"),
-                F.sum(F.octet_length("value")).alias("bytes"),
-                (F.count_if(F.array_size(missing) == 0) == F.count("*")).alias("complete"),
-            )
-            .collect()
-        )
-        broken = sorted(row.section for row in sections if not row.complete)
-        if broken:
+        lines = self._read(manifest, SECTIONS, "text", record(value=TEXT))
+        incomplete = lines.where(~F.array_size(missing).eqNullSafe(0)).select("section").distinct()
+        if broken := sorted(row.section for row in incomplete.collect()):
             raise IncompletePublish(f"entries lack required keys in {', '.join(broken)}")
-        return {row.section: {"entries": row.entries, "bytes": row.bytes} for row in sections}
 
 
 def _required_keys() -> Column:
