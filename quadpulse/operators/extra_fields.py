@@ -10,6 +10,9 @@ from quadpulse.sources.tables import small_table
 
 EXTRAS = "extra_fields"
 
+# Spark can't write a table this wide. A writer that invents keys without end fails the job.
+IMPOSSIBLE_COLUMNS = 100_000
+
 
 def with_extra_fields(parsed: DataFrame) -> DataFrame:
     """Add a map of each line's top-level keys that decoding doesn't use, with values as text."""
@@ -22,7 +25,9 @@ def with_extra_fields(parsed: DataFrame) -> DataFrame:
 def extras_as_columns(rows: DataFrame) -> DataFrame:
     """Give every extra key a text column."""
     found = rows.select(F.explode(F.map_keys(EXTRAS)).alias("key")).distinct()
-    keys = sorted(row.key for row in found.collect())
+    keys = sorted(row.key for row in found.take(IMPOSSIBLE_COLUMNS))
+    if len(keys) == IMPOSSIBLE_COLUMNS:
+        raise ValueError(f"the lines have {IMPOSSIBLE_COLUMNS} or more different top-level keys")
     names = _column_names(keys, taken=rows.columns)
     columns = [F.col(EXTRAS)[key].alias(names[key], metadata={"key": key}) for key in keys]
     return rows.select(*(name for name in rows.columns if name != EXTRAS), *columns)
