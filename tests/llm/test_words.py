@@ -37,7 +37,8 @@ def test_a_memo_asks_once_per_piece_and_stays_right_when_it_overflows():
         return pa.array(map(len, pieces.to_pylist()), pa.int64())
 
     memo = words.Memo(lengths, max_bytes=200)
-    for pieces in (["a", "bb"], ["bb", "ccc", "a"], ["x" * n for n in range(4, 30)], ["a", "x" * 29]):
+    too_many = ["x" * n for n in range(4, 30)]
+    for pieces in (["a", "bb"], ["bb", "ccc", "a"], too_many, ["a", "x" * 29]):
         assert memo(pa.array(pieces, pa.large_string())).to_pylist() == list(map(len, pieces))
     assert (asked.count("a"), asked.count("x" * 29)) == (1, 2)
 
