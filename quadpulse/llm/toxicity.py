@@ -26,6 +26,9 @@ from quadpulse.sources.scratch import scratch_table
 
 _VERDICT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
 _STEM_LENGTHS = (4, 8)
+# The G statistic that chance exceeds once in a thousand times. Weaker features would only let the
+# model learn single documents by heart.
+_LEAST_SURPRISE = 10.83
 _STEPS, _LEARNING_RATE = 400, 0.3
 _LEAST_LOG_ODDS = -16.0
 # The bias is pressed down to this, at which 50,000 plain sentences together still look clean.
@@ -247,8 +250,9 @@ def _leaning_features(examples: DataFrame, sample_sizes: np.ndarray, count: int)
     )
     clean, toxic, chance = F.col("clean"), F.col("toxic"), sample_sizes[1] / sample_sizes.sum()
     share = (toxic + 0.5) / (clean + toxic + 1)
-    surprise = toxic * F.log(share / chance) + clean * F.log((1 - share) / (1 - chance))
-    leaning = counts.where((toxic >= 2) & (toxic / sample_sizes[1] >= 4 * clean / sample_sizes[0]))
+    surprise = 2 * (toxic * F.log(share / chance) + clean * F.log((1 - share) / (1 - chance)))
+    leans = toxic / sample_sizes[1] >= 4 * clean / sample_sizes[0]
+    leaning = counts.where(leans & (surprise > _LEAST_SURPRISE))
     best = leaning.orderBy(surprise.desc(), "feature").limit(count)
     return np.array(sorted(row.feature for row in best.collect()), np.int64)
 
