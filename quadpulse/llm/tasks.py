@@ -16,6 +16,8 @@ from quadpulse.session import shuffle_width
 
 # Working arrays take some tens of times the text that they describe.
 PORTION_BYTES = 2 << 20
+# A batch is held several times over, in the JVM and in Python, outside Spark's memory accounting.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * PORTION_BYTES
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -27,7 +29,7 @@ def whole_text(name: str = "text") -> Column:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
-    _make_importable(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -39,7 +41,7 @@ def arrow_function(
     def compute(values: pa.Array) -> pa.Array:
         return function(values)
 
-    _make_importable(spark)
+    _prepare_workers(spark)
     return F.arrow_udf(compute, result_type)
 
 
@@ -114,8 +116,15 @@ def _whole_groups(batches: Batches, keys: Sequence[str]) -> Batches:
     yield from unfinished
 
 
-def _make_importable(spark: SparkSession) -> None:
-    """Let workers also look for the package where this process found it, as in a checkout."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep Python workers small, unless the session has settings of its own for that.
+
+    They also look for the package where this process found it, as in a checkout.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
+    # With one allocator, Arrow and NumPy reuse what the other has freed.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, root]))
