@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadpulse.llm.arrays import bounds_of, owners, pairs_in_runs, places_within, scramble, unite
+from quadpulse.llm.arrays import bounds_of, owners, places_within, scramble, unite
 from quadpulse.llm.linking import merge_stars
 from quadpulse.llm.shingles import SIGNATURE_LENGTH
 from quadpulse.llm.sides import stored_with, uniform
@@ -26,6 +26,8 @@ from quadpulse.llm.tasks import Batches, map_batches, map_groups
 from quadpulse.operators.skew import join_totals
 from quadpulse.sources.scratch import scratch_table
 
+# One task compares all signatures in a bucket of this size sooner than Spark could split it again.
+BUCKET_LIMIT = 4096
 # Buckets are counted, which takes a shuffle, only after this many splits.
 _SPLITS_PER_LEVEL = 3
 # The first runs are as many as this depth would need; more follow if buckets go deeper.
@@ -36,7 +38,7 @@ _WITNESSES = 32
 
 @dataclass(frozen=True)
 class ChosenPaths:
-    """`bucket_limit` is the size up to which a bucket is searched by brute force."""
+    """`bucket_limit` is the size up to which one task searches a bucket by brute force."""
 
     threshold: float
     recall: float
@@ -151,17 +153,21 @@ class ChosenPaths:
     def _brute_force(self, small: DataFrame, sets: DataFrame) -> DataFrame:
         """Compare all signatures in each bucket, and give the groups that candidates form."""
 
-        def search(batch: pa.RecordBatch, _: list[slice]) -> Batches:
-            tokens, sizes = _tokens(batch), batch["size"].to_numpy()
+        def search(batch: pa.RecordBatch, buckets: list[slice]) -> Batches:
+            # With the largest buckets first, the pairs that are some rows apart all lie in one
+            # leading range, which is compared with a shifted view of itself.
+            counts = np.array([rows.stop - rows.start for rows in buckets])
+            batch = batch.take(np.argsort(-np.repeat(counts, counts), kind="stable"))
+            tokens, sizes = _tokens(batch).T.copy(), batch["size"].to_numpy()
             nodes, places = np.unique(batch["node"].to_numpy(), return_inverse=True)
             roots = np.arange(len(nodes))
-            for one, other in pairs_in_runs(batch["bucket"].to_numpy()):
-                ratio = np.minimum(sizes[one], sizes[other]) / np.maximum(sizes[one], sizes[other])
-                is_open = (ratio >= self.threshold) & (roots[places[one]] != roots[places[other]])
-                one, other = one[is_open], other[is_open]
-                equal = np.count_nonzero(tokens[one] == tokens[other], axis=1)
-                close = equal >= self._least_agreement
-                unite(roots, places[one[close]], places[other[close]])
+            for gap in range(1, counts.max()):
+                end = counts[counts > gap].sum()
+                equal = (tokens[:, : end - gap] == tokens[:, gap:end]).view(np.uint8)
+                one = np.flatnonzero(equal.sum(axis=0, dtype=np.uint8) >= self._least_agreement)
+                ends = sizes[one], sizes[one + gap]
+                one = one[np.minimum(*ends) / np.maximum(*ends) >= self.threshold]
+                unite(roots, places[one], places[one + gap])
             found = pa.record_batch({"node": nodes, "root": nodes[roots]})
             yield found.filter(np.bincount(roots)[roots] > 1)
 

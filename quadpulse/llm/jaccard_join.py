@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quadpulse.llm import shingles
 from quadpulse.llm.arrays import bounds_of, fold, scramble
-from quadpulse.llm.chosen_paths import ChosenPaths
+from quadpulse.llm.chosen_paths import BUCKET_LIMIT, ChosenPaths
 from quadpulse.llm.linking import (
     Comparison,
     block_among,
@@ -35,7 +35,7 @@ def similarity_classes(
     threshold: float = 0.8,
     width: int = 5,
     recall: float = 0.999,
-    bucket_limit: int = 250,
+    bucket_limit: int = BUCKET_LIMIT,
     block_rows: int = 1024,
 ) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have a similarity of `threshold` or more.
