@@ -5,6 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadpulse.functions.json_values import once
 from quadpulse.operators.skew import join_totals
 from quadpulse.sources.scratch import scratch_table
 
@@ -50,7 +51,8 @@ def drop_repeated_lines(
     if with_counts:
         cleaned = cleaned.withField("n_lines", F.size("lines").cast("long"))
         cleaned = cleaned.withField("n_dropped", F.size("dropped").cast("long"))
-    return marked.select(cleaned.alias("row")).select("row.*")
+    # A caller's filter on the text must not take a copy of all this, and split it for every line.
+    return marked.select(once(cleaned).alias("row")).select("row.*")
 
 
 def _lines() -> Column:

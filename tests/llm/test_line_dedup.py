@@ -42,7 +42,10 @@ def test_a_text_of_very_many_lines_is_reassembled_in_order(spark):
     lines = [f"line {n}" for n in range(100_000)]
     docs = documents(spark, ["\n".join(lines), "\n".join(lines[::2])])
     expected = [(0, "\n".join(lines[1::2]), 100_000, 50_000), (1, "", 50_000, 50_000)]
-    assert_rows(drop_repeated_lines(docs, min_documents=2), expected)
+    cleaned = drop_repeated_lines(docs, min_documents=2)
+    assert_rows(cleaned, expected)
+    filtered = cleaned.where("text <> ''")._jdf.queryExecution().optimizedPlan().toString()
+    assert filtered.count("split(") == 1
 
 
 def test_an_empty_table_stays_empty(spark):
