@@ -5,6 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+_BLOCK_VALUES = 1 << 21
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of consecutive segments of these sizes."""
@@ -52,6 +54,12 @@ def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def row_blocks(rows: int, columns: int) -> Iterator[slice]:
+    """Cut a matrix into blocks of whole rows that are small enough to hold."""
+    step = max(_BLOCK_VALUES // max(columns, 1), 1)
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
 def pairs_in_runs(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of all pairs within runs of equal keys, in portions no longer than `keys`."""
     bounds = run_bounds(keys)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadpulse.llm.arrays import bounds_of, lists
+from quadpulse.llm.arrays import bounds_of, lists, row_blocks
 from quadpulse.llm.linking import (
     Comparison,
     block_among,
@@ -22,7 +22,7 @@ from quadpulse.llm.linking import (
 )
 from quadpulse.llm.sides import stored_with, uniform
 from quadpulse.llm.tasks import add_up, arrow_function
-from quadpulse.llm.vectors import as_matrix, inner_products, one_per_id, row_blocks, unit
+from quadpulse.llm.vectors import as_matrix, inner_products, one_per_id, unit
 from quadpulse.sources.scratch import scratch_table
 
 # Centroids are broadcast, so all of them together have at most this many components.

@@ -7,9 +7,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from quadpulse.llm import words
-from quadpulse.llm.arrays import bounds_of, fold, pairs_in_runs, run_bounds, scramble, spans
+from quadpulse.llm.arrays import (
+    bounds_of,
+    fold,
+    pairs_in_runs,
+    row_blocks,
+    run_bounds,
+    scramble,
+    spans,
+)
 from quadpulse.llm.tasks import portions
-from quadpulse.llm.vectors import row_blocks
 
 SIGNATURE_LENGTH = 128
 

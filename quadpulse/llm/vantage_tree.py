@@ -10,7 +10,8 @@ Recommender System Using a Euclidean Transformation for Inner-Product Spaces", 2
 
 import numpy as np
 
-from quadpulse.llm.vectors import inner_products, row_blocks, unit
+from quadpulse.llm.arrays import row_blocks
+from quadpulse.llm.vectors import inner_products, unit
 
 LEAF_SIZE = 128
 # Rounding errors that must never decide: of a cosine, and of a distance derived from one.

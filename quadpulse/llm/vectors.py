@@ -1,13 +1,11 @@
 """Embeddings as matrices."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PRODUCTS_AT_ONCE = 1 << 21
+from quadpulse.llm.arrays import row_blocks
 
 
 def one_per_id(vectors: DataFrame) -> DataFrame:
@@ -51,12 +49,6 @@ def inner_products(left: np.ndarray, right: np.ndarray, one: np.ndarray, other:
     return products
 
 
-def row_blocks(rows: int, columns: int) -> Iterator[slice]:
-    """Cut a matrix into blocks of whole rows that are small enough to hold."""
-    step = max(_PRODUCTS_AT_ONCE // max(columns, 1), 1)
-    return (slice(start, start + step) for start in range(0, rows, step))
-
-
 def _is_usable(vector: Column) -> Column:
     # Spark sorts NaN above infinity.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
