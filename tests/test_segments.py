@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 from codecs import BOM_UTF8
 from collections import Counter
 from unittest.mock import patch
@@ -211,6 +212,13 @@ def test_files_are_streamed_in_chunks_and_come_out_whole(spark, tmp_path, is_sma
     assert sorted(row for row in lines if row.object_name not in corrupt) == sorted(expected)
 
 
+def test_a_file_full_of_partial_chunk_ends_comes_out_unchanged(spark, tmp_path):
+    text = "".join(random.Random(1).choices("\r\r\r\nx", k=600_000)) + "x"
+    (tmp_path / "segment_a.gz").write_bytes(gzip.compress(text.encode(), compresslevel=0))
+    lines = segments.segment_lines(segments.read_segments(spark, str(tmp_path), NOW)).toArrow()
+    assert lines.sort_by("line_no")["line_text"].to_pylist() == text.split("\n")
+
+
 def test_a_large_segment_is_parsed_by_several_tasks_with_right_line_numbers(spark):
     padding = "x" * 1000
     count = 5 * segment_tasks.BLOCK_BYTES // len(padding)
