@@ -18,7 +18,8 @@ from quadpulse.functions.calendar import DAY
 log = logging.getLogger(__name__)
 
 HORIZON_DAYS = 14
-REGULARIZATION = 0.003
+# The ridge penalty: a part that is always there, and one that fades as examples accumulate.
+REGULARIZATION, PRIOR_EXAMPLES = 0.003, 2
 
 
 def as_of_cutoffs(actions: DataFrame, cutoff: int) -> DataFrame:
@@ -43,7 +44,7 @@ def fit_probability(rows: DataFrame, features: Mapping[str, Column], outcome: Co
     if positives in (0, count):
         log.warning("No model fits %d examples with one outcome; predicting its share", count)
         return F.lit((positives + 1) / (count + 2))
-    return 1 / (1 + F.exp(-_fit(examples, features, "binomial")))
+    return 1 / (1 + F.exp(-_fit(examples, count, features, "binomial")))
 
 
 def fit_value(
@@ -60,7 +61,7 @@ def fit_value(
         log.warning("No model fits %d examples that don't vary; predicting the baseline", count)
         return baseline + (median or 0.0)
     weighted = examples.withColumn("weight", 1 / (1 + ((label - median) / spread) ** 2))
-    return baseline + _fit(weighted, features, "gaussian")
+    return baseline + _fit(weighted, count, features, "gaussian")
 
 
 def _examples(rows: DataFrame, features: Mapping[str, Column], outcome: Column) -> DataFrame:
@@ -69,9 +70,10 @@ def _examples(rows: DataFrame, features: Mapping[str, Column], outcome: Column)
     return rows.where("training").withColumns(columns)
 
 
-def _fit(examples: DataFrame, features: Mapping[str, Column], family: str) -> Column:
+def _fit(examples: DataFrame, count: int, features: Mapping[str, Column], family: str) -> Column:
     """The linear predictor. Reweighted least squares needs only a handful of passes."""
-    learner = GeneralizedLinearRegression(family=family, regParam=REGULARIZATION, tol=1e-4)
+    penalty = REGULARIZATION + PRIOR_EXAMPLES / count
+    learner = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-4)
     model = learner.setWeightCol("weight").fit(examples)
     terms = zip(model.coefficients.toArray().tolist(), features.values())
     return sum((feature.cast("double") * weight for weight, feature in terms), model.intercept)
