@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product, with one vantage-point tree per shard.
+"""Nearest neighbours by inner product, with one vantage-point tree per shard.
 
 Shards of vectors and blocks of queries are both of bounded bytes and dealt by a hash of the id, so
 no group of copies makes a task large, and nothing is broadcast. A task searches one tree for one
@@ -52,12 +52,13 @@ def build_index(vectors: DataFrame, shard_rows: int | None = None) -> Index:
 
 
 def search(
-    index: Index, queries: DataFrame, k: int = 20, relax: float = 1.5, block_rows: int | None = None
+    index: Index, queries: DataFrame, k: int = 20, relax: float = 1.0, block_rows: int | None = None
 ) -> DataFrame:
     """For each query, the `k` vectors found with the largest inner product, other than its own.
 
     Returns `query_id`, `rank` from 1, `vec_id` and the exact `score`; ties go to the smaller id.
-    A `relax` of 1 is an exact search, and a larger one skips more of each tree.
+    A `relax` of 1 is an exact search. A larger one skips more of each tree and may miss neighbours,
+    but none whose product beats the k-th one returned by more than that factor.
     """
     if k < 1 or relax < 1:
         raise ValueError("k and relax must be at least 1")

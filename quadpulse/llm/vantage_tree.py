@@ -37,8 +37,9 @@ def build(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Search:
     """The `k` best vectors of a tree for each of a block of queries, other than its own id.
 
-    The triangle inequality bounds a subtree's distance from below. The subtree is skipped if that
-    bound, times `relax`, exceeds the k-th best distance so far; so a factor of 1 is exact.
+    The triangle inequality bounds a subtree's distance from below, and so its products from above.
+    The subtree is skipped if neither its distance nor its product can beat the k-th best so far by
+    the factor `relax`; so a factor of 1 is exact.
     """
 
     def __init__(self, ids, vectors, radii, query_ids, queries, k: int, relax: float):
@@ -62,7 +63,7 @@ class Search:
         return self._query_ids[queries], self._ids[places], scores
 
     def _visit(self, start: int, end: int, active: np.ndarray, bound: np.ndarray, own_leaf: bool):
-        reach = 0 if own_leaf else _distance(self._best_cosines[active, 0]) / self._relax
+        reach = 0 if own_leaf else self._reach(active)
         near = bound <= reach + _DISTANCE_SLACK
         active, bound = active[near], bound[near]
         if end - start <= LEAF_SIZE:
@@ -73,6 +74,16 @@ class Search:
             self._visit(start + 1, middle, active, np.maximum(bound, beyond), own_leaf)
             self._visit(middle, end, active, np.maximum(bound, -beyond), own_leaf)
 
+    def _reach(self, active: np.ndarray) -> np.ndarray:
+        """The distance beyond which each query skips a subtree.
+
+        Beside one long vector, all others are about equally far from a query whatever their
+        products, so a factor on the distance alone would skip the best of them too.
+        """
+        cosines = self._best_cosines[active, 0]
+        better = np.maximum(cosines * self._relax, cosines / self._relax)
+        return np.maximum(_distance(cosines) / self._relax, _distance(better))
+
     def _compare(self, active: np.ndarray, places: np.ndarray) -> None:
         """Update the best cosines, the k-th of them first, and note the pairs that reach it."""
         cosines = self._directions[active] @ self._points[places].T

@@ -44,6 +44,30 @@ def test_a_larger_factor_compares_less_and_finds_less():
     assert recalls[0] == 1 and recalls[1] > 0.95 > recalls[2]
 
 
+@pytest.fixture(params=[slice(1, 2), slice(1, None, 3)], ids=["one_long", "many_long_copies"])
+def uneven_matrix(request):
+    matrix = np.random.default_rng(3).normal(size=(2000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[request.param] = 5 * matrix[1]
+    return matrix
+
+
+def test_long_vectors_hide_no_neighbours_from_the_query(spark, tmp_path, uneven_matrix):
+    by_id = dict(enumerate(uneven_matrix.tolist()))
+    embeddings(spark, by_id.items()).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.nearest_neighbours(spark, str(tmp_path))
+    assert_rows(found, brute_force(by_id, range(0, 2000, 20), 20))
+
+
+def test_a_relaxed_search_keeps_scores_within_its_factor_beside_long_vectors(uneven_matrix):
+    asked = np.arange(0, 2000, 20)
+    order, radii = vantage_tree.build(uneven_matrix)
+    tree = order, uneven_matrix[order], radii
+    _, _, scores = vantage_tree.Search(*tree, asked, uneven_matrix[asked], 20, 1.5).run()
+    exact = [score for *_, score in brute_force(dict(enumerate(uneven_matrix)), asked, 20)]
+    assert (1.5 * scores >= exact).all()
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
     rows = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [2.0, 5.0]), (12, [2.0]), (13, [-1.0, 1.0])]
