@@ -37,7 +37,7 @@ def near_duplicates(
     vectors: DataFrame,
     threshold: float = 0.95,
     cells: int | None = None,
-    reach: float = 0.5,
+    reach: float = 1.0,
     iterations: int = 4,
     block_rows: int = 1024,
 ) -> DataFrame:
@@ -45,8 +45,9 @@ def near_duplicates(
 
     Returns per vector: `vec_id`, `n_links`, `component_id` (the lowest id that links lead to) and
     `kept`. Of two linked vectors, one is within half their distance of the border between their
-    cells; a vector visits cells within `reach` times that. So a reach of 1 finds every link, and
-    a smaller one misses only pairs that lie nearly square across a border.
+    cells; a vector visits cells within `reach` times that. So a reach of 1 finds every link. A
+    smaller one shuffles less, but can miss a pair that crosses a border within `acos(reach)` of its
+    normal (60 degrees at 0.5); the fewer the dimensions, the more pairs do.
 
     Vectors that are null or zero, or hold null or non-finite components, link with nothing. A
     repeated id gives one row, and rows without an id give none. Shorter vectors continue with

@@ -31,6 +31,17 @@ def test_the_default_reach_finds_pairs_near_the_threshold_in_many_dimensions(spa
     assert_rows(near_duplicates(embeddings(spark, enumerate(matrix.tolist())), cells=44), expected)
 
 
+@pytest.mark.parametrize("width", [8, 16])
+def test_the_default_reach_finds_every_pair_near_the_threshold_in_few_dimensions(spark, width):
+    originals, aside = np.random.default_rng(4).normal(size=(2, 1000, width))
+    originals /= np.linalg.norm(originals, axis=1, keepdims=True)
+    aside -= (aside * originals).sum(axis=1, keepdims=True) * originals
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    matrix = np.vstack([originals, 0.952 * originals + np.sqrt(1 - 0.952**2) * aside])
+    vectors = embeddings(spark, enumerate(matrix.tolist()))
+    assert_rows(near_duplicates(vectors, cells=44), brute_force(matrix))
+
+
 def test_centroids_are_the_unit_means_of_their_cells(spark):
     random = np.random.default_rng(3)
     units = np.repeat(np.eye(3), 30, axis=0) + random.normal(size=(90, 3)) / 50
