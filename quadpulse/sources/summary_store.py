@@ -18,7 +18,7 @@ from quadpulse.sources.summary_catalog import (
     read_catalog,
     replaced,
 )
-from quadpulse.sources.tables import read_folders, small_table
+from quadpulse.sources.tables import read_folders, small_table, write_partitions
 
 _LISTING = record(file_name=TEXT, family=TEXT, week_key=TEXT)
 
@@ -70,9 +70,8 @@ class SummaryStore:
     def stage(self, rows: DataFrame, name: Column) -> dict[str, str]:
         """Write rows into one folder per `name`, in a single job, without making them visible."""
         folder = self._snapshots.new_folder()
-        rows.withColumn("summary", name).write.parquet(
-            self._snapshots.path(folder), partitionBy="summary"
-        )
+        named = rows.withColumn("summary", name)
+        write_partitions(named, self._snapshots.path(folder), ["summary"])
         written = self._snapshots.partitions(folder)
         if not written:
             self._snapshots.release([folder])

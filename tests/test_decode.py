@@ -3,6 +3,7 @@
 import json
 import random
 
+import pyarrow as pa
 import pytest
 
 from quadpulse.operators.decode import parse_lines, payload_profile
@@ -94,5 +95,23 @@ def test_each_family_can_be_read_alone(spark, tmp_path):
     assert routed.where("family = 'sessions'").isEmpty()
 
 
+def test_actions_are_routed_as_they_come_and_not_held_back(spark, tmp_path):
+    types = ["like", "rsvp_click", "check_rank", "session_end", "Like"]
+
+    def until_each_family_has_a_file(_):
+        batch = pa.record_batch({"event_type": types * 1000})
+        for _ in range(1000):
+            yield batch
+            if len(list(tmp_path.rglob("part-*"))) == len(types):
+                return
+        raise AssertionError("five million actions were taken, and a family still has no file")
+
+    one_task = spark.range(1, numPartitions=1)
+    actions = one_task.mapInArrow(until_each_family_has_a_file, "event_type string")
+    routed = ingest.route_actions(actions, str(tmp_path))
+    families = ["posts", "events", "feed_ui", "sessions", "other"]
+    assert_rows(routed.distinct(), zip(types, families))
+
+
 def test_rows_without_a_type_column_go_to_the_other_family(spark):
     assert_rows(with_family(spark.range(1)), [(0, "other")])

@@ -1,11 +1,13 @@
 """Commits, removal and scratch space."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from quadpulse.functions.calendar import WEEK
 from quadpulse.operators import monthly
@@ -13,11 +15,12 @@ from quadpulse.plans import summaries
 from quadpulse.plans.daily_counts import DailyCounts
 from quadpulse.queries.defaults import NOW
 from quadpulse.schemas import LONG, TEXT, record
+from quadpulse.session import default_setting
 from quadpulse.sources import folders, scratch, upsert_table
 from quadpulse.sources.publication import IncompletePublish, Publication
 from quadpulse.sources.snapshots import Snapshots
 from quadpulse.sources.summary_store import SummaryStore
-from quadpulse.sources.tables import read_actions, small_table
+from quadpulse.sources.tables import read_actions, small_table, write_table
 from tests.helpers import action, action_table, assert_matches_sql, assert_rows
 
 
@@ -149,6 +152,40 @@ def test_merged_increments_equal_one_pass(spark, odd_dir, tmp_path):
     assert_matches_sql(counts.read(), odd_dir, one_pass)
 
 
+def test_a_task_with_more_partitions_than_open_files_writes_every_row(spark, tmp_path):
+    rows = spark.range(400, numPartitions=1).selectExpr("id", "nullif(id % 40, 0) AS part")
+    stored = write_table(rows, str(tmp_path / "table"), partition_by=["part"])
+    assert_rows(stored, [(n, n % 40 or None) for n in range(400)])
+    assert len(data_files(tmp_path)) == 40
+
+
+def test_a_partitioned_write_leaves_the_session_as_it_was(spark, tmp_path):
+    rows, before = spark.range(4).selectExpr("id", "id % 2 AS part"), spark.conf.getAll
+    write_table(rows, str(tmp_path / "table"), partition_by=["part"])
+    assert spark.conf.getAll == before
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_table(rows, str(tmp_path / "table"), partition_by=["part"])
+    assert spark.conf.getAll == before
+
+
+def test_a_default_setting_lasts_until_the_last_overlapping_block_ends(spark):
+    first, second = (default_setting(spark, "quadpulse.shared", "default") for _ in range(2))
+    with ExitStack() as earlier:
+        earlier.enter_context(first)
+        with second:
+            earlier.close()
+            assert spark.conf.get("quadpulse.shared") == "default"
+    assert spark.conf.get("quadpulse.shared", None) is None
+
+
+def test_a_default_setting_gives_way_to_that_of_the_session(spark):
+    spark.conf.set("quadpulse.chosen", "own")
+    with default_setting(spark, "quadpulse.chosen", "default"):
+        assert spark.conf.get("quadpulse.chosen") == "own"
+    assert spark.conf.get("quadpulse.chosen") == "own"
+    spark.conf.unset("quadpulse.chosen")
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_cleared(spark):
     with scratch.clear_scratch(spark):
         file = Path(scratch.scratch_table(spark.range(3)).inputFiles()[0].removeprefix("file:"))
