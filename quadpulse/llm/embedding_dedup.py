embedding_duplicates: shuffle a vector once per shard of cells

Symptom: Five times the vectors (10,256 to 51,282) took 8.2 times the shuffle and 5.8 times the CPU.
Evidence: Each vector was copied, with its growing list of cells, to every cell whose border it is near: 1,833,137 rows and 236 of the 272 MB shuffled.
Fix: Gather the k-means cells into shards, send a vector to a shard once, and work out its cells there. The larger tiles are compared in bounded portions, screened in single precision and decided in double, so the links are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 318 -> 236 s, shuffle 1.22 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.12 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 3428 -> 880 s, shuffle 50.37 -> 9.14 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.23 GB, longest task 126 -> 14 s, peak JVM execution memory of a task 621 -> 218 MB; with hot keys, at 0.6 GB of input CPU 292 -> 234 s, shuffle 0.85 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -1,10 +1,14 @@
 """Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within them.
 
 A vector lives in the cell of its nearest centroid. Two close vectors on either side of a border
-would never meet, so a vector also visits each cell whose border it is near.
+would never meet, so a vector also visits each cell whose border it is near. The more cells there
+are, the more of them it visits, so cells are gathered into shards: a vector is shuffled to a
+shard once, and only there are its visits to the single cells worked out.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 from quadpulse.llm.arrays import bounds_of, lists, row_blocks
 from quadpulse.llm.linking import (
     Comparison,
+    Pairs,
     block_among,
     fold_copies,
     link_in_groups,
@@ -29,8 +34,46 @@ from quadpulse.sources.scratch import scratch_table
 MAX_CENTROID_VALUES = 1 << 24
 # By default a cell has about this many vectors, and centroids are fitted on this many per cell.
 CELL_ROWS, SAMPLE_PER_CELL = 512, 64
+# A tile holds this many components, but from 2 to `_MAX_SHARD_CELLS` times `block_rows` vectors.
+_TILE_VALUES, _MAX_SHARD_CELLS = 1 << 22, 64
+# Of a tile's visitors, about this many components at a time are widened to double precision.
+_PORTION_VALUES = 1 << 18
 # A matrix product leaves a cosine this close to the threshold in doubt.
 _DOUBT = 1e-12
+# Cosines with two centroids that differ by less than this count as equal.
+_TIE = 1e-9
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Cells that are visited from within `margin` of their borders, in shards of `per_shard`."""
+
+    centroids: np.ndarray
+    margin: float
+    per_shard: int
+
+    def points(self, embeddings: pa.Array) -> np.ndarray:
+        return unit(as_matrix(embeddings, self.centroids.shape[1]))
+
+    def visits(self, homes: np.ndarray, others: np.ndarray, leads: np.ndarray) -> np.ndarray:
+        """Which centroids of `others` each vector visits, given by how much its home `leads`."""
+        apart = np.sqrt(2 + _DOUBT - 2 * self.centroids[homes] @ others.T)
+        return leads <= self.margin * apart + _TIE
+
+    def claims(
+        self, cell: int, guests: np.ndarray, homes: np.ndarray, hosts: np.ndarray
+    ) -> np.ndarray:
+        """Which pairs of `guests` from other `homes` and of its own `hosts` a cell has to count.
+
+        A pair belongs to that of its homes which is nearer its midpoint, or else to the lower.
+        Its other end is then the one nearer the border, and so is sure to visit.
+        """
+        upward = self.centroids[np.maximum(homes, cell)] - self.centroids[np.minimum(homes, cell)]
+        leads = upward @ hosts.T + (upward * guests).sum(axis=1, keepdims=True)
+        guest, host = np.nonzero(np.abs(leads - _TIE) < _DOUBT)
+        leads[guest, host] = inner_products(upward, hosts, guest, host)
+        leads[guest, host] += inner_products(upward, guests, guest, guest)
+        return (leads > _TIE) == (cell > homes[:, None])
 
 
 def near_duplicates(
@@ -61,13 +104,20 @@ def near_duplicates(
         F.count("*"),
         F.max(F.size("embedding")),
     )
-    cells = min(cells or math.ceil(count / CELL_ROWS), MAX_CENTROID_VALUES // (width or 1))
+    width = width or 1
+    cells = min(cells or math.ceil(count / CELL_ROWS), MAX_CENTROID_VALUES // width)
     sample = folded.where(uniform("node") * count < SAMPLE_PER_CELL * cells)
-    centroids = spherical_k_means(sample, cells, width or 1, iterations)
+    centroids = spherical_k_means(sample, cells, width, iterations)
 
     margin = reach * math.sqrt(2 - 2 * threshold) / 2
-    placed = scratch_table(_with_cells(folded.drop("fingerprint"), centroids, margin))
-    return unfold_copies(items, folded, _link_in_cells(placed, threshold, block_rows)).select(
+    tile_rows = min(max(_TILE_VALUES // width, 2 * block_rows), _MAX_SHARD_CELLS * block_rows)
+    # A shard's own vectors fill about a third of a tile, or less if cores would be left idle.
+    per_tile = cells * tile_rows // (3 * count or 1)
+    per_core = math.ceil(cells / vectors.sparkSession.sparkContext.defaultParallelism)
+    layout = _Cells(centroids, margin, max(1, min(per_tile, per_core, _MAX_SHARD_CELLS)))
+    placed = scratch_table(_with_cells(folded.drop("fingerprint"), layout))
+    linked = _link_in_cells(placed, layout, threshold, block_rows, tile_rows)
+    return unfold_copies(items, folded, linked).select(
         F.col("node").alias("vec_id"),
         "n_links",
         F.col("root").alias("component_id"),
@@ -96,67 +146,112 @@ def _sums_by_cell(centroids: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     return sums
 
 
-def _with_cells(vectors: DataFrame, centroids: np.ndarray, margin: float) -> DataFrame:
-    """Add `cells`: first the vector's own, then those whose border is within `margin` of it."""
+def _with_cells(vectors: DataFrame, cells: _Cells) -> DataFrame:
+    """Add the vector's `home` cell, and the `shards` that hold it or a cell that it visits."""
 
-    def cells_of(points: np.ndarray) -> pa.Array:
-        cosines = points @ centroids.T
-        homes = cosines.argmax(axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * centroids[homes] @ centroids.T, 0))
-        near = cosines.max(axis=1, keepdims=True) - cosines <= margin * apart + _DOUBT
-        rows, cells = np.nonzero(near)
-        home_first = np.lexsort((cells != homes[rows], rows))
-        return lists(cells[home_first].astype(np.int32), bounds_of(near.sum(axis=1)))
+    def place(points: np.ndarray) -> pa.Array:
+        cosines = points @ cells.centroids.T
+        homes = cosines.argmax(axis=1).astype(np.int32)
+        near = cells.visits(homes, cells.centroids, cosines.max(axis=1, keepdims=True) - cosines)
+        near = np.logical_or.reduceat(near, np.arange(0, near.shape[1], cells.per_shard), axis=1)
+        shards = lists(np.nonzero(near)[1].astype(np.int32), bounds_of(near.sum(axis=1)))
+        return pa.StructArray.from_arrays([homes, shards], ["home", "shards"])
 
     def assign(embeddings: pa.Array) -> pa.Array:
-        points = unit(as_matrix(embeddings, centroids.shape[1]))
-        blocks = row_blocks(len(points), len(centroids))
-        return pa.concat_arrays([cells_of(points[rows]) for rows in blocks])
+        # Four matrices with a column per centroid are held at a time.
+        blocks = row_blocks(len(embeddings), 4 * len(cells.centroids))
+        return pa.concat_arrays([place(cells.points(embeddings[rows])) for rows in blocks])
 
-    cells = arrow_function(vectors.sparkSession, assign, "array<int>")
-    return vectors.withColumn("cells", cells("embedding"))
+    place_of = arrow_function(vectors.sparkSession, assign, "struct<home:int, shards:array<int>>")
+    return vectors.withColumn("place", place_of("embedding")).select(*vectors.columns, "place.*")
 
 
-def _link_in_cells(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """A cell's first blocks hold its own vectors. Its visitors meet only those, not each other."""
-    members = placed.withColumn("group", F.explode("cells"))
-    at_home, own, visiting = F.col("group") == F.col("cells")[0], F.col("own"), F.col("visiting")
+def _link_in_cells(
+    placed: DataFrame, cells: _Cells, threshold: float, block_rows: int, tile_rows: int
+) -> DataFrame:
+    """A shard's first blocks hold its own vectors. Its visitors meet only those, not each other.
+
+    A block of own vectors takes up to half of a tile, and a block of visitors all the rest. A shard
+    that fits into one tile with all its visitors is a single block.
+    """
+    members = placed.withColumn("group", F.explode("shards")).drop("shards")
+    at_home = F.col("group") == F.floor(F.col("home") / cells.per_shard)
+    residents, half = F.count_if(at_home), F.lit(tile_rows // 2)
+    fits, room = F.count("*") <= tile_rows, tile_rows - F.least(residents, half)
     blocks = members.groupBy("group").agg(
-        F.ceil(F.count_if(at_home) / block_rows).alias("own"),
-        F.ceil(F.count_if(~at_home) / block_rows).alias("visiting"),
+        F.when(fits, 1).otherwise(F.ceil(residents / half)).alias("own"),
+        F.when(fits, 0).otherwise(F.ceil(F.count_if(~at_home) / room)).alias("visiting"),
     )
+    own, visiting = F.col("own"), F.col("visiting")
+    in_own_block = at_home | (visiting == 0)
     return link_in_groups(
-        # One row per centroid.
+        # At most one row per centroid.
         members.join(F.broadcast(blocks.where(own > 0)), "group"),
-        block=F.when(at_home, block_among(own)).otherwise(own + block_among(visiting)),
+        block=F.when(in_own_block, block_among(own)).otherwise(own + block_among(visiting)),
         partners=F.when(at_home, own + visiting).otherwise(own),
-        comparer=partial(_comparer, threshold),
+        comparer=partial(_comparer, cells, threshold, block_rows),
     )
 
 
-def _comparer(threshold: float, batch: pa.RecordBatch) -> Comparison:
-    points, group = unit(as_matrix(batch["embedding"])), batch["group"].to_numpy()
-    sizes, cells = batch["cells"].value_lengths().to_numpy(), batch["cells"].flatten().to_numpy()
-    homes = cells[bounds_of(sizes)[:-1]]
-    visits = np.sort(np.repeat(np.arange(len(batch)), sizes) << 32 | cells)
-
-    def belongs_here(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """A pair that meets at both its homes belongs to the lower of them."""
-        belongs = homes[one] == group[one]
-        rivals = np.flatnonzero(belongs & (homes[other] < homes[one]))
-        return_visits = one[rivals] << 32 | homes[other[rivals]]
-        found = visits.take(np.searchsorted(visits, return_visits), mode="clip")
-        belongs[rivals] = found != return_visits
-        return belongs
-
-    def compare(left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
-        products = points[left] @ points[right].T
-        one, other = np.nonzero(products >= threshold - _DOUBT)
-        cosines = products[one, other]
-        close = np.flatnonzero(cosines < threshold + _DOUBT)
-        cosines[close] = inner_products(points[left], points[right], one[close], other[close])
-        ends = one + left.start, other + right.start
-        linked = (cosines >= threshold) & (belongs_here(*ends) | belongs_here(*ends[::-1]))
-        return one[linked], other[linked]
+def _comparer(
+    cells: _Cells, threshold: float, block_rows: int, batch: pa.RecordBatch
+) -> Comparison:
+    nodes, homes, shards = (batch[name].to_numpy() for name in ("node", "home", "group"))
+    at_home = homes // cells.per_shard == shards
+
+    def with_points(rows: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return ((part, cells.points(batch["embedding"].take(part))) for part in _cut(rows, size))
+
+    def meetings(own: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Rows and points of a block of one cell's own vectors, and of a block of its guests."""
+        hosting = np.unique(homes[own])
+        blocks = [list(with_points(own[homes[own] == cell], block_rows)) for cell in hosting]
+        centroids = cells.centroids[hosting]
+        for rows, points in with_points(others, math.ceil(_PORTION_VALUES / centroids.shape[1])):
+            best = (points * cells.centroids[homes[rows]]).sum(axis=1, keepdims=True)
+            visits = cells.visits(homes[rows], centroids, best - points @ centroids.T)
+            for cell_blocks, visitors in zip(blocks, visits.T):
+                for guests in _cut(np.flatnonzero(visitors), block_rows):
+                    yield from ((*hosts, rows[guests], points[guests]) for hosts in cell_blocks)
+
+    def hosted(own: np.ndarray, others: np.ndarray) -> Pairs:
+        for hosts, host_points, guests, points in meetings(own, others):
+            likely = _may_link(points, host_points, threshold)
+            # A cell's own vectors are its guests too: they meet themselves, and each other twice.
+            _, as_guest, as_host = np.intersect1d(guests, hosts, return_indices=True)
+            likely[as_guest, as_host] = False
+            some = np.flatnonzero(likely.any(axis=1))
+            if not len(some):
+                continue
+            guests, points, cell = guests[some], points[some], homes[hosts[0]]
+            linked, away = _linked(points, host_points, threshold), homes[guests] != cell
+            linked[~away] &= nodes[guests[~away], None] < nodes[hosts]
+            linked[away] &= cells.claims(cell, points[away], homes[guests[away]], host_points)
+            guest, host = np.nonzero(linked)
+            yield hosts[host], guests[guest]
+
+    def compare(left: slice, right: slice) -> Pairs:
+        for one, other in [(left, right)] if left == right else [(left, right), (right, left)]:
+            if at_home[one].any():
+                own = one.start + np.flatnonzero(at_home[one])
+                for ends in hosted(own, np.arange(other.start, other.stop)):
+                    yield np.minimum(*ends) - left.start, np.maximum(*ends) - right.start
 
     return compare
+
+
+def _may_link(guests: np.ndarray, hosts: np.ndarray, threshold: float) -> np.ndarray:
+    """The pairs for which single precision, at its worst error, can't rule out a link."""
+    error = (guests.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    return guests.astype(np.float32) @ hosts.astype(np.float32).T >= threshold - error
+
+
+def _linked(guests: np.ndarray, hosts: np.ndarray, threshold: float) -> np.ndarray:
+    cosines = guests @ hosts.T
+    close = np.nonzero(np.abs(cosines - threshold) < _DOUBT)
+    cosines[close] = inner_products(guests, hosts, *close)
+    return cosines >= threshold
+
+
+def _cut(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))

@@ -16,6 +16,7 @@ from quadpulse.llm.arrays import bounds_of, fold, scramble
 from quadpulse.llm.chosen_paths import BUCKET_LIMIT, ChosenPaths
 from quadpulse.llm.linking import (
     Comparison,
+    Pairs,
     block_among,
     fold_copies,
     link_in_groups,
@@ -110,8 +111,8 @@ def _comparer(threshold: float, width: int, batch: pa.RecordBatch) -> Comparison
     sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
     bounds = bounds_of(sizes)
 
-    def compare(left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
+    def compare(left: slice, right: slice) -> Pairs:
         shared = shingles.overlaps(values, bounds, left, right)
-        return np.nonzero(shared / (sizes[left, None] + sizes[right] - shared) >= threshold)
+        yield np.nonzero(shared / (sizes[left, None] + sizes[right] - shared) >= threshold)
 
     return compare

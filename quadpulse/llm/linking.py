@@ -6,7 +6,7 @@ spreads over the cluster. A tile gives back one row per linked node: its number
 and the lowest node that it reaches there.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,10 @@ from quadpulse.operators.graphs import connected_components
 from quadpulse.operators.skew import join_totals
 from quadpulse.sources.scratch import scratch_table
 
+# Both ends of some pairs, in portions of bounded size.
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 # Takes the rows of two blocks, and gives the linked pairs as places within those blocks.
-Comparison = Callable[[slice, slice], tuple[np.ndarray, np.ndarray]]
+Comparison = Callable[[slice, slice], Pairs]
 
 
 def fold_copies(items: DataFrame) -> DataFrame:
@@ -62,13 +64,13 @@ def link_in_groups(
         for tile in tile_rows:
             left = slice(tile.start, tile.start + np.count_nonzero(block[tile] == low[tile]))
             right = slice(tile.stop - np.count_nonzero(block[tile] == high[tile]), tile.stop)
-            one, other = compare(left, right)
-            other = other + (right.start - tile.start)
-            one, other = one[one < other], other[one < other]
-            np.add.at(links[tile], one, copies[tile][other])
-            np.add.at(links[tile], other, copies[tile][one])
             roots = np.arange(tile.stop - tile.start)
-            unite(roots, one, other)
+            for one, other in compare(left, right):
+                other = other + (right.start - tile.start)
+                one, other = one[one < other], other[one < other]
+                np.add.at(links[tile], one, copies[tile][other])
+                np.add.at(links[tile], other, copies[tile][one])
+                unite(roots, one, other)
             np.minimum.at(lowest[tile], roots, nodes[tile])
             lowest[tile] = lowest[tile][roots]
         yield pa.record_batch({"node": nodes, "root": lowest, "links": links}).filter(links > 0)

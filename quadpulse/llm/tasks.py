@@ -80,6 +80,8 @@ def map_groups(
     def by_groups(batches: Batches) -> Batches:
         for batch in _whole_groups(batches, keys):
             yield from function(batch, [slice(*ends) for ends in pairwise(_groups(batch, keys))])
+            # Otherwise it would be held while the next groups are gathered.
+            del batch
 
     dealt = rows.repartition(shuffle_width(rows.sparkSession), *keys)
     return map_batches(dealt.sortWithinPartitions(*keys, *order), by_groups, schema)
@@ -107,13 +109,22 @@ def _groups(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
 
 
 def _whole_groups(batches: Batches, keys: Sequence[str]) -> Batches:
-    unfinished: list[pa.RecordBatch] = []
+    """A group that spans many batches is copied once, when it has ended."""
+    parts: list[pa.RecordBatch] = []
+
+    def take_parts() -> pa.RecordBatch:
+        whole = pa.concat_batches(parts) if len(parts) > 1 else parts[0]
+        parts.clear()
+        return whole
+
     for batch in batches:
-        batch = pa.concat_batches([*unfinished, batch]) if unfinished else batch
         if last_start := _groups(batch, keys)[-2]:
-            yield batch[:last_start]
-        unfinished = [batch[last_start:]]
-    yield from unfinished
+            parts.append(batch[:last_start])
+        if parts and any(parts[-1][key][-1] != batch[key][-1] for key in keys):
+            yield take_parts()
+        parts.append(batch[last_start:])
+    if parts:
+        yield take_parts()
 
 
 def _prepare_workers(spark: SparkSession) -> None:

@@ -1,7 +1,10 @@
+from itertools import product
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
-from quadpulse.llm import queries
+from quadpulse.llm import linking, queries
 from quadpulse.llm.embedding_dedup import near_duplicates, spherical_k_means
 from tests.helpers import assert_rows, read_rows
 from tests.llm.corpus import classes_of, embeddings, with_clutter
@@ -42,6 +45,45 @@ def test_the_default_reach_finds_every_pair_near_the_threshold_in_few_dimensions
     assert_rows(near_duplicates(vectors, cells=44), brute_force(matrix))
 
 
+def test_a_vector_is_not_shuffled_to_each_cell_that_it_visits(spark):
+    cores = spark.sparkContext.defaultParallelism
+    matrix = np.random.default_rng(5).normal(size=(1000 * cores, 64))
+    with patch.object(linking, "map_groups", wraps=linking.map_groups) as shuffle:
+        near_duplicates(embeddings(spark, enumerate(matrix.tolist())), cells=16 * cores)
+    tiles = shuffle.call_args.args[0]
+    assert tiles.count() <= cores * len(matrix)
+    assert [name for name, kind in tiles.dtypes if kind.startswith("array")] == ["embedding"]
+
+
+@pytest.mark.parametrize("cells", [2, 60])
+def test_crowded_shards_are_compared_in_small_tiles(spark, cells):
+    random = np.random.default_rng(6)
+    matrix = random.normal(size=(900, 5))
+    matrix[::3] = 1 + random.normal(size=(300, 5)) / 10
+    vectors = embeddings(spark, enumerate(matrix.tolist()))
+    with patch.object(linking, "map_groups", wraps=linking.map_groups) as shuffle:
+        assert_rows(near_duplicates(vectors, cells=cells, block_rows=3), brute_force(matrix))
+    tiles = shuffle.call_args.args[0].groupBy("group", "low", "high").count()
+    assert tiles.where("count > 250").isEmpty()
+
+
+def test_pairs_with_their_midpoint_on_a_border_count_once_among_odd_rows(spark):
+    """A grid is full of ties, and its multiples of one vector make for equal centroids."""
+    grid = [point for point in product(np.arange(5.0).tolist(), repeat=3) if any(point)]
+    matrix = np.array([*grid, *([n / 7] * 3 for n in range(1, 40))])
+    rows = [*enumerate(matrix.tolist()), (None, [1.0] * 3), (-1, None), (-2, []), (0, None)] * 2
+    expected = [*brute_force(matrix), (-1, 0, -1, True), (-2, 0, -2, True)]
+    assert_rows(near_duplicates(embeddings(spark, rows), cells=len(matrix)), expected)
+
+
+def test_cosines_that_single_precision_cannot_tell_apart_are_decided_exactly(spark):
+    axes = np.linalg.qr(np.random.default_rng(7).normal(size=(64, 64)))[0]
+    cosines = 0.95 + np.tile([[1e-10], [-1e-10]], (16, 1))
+    matrix = np.vstack([axes[:32], cosines * axes[:32] + np.sqrt(1 - cosines**2) * axes[32:]])
+    found = near_duplicates(embeddings(spark, enumerate(matrix.tolist())), cells=9)
+    assert_rows(found.select("vec_id", "n_links"), [(n, 1 - n % 2) for n in range(64)])
+
+
 def test_centroids_are_the_unit_means_of_their_cells(spark):
     random = np.random.default_rng(3)
     units = np.repeat(np.eye(3), 30, axis=0) + random.normal(size=(90, 3)) / 50

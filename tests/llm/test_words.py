@@ -72,6 +72,17 @@ def test_groups_stay_whole_across_arrow_batches(spark):
     assert [row.size for row in found] == [12_500] * 6
 
 
+def test_groups_that_end_with_their_arrow_batch_are_not_piled_up(spark):
+    def sizes(batch, groups):
+        yield pa.record_batch({"size": [len(batch)]})
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    rows = session.range(3000).selectExpr("id % 100 AS key", "id")
+    found = map_groups(rows, ["key"], ["id"], sizes, "size long").collect()
+    assert [row.size for row in found] == [30] * 100
+
+
 def test_a_side_is_broadcast_only_up_to_its_limit(spark, monkeypatch):
     monkeypatch.setattr(sides, "MAX_BROADCAST_ROWS", 5)
     plans = [sides.join_side(spark.range(n))._jdf.queryExecution().analyzed() for n in (5, 6)]
