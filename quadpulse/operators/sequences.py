@@ -81,13 +81,14 @@ def drop_retries(actions: DataFrame, within: int = RETRY_SECONDS) -> DataFrame:
     """
     comparable = present("user_id", "server_timestamp")
     timestamp = F.col("server_timestamp")
+    others, sample = skew.set_aside(actions, ~comparable)
     firsts = _first_of_runs(
-        split_hot_groups(actions.where(comparable), RETRY_KEYS, TIME_ORDER),
+        split_hot_groups(actions.where(comparable), RETRY_KEYS, TIME_ORDER, sample),
         timestamp,
         continues=lambda before: F.try_subtract(timestamp, before) <= within,
     )
     kept = firsts.rows.select(*actions.columns, (_run_length() - 1).alias("retries"))
-    return kept.union(actions.where(~comparable).withColumn("retries", F.lit(0)))
+    return kept.union(others.withColumn("retries", F.lit(0)))
 
 
 def class_year_history(actions: DataFrame) -> DataFrame:

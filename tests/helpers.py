@@ -31,6 +31,18 @@ def action_table(spark, actions):
     return small_table(spark, numbered(actions), TABLES["app_actions"])
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator of how many of them Spark has read so far."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
 def log_line(timestamp=NOW - 1, **payload):
     return json.dumps({"timestamp": timestamp, "payload": json.dumps(payload)})
 

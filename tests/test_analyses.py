@@ -41,6 +41,16 @@ def test_retries_chain_within_five_seconds_of_each_other(run):
     assert_rows(kept, [(2, 2), (4, 1), (6, 0), (7, 0), (8, 0)])
 
 
+@pytest.mark.usefixtures("tiny_pieces")
+def test_beside_a_stuck_client_rows_without_user_or_time_all_stay_even_if_repeated(spark, tmp_path):
+    stuck = [action("like", "stuck", at=n + n // 100 * 10) for n in range(600)]
+    odd = [action("like", None), action("like", "stuck", at=None), action("like", None, at=None)]
+    rows = numbered([*stuck, action(None, "", ""), *odd * 50])
+    kept = usage.drop_retries(spark, write_tables(tmp_path, {"app_actions": rows + rows[600:]}))
+    firsts = [(*row, 99) for row in rows[:600:100]] + [(*rows[600], 1)]
+    assert_rows(kept, firsts + [(*row, 0) for row in rows[601:] * 2])
+
+
 def test_a_burst_is_twenty_scoring_rows_within_sixty_seconds(run):
     def burst(user, end):
         return [action("like", user, at=100)] * 18 + [action("create_post_start", user, at=end)] * 2

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from quadpulse.operators import sequences
 from quadpulse.queries import content, dashboards, logs, results, students, usage
+from quadpulse.sources.tables import read_actions
+from tests.helpers import counting_reads
 
 
 @pytest.fixture
@@ -57,5 +60,13 @@ def test_without_hot_groups_a_sequence_takes_one_shuffle_and_no_join(plan_of, qu
     assert "Join" not in plan
 
 
+def test_dropping_retries_reads_the_log_twice(spark, sample_dir):
+    actions = read_actions(spark, sample_dir)
+    counted, read = counting_reads(actions)
+    kept = sequences.drop_retries(counted).collect()
+    assert sum(1 + row.retries for row in kept) == actions.count()
+    assert read.value == 2 * actions.count()
+
+
 def test_top_places_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(content.trending_posts))

@@ -62,6 +62,17 @@ def test_only_hot_groups_are_cut(rows):
     assert {size["key"] for size in sizes if size["_piece"] is not None} == {"hot", None}
 
 
+def test_a_sample_that_was_set_aside_shows_the_hot_group(spark):
+    rows = spark.range(500_000).selectExpr("id", "if(id % 5 = 0, -1, nullif(id % 1000, 1)) AS key")
+    others, sample = skew.set_aside(rows, F.isnull("key"))
+    assert others.count() == 500
+    assert sample.size == sample.rows.count() < 500
+    pieces = skew.split_hot_groups(rows.dropna(), ["key"], ["id"], sample).pieces
+    sizes = pieces.groupBy("key", "_piece").count().collect()
+    assert max(size["count"] for size in sizes) < 30_000
+    assert {size["key"] for size in sizes if size["_piece"] is not None} == {-1}
+
+
 @pytest.mark.usefixtures("tiny_pieces")
 def test_thousands_of_cuts_are_planned_and_exact(spark):
     """A cluster's many partitions make for a deep search, which must not swamp the optimizer."""
