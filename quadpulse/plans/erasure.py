erase_departed_students: stop reading the same rows again

Symptom: Cleaning tables of 4,558,067 rows read 20,977,628 rows and shuffled 181 MB.
Evidence: Writing the log's copy scanned it twice (8,782,386 rows). A row per slice and user (710,769 for the input) was stored for input and copies, and each such table was read twice.
Fix: Take slice totals and distinct ids from one pass and store only those. Copy the log in one scan when the departed ids fit Spark's broadcast limit; above it profile presses keep their own scan, which spares a shuffle of the log. The copies are still verified against the accounts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 675 -> 465 s, shuffle 1.96 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 1.93 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2725 -> 1878 s, shuffle 13.39 -> 8.56 GB, spill 0.00 -> 0.00 GB, read 21.08 -> 11.61 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 644 -> 497 s, shuffle 1.82 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.86 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -6,11 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadpulse.functions.actions import on_type, total
+from quadpulse.functions.actions import is_type, on_type, present, total
 from quadpulse.operators.skew import join_totals
 from quadpulse.session import concurrently
 from quadpulse.sources.scratch import clear_scratch, scratch_table
-from quadpulse.sources.tables import write_table
+from quadpulse.sources.tables import fits_broadcast, write_table
 
 # The action whose target is a user.
 PROFILE_PRESS = "profile_press"
@@ -31,9 +31,8 @@ def erase_departed(tables: Mapping[str, DataFrame], users: DataFrame, output: st
     spark = users.sparkSession
     with clear_scratch(spark):
         accounts = scratch_table(users.select("id"))
-        before = scratch_table(_mentions(tables))
-        mentioned = before.select("id").dropna().distinct()
-        departed = scratch_table(mentioned.join(accounts, "id", "left_anti").toDF("departed"))
+        before, unknown = _census(_places(tables), accounts)
+        departed = scratch_table(unknown.toDF("departed"))
         cleaned = {
             "app_actions": _anonymous_actions(tables["app_actions"], departed),
             "stored_student_weeks": tables["stored_student_weeks"].join(
@@ -42,28 +41,48 @@ def erase_departed(tables: Mapping[str, DataFrame], users: DataFrame, output: st
             "stored_event_weeks": _remaining_attendees(tables["stored_event_weeks"], departed),
         }
         writes = (partial(write_table, rows, f"{output}/{name}") for name, rows in cleaned.items())
-        after = scratch_table(_mentions(dict(zip(cleaned, concurrently(spark, *writes)))))
-        if not after.dropna(subset="id").join(accounts, "id", "left_anti").isEmpty():
+        copies = dict(zip(cleaned, concurrently(spark, *writes)))
+        after, still_unknown = _census(_mentions(copies), accounts)
+        if not still_unknown.isEmpty():
             raise RuntimeError(f"the copies in {output} still name departed students")
 
-        removed = before.join(departed, F.col("id") == F.col("departed"), "left_semi")
         report = (
-            removed.select("source", "slice", F.col("mentions").alias("removed"))
+            before.select("source", "slice", F.col("mentions").alias("mentions_before"))
             .unionByName(after, allowMissingColumns=True)
             .groupBy("source", "slice")
             .agg(
-                total("removed").alias("ids_removed"),
+                (total("mentions_before") - total("mentions")).alias("ids_removed"),
                 total("rows").alias("rows_left"),
-                F.count("id").alias("users_left"),
+                total("ids").alias("users_left"),
             )
         )
         return write_table(report, f"{output}/report")
 
 
+def _census(mentions: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass: totals per `source` and `slice`, and the distinct ids without an account.
+
+    The totals are `mentions`, `rows`, and in `ids` the number of given rows that have an id.
+    """
+    totals = mentions.groupingSets([["source", "slice"], ["id"]], "source", "slice", "id").agg(
+        total("mentions").alias("mentions"), total("rows").alias("rows"), F.count("id").alias("ids")
+    )
+    stored = scratch_table(totals)
+    unknown = stored.where(present("id")).select("id").join(accounts, "id", "left_anti")
+    return stored.where(present("source")).drop("id"), unknown
+
+
 def _mentions(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per `source`, `slice` and user `id`, or null: its `mentions`, and the `rows` it opens."""
+    by_id = _places(tables).groupBy("source", "slice", "id")
+    return by_id.agg(total("mentions").alias("mentions"), total("rows").alias("rows"))
+
+
+def _places(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The columns of `_mentions`, for each single place that can hold a user id."""
+    pressed = F.when(is_type(PROFILE_PRESS), F.array("user_id", "target_id"))
     ids = {
-        "app_actions": F.array("user_id", on_type(PROFILE_PRESS, "target_id")),
+        "app_actions": pressed.otherwise(F.array("user_id")),
         "stored_student_weeks": F.array("user_id"),
         "stored_event_weeks": F.col("attendee_user_ids"),
     }
@@ -76,19 +95,24 @@ def _mentions(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, column in SLICES.items()
     )
     opens_row = F.zeroifnull("position") == 0
-    by_id = reduce(DataFrame.union, places).groupBy("source", "slice", "id")
-    return by_id.agg(F.count("id").alias("mentions"), F.count_if(opens_row).alias("rows"))
+    counts = {"mentions": present("id").cast("long"), "rows": opens_row.cast("long")}
+    return reduce(DataFrame.union, places).withColumns(counts).drop("position")
 
 
 def _anonymous_actions(actions: DataFrame, departed: DataFrame) -> DataFrame:
-    def blanked(rows: DataFrame, user: str, *also: str) -> DataFrame:
-        marked = rows.join(departed, F.col(user) == F.col("departed"), "left")
-        kept = {name: F.when(F.col("departed").isNull(), F.col(name)) for name in (user, *also)}
+    def blanked(rows: DataFrame, user: Column, *columns: str) -> DataFrame:
+        marked = rows.join(departed, user == F.col("departed"), "left")
+        kept = {name: F.when(F.col("departed").isNull(), F.col(name)) for name in columns}
         return marked.withColumns(kept).drop("departed")
 
-    is_press = F.col("event_type").eqNullSafe(PROFILE_PRESS)
-    presses = blanked(actions.where(is_press), "target_id")
-    return blanked(actions.where(~is_press).union(presses), "user_id", "college_year")
+    if fits_broadcast(departed):
+        untargeted = blanked(actions, on_type(PROFILE_PRESS, "target_id"), "target_id")
+    else:
+        # A second scan, for the presses, costs less than a second shuffle of the whole log.
+        is_press = F.col("event_type").eqNullSafe(PROFILE_PRESS)
+        presses = blanked(actions.where(is_press), F.col("target_id"), "target_id")
+        untargeted = actions.where(~is_press).union(presses)
+    return blanked(untargeted, F.col("user_id"), "user_id", "college_year")
 
 
 def _remaining_attendees(weeks: DataFrame, departed: DataFrame) -> DataFrame:

@@ -84,6 +84,11 @@ def scan_bytes(scan: DataFrame) -> int:
     return max(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
 
 
+def fits_broadcast(scan: DataFrame) -> bool:
+    """Whether a scan is so small that Spark would join it without shuffling the other side."""
+    return scan_bytes(scan) <= scan.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan is so small that Spark would give most of the cluster no part of it."""
     return scan_bytes(scan) < _cores(scan) * (_SMALLEST_SPLIT // 2)

@@ -16,7 +16,15 @@ from quadpulse.schemas import TABLES
 from quadpulse.sources import folders
 from quadpulse.sources.tables import small_table
 from tests import brute_force
-from tests.helpers import action, action_table, assert_rows, numbered, read_rows, write_tables
+from tests.helpers import (
+    action,
+    action_table,
+    assert_rows,
+    counting_reads,
+    numbered,
+    read_rows,
+    write_tables,
+)
 
 
 def test_after_each_cleanup_only_the_newest_versions_are_on_disk(spark, odd_dir):
@@ -76,6 +84,54 @@ def test_departed_students_leave_only_anonymous_activity(spark, tmp_path):
     assert_rows(report.drop("source"), expected)
 
 
+def erasure_inputs(spark, actions, students=(), events=()):
+    """The tables to clean, and accounts that list the one student `here` twice."""
+    rows = dict(zip(erasure.SLICES, (actions, students, events)))
+    tables = {name: small_table(spark, rows[name], TABLES[name]) for name in rows}
+    accounts = [("here", "", ""), ("here", "", ""), (None, "", "")]
+    return tables, small_table(spark, accounts, TABLES["app_users"])
+
+
+def test_erasing_reads_the_log_once_to_find_ids_and_once_to_copy_it(spark, tmp_path):
+    actions = numbered([action("like", "gone"), action("profile_press", "here", "gone")])
+    tables, users = erasure_inputs(spark, actions)
+    tables["app_actions"], read = counting_reads(tables["app_actions"])
+    erasure.erase_departed(tables, users, str(tmp_path))
+    assert read.value == 2 * len(actions)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_erasing_counts_null_and_repeated_rows_with_any_join(spark, tmp_path, broadcast_limit):
+    def actions(gone):
+        press = action("profile_press", gone, gone)
+        return numbered([press, action(None, "here", "gone"), action("like", None)]) * 2
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    students = [("emptied", "gone", None, None, 0, 0), (None, None, None, None, 0, 0)] * 2
+    events = [("w", "e", 0, 0, ["", None, "here"]), (None, None, 0, 0, [])] * 2
+    inputs = erasure_inputs(session, actions("gone"), students, events)
+    expected = [
+        ("app_actions", "profile_press", 4, 2, 0),
+        ("app_actions", None, 0, 2, 1),
+        ("app_actions", "like", 0, 2, 0),
+        ("stored_student_weeks", "emptied", 2, 0, 0),
+        ("stored_student_weeks", None, 0, 2, 0),
+        ("stored_event_weeks", "w", 2, 2, 1),
+        ("stored_event_weeks", None, 0, 2, 0),
+    ]
+    assert_rows(erasure.erase_departed(*inputs, str(tmp_path)), expected)
+    assert_rows(spark.read.parquet(str(tmp_path / "app_actions")), actions(None))
+
+
+def test_a_copy_that_still_names_a_departed_student_gets_no_report(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(erasure, "_anonymous_actions", lambda actions, _: actions)
+    inputs = erasure_inputs(spark, numbered([action("profile_press", "here", "gone")]))
+    with pytest.raises(RuntimeError, match="still name departed students"):
+        erasure.erase_departed(*inputs, str(tmp_path))
+    assert not (tmp_path / "report").exists()
+
+
 def test_nothing_is_erased_without_the_table_of_accounts(spark, tmp_path):
     folder = write_tables(tmp_path, dict.fromkeys(erasure.SLICES, []))
     with pytest.raises(AnalysisException, match="app_users"):
